@@ -1,0 +1,42 @@
+"""Comparing a batch with a stored table that may be millions of times larger."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_PUSHED_RANGES = 32
+BANDS_PER_DOUBLING = 256
+
+
+def near_ids(rows: DataFrame, key: str) -> Column:
+    """A few ranges of the integer `key` that together cover every id in `rows`.
+
+    As a filter on a stored table this lets Parquet skip the row groups far from the batch,
+    even if a stray old id would make one range span all history. Ids are summarized in
+    logarithmic bands, of which 64-bit integers have fewer than 33,000.
+    """
+    size = F.col(key).cast("double")
+    band = F.floor(F.signum(size) * F.log2(F.abs(size) + 1) * BANDS_PER_DOUBLING)
+    bands = rows.groupBy(band).agg(F.min(key), F.max(key)).dropna().collect()
+    spans = sorted((low, high) for _, low, high in bands)
+    if not spans:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(by_gap[: MAX_PUSHED_RANGES - 1]), len(spans)]
+    ranges = [(spans[start][0], spans[end - 1][1]) for start, end in zip(cuts, cuts[1:])]
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in ranges))
+
+
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows`, which must be distinct in `keys`, whose key is not in `stored`.
+
+    The stored keys are first narrowed to those of the batch. With a small batch that is a
+    broadcast filter, so the stored table is scanned but never shuffled. In a key of several
+    columns, null equals null.
+    """
+    key = (F.struct(*keys) if len(keys) > 1 else F.col(keys[0])).alias("_key")
+    known = stored.select(key).join(rows.select(key), "_key", "left_semi")
+    return rows.select(key, "*").join(known, "_key", "left_anti").drop("_key")

@@ -1,0 +1,50 @@
+"""Seeded random sales over real catalogs, for demonstrations and capacity tests."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stallbook.functions.clock import format_time
+from stallbook.operators.ordering import numbered
+from stallbook.plans.store import priced
+from stallbook.schemas import TIME, TRANSACTIONS, no_rows
+
+MAX_QUANTITY = 5
+
+
+def random_sales(
+    vendors: DataFrame,
+    products: DataFrame,
+    count: int,
+    after_time: datetime,
+    after_id: int = 0,
+    per_second: int = 1,
+    seed: int = 0,
+) -> DataFrame:
+    """`count` priced transactions that follow `after_time` and `after_id` at a steady rate.
+
+    Vendor, product and a quantity of 1 to 5 are drawn uniformly and independently. Each draw
+    is a hash of the seed and the row's number, so a retried task makes the same rows.
+    """
+    spark = vendors.sparkSession
+    vendor_list = numbered(vendors.select("vendor_id"), ["vendor_id"], "vendor_no")
+    product_list = numbered(products.select("product_id"), ["product_id"], "product_no")
+    if not (vendor_list.size and product_list.size):
+        return no_rows(spark, TRANSACTIONS)
+
+    def draw(name: str, choices: int) -> Column:
+        return (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), "id"), choices) + 1).alias(name)
+
+    elapsed = F.make_dt_interval(secs=(F.col("id") / per_second).cast("decimal(18,6)"))
+    lines = spark.range(1, count + 1).select(
+        (F.col("id") + after_id).alias("transaction_id"),
+        format_time(F.lit(after_time.isoformat()).cast(TIME) + elapsed).alias("sold_at"),
+        draw("vendor_no", vendor_list.size),
+        draw("product_no", product_list.size),
+        draw("quantity", MAX_QUANTITY),
+    )
+    chosen = lines.join(vendor_list.rows, "vendor_no").join(product_list.rows, "product_no")
+    return priced(chosen, products).select(*TRANSACTIONS.names)

@@ -20,17 +20,16 @@ FENCE_IN_QUARTILE_RANGES = 3
 
 def price_mismatches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per vendor and product: how often and how far amounts miss quantity times catalog price."""
-    difference = F.col("difference")
+    charged, listed = F.col("amount"), F.col("quantity") * F.col("price")
     return (
         sales.dropna(subset=["quantity", "amount"])
         .join(products.select("product_id", "price").dropna(), "product_id")
-        .withColumn("difference", F.col("amount") - F.col("quantity") * F.col("price"))
         .groupBy("vendor_id", "product_id")
         .agg(
             F.count("*").alias("checked_sales"),
-            F.count_if(difference != 0).alias("mismatched_sales"),
-            money_sum(F.greatest(difference, F.lit(0))).alias("overcharged"),
-            money_sum(F.greatest(-difference, F.lit(0))).alias("undercharged"),
+            F.count_if(charged != listed).alias("mismatched_sales"),
+            money_sum(F.greatest(charged - listed, F.lit(0))).alias("overcharged"),
+            money_sum(F.greatest(listed - charged, F.lit(0))).alias("undercharged"),
         )
         .where(F.col("mismatched_sales") > 0)
     )

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import MICROS_PER_SECOND, micros_between
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordering import running
 from stallbook.operators.quantiles import cumulative_counts, quantile
 from stallbook.schemas import LONG
 from stallbook.sources.sales import FEED_ORDER, first_deliveries, valid_sales
-from stallbook.storage.scratch import pin
 
 LOAD_INTERVAL_MICROS = 60 * MICROS_PER_SECOND
 
@@ -25,7 +25,7 @@ def passed_over(feed: DataFrame) -> DataFrame:
     )
     return (
         first_deliveries(feed.select("transaction_id", *FEED_ORDER, "received_at", "amount"))
-        .join(pin(marks), "batch_no")
+        .join(lookup(marks), "batch_no")
         .where(F.col("transaction_id") <= F.col("mark"))
         .select("transaction_id", "batch_no", "received_at", "amount", "mark")
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.audits import completeness, quality, staging, tickets
+from stallbook.audits import completeness, integrity, quality, staging, tickets
+from stallbook.plans.queries import loaded_warehouse
 from stallbook.sources.catalogs import as_entries
 from stallbook.sources.dataset import Dataset
 
@@ -21,6 +22,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphans(data.sales, data.vendors, data.products)
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of a freshly loaded star break each of its primary and foreign keys."""
+    return integrity.key_violations(loaded_warehouse(Dataset(spark, data_dir)).star())
+
+
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rows gone stale through renames, price changes and removals."""
     data = Dataset(spark, data_dir)

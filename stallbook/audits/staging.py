@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.measures import or_zero
 from stallbook.schemas import SALE
 from stallbook.sources.staging_lines import classify_lines, latest_records, records
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 LINE_KINDS = ("record", "blank", "header", "bad")
 
@@ -18,7 +18,9 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
     `repeated_lines` are the records whose transaction an earlier line of any file holds too.
     """
-    classified = classify_lines(lines)
+    classified = checkpoint(
+        classify_lines(lines).select("file_name", "line_id", "kind", "transaction_id")
+    )
     first_header = F.min(F.when(F.col("kind") == "header", F.col("line_id")))
     files = classified.groupBy("file_name").agg(
         first_header.eqNullSafe(F.min("line_id")).alias("has_header"),
@@ -42,9 +44,11 @@ def reconcile(lines: DataFrame, sales: DataFrame) -> DataFrame:
     In order of precedence: 'not_staged', 'not_in_source', 'differs' and 'repeated'. A sale is
     only expected in staging if its id is positive and no higher than the highest staged id.
     """
-    staged = pin(latest_records(classify_lines(lines)).select(*SALE.names, "copies"))
-    highest = staged.agg(F.max("transaction_id")).first()[0]
-    due = sales.where(F.col("transaction_id") <= F.lit(highest))
+    staged, measures = measured_checkpoint(
+        latest_records(classify_lines(lines)).select(*SALE.names, "copies"),
+        highest_id=F.max("transaction_id"),
+    )
+    due = sales.where(F.col("transaction_id") <= F.lit(measures["highest_id"]))
 
     values = F.struct(*SALE.names[1:])
     finding = (

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.clock import MICROS_PER_SECOND, micros_between
 from stallbook.functions.measures import money_sum
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordering import with_previous
 from stallbook.operators.quantiles import cumulative_counts, quantile
 from stallbook.schemas import LINE_VALUES, SALE
-from stallbook.storage.scratch import pin
 
 DOUBLE_RING_MICROS = 2 * MICROS_PER_SECOND
 FENCE_IN_QUARTILE_RANGES = 3
@@ -70,7 +70,7 @@ def outliers(sales: DataFrame) -> DataFrame:
     reach = (q3 - q1) * FENCE_IN_QUARTILE_RANGES
     side = F.when(amount < q1 - reach, "low").when(amount > q3 + reach, "high")
     return (
-        tickets.join(pin(quartiles), "product_id")
+        tickets.join(lookup(quartiles), "product_id")
         .select(*tickets.columns, q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )

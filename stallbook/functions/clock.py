@@ -58,3 +58,8 @@ def micros_between(start: Column, end: Column) -> Column:
 def day_literal(day: date) -> Column:
     """A date constant, passed as text so that no calendar conversion can shift it."""
     return F.lit(day.isoformat()).cast(DATE)
+
+
+def distinct_days(day: Column | str = "sale_date") -> Column:
+    """Aggregate a date column to its YYYY-MM-DD values. The calendar bounds their number."""
+    return F.collect_set(day).cast("array<string>")

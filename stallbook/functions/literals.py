@@ -1,20 +1,40 @@
-"""Long constant lists, handed to Spark as one string rather than one call per element."""
+"""Constants. Long lists go to Spark as one string rather than as one call per element."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def one_row(spark: SparkSession, *constants: Column) -> DataFrame:
+    """Evaluate `constants` once, as a table."""
+    return spark.sql("SELECT 1").select(*constants)
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array; the optimizer parses it once."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def days_literal(days: Sequence[str]) -> Column:
+    """A constant array of dates, given as YYYY-MM-DD."""
+    return array_literal(days, "string").cast("array<date>")
+
+
+def _is_one_of(column: str, literals: Iterable[str]) -> Column:
+    listed = ", ".join(literals)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def id_in(column: str, ids: Iterable[int]) -> Column:
     """Whether `column` is one of `ids`. The test reaches Parquet scans."""
-    listed = ", ".join(str(int(each)) for each in sorted(set(ids)))
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return _is_one_of(column, (str(int(each)) for each in sorted(set(ids))))
+
+
+def day_in(column: str, days: Iterable[str]) -> Column:
+    """Whether `column` is one of the YYYY-MM-DD `days`. The test reaches Parquet scans."""
+    return _is_one_of(column, (f"DATE '{date.fromisoformat(day)}'" for day in sorted(set(days))))

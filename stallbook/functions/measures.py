@@ -27,16 +27,16 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under that column's name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def revenue() -> Column:
     """Revenue of a group, null if none of its sales has an amount."""
     return money_sum("amount").alias("revenue")
 
 
-def units() -> Column:
-    """Units sold in a group, null if none of its sales has a quantity."""
-    return F.sum("quantity").alias("units")
-
-
 def total_revenue() -> Column:
     """Revenue as a headline figure, 0 if no sale has an amount."""
     return or_zero(money_sum("amount")).alias("total_revenue")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.clock import distinct_days
+from stallbook.functions.literals import days_literal
 from stallbook.functions.measures import (
     active_vendors,
     or_zero,
@@ -18,7 +20,7 @@ from stallbook.operators.periods import in_periods
 from stallbook.reports.revenue import pair_totals
 from stallbook.schemas import MONEY_TOTAL
 from stallbook.sources.catalogs import catalogued
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import measured_checkpoint
 
 
 def calendar_rollup(sales: DataFrame) -> DataFrame:
@@ -37,19 +39,19 @@ def product_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     A trading date is one with any sale at all. `week_change` is null if the date seven days
     earlier is not one.
     """
-    daily = pin(sales.groupBy("product_id", "sale_date").agg(revenue()))
+    daily, measures = measured_checkpoint(
+        sales.groupBy("product_id", "sale_date").agg(revenue()), days=distinct_days()
+    )
     # The calendar bounds both this list and the rows in one product's window.
-    trading_dates = daily.agg(F.collect_set("sale_date")).scalar()
-    listed = products.select("product_id").repartition("product_id")
+    trading_dates = days_literal(measures["days"])
     series = (
-        listed.withColumn("dates", trading_dates)
-        .select("product_id", F.explode("dates").alias("sale_date"))
+        products.select("product_id", F.explode(trading_dates).alias("sale_date"))
         .join(daily, ["product_id", "sale_date"], "left")
         .withColumn("revenue", or_zero("revenue"))
     )
     timeline = Window.partitionBy("product_id").orderBy(F.unix_date("sale_date"))
 
-    def revenue_between(first_day: int, last_day: int):
+    def revenue_between(first_day: int, last_day: int) -> Column:
         return F.sum("revenue").over(timeline.rangeBetween(first_day, last_day))
 
     return series.withColumns(

@@ -20,7 +20,7 @@ from stallbook.functions.measures import (
 from stallbook.operators.ordering import running
 from stallbook.operators.selection import top_per_group
 from stallbook.reports.revenue import pair_totals
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint
 
 
 def scorecards(sales: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -43,10 +43,9 @@ def scorecards(sales: DataFrame, vendors: DataFrame) -> DataFrame:
         F.max("last").alias("last_sale"),
         F.min(worse_day)["sale_date"].alias("best_day"),
     )
-    counted = "total_transactions total_revenue average_ticket products_sold trading_days".split()
-    return vendors.join(cards, "vendor_id", "left").withColumns(
-        {name: or_zero(name) for name in counted}
-    )
+    not_counted = ("vendor_id", "first_sale", "last_sale", "best_day")
+    zero_filled = {name: or_zero(name) for name in cards.columns if name not in not_counted}
+    return vendors.join(cards, "vendor_id", "left").withColumns(zero_filled)
 
 
 def peak_hours(sales: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def weekly_ranking(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     """Catalogued vendors ranked by revenue each week from Monday; ties share a rank."""
     monday = F.date_sub("sale_date", F.weekday("sale_date")).alias("week_start")
     totals = sales.dropna(subset=["amount"]).groupBy(monday, "vendor_id").agg(revenue())
-    weeks = pin(totals.join(vendors.select("vendor_id"), "vendor_id"))
+    weeks = checkpoint(totals.join(vendors.select("vendor_id"), "vendor_id"))
 
     levels = weeks.groupBy("week_start", "revenue").count()
     ranks = running(levels, [F.desc("revenue")], ["count"], by=["week_start"]).select(

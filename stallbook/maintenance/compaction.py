@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stallbook.functions.literals import array_literal
+from stallbook.functions.literals import array_literal, one_row
 from stallbook.schemas import INT, LONG, TEXT, no_rows, schema_of
+from stallbook.storage.scratch import checkpoint
 from stallbook.storage.table import Snapshot, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -31,40 +29,44 @@ def folder_sizes(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition's small files into files of about `target_bytes`.
 
-    Returns the number of partitions rewritten. Folders of well-sized files are left alone, so
-    one late sale does not cause its whole day to be copied. Readers see the old files until
-    the new ones are committed.
+    Returns each `partition` with its `files_before`. Folders of well-sized files are left
+    alone, so one late sale does not cause its whole day to be copied. Readers see the old files
+    until the new ones are committed.
     """
     stored = table.snapshot()
-    small: dict[str, list[Row]] = defaultdict(list)
-    undersized = F.col("bytes") / F.col("files") < target_bytes / 2
-    for folder in folder_sizes(stored).where(undersized).collect():
-        small[folder.partition].append(folder)
-
-    plan, replaced, tasks = [], [], 0
-    for partition, folders in sorted(small.items()):
-        needed = math.ceil(sum(folder.bytes for folder in folders) / target_bytes)
-        if needed < sum(folder.files for folder in folders):
-            plan.append({"_partition": partition, "_first_task": tasks, "_tasks": needed})
-            replaced += [folder.folder for folder in folders]
-            tasks += needed
+    sizes = checkpoint(folder_sizes(stored))
+    # There is one row per partition, which for sales means per calendar day.
+    plan = (
+        sizes.where(F.col("bytes") / F.col("files") < target_bytes / 2)
+        .groupBy("partition")
+        .agg(
+            F.collect_list("folder").alias("folders"),
+            F.sum("files").alias("files"),
+            F.ceil(F.sum("bytes") / target_bytes).alias("files_needed"),
+        )
+        .where("files_needed < files")
+        .collect()
+    )
     if plan:
-        rows = _one_task_per_file(table, stored.read_folders(replaced), plan, tasks)
-        stored.commit(rows, replacing=replaced, adding=0, arranged=True)
-    return len(plan)
+        small = [folder for partition in plan for folder in partition.folders]
+        rows = _one_task_per_file(table, stored.read_folders(small), plan)
+        stored.commit(rows, replacing=small, arranged=True)
+    return sizes.groupBy("partition").agg(F.sum("files").alias("files_before"))
 
 
-def _one_task_per_file(table: Table, rows: DataFrame, plan: list[dict], tasks: int) -> DataFrame:
-    """Spread each partition's rows evenly over the tasks that `plan` gives it."""
-    steps = array_literal(plan, "struct<_partition:string,_first_task:int,_tasks:int>")
-    # The plan has one row per partition of the table, which for sales means per calendar day.
-    shares = F.broadcast(table.spark.range(1).select(F.inline(steps)))
-    task = F.col("_first_task") + F.pmod(F.xxhash64(*table.schema.names), F.col("_tasks"))
+def _one_task_per_file(table: Table, rows: DataFrame, plan: list[Row]) -> DataFrame:
+    """Spread each partition's rows evenly over as many tasks as it needs files."""
+    shares, tasks = [], 0
+    for step in plan:
+        shares.append({"_partition": step.partition, "_first": tasks, "_tasks": step.files_needed})
+        tasks += step.files_needed
+    listed = F.inline(array_literal(shares, "struct<_partition:string,_first:int,_tasks:int>"))
+    task = F.col("_first") + F.pmod(F.xxhash64(*table.schema.names), F.col("_tasks"))
     return (
         rows.withColumn("_partition", table.partition_value().cast(TEXT))
-        .join(shares, "_partition")
+        .join(F.broadcast(one_row(table.spark, listed)), "_partition")
         .repartitionById(tasks, task.cast(INT))
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import or_zero
-from stallbook.operators.keys import near_ids
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordering import numbered
+from stallbook.plans.merge import row_count, stored_near
 from stallbook.plans.steps import side_by_side
-from stallbook.plans.time_dimension import add_times, with_time_id
-from stallbook.plans.warehouse import Warehouse, last_key, stored_revenue
+from stallbook.plans.time_dimension import add_times
+from stallbook.plans.warehouse import Warehouse, fact_notes
 from stallbook.schemas import DATED_SALE, FACT_SALES
 from stallbook.sources.sales import last_deliveries, valid_sales
-from stallbook.storage.scratch import pin, scope
+from stallbook.storage.scratch import checkpoint, measured_checkpoint
 from stallbook.storage.table import Snapshot
 
 
@@ -25,67 +27,54 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     the same commit that adds the new rows, so a fact that changes date is never on two days.
     """
     facts = warehouse.create().fact_sales.snapshot()
-    changes = pin(_changes(facts, deliveries))
-    days, outdated_days, gained = changes.agg(
-        F.collect_set("sale_date"),
-        F.collect_set("previous_date"),
-        or_zero(F.sum("amount")) - or_zero(F.sum("previous_amount")),
-    ).first()
-
-    if days:
-        updated = changes.where(F.col("outcome") == "updated")
-        new = changes.where(F.col("outcome") == "inserted")
-        with scope():
-            _, inserted = side_by_side(
-                warehouse.spark,
-                lambda: add_times(warehouse.dim_time, changes, days),
-                lambda: numbered(new, ["transaction_id"], "sale_id", after=last_key(facts)),
-            )
-            fresh = with_time_id(updated.unionByName(inserted.rows), warehouse.dim_time, days)
-            kept = facts.read(outdated_days).join(updated, "transaction_id", "left_anti")
-            facts.commit(
-                kept.unionByName(fresh.select(*FACT_SALES.names)),
-                replacing=facts.folders_of(outdated_days),
-                notes={
-                    "last_key": last_key(facts) + inserted.size,
-                    "revenue": stored_revenue(facts) + gained,
-                },
-                adding=inserted.size,
-            )
+    changes, measures = measured_checkpoint(
+        _changes(facts, deliveries),
+        outdated_days=distinct_days("previous_date"),
+        gained=or_zero(F.sum("amount")) - or_zero(F.sum("previous_amount")),
+        highest_id=F.max("transaction_id"),
+    )
+    if measures["size"]:
+        updated, new = changes.where("outcome = 'updated'"), changes.where("outcome = 'inserted'")
+        times, inserted, outdated_ids = side_by_side(
+            warehouse.spark,
+            lambda: add_times(warehouse.dim_time, changes),
+            lambda: numbered(new, ["transaction_id"], "sale_id", after=row_count(facts)),
+            lambda: lookup(updated.select("transaction_id")),
+        )
+        outdated = facts.folders_of(measures["outdated_days"])
+        kept = facts.read_folders(outdated).join(outdated_ids, "transaction_id", "left_anti")
+        fresh = updated.unionByName(inserted.rows).join(times.rows, "sale_time")
+        notes = fact_notes(facts, inserted.size, measures["gained"], measures["highest_id"])
+        facts.commit(
+            kept.unionByName(fresh.select(*FACT_SALES.names)),
+            replacing=outdated,
+            notes=notes,
+            at_most=notes["rows"],
+        )
     return changes.select("transaction_id", "outcome", "previous_amount")
 
 
 def _changes(facts: Snapshot, deliveries: DataFrame) -> DataFrame:
     """The last valid deliveries that are new or differ from their stored fact."""
-    latest = pin(last_deliveries(valid_sales(deliveries)).select(*DATED_SALE.names))
+    latest = checkpoint(last_deliveries(valid_sales(deliveries)).select(*DATED_SALE.names))
     values = F.struct(*DATED_SALE.names)
-    stored = (
-        facts.read()
-        .where(near_ids(latest, "transaction_id"))
-        .join(latest, "transaction_id", "left_semi")
-        .select("transaction_id", "sale_id", values.alias("previous"))
-    )
+    stored = stored_near(facts, latest).select("transaction_id", "sale_id", values.alias("before"))
     return (
         latest.join(stored, "transaction_id", "left")
-        .where(~values.eqNullSafe(F.col("previous")))
+        .where(~values.eqNullSafe(F.col("before")))
         .select(
             *DATED_SALE.names,
             "sale_id",
             F.when(F.col("sale_id").isNull(), "inserted").otherwise("updated").alias("outcome"),
-            F.col("previous.sale_date").alias("previous_date"),
-            F.col("previous.amount").alias("previous_amount"),
+            F.col("before.sale_date").alias("previous_date"),
+            F.col("before.amount").alias("previous_amount"),
         )
     )
 
 
 def with_outcome(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Label every fact with what `correct` did to it and with its amount before."""
-    untouched = F.col("outcome").isNull()
-    return facts.join(changes, "transaction_id", "left").withColumns(
-        {
-            "outcome": F.coalesce("outcome", F.lit("unchanged")),
-            "previous_amount": F.when(untouched, F.col("amount")).otherwise(
-                F.col("previous_amount")
-            ),
-        }
+    before = F.when(F.col("outcome").isNull(), F.col("amount")).otherwise(F.col("previous_amount"))
+    return facts.join(lookup(changes), "transaction_id", "left").withColumns(
+        {"outcome": F.coalesce("outcome", F.lit("unchanged")), "previous_amount": before}
     )

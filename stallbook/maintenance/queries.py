@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import revenue
-from stallbook.maintenance.compaction import compact, folder_sizes
+from stallbook.maintenance.compaction import compact
 from stallbook.maintenance.corrections import correct, with_outcome
 from stallbook.maintenance.history import merge_snapshot, open_history
 from stallbook.maintenance.summary import open_summary, refresh_summary
@@ -19,12 +19,11 @@ from stallbook.plans.ledger import open_ledger, record_arrivals
 from stallbook.plans.load import load
 from stallbook.plans.queries import new_warehouse
 from stallbook.plans.steps import side_by_side
-from stallbook.schemas import DATE, SALE
+from stallbook.schemas import SALE
 from stallbook.sources.catalogs import as_entries
 from stallbook.sources.dataset import Dataset
 from stallbook.sources.sales import batches
 from stallbook.storage.scratch import new_folder
-from stallbook.storage.table import Snapshot
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +64,23 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.unionByName(products)
 
 
-def _files_per_day(snapshot: Snapshot, name: str) -> DataFrame:
-    day = F.col("partition").cast(DATE).alias("sale_date")
-    return folder_sizes(snapshot).groupBy(day).agg(F.sum("files").alias(name))
-
-
 def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's facts and file counts after one append per feed batch and a compaction."""
-    ledger = open_ledger(spark, new_folder(spark, "ledger"))
+    ledger = open_ledger(spark, new_folder(spark, "ledger"), by_day=True)
     for _, deliveries in batches(Dataset(spark, data_dir).feed):
         record_arrivals(ledger, deliveries)
-    before = ledger.snapshot()
-    compact(ledger)
-    after = ledger.snapshot()
-    days = after.read().groupBy("sale_date")
-    return (
-        days.agg(
+    before = compact(ledger).selectExpr("date(partition) AS sale_date", "files_before")
+    after = (
+        ledger.read()
+        .withColumn("file", F.input_file_name())
+        .groupBy("sale_date")
+        .agg(
             F.count("*").alias("fact_rows"),
             F.count_distinct("transaction_id").alias("transaction_ids"),
             revenue(),
+            F.count_distinct("file").alias("files_after"),
         )
-        .join(_files_per_day(before, "files_before"), "sale_date")
-        .join(_files_per_day(after, "files_after"), "sale_date")
+    )
+    return after.join(before, "sale_date").select(
+        "sale_date", "fact_rows", "transaction_ids", "revenue", "files_before", "files_after"
     )

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.clock import distinct_days
+from stallbook.functions.measures import sums
 from stallbook.schemas import DATE, INT, LONG, MONEY_TOTAL, schema_of
+from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table, partition_of
 
 DAILY_SUMMARY = schema_of(
@@ -27,32 +30,27 @@ def refresh_summary(summary: Table, facts: Table) -> None:
     """Bring `summary` up to date with `facts`, which may be the ledger or the star's.
 
     The summary notes which version of the facts it reflects, so only facts written since are
-    read and added to their days. A day that was corrected or compacted in the meantime is
-    summed afresh. All other days are left untouched.
+    read and added to their days. A partition of the facts that was corrected or compacted in
+    the meantime is summed afresh. All other days are left untouched.
     """
     stored, now = summary.snapshot(), facts.snapshot()
     then = facts.snapshot(stored.notes.get("fact_version", 1))
-    if then.version == now.version:
+    if then.folders == now.folders:
         return
 
-    rewritten = {partition_of(folder) for folder in set(then.folders) - set(now.folders)}
-    unsummed = (set(now.folders) - set(then.folders)).union(now.folders_of(rewritten))
-    grown = {partition_of(folder) for folder in unsummed} - rewritten
-
-    merged = (
-        stored.read(grown)
-        .unionByName(_as_summary_rows(now.read_folders(unsummed)))
-        .groupBy("sale_date", "vendor_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("total_transactions", "units", "revenue")),
-            F.max("last_batch_no").alias("last_batch_no"),
-        )
+    rewritten = set(map(partition_of, then.folders - now.folders))
+    stale_days = set(stored.partitions) if rewritten and not facts.partition_by else rewritten
+    unsummed = now.read_folders((now.folders - then.folders) | now.folders_of(rewritten))
+    additions, measures = measured_checkpoint(
+        _per_day_and_vendor(_as_summary_rows(unsummed)), days=distinct_days()
     )
+    grown_days = set(measures["days"]) - stale_days
+    rows_merged = stored.notes.get("rows_merged", 0) + measures["size"]
     stored.commit(
-        merged,
-        replacing=stored.folders_of(grown | rewritten),
-        notes={"fact_version": now.version},
-        adding=None if now.max_rows is None else now.max_rows - then.max_rows,
+        _per_day_and_vendor(stored.read(grown_days).unionByName(additions)),
+        replacing=stored.folders_of(grown_days | stale_days),
+        notes={"fact_version": now.version, "rows_merged": rows_merged},
+        at_most=rows_merged,
     )
 
 
@@ -66,3 +64,10 @@ def _as_summary_rows(facts: DataFrame) -> DataFrame:
         F.col("amount").alias("revenue"),
         batch_no.alias("last_batch_no"),
     )
+
+
+def _per_day_and_vendor(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sale_date", "vendor_id").agg(
+        *sums("total_transactions", "units", "revenue"),
+        F.max("last_batch_no").alias("last_batch_no"),
+    )

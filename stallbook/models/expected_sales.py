@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.literals import array_literal
+from stallbook.functions.literals import array_literal, days_literal, one_row
 from stallbook.functions.measures import total_transactions
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint
 
 TOLERANCE = 2e-4
 FLOAT_NOISE = 1e-11
@@ -92,13 +92,13 @@ def expected_by_day(sales: DataFrame) -> DataFrame:
     of every vendor and of every day.
     """
     identified = sales.dropna(subset=["vendor_id"])
-    cells = pin(identified.groupBy("vendor_id", "sale_date").agg(total_transactions()))
+    cells = checkpoint(identified.groupBy("vendor_id", "sale_date").agg(total_transactions()))
     crowds = sorted(cells.groupBy("sale_date").sum("total_transactions").collect())
-    dates = array_literal([day.isoformat() for day, _ in crowds], "string").cast("array<date>")
-    calendar = sales.sparkSession.range(1).select(F.posexplode(dates).alias("day_no", "sale_date"))
+    dates = days_literal([day.isoformat() for day, _ in crowds])
+    calendar = one_row(sales.sparkSession, F.posexplode(dates).alias("day_no", "sale_date"))
 
     # The calendar bounds both the broadcast and each vendor's list of days.
-    vendors = pin(
+    vendors = checkpoint(
         cells.join(F.broadcast(calendar), "sale_date")
         .groupBy("vendor_id")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import day_literal
 from stallbook.functions.literals import array_literal
 from stallbook.functions.measures import or_zero, ratio
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint
 
 WEEKLY_DECAY = 0.5
 
@@ -25,7 +25,7 @@ def demand_forecast(
     learned only from earlier sales, with each week counting half as much as the one after it.
     """
     ahead = F.datediff("sale_date", day_literal(first_day)).alias("ahead")
-    counts = pin(sales.groupBy("product_id", ahead).count())
+    counts = checkpoint(sales.groupBy("product_id", ahead).count())
 
     weeks_back = F.floor((-F.col("ahead") - 1) / 7)
     weighted = F.sum(F.col("count") * F.pow(F.lit(WEEKLY_DECAY), weeks_back)).alias("weighted")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.measures import ratio
 from stallbook.operators.cooccurrence import pair_counts
-from stallbook.storage.scratch import pin
+from stallbook.operators.joins import lookup
+from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 
 def _triple_counts(menus: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def _triple_counts(menus: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     return pair_counts(
         menus.where(F.size("items") > 2)
         .select(F.explode("items").alias("anchor"), "items")
-        .join(pin(partners.where(F.size("partners") > 1)), "anchor")
+        .join(lookup(partners.where(F.size("partners") > 1)), "anchor")
         .select("anchor", F.array_intersect("partners", "items").alias("items"))
     )
 
@@ -33,16 +34,16 @@ def frequent_sets(sales: DataFrame, products: DataFrame, one_in: int = 1000) ->
     A menu is the set of catalogued products that one vendor sold on one day. The catalog bounds
     the length of a menu and of a product's list of partners.
     """
-    menus = pin(
+    menus, measures = measured_checkpoint(
         sales.dropna(subset=["vendor_id"])
         .join(products, "product_id", "left_semi")
         .groupBy("vendor_id", "sale_date")
         .agg(F.collect_set("product_id").alias("items"))
         .select("items")
     )
-    all_menus = menus.count()
+    all_menus = measures["size"]
     frequent = (F.col("baskets") >= 2) & (F.col("baskets") * one_in >= all_menus)
-    pairs = pin(pair_counts(menus).where(frequent))
+    pairs = checkpoint(pair_counts(menus).where(frequent))
     triples = _triple_counts(menus, pairs).where(frequent)
 
     def described(sets: DataFrame, *members: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.measures import money_sum, or_zero, revenue
 from stallbook.operators.components import connected_components
-from stallbook.storage.scratch import pin
+from stallbook.operators.joins import lookup
+from stallbook.storage.scratch import checkpoint
 
 BLOCK_LENGTH = 64
 
@@ -65,10 +66,10 @@ def clusters(vendors: DataFrame, sales: DataFrame) -> DataFrame:
     normal_form = F.translate(F.trim("vendor_name"), ascii_uppercase, ascii_lowercase)
     spelt = vendors.select("vendor_id", F.coalesce(normal_form, F.lit("")).alias("name"))
     named, nameless = spelt.where(F.col("name") != ""), spelt.where(F.col("name") == "")
-    names = pin(named.groupBy("name").agg(F.min("vendor_id").alias("name_id")))
+    names = checkpoint(named.groupBy("name").agg(F.min("vendor_id").alias("name_id")))
     components = connected_components(_links(names)).toDF("name_id", "component")
 
-    members = pin(
+    members = checkpoint(
         named.join(names, "name")
         .join(components, "name_id", "left")
         .select("vendor_id", F.coalesce("component", "name_id").alias("component"))
@@ -80,4 +81,4 @@ def clusters(vendors: DataFrame, sales: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         or_zero(money_sum("revenue")).alias("cluster_revenue"),
     )
-    return members.join(pin(totals), "component").drop("component", "revenue")
+    return members.join(lookup(totals), "component").drop("component", "revenue")

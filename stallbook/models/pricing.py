@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import day_literal
 from stallbook.functions.measures import or_zero, ratio
 from stallbook.functions.money import to_cents, unit_cents
-from stallbook.storage.scratch import pin
+from stallbook.operators.joins import lookup
+from stallbook.storage.scratch import checkpoint
 
 FADING_WEEKS = 8
 
@@ -54,10 +55,12 @@ def estimated_amounts(sales: DataFrame, cut_off: date) -> DataFrame:
     price_points = (
         sales.where(trains)
         .groupBy("product_id", F.round(ratio(amount, quantity), 2).alias("unit_price"))
-        .agg(F.sum(weight).alias("votes"), F.count("*").alias("sales"), F.sum(amount).alias("taken"))
+        .agg(
+            F.sum(weight).alias("votes"), F.count("*").alias("sales"), F.sum(amount).alias("taken")
+        )
     )
     support = F.when(F.col("unit_price").isNotNull(), F.struct("votes", "unit_price"))
-    learned = pin(
+    learned = checkpoint(
         price_points.groupBy("product_id").agg(
             F.max_by("unit_price", support).alias("going_price"),
             F.sum("sales").alias("sales"),
@@ -75,7 +78,7 @@ def estimated_amounts(sales: DataFrame, cut_off: date) -> DataFrame:
     )
     return (
         sales.where(~trains)
-        .join(learned, "product_id", "left")
+        .join(lookup(learned), "product_id", "left")
         .select(
             "transaction_id",
             F.when(amount.isNull(), "missing").otherwise("held_out").alias("kind"),

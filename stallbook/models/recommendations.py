@@ -1,76 +1,101 @@
-"""Products that a vendor could add, by item-to-item collaborative filtering."""
+"""Products that a vendor could add, by item-to-item collaborative filtering.
+
+A product's score adds up, over the vendor's menu, the share of each menu item's sellers that
+sell it too. Every product is a candidate. Inside this module a product is an `item`: its place,
+from 0, in the order of popularity, which also settles equal scores.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import day_literal
 from stallbook.operators.cooccurrence import pair_counts
+from stallbook.operators.joins import BYTES_PER_VALUE, fits_broadcast, lookup
 from stallbook.operators.ordering import numbered
 from stallbook.operators.selection import top_per_group
+from stallbook.schemas import DOUBLE, INT, LONG, schema_of
 from stallbook.sources.catalogs import catalogued
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint
 
 PAIR = ["vendor_id", "product_id"]
-
-
-def _affinities(menus: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each product sold, the `share` of its sellers that also sell `other`.
-
-    A product is listed with itself too, without a share, to mark it as sold already.
-    """
-    both_ways = pair_counts(menus).selectExpr(
-        "stack(2, low, high, high, low) AS (product_id, other)", "baskets"
-    )
-    shares = both_ways.join(popularity, "product_id").selectExpr(
-        "product_id", "other", "baskets / sellers AS share"
-    )
-    return shares.union(popularity.selectExpr("product_id", "product_id", "NULL"))
+RANKED = schema_of(vendor_id=LONG, item=LONG, score=DOUBLE, rank_no=INT)
+# Rounding makes equal scores tie in whichever order their terms were added.
+SCORE_DIGITS = 9
+MENUS_AT_A_TIME = 1024
 
 
 def suggestions(sold: DataFrame, products: DataFrame, size: int = 5) -> DataFrame:
-    """The `size` best new products for each vendor in the distinct catalogued pairs `sold`.
-
-    A product's `score` adds up, over the vendor's menu, how likely a seller of that menu item
-    is to sell it too. Every product that shares a seller with the menu is scored. If these are
-    too few, the most widely sold products fill the list with a score of 0.
-    """
-    # The catalog bounds the length of a menu.
-    menus = sold.groupBy("vendor_id").agg(F.collect_list("product_id").alias("items"))
+    """The `size` best new products for each vendor in the distinct catalogued pairs `sold`."""
     sellers = sold.groupBy("product_id").agg(F.count("*").alias("sellers"))
-    popularity = numbered(
+    catalog = numbered(
         products.select("product_id").join(sellers, "product_id", "left"),
         [F.desc_nulls_last("sellers"), "product_id"],
-        "place",
-    ).rows
-
-    # Partitioning by vendor first lets the votes be summed and cut where they are made.
-    scored = (
-        sold.repartition("vendor_id")
-        .join(pin(_affinities(menus, popularity)), "product_id")
-        .groupBy("vendor_id", F.col("other").alias("product_id"))
-        .agg(F.sum("share").alias("score"), F.every(F.col("share").isNotNull()).alias("is_new"))
-        .where("is_new")
-        .select(*PAIR, F.round("score", 9).alias("score"))
+        "item",
+        after=-1,
     )
-    best = top_per_group(scored, ["vendor_id"], [F.desc("score"), "product_id"], size, "place")
-
-    enough_places = F.explode(F.sequence(F.lit(1), F.size("items") + size)).alias("place")
-    fillers = (
-        menus.select("vendor_id", enough_places)
-        .join(popularity, "place")
-        .join(sold, PAIR, "left_anti")
-        .select(*PAIR, F.lit(0.0).alias("score"), (F.col("place") + size).alias("place"))
+    items = lookup(catalog.rows)
+    # The catalog bounds the length of a menu.
+    menu = F.collect_list("item").alias("items")
+    menus = checkpoint(sold.join(items, "product_id").groupBy("vendor_id").agg(menu))
+    shares = (
+        pair_counts(menus)
+        .selectExpr("stack(2, low, high, high, low) AS (item, other)", "baskets")
+        .join(items, "item")
+        .selectExpr("item", "other", "baskets / sellers AS share")
     )
-    shortlist = (
-        best.unionByName(fillers)
-        .groupBy(*PAIR)
-        .agg(F.max("score").alias("score"), F.min("place").alias("place"))
+    small_catalog = fits_broadcast(sold.sparkSession, catalog.size**2 * BYTES_PER_VALUE)
+    rank = _rank_by_matrix if small_catalog else _rank_by_join
+    ranked = rank(menus, shares, catalog.size, size)
+    return ranked.join(items, "item").select("vendor_id", "rank_no", "product_id", "score")
+
+
+def _rank_by_matrix(menus: DataFrame, shares: DataFrame, width: int, size: int) -> DataFrame:
+    """Broadcast the shares as a matrix and let each task multiply its own menus with it."""
+    cells = shares.toArrow()
+    matrix = np.zeros((width, width))
+    matrix[cells["item"].to_numpy(), cells["other"].to_numpy()] = cells["share"].to_numpy()
+    everywhere = menus.sparkSession.sparkContext.broadcast(matrix)
+
+    # These are closures so that executors can run them without having this package installed.
+    def rank(some: pa.RecordBatch) -> pa.RecordBatch:
+        menu_numbers = np.repeat(np.arange(len(some)), some["items"].value_lengths().to_numpy())
+        on_menu = np.zeros((len(some), width))
+        on_menu[menu_numbers, some["items"].flatten().to_numpy()] = 1
+        scores = np.where(on_menu, -1, (on_menu @ everywhere.value).round(SCORE_DIGITS))
+        best = np.argsort(-scores, kind="stable")[:, :size]
+        menu, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
+        item = best[menu, place]
+        columns = [some["vendor_id"].take(menu), item, scores[menu, item], np.int32(place + 1)]
+        return pa.record_batch(columns, RANKED.names)
+
+    def rank_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), MENUS_AT_A_TIME):
+                yield rank(batch.slice(start, MENUS_AT_A_TIME))
+
+    return menus.mapInArrow(rank_all, RANKED)
+
+
+def _rank_by_join(menus: DataFrame, shares: DataFrame, width: int, size: int) -> DataFrame:
+    """Join the menus to the non-zero shares, for a catalog whose matrix is too large to send."""
+    on_menu = menus.select("vendor_id", F.explode("items").alias("item"))
+    votes = on_menu.join(lookup(shares), "item").selectExpr("vendor_id", "other AS item", "share")
+    # Of the products without a vote, only the most popular can reach the list.
+    popular = F.sequence(F.lit(0), F.least(F.size("items") + size, F.lit(width)) - 1)
+    scores = (
+        votes.union(menus.select("vendor_id", F.explode(popular), F.lit(0.0)))
+        .groupBy("vendor_id", "item")
+        .agg(F.bround(F.sum("share"), SCORE_DIGITS).alias("score"))
+        .join(on_menu, ["vendor_id", "item"], "left_anti")
     )
-    return top_per_group(shortlist, ["vendor_id"], ["place"], size, "rank_no").drop("place")
+    return top_per_group(scores, ["vendor_id"], [F.desc("score"), "item"], size, "rank_no")
 
 
 def tested_suggestions(
@@ -79,9 +104,8 @@ def tested_suggestions(
     """`suggestions` learned before `cut_off`, and whether the vendor went on to sell each."""
     early = F.col("sale_date") < day_literal(cut_off)
     periods = sales.groupBy(*PAIR).agg(F.max(early).alias("early"), F.max(~early).alias("later"))
-    pairs = pin(catalogued(periods, vendors, products))
+    pairs = checkpoint(catalogued(periods, vendors, products))
     suggested = suggestions(pairs.where("early").select(*PAIR), products, size)
     sold_later = F.coalesce("later", F.lit(False)).alias("sold_later")
-    return suggested.join(pairs, PAIR, "left").select(
-        "vendor_id", "rank_no", "product_id", "score", sold_later
-    )
+    taken_up = pairs.where("NOT early")
+    return suggested.join(taken_up, PAIR, "left").select(*suggested.columns, sold_later)

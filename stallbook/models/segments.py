@@ -12,27 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.literals import array_literal
 from stallbook.functions.measures import total_transactions
 from stallbook.schemas import INT
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint
 
 SEGMENTS = 4
-HOURS = [f"hour_{hour}" for hour in range(24)]
+HOURS = 24
 SETTLED_SHARE = 0.01
 SAME_PROFILE = 1e-12
 
 Centres = dict[int, Sequence[float]]
 
 
+def _per_hour(template: str) -> Column:
+    """An array of the SQL expression `template`, filled in for each `{hour}`."""
+    return F.expr(f"array({', '.join(template.format(hour=hour) for hour in range(HOURS))})")
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def _distances(centres: Centres) -> Column:
     """The squared distance to each segment's centre; null for a segment that has none."""
 
-    def to(centre: Sequence[float]) -> str:
-        gaps = (f"({hour} - {share!r}D)" for hour, share in zip(HOURS, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    def to(centre: Column) -> Column:
+        return _total(F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2))
 
-    each = (to(centres[at]) if at in centres else "double(NULL)" for at in range(SEGMENTS))
-    return F.expr(f"array({', '.join(each)})")
+    listed = array_literal([centres.get(each) for each in range(SEGMENTS)], "array<double>")
+    return F.transform(listed, to)
 
 
 def _first_lowest(values: Column) -> Column:
@@ -44,17 +53,15 @@ def _profiles(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     counts = (
         sales.withColumn("hour", F.hour("sale_time"))
         .groupBy("vendor_id")
-        .agg(
-            total_transactions(),
-            *(F.expr(f"count_if(hour = {hour}) AS {name}") for hour, name in enumerate(HOURS)),
-        )
+        .agg(total_transactions(), _per_hour("count_if(hour = {hour})").alias("hourly"))
     )
-    quarters = (" + ".join(HOURS[start : start + 6]) for start in range(0, 24, 6))
+    length = HOURS // SEGMENTS
+    quarters = (-_total(F.slice("hourly", first, length)) for first in range(1, HOURS, length))
     return counts.join(vendors.select("vendor_id"), "vendor_id").select(
         "vendor_id",
         "total_transactions",
-        _first_lowest(F.array(*(-F.expr(quarter) for quarter in quarters))).alias("quarter"),
-        *(F.expr(f"{name} / total_transactions AS {name}") for name in HOURS),
+        _first_lowest(F.array(*quarters)).alias("quarter"),
+        F.transform("hourly", lambda count: count / F.col("total_transactions")).alias("profile"),
     )
 
 
@@ -65,26 +72,29 @@ def _with_spare_centre(profiles: DataFrame, centres: Centres) -> Centres:
         return centres
     misfits = profiles.withColumn("misfit", F.array_min(_distances(centres)))
     worst = misfits.orderBy(F.desc("misfit"), "vendor_id").first()
-    if worst.misfit < SAME_PROFILE:
-        return centres
-    return {**centres, min(unused): [worst[hour] for hour in HOURS]}
+    return centres if worst.misfit < SAME_PROFILE else {**centres, min(unused): worst.profile}
 
 
 def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[Centres, float]:
     """The mean profiles under the `new` segments, and the share of vendors that changed."""
     groups = (
-        profiles.select(new.alias("new"), old.alias("old"), *HOURS)
+        profiles.select(new.alias("new"), old.alias("old"), "profile")
         .groupBy("new")
-        .agg(F.count("*"), F.count_if(F.col("new") != F.col("old")), *map(F.avg, HOURS))
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if(F.col("new") != F.col("old")).alias("newcomers"),
+            _per_hour("avg(profile[{hour}])").alias("mean"),
+        )
         .collect()
     )
-    everyone, moved = (sum(group[at] for group in groups) for at in (1, 2))
-    return {group[0]: group[3:] for group in groups}, moved / max(everyone, 1)
+    everyone = sum(group.members for group in groups)
+    moved = sum(group.newcomers for group in groups)
+    return {group.new: group.mean for group in groups}, moved / max(everyone, 1)
 
 
 def time_of_day_segments(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     """Each trading vendor's segment, 0 to 3, and its squared distance from the segment's mean."""
-    profiles = pin(_profiles(sales, vendors))
+    profiles = checkpoint(_profiles(sales, vendors))
     segment = F.col("quarter")
     means, _ = _regroup(profiles, segment, segment)
     while means:

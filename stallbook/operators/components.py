@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import measured_checkpoint, scratch_table
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's choice among itself and its neighbours: the one with the lowest hash."""
 
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
@@ -32,21 +32,18 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Map each `node` of the undirected edges (`a`, `b`) to one member of its `component`.
 
     Every pass merges nodes into their representatives, which shrinks the graph by a constant
     factor in expectation. So a chain of any length takes a logarithmic number of passes.
     """
-    edges = pin(edges)
-    levels: list[DataFrame] = []
-    while not levels or not edges.isEmpty():
-        levels.append(pin(_representatives(edges, seed=len(levels))))
-        edges = pin(_contract(edges, levels[-1]))
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        labels = level.join(labels.toDF("component", "merged_into"), "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
+    # Unlike a checkpoint, a table also resets Spark's size estimate, which each pass would cube.
+    edges = scratch_table(edges, "edges")
+    labels, measures = measured_checkpoint(_representatives(edges, seed))
+    if not measures["size"]:
+        return labels.limit(0)
+    merged = connected_components(_contract(edges, labels), seed + 1)
+    return labels.join(merged.toDF("component", "merged_into"), "component", "left").select(
+        "node", F.coalesce("merged_into", "component").alias("component")
+    )

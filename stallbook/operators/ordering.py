@@ -1,51 +1,60 @@
 """Row numbers, running totals and neighbours along an order that no single task could hold.
 
 A plain window sends a whole group to one task. These operators range-sort the rows instead,
-which cuts even a hot group into even slices, and pin the result so that the cuts cannot move
-when a task is retried. Only one summary row per slice has to cross the cuts.
+which cuts even a hot group into even slices, and checkpoint the result so that the cuts cannot
+move when a task is retried. Only one summary row per slice has to cross the cuts.
 
 `order` must tell all rows of a group apart; equal keys would land in one slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.literals import array_literal
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
 
+# The low 33 bits of `monotonically_increasing_id` count the rows of a partition from 0.
+PLACE_MASK = 2**33 - 1
 NEIGHBOUR_BLOCK_BITS = 14
 
 
 class Numbered(NamedTuple):
-    """Numbered rows and how many there are."""
+    """Numbered rows, how many there are, and the aggregates that were asked for."""
 
     rows: DataFrame
     size: int
+    measures: Mapping[str, Any]
 
 
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return pin(rows.orderBy(*order).withColumns(places))
+    place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
+    return rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_place": place})
 
 
-def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> Numbered:
-    """Number the rows `after + 1`, `after + 2`, ... along `order`, without gaps."""
-    sliced = _in_slices(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    size = 0
-    for index, first_place, count in slices:
-        shifts[index] = after + size + 1 - first_place
-        size += count
-    number = F.col("_place") + array_literal(shifts, "bigint")[F.col("_slice")]
-    return Numbered(sliced.withColumn(name, number).drop("_slice", "_place"), size)
+def numbered(
+    rows: DataFrame, order: Order, name: str, after: int = 0, **aggregates: Column
+) -> Numbered:
+    """Number the rows `after + 1`, `after + 2`, ... along `order`, without gaps.
+
+    Any `aggregates` over all rows come out of the same pass.
+    """
+    sliced, measures = measured_checkpoint(
+        _in_slices(rows, order), last_slice=F.max("_slice"), **aggregates
+    )
+    earlier_slices = range(measures["last_slice"] or 0)
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if earlier_slices else {}
+    firsts = list(accumulate((sizes.get(each, 0) for each in earlier_slices), initial=after + 1))
+    number = array_literal(firsts, "bigint")[F.col("_slice")] + F.col("_place")
+    result = sliced.withColumn(name, number).drop("_slice", "_place")
+    return Numbered(result, measures["size"], measures)
 
 
 def running(
@@ -60,10 +69,11 @@ def running(
     The first aggregates the rows that sort strictly earlier and is null for the first row; the
     second aggregates the whole group. `aggregate` is `F.sum`, `F.min` or `F.max`.
     """
-    grouped = rows.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    sliced = _in_slices(grouped, [*by, *order])
+    group = F.struct(*by) if by else F.lit(0)
+    sliced = checkpoint(_in_slices(rows, [*by, *order]).withColumn("_group", group))
     earlier = (Window.unboundedPreceding, -1)
 
+    # These windows see one row per slice of a group.
     slices = Window.partitionBy("_group")
     earlier_slices = slices.orderBy("_slice").rowsBetween(*earlier)
     openings = (
@@ -92,7 +102,10 @@ def running(
 
 
 def with_previous(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of `columns` from the row directly before along `order`."""
+    """Add `previous`, a struct of `columns` from the row directly before along `order`.
+
+    Windows are blocks of consecutive rows; the last row of each is lent to the next.
+    """
     number = F.col("_number")
     own_block = F.shiftright(number, NEIGHBOUR_BLOCK_BITS)
     next_rows_block = F.shiftright(number + 1, NEIGHBOUR_BLOCK_BITS)

@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _one_per_key(
-    rows: DataFrame, key: str, order: Sequence[str], pick: Callable, extras: Sequence[Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name != key]
-    picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
-    return rows.groupBy(key).agg(picked, *extras).select("*", "_picked.*").drop("_picked")
-
-
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str], *extras: Column) -> DataFrame:
-    """Each key's lowest row along `order`, plus the `extras` aggregated over all its rows."""
-    return _one_per_key(rows, key, order, F.min_by, extras)
-
-
-def last_per_key(rows: DataFrame, key: str, order: Sequence[str], *extras: Column) -> DataFrame:
-    """Each key's highest row along `order`, plus the `extras` aggregated over all its rows."""
-    return _one_per_key(rows, key, order, F.max_by, extras)
-
-
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int, name: str
 ) -> DataFrame:
@@ -37,6 +19,11 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row along `order`."""
+    return top_per_group(rows, [key], order, 1, "_place").drop("_place")
+
+
 def highest_rows(rows: DataFrame, keys: Sequence[str], size: int, name: str) -> DataFrame:
     """The `size` rows with the highest `keys`, highest first and numbered from 1 in `name`."""
     row = F.struct(*keys, *(column for column in rows.columns if column not in keys))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.plans.extract import Extract
 from stallbook.plans.load import load
 from stallbook.plans.steps import retry_once
-from stallbook.plans.warehouse import Warehouse, last_key, stored_revenue
+from stallbook.plans.warehouse import Warehouse
 from stallbook.schemas import INT, LONG, MONEY_TOTAL, schema_of
 from stallbook.storage.journal import Journal
 
@@ -62,6 +62,7 @@ class Cycle:
             self.retry_delay,
         )
         star = self.warehouse.star()
+        sizes = star.sizes()
         entry = {
             "cycle_no": self._cycles.last_number() + 1,
             "batch_no": batch_no,
@@ -69,11 +70,11 @@ class Cycle:
             "to_id": extracted.to_id,
             "extracted_rows": extracted.row_count,
             "rejected_rows": loaded.rejected_rows,
-            "vendor_rows": star.dim_vendor.count(),
-            "product_rows": star.dim_product.count(),
-            "time_rows": last_key(star.snapshots["dim_time"]),
-            "fact_rows": last_key(star.snapshots["fact_sales"]),
-            "total_revenue": stored_revenue(star.snapshots["fact_sales"]),
+            "vendor_rows": sizes["dim_vendor"],
+            "product_rows": sizes["dim_product"],
+            "time_rows": sizes["dim_time"],
+            "fact_rows": sizes["fact_sales"],
+            "total_revenue": star.revenue(),
         }
         self._cycles.add(entry["cycle_no"], entry)
         return entry

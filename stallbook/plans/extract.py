@@ -6,12 +6,13 @@ import logging
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.schemas import INT, LONG, TRANSACTIONS, require_columns, schema_of
 from stallbook.sources.sales import first_deliveries
 from stallbook.sources.staging_csv import read_staged, write_staged
+from stallbook.storage.files import Location
 from stallbook.storage.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,15 @@ class ExtractRun(NamedTuple):
     to_id: int
     row_count: int
 
+    def plus(self, rows: int, highest_id: int | None) -> ExtractRun:
+        """This run with so many more rows staged."""
+        to_id = max(self.to_id, highest_id or 0)
+        return self._replace(to_id=to_id, row_count=self.row_count + rows)
+
+
+def _tally() -> list[Column]:
+    return [F.count("*").alias("rows"), F.max("transaction_id").alias("highest_id")]
+
 
 class Extract:
     """Stages transactions under `staging` and keeps its run log and mark under `state`.
@@ -67,26 +77,24 @@ class Extract:
         the rows that they lack are written.
         """
         require_columns(transactions.columns, TRANSACTIONS, "the source")
-        run_no, mark = self._runs.last_number() + 1, self.mark()
-        rows = transactions.where(F.col("transaction_id") > mark)
-        if not unique_ids:
-            rows = first_deliveries(rows)
+        mark = self.mark()
+        run = ExtractRun(self._runs.last_number() + 1, batch_no, mark, mark, 0)
+        above_mark = transactions.where(F.col("transaction_id") > mark)
+        rows = above_mark if unique_ids else first_deliveries(above_mark)
 
-        # With no mark, the state may have been lost, so any staged file could be unaccounted for.
         folder = f"{self.staging}/from_id={mark}"
-        left_over = read_staged(self.spark, folder if mark else self.staging)
-        rows = rows.join(left_over, "transaction_id", "left_anti")
-
-        ids = rows.select("transaction_id", F.lit(True).alias("new")).union(
-            left_over.select("transaction_id", F.lit(False))
-        )
-        new, total, highest = ids.agg(
-            F.count_if("new"), F.count("*"), F.max("transaction_id")
-        ).first()
-        if new:
-            attempt = f"{folder}/attempt=a{uuid.uuid4().hex}"
-            write_staged(rows.where(F.col("transaction_id") <= highest), attempt)
-        return ExtractRun(run_no, batch_no, mark, highest or mark, total)
+        # With no mark, the state may have been lost, so any staged file could be unaccounted for.
+        unaccounted = folder if mark else self.staging
+        if Location(self.spark, unaccounted).exists():
+            left_over = read_staged(self.spark, unaccounted)
+            run = run.plus(*left_over.agg(*_tally()).first())
+            rows = rows.join(left_over, "transaction_id", "left_anti")
+        if above_mark.isEmpty():
+            return run
+
+        written = Observation()
+        write_staged(rows.observe(written, *_tally()), f"{folder}/attempt=a{uuid.uuid4().hex}")
+        return run.plus(**written.get)
 
     def staged(self) -> DataFrame:
         """Everything staged, with the mark at which its run began as `from_id`."""

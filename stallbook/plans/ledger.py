@@ -10,26 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import revenue, total_transactions
-from stallbook.plans.merge import not_yet_stored
+from stallbook.plans.merge import add_transactions
 from stallbook.schemas import DATED_SALE, DELIVERY, schema_of
 from stallbook.sources.sales import first_deliveries, valid_sales
-from stallbook.storage.scratch import pin, scope
 from stallbook.storage.table import Table
 
 LEDGER = schema_of(DATED_SALE, DELIVERY)
 
 
-def open_ledger(spark: SparkSession, location: str) -> Table:
-    """The ledger at `location`, created if absent."""
-    return Table(spark, location, LEDGER, "sale_date").create()
+def open_ledger(spark: SparkSession, location: str, *, by_day: bool = False) -> Table:
+    """The ledger at `location`, created if absent.
+
+    `by_day` partitions it by sale date, which suits readers of a few days but costs each load
+    a file for every day that it touches. A ledger must always be opened the same way.
+    """
+    return Table(spark, location, LEDGER, "sale_date" if by_day else None).create()
 
 
 def record_arrivals(ledger: Table, deliveries: DataFrame) -> None:
-    """Append the first valid delivery of each unseen transaction, under its own sale date."""
-    stored = ledger.snapshot()
-    with scope():
-        sales = pin(first_deliveries(valid_sales(deliveries)), ledger.spark)
-        stored.commit(not_yet_stored(sales, stored), adding=sales.count())
+    """Append the first valid delivery of each unseen transaction."""
+    add_transactions(ledger, first_deliveries(valid_sales(deliveries)))
 
 
 def lateness_by_day(arrivals: DataFrame) -> DataFrame:

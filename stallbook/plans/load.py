@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.measures import total_revenue
 from stallbook.operators.ordering import Numbered, numbered
-from stallbook.plans.merge import add_catalog_entries, not_yet_stored
+from stallbook.plans.merge import add_catalog_entries, row_count, stored_near
 from stallbook.plans.rejects import quarantine
 from stallbook.plans.steps import side_by_side
-from stallbook.plans.time_dimension import add_times, with_time_id
-from stallbook.plans.warehouse import Warehouse, last_key, stored_revenue
+from stallbook.plans.time_dimension import add_times
+from stallbook.plans.warehouse import Warehouse, fact_notes
 from stallbook.schemas import DATED_SALE, TRANSACTIONS, require_columns
-from stallbook.sources.sales import FEED_ORDER, first_deliveries, rows_per_day, with_sale_time
-from stallbook.storage.scratch import pin, scope
-from stallbook.storage.table import Snapshot, Table
+from stallbook.sources.sales import first_deliveries, with_sale_time
+from stallbook.storage.scratch import measured_checkpoint
+from stallbook.storage.table import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -53,50 +54,46 @@ def load(
     dimensions ('dim_time') and once the facts ('fact_sales') are safely stored.
     """
     facts = warehouse.create().fact_sales.snapshot()
-    with scope():
-        batch = _pinned_batch(warehouse, transactions)
-        days = rows_per_day(batch)
-        has_rejects = days.pop(None, 0) > 0
-        sales = batch.where(F.col("sale_time").isNotNull())
-
-        rejected, new_times, (new, notes), *_ = side_by_side(
-            warehouse.spark,
-            lambda: quarantine(warehouse.rejects, batch) if has_rejects else 0,
-            lambda: add_times(warehouse.dim_time, sales, days),
-            lambda: _next_facts(facts, sales, unique_ids),
-            lambda: _add_if_given(warehouse.dim_vendor, vendors),
-            lambda: _add_if_given(warehouse.dim_product, products),
-        )
-        on_written("dim_time")
-
-        if new.size:
-            rows = with_time_id(new.rows, warehouse.dim_time, days)
-            facts.commit(rows, notes=notes, adding=new.size)
-        on_written("fact_sales")
-
-    log.info("loaded %d sales and %d instants; rejected %d rows", new.size, new_times, rejected)
-    return LoadResult(rejected, new_times, new.size)
-
-
-def _pinned_batch(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    """Read and parse the source once, so that every table is loaded from the same rows."""
+    batch, has_rejects = _read_once(transactions)
+    sales = batch.where("sale_time IS NOT NULL").drop("sold_at")
+    catalogs = ((warehouse.dim_vendor, vendors), (warehouse.dim_product, products))
+
+    rejected, times, new, *_ = side_by_side(
+        warehouse.spark,
+        lambda: quarantine(warehouse.rejects, batch) if has_rejects else 0,
+        partial(add_times, warehouse.dim_time, sales),
+        partial(_next_facts, facts, sales, unique_ids),
+        *(partial(add_catalog_entries, dim, rows) for dim, rows in catalogs if rows is not None),
+    )
+    on_written("dim_time")
+
+    if new.size:
+        notes = fact_notes(facts, new.size, new.measures["revenue"], new.measures["highest_id"])
+        facts.commit(new.rows.join(times.rows, "sale_time"), notes=notes, at_most=new.size)
+    on_written("fact_sales")
+
+    log.info("loaded %d sales and %d instants; rejected %d rows", new.size, times.added, rejected)
+    return LoadResult(rejected, times.added, new.size)
+
+
+def _read_once(transactions: DataFrame) -> tuple[DataFrame, bool]:
+    """The parsed source, fixed so that every table is loaded from the same rows."""
     require_columns(transactions.columns, TRANSACTIONS, "the source")
-    text_if_unusable = F.when(F.col("sale_time").isNull(), F.col("sold_at"))
-    timed = with_sale_time(transactions).withColumn("sold_at", text_if_unusable)
-    return pin(timed, warehouse.spark)
-
-
-def _add_if_given(dimension: Table, entries: DataFrame | None) -> None:
-    if entries is not None:
-        add_catalog_entries(dimension, entries)
-
-
-def _next_facts(facts: Snapshot, sales: DataFrame, unique_ids: bool) -> tuple[Numbered, dict]:
-    """The unloaded sales with their keys, and the table's notes once they are added."""
-    if not unique_ids:
-        arrival = [name for name in FEED_ORDER if name in sales.columns]
-        sales = first_deliveries(sales.select(*DATED_SALE.names, *arrival))
-    unloaded = not_yet_stored(sales.select(*DATED_SALE.names), facts)
-    new = numbered(unloaded, ["transaction_id"], "sale_id", after=last_key(facts))
-    revenue = stored_revenue(facts) + new.rows.agg(total_revenue()).first()[0]
-    return new, {"last_key": last_key(facts) + new.size, "revenue": revenue}
+    unusable = F.col("sale_time").isNull()
+    timed = with_sale_time(transactions).withColumn("sold_at", F.when(unusable, F.col("sold_at")))
+    batch, measures = measured_checkpoint(timed, unusable=F.count_if(unusable))
+    return batch, measures["unusable"] > 0
+
+
+def _next_facts(facts: Snapshot, sales: DataFrame, unique_ids: bool) -> Numbered:
+    """The unloaded sales under the next `sale_id`s."""
+    firsts = sales if unique_ids else first_deliveries(sales)
+    unloaded = firsts.join(stored_near(facts, sales), "transaction_id", "left_anti")
+    return numbered(
+        unloaded.select(*DATED_SALE.names),
+        ["transaction_id"],
+        "sale_id",
+        after=row_count(facts),
+        revenue=total_revenue(),
+        highest_id=F.max("transaction_id"),
+    )

@@ -5,20 +5,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.operators.keys import near_ids, unseen
+from stallbook.operators.joins import cover_ids, narrowed
 from stallbook.operators.selection import first_per_key
 from stallbook.schemas import conform
+from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Snapshot, Table
 
 
-def not_yet_stored(
-    rows: DataFrame, stored: Snapshot, keys: Sequence[str] = ("transaction_id",)
-) -> DataFrame:
-    """The distinct `rows` that `stored` lacks, reading it only near their transaction ids."""
-    if not stored.folders:
-        return rows
-    return unseen(rows, stored.read().where(near_ids(rows, "transaction_id")), keys)
+def row_count(stored: Snapshot) -> int:
+    """The size of a catalog or star table. Surrogate keys have no gaps, so it is the last key."""
+    return stored.notes.get("rows", 0)
+
+
+def highest_id_with(stored: Snapshot, offered: int) -> int:
+    """The highest transaction id in a table once it also holds `offered`."""
+    return max(offered, stored.notes.get("highest_id", offered))
+
+
+def stored_near(stored: Snapshot, batch: DataFrame) -> DataFrame:
+    """At least the stored rows that share a transaction id with `batch`, and few others.
+
+    Only late and replayed ids need looking up, so a batch without any reads nothing.
+    """
+    if stored.folders:
+        is_old = F.col("transaction_id") <= stored.notes["highest_id"]
+        old_ids = batch.select("transaction_id").where(is_old)
+        cover = cover_ids(old_ids, "transaction_id")
+        if cover.size:
+            return narrowed(stored.read().where(cover.condition), old_ids, cover.size)
+    return stored.read_folders([])
+
+
+def add_transactions(
+    table: Table, rows: DataFrame, keys: Sequence[str] = ("transaction_id",)
+) -> int:
+    """Create `table` if absent and add the rows whose key is new; return how many were offered.
+
+    `rows` must be distinct in `keys`, which include `transaction_id`. Null equals null in them.
+    """
+    stored = table.create().snapshot()
+    rows, measures = measured_checkpoint(rows, highest_id=F.max("transaction_id"))
+    if measures["size"]:
+        key = (F.struct(*keys) if len(keys) > 1 else F.col(keys[0])).alias("_key")
+        stored.commit(
+            rows.select(key, "*").join(stored_near(stored, rows).select(key), "_key", "left_anti"),
+            notes={"highest_id": highest_id_with(stored, measures["highest_id"])},
+            at_most=measures["size"],
+        )
+    return measures["size"]
 
 
 def add_catalog_entries(catalog: Table, entries: DataFrame) -> None:
@@ -26,4 +62,8 @@ def add_catalog_entries(catalog: Table, entries: DataFrame) -> None:
     key, *attributes = catalog.schema.names
     stored = catalog.create().snapshot()
     offered = conform(entries, catalog.schema, "the catalog").dropna(subset=[key])
-    stored.commit(first_per_key(offered, key, attributes).join(stored.read(), key, "left_anti"))
+    new, measures = measured_checkpoint(
+        first_per_key(offered, key, attributes).join(stored.read(), key, "left_anti")
+    )
+    if measures["size"]:
+        stored.commit(new, notes={"rows": row_count(stored) + measures["size"]})

@@ -23,18 +23,11 @@ from stallbook.plans.store import Store, priced
 from stallbook.plans.synthetic import random_sales
 from stallbook.plans.time_dimension import add_times
 from stallbook.plans.warehouse import Warehouse
-from stallbook.schemas import LINE_VALUES, TRANSACTIONS
+from stallbook.schemas import CLOCK_TIME, LINE_VALUES, TRANSACTIONS
 from stallbook.sources.catalogs import catalog_entries
 from stallbook.sources.dataset import Dataset
-from stallbook.sources.sales import (
-    batch_numbers,
-    batches,
-    in_batch,
-    rows_per_day,
-    valid_sales,
-    with_sale_time,
-)
-from stallbook.storage.scratch import new_folder, pin, scope
+from stallbook.sources.sales import batch_numbers, batches, in_batch, valid_sales, with_sale_time
+from stallbook.storage.scratch import new_folder
 from stallbook.storage.table import Table
 
 FACT_COLUMNS = ("sale_id", "transaction_id", "time_id", "sale_time", *LINE_VALUES.names)
@@ -205,10 +198,8 @@ def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension after loading every feed batch, keyed by load and then by time."""
     dim_time = new_warehouse(spark).dim_time.create()
     for _, deliveries in batches(Dataset(spark, data_dir).feed):
-        with scope():
-            sales = pin(valid_sales(deliveries.select("sold_at")))
-            add_times(dim_time, sales, rows_per_day(sales))
-    return dim_time.read().drop("sale_date")
+        add_times(dim_time, valid_sales(deliveries))
+    return dim_time.read().select(*CLOCK_TIME.names)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

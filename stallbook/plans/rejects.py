@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import time_defect
-from stallbook.plans.merge import not_yet_stored
+from stallbook.operators.joins import lookup
+from stallbook.plans.merge import add_transactions
 from stallbook.schemas import DELIVERY, FEED, REJECTS
-from stallbook.storage.scratch import pin, scope
 from stallbook.storage.table import Table
 
 
@@ -17,20 +17,16 @@ def quarantine(rejects: Table, timed: DataFrame) -> int:
 
     Copies count once, and a row that an earlier run stored is not stored again.
     """
-    stored = rejects.create().snapshot()
     absent = {f.name: F.lit(None).cast(f.dataType) for f in DELIVERY if f.name not in timed.columns}
-    unusable = timed.where(F.col("sale_time").isNull()).withColumns(
+    unusable = timed.where("sale_time IS NULL").withColumns(
         {**absent, "reason": time_defect(F.col("sold_at"))}
     )
-    with scope():
-        found = pin(unusable.select(*REJECTS.names).distinct())
-        stored.commit(not_yet_stored(found, stored, FEED.names))
-        return found.count()
+    return add_transactions(rejects, unusable.select(*REJECTS.names).distinct(), FEED.names)
 
 
 def with_recovery(rejected: DataFrame, sales: DataFrame) -> DataFrame:
     """Add `recovered`: whether the same transaction also arrived intact, as one of `sales`."""
-    wanted = rejected.select("transaction_id").distinct()
+    wanted = lookup(rejected.select("transaction_id").distinct())
     intact = sales.select("transaction_id").distinct().join(wanted, "transaction_id", "left_semi")
-    marked = pin(intact.withColumn("recovered", F.lit(True)))
+    marked = lookup(intact.withColumn("recovered", F.lit(True)))
     return rejected.join(marked, "transaction_id", "left").fillna({"recovered": False})

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import format_time
 from stallbook.functions.money import line_amount
 from stallbook.operators.ordering import numbered
-from stallbook.plans.merge import add_catalog_entries, not_yet_stored
+from stallbook.plans.merge import add_catalog_entries, add_transactions, highest_id_with
 from stallbook.plans.steps import side_by_side
 from stallbook.schemas import PRODUCTS, TILL_LINES, TRANSACTIONS, VENDORS, conform
-from stallbook.storage.scratch import pin, scope
+from stallbook.storage.scratch import checkpoint
 from stallbook.storage.table import Table
 
 
@@ -41,13 +41,13 @@ class Store:
         )
         return self
 
+    def last_id(self) -> int:
+        """The id that the next sale follows: the largest stored one, or 0 if none is positive."""
+        return highest_id_with(self.transactions.snapshot(), 0)
+
     def import_log(self, transactions: DataFrame) -> None:
-        """Take over an existing log, keeping its ids and skipping those already stored."""
-        log = self.transactions.snapshot()
-        rows = conform(transactions, TRANSACTIONS, "the sales log")
-        highest = rows.agg(F.max("transaction_id")).first()[0] or 0
-        last_key = max(highest, log.notes.get("last_key", 0))
-        log.commit(not_yet_stored(rows, log), notes={"last_key": last_key}, arranged=True)
+        """Take over transactions that have distinct ids already, skipping those stored."""
+        add_transactions(self.transactions, conform(transactions, TRANSACTIONS, "the sales log"))
 
     def record(self, till_lines: DataFrame) -> DataFrame:
         """Price the till lines, append them under the next ids and return them as stored.
@@ -55,16 +55,15 @@ class Store:
         Ids follow the time rung, then the other values. Equal lines are separate sales.
         """
         log = self.transactions.snapshot()
-        last_key = log.notes.get("last_key", 0)
-        with scope():
-            lines = conform(till_lines, TILL_LINES, "the till lines")
-            # A pinned tie-breaker lets the sort split even a flood of identical lines.
-            lines = pin(lines.withColumn("copy", F.monotonically_increasing_id()))
-            new = numbered(lines, [*TILL_LINES.names, "copy"], "transaction_id", after=last_key)
-            rows = priced(new.rows, self.products.read())
-            log.commit(
-                rows.withColumn("sold_at", format_time(F.col("rung_at"))),
-                notes={"last_key": last_key + new.size},
-                arranged=True,
-            )
-        return self.transactions.read().where(F.col("transaction_id") > last_key)
+        last_id = highest_id_with(log, 0)
+        lines = checkpoint(conform(till_lines, TILL_LINES, "the till lines"))
+        # A line's place in the checkpoint lets the sort split even a flood of identical lines.
+        lines = lines.withColumn("copy", F.monotonically_increasing_id())
+        new = numbered(lines, [*TILL_LINES.names, "copy"], "transaction_id", after=last_id)
+        rows = priced(new.rows, self.products.read())
+        log.commit(
+            rows.withColumn("sold_at", format_time(F.col("rung_at"))),
+            notes={"highest_id": last_id + new.size},
+            arranged=True,
+        )
+        return log.read_folders(self.transactions.snapshot().folders - log.folders)

@@ -2,36 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.clock import calendar_fields
-from stallbook.operators.keys import unseen
+from stallbook.functions.clock import calendar_fields, distinct_days
+from stallbook.functions.literals import day_in
+from stallbook.operators.joins import narrowed
 from stallbook.operators.ordering import numbered
-from stallbook.plans.warehouse import last_key
-from stallbook.storage.scratch import scope
+from stallbook.plans.merge import row_count
+from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table
 
 
-def add_times(dim_time: Table, sales: DataFrame, days: Collection[date]) -> int:
-    """Give the unseen instants of `sales` the next keys in time order; return their number.
+class TimeKeys(NamedTuple):
+    """The `time_id` of each `sale_time` in a batch, and how many of them were `added`."""
 
-    `days` are the dates in `sales`. Only those days of the stored table are read.
+    rows: DataFrame
+    added: int
+
+
+def add_times(dim_time: Table, sales: DataFrame) -> TimeKeys:
+    """Give the unseen instants of `sales` the next keys in time order, and store them.
+
+    Only the days on which `sales` fall are read from the stored table.
     """
     stored = dim_time.create().snapshot()
-    fresh = unseen(sales.select("sale_time").distinct(), stored.read(days), ["sale_time"])
-    with scope():
-        new = numbered(fresh, ["sale_time"], "time_id", after=last_key(stored))
-        if new.size:
-            time = F.col("sale_time")
-            rows = new.rows.withColumns({**calendar_fields(time), "sale_date": F.to_date(time)})
-            stored.commit(rows, notes={"last_key": last_key(stored) + new.size}, adding=new.size)
-    return new.size
-
-
-def with_time_id(sales: DataFrame, dim_time: Table, days: Collection[date]) -> DataFrame:
-    """Look up the key of each sale's instant, which `add_times` must have stored."""
-    return sales.join(dim_time.read(days).select("sale_time", "time_id"), "sale_time")
+    instants, batch = measured_checkpoint(
+        sales.select("sale_time").distinct(), days=distinct_days(F.to_date("sale_time"))
+    )
+    months = {f"{day[:7]}-01" for day in batch["days"]}
+    same_days = stored.read(months).where(day_in("sale_date", batch["days"]))
+    known = narrowed(same_days.select("sale_time", "time_id"), instants, batch["size"])
+    keys = instants.join(known, "sale_time", "left")
+    if stored.folders:
+        keys, looked_up = measured_checkpoint(keys, known=F.count("time_id"))
+        if looked_up["known"] == batch["size"]:
+            return TimeKeys(keys, 0)
+
+    unseen = keys.where("time_id IS NULL").select("sale_time")
+    new = numbered(unseen, ["sale_time"], "time_id", after=row_count(stored))
+    if new.size:
+        notes = {"rows": row_count(stored) + new.size}
+        stored.commit(_with_calendar(new.rows), notes=notes, arranged=True)
+    return TimeKeys(keys.where("time_id IS NOT NULL").unionByName(new.rows), new.size)
+
+
+def _with_calendar(times: DataFrame) -> DataFrame:
+    time = F.col("sale_time")
+    day = F.to_date(time)
+    return times.withColumns(
+        {**calendar_fields(time), "sale_date": day, "sale_month": F.trunc(day, "month")}
+    )

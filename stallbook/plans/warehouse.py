@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.plans.merge import highest_id_with, row_count
 from stallbook.schemas import DIM_TIME, FACT_SALES, PRODUCTS, REJECTS, VENDORS
 from stallbook.storage.table import MissingTableError, Snapshot, Table
 
@@ -17,16 +18,23 @@ class WarehouseNotLoadedError(MissingTableError):
     """A warehouse was queried before its first load."""
 
 
-def last_key(table: Snapshot) -> int:
-    """The last surrogate key handed out. Keys have no gaps, so it is also the row count."""
-    return table.notes.get("last_key", 0)
-
-
 def stored_revenue(facts: Snapshot) -> Decimal:
-    """The sum of all stored amounts, which each write keeps current so that none must scan."""
+    """The sum of all stored amounts."""
     return Decimal(facts.notes.get("revenue", "0.00"))
 
 
+def fact_notes(facts: Snapshot, rows: int, revenue: Decimal, highest_id: int) -> dict:
+    """The fact table's totals after a write that adds so many `rows` and so much `revenue`.
+
+    Every write carries them forward, so that no job has to scan the table for them.
+    """
+    return {
+        "rows": row_count(facts) + rows,
+        "revenue": str(stored_revenue(facts) + revenue),
+        "highest_id": highest_id_with(facts, highest_id),
+    }
+
+
 class Warehouse:
     """The four star tables and the quarantine of rejected rows, under one location."""
 
@@ -35,19 +43,23 @@ class Warehouse:
         self.location = location
         self.dim_vendor = Table(spark, f"{location}/dim_vendor", VENDORS)
         self.dim_product = Table(spark, f"{location}/dim_product", PRODUCTS)
-        self.dim_time = Table(spark, f"{location}/dim_time", DIM_TIME, "sale_date")
+        self.dim_time = Table(spark, f"{location}/dim_time", DIM_TIME, "sale_month")
         self.fact_sales = Table(spark, f"{location}/fact_sales", FACT_SALES, "sale_date")
         self.rejects = Table(spark, f"{location}/rejects", REJECTS)
 
+    def tables(self) -> dict[str, Table]:
+        """All five tables by name, facts last."""
+        return {name: getattr(self, name) for name in ("rejects", *STAR_TABLES)}
+
     def create(self) -> Warehouse:
         """Create the tables that are absent; stored rows stay."""
-        for name in ("rejects", *STAR_TABLES):
-            getattr(self, name).create()
+        for table in self.tables().values():
+            table.create()
         return self
 
     def star(self) -> Star:
         """A read-only view that later loads do not change."""
-        if self.fact_sales.versions.is_empty():
+        if not self.fact_sales.exists():
             raise WarehouseNotLoadedError(
                 f"no sales history at {self.location} yet; run the load first"
             )
@@ -81,6 +93,14 @@ class Star:
         """All four tables by name."""
         return {name: getattr(self, name) for name in STAR_TABLES}
 
+    def sizes(self) -> dict[str, int]:
+        """The rows in each table, as its loads counted them."""
+        return {name: row_count(self.snapshots[name]) for name in STAR_TABLES}
+
+    def revenue(self) -> Decimal:
+        """The sum of all stored amounts, as the loads added them up."""
+        return stored_revenue(self.snapshots["fact_sales"])
+
     def timed_facts(self) -> DataFrame:
         """Every fact with the `sale_time` that its `time_id` leads to.
 

@@ -20,8 +20,11 @@ def run_sql(warehouse: Warehouse, text: str, values: Sequence = ()) -> DataFrame
     Spark binds `values` to the `?` marks in order, so a quote inside one is only data. The text
     runs as a subquery, where a statement that creates, changes or drops data does not parse.
     That guards against mistakes; it is not a security boundary.
+
+    `dim_time` also offers `sale_time` as `timestamp`, the operational database's name for it.
     """
     tables = warehouse.star().tables()
+    tables["dim_time"] = tables["dim_time"].selectExpr("*", "sale_time AS timestamp")
     views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     try:

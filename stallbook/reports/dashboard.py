@@ -1,77 +1,185 @@
-"""The whole dashboard page from a loaded warehouse."""
+"""The sales dashboard, answered from a loaded warehouse without writing to it."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.measures import active_vendors, revenue, subtotals, totals_of_subtotals
+from stallbook.functions.literals import one_row
+from stallbook.functions.measures import active_vendors, subtotals, totals_of_subtotals
+from stallbook.operators.joins import lookup
+from stallbook.plans.steps import side_by_side
 from stallbook.plans.warehouse import Warehouse
+from stallbook.reports import kpis, listings, revenue
 from stallbook.reports.filters import EVERYTHING, SalesFilter, named
-from stallbook.reports.kpis import FIGURES
-from stallbook.reports.listings import recent, table_sizes
-from stallbook.schemas import TEXT
-from stallbook.storage.scratch import pin
+from stallbook.reports.recent import latest_sales
+from stallbook.schemas import LONG
+from stallbook.storage.scratch import checkpoint
 
 
-def _items(panel: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
+class Dashboard:
+    """Every report of the dashboard under one selection, all from the star at one moment.
+
+    Names narrow the selection further, and a name picks every id that bears it. The page opens
+    with every catalog entry ticked, which leaves out sales with an unknown vendor or product;
+    turn off `catalogued_only` to clear the ticks and count them.
+    """
+
+    REPORTS = (
+        "page",
+        "figures",
+        "revenue_by_day",
+        "revenue_by_vendor",
+        "revenue_by_product",
+        "revenue_by_pair",
+        "revenue_matrix",
+        "recent_sales",
+        "row_counts",
+        "date_bounds",
+        "options",
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        selection: SalesFilter = EVERYTHING,
+        *,
+        vendor_names: Collection[str] = (),
+        product_names: Collection[str] = (),
+        catalogued_only: bool = True,
+    ):
+        self.spark = spark
+        self.star = Warehouse(spark, warehouse).star()
+        self.selection = selection
+        self._names = {"vendor": vendor_names, "product": product_names}
+        self._catalogued_only = catalogued_only
+        self._catalogs = {"vendor": self.star.dim_vendor, "product": self.star.dim_product}
+
+    @cached_property
+    def _picked(self) -> DataFrame:
+        """The facts under the selection and the picked names; other days are not even listed."""
+        facts = self.star.snapshots["fact_sales"]
+        sales = self.selection.apply(facts.read(filter(self.selection.covers, facts.partitions)))
+        for catalog, names in self._names.items():
+            if names:
+                key = f"{catalog}_id"
+                ids = named(self._catalogs[catalog], f"{catalog}_name", names).select(key)
+                sales = sales.join(lookup(ids), key, "left_semi")
+        return sales
+
+    def _listed(self, rows: DataFrame, *catalogs: str) -> DataFrame:
+        for catalog in catalogs:
+            rows = rows.join(self._catalogs[catalog], f"{catalog}_id", "left_semi")
+        return rows
+
+    def _ticked(self, rows: DataFrame, *catalogs: str) -> DataFrame:
+        return self._listed(rows, *catalogs) if self._catalogued_only else rows
+
+    @cached_property
+    def _cells(self) -> DataFrame:
+        """Subtotals per vendor and day, and with a null day per vendor and product.
+
+        This one scan serves the figures and all charts. The vendor catalog grows with the
+        sales, so it meets these cells rather than the sales themselves.
+        """
+        grains = [["vendor_id", "sale_date"], ["vendor_id", "product_id"]]
+        sales = self._ticked(self._picked, "product")
+        cells = sales.groupingSets(grains, "vendor_id", "sale_date", "product_id").agg(*subtotals())
+        return checkpoint(self._ticked(cells, "vendor"))
+
+    @property
+    def _vendor_days(self) -> DataFrame:
+        return self._cells.where("sale_date IS NOT NULL")
+
+    @property
+    def _pairs(self) -> DataFrame:
+        return self._cells.where("sale_date IS NULL")
+
+    def figures(self) -> DataFrame:
+        """The four headline figures, as numbers and as display text."""
+        priced_sales = F.sum("priced_sales").alias("priced_sales")
+        totals = self._pairs.agg(*totals_of_subtotals(), active_vendors(), priced_sales)
+        return kpis.with_display_text(totals)
+
+    def revenue_by_day(self) -> DataFrame:
+        """The revenue line, oldest day first."""
+        return revenue.by_day(self._vendor_days)
+
+    def revenue_by_vendor(self) -> DataFrame:
+        """Every vendor with sales, ranked."""
+        return revenue.by_vendor(self._pairs, self.star.dim_vendor)
+
+    def revenue_by_product(self) -> DataFrame:
+        """Every product with sales, ranked."""
+        return revenue.by_product(self._pairs, self.star.dim_product)
+
+    def revenue_by_pair(self) -> DataFrame:
+        """The heatmap's cells that have sales."""
+        return revenue.by_pair(self._pairs, self.star.dim_vendor, self.star.dim_product)
+
+    def revenue_matrix(self) -> DataFrame:
+        """The heatmap as a table of vendors by leading products."""
+        return revenue.matrix(self._pairs, self.star.dim_vendor, self.star.dim_product)
+
+    def recent_sales(self) -> DataFrame:
+        """The twenty sales loaded last."""
+        return latest_sales(self._picked, self.star.dim_vendor, self.star.dim_product)
+
+    def row_counts(self) -> DataFrame:
+        """The labelled size of each star table, whatever the selection."""
+        sizes = (F.lit(rows).cast(LONG).alias(name) for name, rows in self.star.sizes().items())
+        return listings.table_sizes(one_row(self.spark, *sizes))
+
+    def date_bounds(self) -> DataFrame:
+        """The limits of the date picker, for which only the first and last month are read."""
+        times = self.star.snapshots["dim_time"]
+        return listings.date_span(times.read(times.partitions[:1] + times.partitions[-1:]))
+
+    def options(self) -> DataFrame:
+        """The entries of the vendor and product pickers, in name order."""
+        return listings.picker_options(self.star.dim_vendor, self.star.dim_product)
+
+    def page(self) -> DataFrame:
+        """Every number on the page as rows of `panel`, `item` and `value`.
+
+        The panels are 'kpi', the revenue charts 'day', 'vendor', 'product' and 'pair', 'recent',
+        and 'rows', which alone ignores the selection.
+        """
+        sales = self._picked
+        figures, recent = side_by_side(
+            self.spark,
+            self.figures,
+            lambda: latest_sales(sales, self.star.dim_vendor, self.star.dim_product),
+        )
+        headline = figures.unpivot([], list(kpis.FIGURES), "figure", "value")
+        panels = [
+            _items("kpi", headline, ["figure"], "value"),
+            _chart("day", self._vendor_days, "sale_date"),
+            self._catalog_chart("vendor", "vendor"),
+            self._catalog_chart("product", "product"),
+            self._catalog_chart("pair", "vendor", "product"),
+            _items("recent", recent, ["transaction_id"], "amount"),
+            _items("rows", self.row_counts(), ["table_name"], "row_count"),
+        ]
+        return reduce(DataFrame.union, panels)
+
+    def _catalog_chart(self, panel: str, *catalogs: str) -> DataFrame:
+        pairs = self._pairs if self._catalogued_only else self._listed(self._pairs, *catalogs)
+        return _chart(panel, pairs, *(f"{catalog}_id" for catalog in catalogs))
+
+
+def _chart(panel: str, cells: DataFrame, *keys: str) -> DataFrame:
+    bars = cells.groupBy(*keys).agg(F.sum("amount").alias("revenue"))
+    return _items(panel, bars, keys, "revenue")
+
+
+def _items(panel: str, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.select(
         F.lit(panel).alias("panel"),
-        item.cast(TEXT).alias("item"),
+        F.concat_ws("/", *keys).alias("item"),
         F.col(value).cast("double").alias("value"),
     )
-
-
-def page(
-    spark: SparkSession,
-    location: str,
-    selection: SalesFilter = EVERYTHING,
-    *,
-    vendor_names: Collection[str] = (),
-    product_names: Collection[str] = (),
-    catalogued_only: bool = True,
-) -> DataFrame:
-    """Every number on the page as rows of `panel`, `item` and `value`, read from the warehouse.
-
-    The panels are 'kpi', the revenue charts 'day', 'vendor', 'product' and 'pair', 'recent',
-    and 'rows', which alone ignores the selection. Names narrow the selection further. The page
-    opens with every catalog entry ticked, which leaves out sales with an unknown vendor or
-    product; turn off `catalogued_only` to clear the ticks and count them.
-    """
-    star = Warehouse(spark, location).star()
-    vendors = named(star.dim_vendor, "vendor_name", vendor_names)
-    products = named(star.dim_product, "product_name", product_names)
-    sales = selection.apply(star.fact_sales)
-    latest = recent(sales, vendors, products)
-    if catalogued_only or product_names:
-        sales = sales.join(products, "product_id", "left_semi")
-    if catalogued_only or vendor_names:
-        sales = sales.join(vendors, "vendor_id", "left_semi")
-
-    # One scan of the facts serves the headline figures and all four charts.
-    grains = [["sale_date"], ["vendor_id", "product_id"]]
-    cells = pin(sales.groupingSets(grains, *grains[0], *grains[1]).agg(*subtotals()))
-    days = cells.where(F.col("sale_date").isNotNull())
-    pairs = cells.where(F.col("sale_date").isNull())
-    figures = pairs.agg(*totals_of_subtotals(), active_vendors())
-
-    def chart(panel: str, **catalogs: DataFrame) -> DataFrame:
-        bars = pairs.groupBy(*catalogs).agg(revenue())
-        if not catalogued_only:
-            for key, catalog in catalogs.items():
-                bars = bars.join(catalog, key, "left_semi")
-        return _items(panel, bars, F.concat_ws("/", *catalogs), "revenue")
-
-    panels = [
-        _items("kpi", figures.unpivot([], list(FIGURES), "name", "value"), F.col("name"), "value"),
-        _items("day", days, F.col("sale_date"), "amount"),
-        chart("vendor", vendor_id=vendors),
-        chart("product", product_id=products),
-        chart("pair", vendor_id=vendors, product_id=products),
-        _items("recent", latest, F.col("transaction_id"), "amount"),
-        _items("rows", table_sizes(star.tables()), F.col("table_name"), "row_count"),
-    ]
-    return reduce(DataFrame.union, panels)

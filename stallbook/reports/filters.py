@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import day_literal
 from stallbook.functions.literals import id_in
+from stallbook.schemas import SALE
+from stallbook.sources.sales import valid_sales
 
 
 @dataclass(frozen=True)
@@ -26,25 +30,48 @@ class SalesFilter:
     vendor_ids: Collection[int] = ()
     product_ids: Collection[int] = ()
 
+    def span(self) -> tuple[date, date]:
+        """The first and the last selected day."""
+        ends = (self.date_start or date.min, self.date_end or date.max)
+        return min(ends), max(ends)
+
+    def covers(self, day: str) -> bool:
+        """Whether the YYYY-MM-DD `day` is selected."""
+        first, last = self.span()
+        return first <= date.fromisoformat(day) <= last
+
     def apply(self, sales: DataFrame) -> DataFrame:
         """The selected sales. On stored facts the dates prune partitions."""
-        start, end = self.date_start, self.date_end
-        if start and end and start > end:
-            start, end = end, start
-        if start:
-            sales = sales.where(F.col("sale_date") >= day_literal(start))
-        if end:
-            sales = sales.where(F.col("sale_date") <= day_literal(end))
-        if self.vendor_ids:
-            sales = sales.where(id_in("vendor_id", self.vendor_ids))
-        if self.product_ids:
-            sales = sales.where(id_in("product_id", self.product_ids))
-        return sales
+        tests = self._id_tests()
+        if self.date_start or self.date_end:
+            tests.append(F.col("sale_date").between(*map(day_literal, self.span())))
+        return reduce(DataFrame.where, tests, sales)
+
+    def on_log(self) -> Column:
+        """The same test for raw transactions. It needs no parsing and reaches Parquet scans.
+
+        ISO text sorts as its time does, and every time of a day is below that day's T24.
+        """
+        first, last = self.span()
+        return reduce(and_, self._id_tests(), F.col("sold_at").between(f"{first}", f"{last}T24"))
+
+    def _id_tests(self) -> list[Column]:
+        lists = {"vendor_id": self.vendor_ids, "product_id": self.product_ids}
+        return [id_in(column, ids) for column, ids in lists.items() if ids]
 
 
 EVERYTHING = SalesFilter()
 
 
+def sales_by_selection(transactions: DataFrame, selections: Mapping[str, SalesFilter]) -> DataFrame:
+    """The sales of a raw log, once for each named `selection` that keeps them, from one scan."""
+    tests = {name: selection.on_log() for name, selection in selections.items()}
+    names = F.array(*(F.when(keeps, name) for name, keeps in tests.items()))
+    wanted = transactions.where(reduce(or_, tests.values())).withColumn("names", names)
+    labelled = valid_sales(wanted).select(F.explode("names").alias("selection"), *SALE.names)
+    return labelled.where("selection IS NOT NULL")
+
+
 def named(catalog: DataFrame, column: str, names: Collection[str]) -> DataFrame:
     """The catalog entries that bear one of `names`, namesakes included; all if there are none."""
     return catalog.where(F.col(column).isin(list(names))) if names else catalog

@@ -27,6 +27,11 @@ def panel(sales: DataFrame, selection: SalesFilter = EVERYTHING) -> DataFrame:
     figures = selection.apply(sales).agg(
         *(measure() for measure in FIGURES.values()), F.count("amount").alias("priced_sales")
     )
+    return with_display_text(figures)
+
+
+def with_display_text(figures: DataFrame) -> DataFrame:
+    """`FIGURES` and how they are shown. Rounding the ticket needs the count `priced_sales`."""
     ticket = mean_to_the_cent(F.col("total_revenue"), F.col("priced_sales"))
     return figures.select(
         *FIGURES,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,19 +9,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.clock import calendar_fields
 from stallbook.operators.ordering import numbered
-from stallbook.operators.selection import highest_rows
 from stallbook.reports.filters import EVERYTHING, SalesFilter
-from stallbook.sources.catalogs import as_entries
-
-RECENT_SALES = 20
-RECEIPT_COLUMNS = (
-    "transaction_id",
-    "sale_time",
-    "vendor_name",
-    "product_name",
-    "quantity",
-    "amount",
-)
+from stallbook.sources.catalogs import catalog_entries, with_names
 
 # What the dashboard calls each column and each star table.
 COLUMN_LABELS = {
@@ -42,18 +30,13 @@ TABLE_LABELS = {
     "dim_time": "Distinct clock times in history",
     "fact_sales": "Individual sale lines",
 }
+# Keys and positions, which readers are not shown.
+HIDDEN_COLUMNS = ("row_no", "rank_no", "vendor_id", "product_id", "table_name")
 
 
 def for_display(report: DataFrame) -> DataFrame:
     """The columns of `report` that readers see, under their labels."""
-    shown = [name for name in report.columns if name in COLUMN_LABELS]
-    return report.select(*shown).withColumnsRenamed(COLUMN_LABELS)
-
-
-def with_names(sales: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the vendor's and the product's name, dropping sales that lack either entry."""
-    product_names = products.select("product_id", "product_name")
-    return sales.join(product_names, "product_id").join(vendors, "vendor_id")
+    return report.drop(*HIDDEN_COLUMNS).withColumnsRenamed(COLUMN_LABELS)
 
 
 def wide_sales(
@@ -74,30 +57,26 @@ def wide_sales(
     )
 
 
-def recent(
-    sales: DataFrame,
-    vendors: DataFrame,
-    products: DataFrame,
-    selection: SalesFilter = EVERYTHING,
-    load_order: Sequence[str] = ("sale_id",),
-    size: int = RECENT_SALES,
-) -> DataFrame:
-    """The catalogued sales that were loaded last, which need not be those that happened last."""
-    named = with_names(selection.apply(sales), vendors, products)
-    return highest_rows(named, load_order, size, "row_no").select("row_no", *RECEIPT_COLUMNS)
-
-
-def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows in each named table; one without a label keeps its name as `area`."""
-    counts = (
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(TABLE_LABELS.get(name, name)).alias("area"),
-            F.count("*").alias("row_count"),
-        )
-        for name, rows in tables.items()
+def table_sizes(*counts: DataFrame) -> DataFrame:
+    """One labelled row per table, from single rows that have a column for each table counted.
+
+    A table without a label keeps its name as `area`.
+    """
+    sizes = (row.unpivot([], None, "table_name", "row_count") for row in counts)
+    labels = F.create_map(*(F.lit(text) for pair in TABLE_LABELS.items() for text in pair))
+    name = F.col("table_name")
+    area = F.coalesce(F.try_element_at(labels, name), name).alias("area")
+    return reduce(DataFrame.union, sizes).select(name, area, "row_count")
+
+
+def sizes_once_loaded(sales: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
+    """The `table_sizes` of the star that loading these sales and catalogs gives."""
+    rows = F.count("*")
+    return table_sizes(
+        vendors.agg(rows.alias("dim_vendor")),
+        products.agg(rows.alias("dim_product")),
+        sales.agg(F.count_distinct("sale_time").alias("dim_time"), rows.alias("fact_sales")),
     )
-    return reduce(DataFrame.union, counts)
 
 
 def date_span(dated: DataFrame) -> DataFrame:
@@ -105,7 +84,13 @@ def date_span(dated: DataFrame) -> DataFrame:
     return dated.agg(F.min("sale_date").alias("dmin"), F.max("sale_date").alias("dmax"))
 
 
-def picker_options(entries: DataFrame, catalog: str) -> DataFrame:
-    """The 'vendor' or 'product' catalog numbered by name in code point order, nulls first."""
-    options = as_entries(entries, catalog).select("catalog", "entry_id", "name")
-    return numbered(options, ["name", "entry_id"], "row_no").rows
+def picker_options(vendors: DataFrame, products: DataFrame) -> DataFrame:
+    """Both catalogs, each numbered from 1 by name in code point order with nulls first."""
+    entries = catalog_entries(vendors, products).select("catalog", "entry_id", "name")
+    is_product = F.col("catalog") == "product"
+    # One sort serves both. Products come first in it, so the vendors' numbers are shifted back.
+    both = numbered(
+        entries, ["catalog", "name", "entry_id"], "row_no", products=F.count_if(is_product)
+    )
+    shift = F.when(is_product, 0).otherwise(both.measures["products"])
+    return both.rows.withColumn("row_no", F.col("row_no") - shift)

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.plans.queries import loaded_warehouse
-from stallbook.reports import dashboard, kpis, listings, revenue, saved_filters
+from stallbook.reports import kpis, listings, revenue, saved_filters
 from stallbook.reports.analyst_sql import run_sql
-from stallbook.reports.filters import SalesFilter
-from stallbook.schemas import SALE
+from stallbook.reports.dashboard import Dashboard
+from stallbook.reports.filters import SalesFilter, sales_by_selection
+from stallbook.reports.recent import latest_sales
 from stallbook.sources.dataset import Dataset
 from stallbook.sources.sales import first_deliveries, valid_sales
 
@@ -100,7 +99,7 @@ def recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     facts = first_deliveries(valid_sales(data.feed).drop("received_at"))
     load_order = ("batch_no", "transaction_id")
-    return listings.recent(facts, data.vendors, data.products, load_order=load_order)
+    return latest_sales(facts, data.vendors, data.products, load_order=load_order)
 
 
 def recent_sales_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +110,12 @@ def recent_sales_display(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled size of each star table that loading the log and catalogs gives."""
     data = Dataset(spark, data_dir)
-    return listings.table_sizes(
-        {
-            "dim_vendor": data.vendors,
-            "dim_product": data.products,
-            "dim_time": data.sales.select("sale_time").distinct(),
-            "fact_sales": data.sales,
-        }
-    )
+    return listings.sizes_once_loaded(data.sales, data.vendors, data.products)
+
+
+def row_counts_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each star table as readers see it: an area and its rows."""
+    return listings.for_display(row_counts(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +126,12 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vendors and all products in name order, for the pickers."""
     data = Dataset(spark, data_dir)
-    vendors = listings.picker_options(data.vendors, "vendor")
-    return vendors.union(listings.picker_options(data.products, "product"))
+    return listings.picker_options(data.vendors, data.products)
 
 
 def filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales behind three winter selections: by dates, then also vendors, then products."""
-    sales = Dataset(spark, data_dir).sales
-    selected = (
-        selection.apply(sales).select(F.lit(name).alias("selection"), *SALE.names)
-        for name, selection in WINTER_SELECTIONS.items()
-    )
-    return reduce(DataFrame.union, selected)
+    return sales_by_selection(Dataset(spark, data_dir).transactions, WINTER_SELECTIONS)
 
 
 def filter_default_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,4 +176,4 @@ def sql_parameterized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure and chart value of the dashboard as it opens on a freshly loaded star."""
-    return dashboard.page(spark, loaded_warehouse(Dataset(spark, data_dir)).location)
+    return Dashboard(spark, loaded_warehouse(Dataset(spark, data_dir)).location).page()

@@ -6,14 +6,15 @@ meets the catalog, and namesakes stay apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import money_sum, revenue
 from stallbook.operators.ordering import numbered
 from stallbook.reports.filters import EVERYTHING, SalesFilter
 from stallbook.schemas import MONEY_TOTAL, TEXT
-from stallbook.storage.scratch import pin
+from stallbook.sources.catalogs import with_names
+from stallbook.storage.scratch import checkpoint
 
 
 def by_day(sales: DataFrame, selection: SalesFilter = EVERYTHING) -> DataFrame:
@@ -51,8 +52,7 @@ def by_pair(
     sales: DataFrame, vendors: DataFrame, products: DataFrame, selection: SalesFilter = EVERYTHING
 ) -> DataFrame:
     """Revenue for each pair of catalogued vendor and product that has sales: the heatmap."""
-    pairs = pair_totals(selection.apply(sales))
-    named = pairs.join(products, "product_id").join(vendors, "vendor_id")
+    named = with_names(pair_totals(selection.apply(sales)), vendors, products)
     return named.select("vendor_id", "product_id", "vendor_name", "product_name", "revenue")
 
 
@@ -67,7 +67,7 @@ def matrix(
 
     A cell without sales is null. `matrix_legend` tells which product each column stands for.
     """
-    pairs = pin(by_pair(sales, vendors, products, selection))
+    pairs = checkpoint(by_pair(sales, vendors, products, selection))
     leaders = (
         pairs.groupBy("product_id", "product_name")
         .agg(F.sum("revenue").alias("revenue"))
@@ -76,7 +76,7 @@ def matrix(
         .take(width)
     )
 
-    def revenue_where(condition):
+    def revenue_where(condition: Column) -> Column:
         return money_sum(F.when(condition, F.col("revenue")))
 
     product = F.col("product_id")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.clock import day_literal
 from stallbook.functions.measures import or_zero, total_transactions
-from stallbook.operators.selection import top_per_group
+from stallbook.operators.joins import lookup
 from stallbook.reports.kpis import FIGURES
-from stallbook.reports.listings import RECEIPT_COLUMNS, RECENT_SALES, date_span, with_names
+from stallbook.reports.listings import date_span
+from stallbook.reports.recent import RECENT_SALES, latest_sales
 from stallbook.schemas import LONG
-from stallbook.sources.catalogs import CATALOGS, catalog_entries, catalogued, per_catalog
-from stallbook.storage.scratch import pin
+from stallbook.sources.catalogs import CATALOGS, catalog_entries, per_catalog
+from stallbook.storage.scratch import checkpoint
 
 DAYS_IN_LEAP_YEAR = 366
 
@@ -58,7 +59,7 @@ def sales_in_range(filters: DataFrame, sales: DataFrame) -> DataFrame:
 
     The default range is that of all sales, or today if there are none.
     """
-    days = pin(sales.groupBy("sale_date").count())
+    days = checkpoint(sales.groupBy("sale_date").count())
     first_day, last_day, today = date_span(days).select("*", F.current_date()).first()
     ranges = with_date_range(filters, first_day or today, last_day or today).select(
         "filter_id", "range_start", "range_end"
@@ -124,7 +125,7 @@ def matches(
     filters: DataFrame, sales: DataFrame, vendors: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each row of `sales` once for every selection that keeps it, with that `filter_id`."""
-    picks = pin(picked_entries(filters, vendors, products).drop("name"))
+    picks = lookup(picked_entries(filters, vendors, products).drop("name"))
     picked_products = picks.where(F.col("catalog") == "product").selectExpr(
         "filter_id", "entry_id AS product_id", "true AS product_picked"
     )
@@ -135,7 +136,7 @@ def matches(
     )
     return (
         sales.select("*", F.inline(own_keys))
-        .join(pin(_filed_selections(filters, picks)), ["kind", "key"])
+        .join(lookup(_filed_selections(filters, picks)), ["kind", "key"])
         .where(_in_range())
         .join(picked_products, ["filter_id", "product_id"], "left")
         .where(~F.col("tests_product") | F.col("product_picked"))
@@ -166,6 +167,7 @@ def recent_per_filter(
     size: int = RECENT_SALES,
 ) -> DataFrame:
     """The catalogued sales loaded last under every selection."""
-    kept = matches(filters, catalogued(sales, vendors, products), vendors, products)
-    latest = top_per_group(kept, ["filter_id"], [F.desc(load_order)], size, "row_no")
-    return with_names(latest, vendors, products).select("filter_id", "row_no", *RECEIPT_COLUMNS)
+    kept = matches(filters, sales, vendors, products)
+    return latest_sales(
+        kept, vendors, products, load_order=[load_order], size=size, by=["filter_id"]
+    )

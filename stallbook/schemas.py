@@ -53,9 +53,8 @@ SAVED_FILTERS = schema_of(
 
 SALE = schema_of(schema_of(transaction_id=LONG, sale_time=TIME), LINE_VALUES)
 DATED_SALE = schema_of(SALE, sale_date=DATE)
-DIM_TIME = schema_of(
-    time_id=LONG, sale_time=TIME, hour=INT, day=INT, month=INT, year=INT, sale_date=DATE
-)
+CLOCK_TIME = schema_of(time_id=LONG, sale_time=TIME, hour=INT, day=INT, month=INT, year=INT)
+DIM_TIME = schema_of(CLOCK_TIME, sale_date=DATE, sale_month=DATE)
 # dim_time has about one row per sale. Facts repeat its time and date so that no report has to
 # join two tables of that size.
 FACT_SALES = schema_of(schema_of(sale_id=LONG, time_id=LONG), DATED_SALE)

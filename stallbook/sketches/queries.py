@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.sketches import distinct, sampling, tickets
 from stallbook.sources.dataset import Dataset
-from stallbook.storage.files import store
-from stallbook.storage.scratch import new_folder
+from stallbook.storage.scratch import scratch_table
 
 
 def approx_active_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors and distinct instants per day, month and overall, from stored daily sketches."""
     daily = distinct.daily_sketches(Dataset(spark, data_dir).sales)
-    return distinct.estimates(store(daily, f"{new_folder(spark, 'sketches')}/daily"))
+    return distinct.estimates(scratch_table(daily, "daily-sketches"))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +28,5 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_revenue_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the daily revenue chart from a stored one-in-ten sample."""
     sales = Dataset(spark, data_dir).sales
-    sample = store(sampling.draw_sample(sales), f"{new_folder(spark, 'sample')}/sales")
+    sample = scratch_table(sampling.draw_sample(sales), "sample")
     return sampling.revenue_preview(sample, sales)

@@ -35,3 +35,9 @@ def per_catalog(sales: DataFrame) -> DataFrame:
 def catalogued(rows: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
     """The rows whose vendor and product are both in their catalogs."""
     return rows.join(products, "product_id", "left_semi").join(vendors, "vendor_id", "left_semi")
+
+
+def with_names(rows: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
+    """The `catalogued` rows with their vendor's and their product's name."""
+    product_names = products.select("product_id", "product_name")
+    return rows.join(product_names, "product_id").join(vendors, "vendor_id")

@@ -1,4 +1,4 @@
-"""Reading the operational tables from a relational database over JDBC.
+"""Reading the operational tables from a live relational database.
 
 The database holds `vendors`, `products` and an insert-only `transactions` table whose time
 column is called `timestamp`. Only SELECT statements are sent to it.
@@ -6,8 +6,8 @@ column is called `timestamp`. Only SELECT statements are sent to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.functions.clock import format_time
 from stallbook.schemas import PRODUCTS, TRANSACTIONS, VENDORS, conform, no_rows
-from stallbook.storage.scratch import pin
+from stallbook.storage.scratch import scratch_table
 
 HISTOGRAM_BARS = 1024
 
@@ -28,31 +28,40 @@ class IdRange(NamedTuple):
     rows: int
 
 
-class SourceSnapshot(NamedTuple):
-    """A copy of the operational tables that later changes to the database do not reach."""
+class SourceTables(NamedTuple):
+    """The operational tables at one moment."""
 
     transactions: DataFrame
     vendors: DataFrame
     products: DataFrame
 
 
-@dataclass(frozen=True)
-class Database:
-    """An operational database, read over at most `connections` connections at a time."""
+class Database(ABC):
+    """An operational database, read by Spark tasks over at most `connections` connections."""
 
-    spark: SparkSession
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    def __init__(self, spark: SparkSession, connections: int = 8):
+        self.spark = spark
+        self.connections = connections
 
-    def snapshot(self, mark: int | None = None) -> SourceSnapshot:
-        """Copy the transactions above `mark` (all if None) and both catalogs.
+    @abstractmethod
+    def _ask(self, query: str) -> Sequence[Sequence]:
+        """The rows of a query whose answer is small."""
 
-        JDBC connections share no transaction, so consistency comes from the order of work.
-        The highest id is fixed first, which bounds every connection to the same prefix of the
-        log. The catalogs are read afterwards and so hold every entry that prefix refers to.
+    @abstractmethod
+    def _scan(self, table: str, conditions: Sequence[str]) -> DataFrame:
+        """A table's rows, with one task for each of the `conditions`."""
+
+    def _whole_part(self, quotient: str) -> str:
+        return f"FLOOR({quotient})"
+
+    def snapshot(self, mark: int | None = None) -> SourceTables:
+        """Copy the transactions above `mark` (all if None) and both catalogs to scratch space.
+
+        The connections share no transaction, so consistency comes from the order of work. The
+        highest id is fixed first, which bounds every connection to the same stretch of the log.
+        The catalogs are read afterwards and so hold every entry that this stretch refers to.
         """
-        return SourceSnapshot(
+        return SourceTables(
             transactions=self._copy("transactions", TRANSACTIONS, mark),
             vendors=self._copy("vendors", VENDORS),
             products=self._copy("products", PRODUCTS),
@@ -85,18 +94,18 @@ class Database:
             yield span
             return
         width = (span.high - span.low) // HISTOGRAM_BARS + 1
+        bar_number = self._whole_part(f"{key} / {width} - ({span.low // width})")
         for bar in self._summaries(
-            f"SELECT {key} AS id, FLOOR({key} / {width} - ({span.low // width})) AS bar"
+            f"SELECT {key} AS id, {bar_number} AS bar"
             f" FROM {table} WHERE {key} BETWEEN {span.low} AND {span.high}"
         ):
             yield from self._pieces(table, key, bar, limit)
 
     def _summaries(self, ids_in_bars: str) -> list[IdRange]:
-        query = (
-            "(SELECT MIN(id) AS low_id, MAX(id) AS high_id, COUNT(*) AS id_count"
-            f" FROM ({ids_in_bars}) ids GROUP BY bar) bars"
+        bars = self._ask(
+            "SELECT MIN(id) AS low_id, MAX(id) AS high_id, COUNT(*) AS id_count"
+            f" FROM ({ids_in_bars}) ids GROUP BY bar"
         )
-        bars = self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).collect()
         return sorted(IdRange(*map(int, bar)) for bar in bars)
 
     def _copy(self, table: str, schema: StructType, above: int | None = None) -> DataFrame:
@@ -104,13 +113,33 @@ class Database:
         ranges = self.id_ranges(table, key, above)
         if not ranges:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.jdbc(
-            self.url,
-            table,
-            predicates=[f"{key} BETWEEN {each.low} AND {each.high}" for each in ranges],
-            properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties},
-        )
+        rows = self._scan(table, [f"{key} BETWEEN {each.low} AND {each.high}" for each in ranges])
         rows = rows.toDF(*map(str.lower, rows.columns)).withColumnRenamed("timestamp", "sold_at")
         if dict(rows.dtypes).get("sold_at") == "timestamp_ntz":
             rows = rows.withColumn("sold_at", format_time(rows.sold_at))
-        return pin(conform(rows, schema, f"table {table}"))
+        return scratch_table(conform(rows, schema, f"table {table}"), table)
+
+
+class JdbcDatabase(Database):
+    """A database behind a JDBC URL. Its connector must be on Spark's class path."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = 8,
+    ):
+        super().__init__(spark, connections)
+        self._url = url
+        self._properties = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+        self._properties.update(properties or {})
+
+    def _ask(self, query: str) -> Sequence[Sequence]:
+        answer = self.spark.read.jdbc(self._url, f"({query}) answer", properties=self._properties)
+        return answer.collect()
+
+    def _scan(self, table: str, conditions: Sequence[str]) -> DataFrame:
+        return self.spark.read.jdbc(
+            self._url, table, predicates=list(conditions), properties=self._properties
+        )

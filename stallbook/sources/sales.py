@@ -8,14 +8,13 @@ vendors or products all count.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import parse_time
-from stallbook.operators.selection import first_per_key, last_per_key
+from stallbook.operators.selection import first_per_key
 
 FEED_ORDER = ("batch_no", "delivery_id")
 
@@ -31,12 +30,7 @@ def with_sale_time(transactions: DataFrame) -> DataFrame:
 
 def valid_sales(transactions: DataFrame) -> DataFrame:
     """The transactions with a usable time, which replaces their `sold_at` text."""
-    return with_sale_time(transactions).where(F.col("sale_time").isNotNull()).drop("sold_at")
-
-
-def rows_per_day(rows: DataFrame) -> dict[date | None, int]:
-    """How many rows each `sale_date` has; the calendar bounds the size of the answer."""
-    return dict(rows.groupBy("sale_date").count().collect())
+    return with_sale_time(transactions).where("sale_time IS NOT NULL").drop("sold_at")
 
 
 def _arrival_order(rows: DataFrame) -> list[str]:
@@ -52,7 +46,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 def last_deliveries(rows: DataFrame) -> DataFrame:
     """One row per transaction id: the last to arrive."""
-    return last_per_key(rows, "transaction_id", _arrival_order(rows))
+    return first_per_key(rows, "transaction_id", [F.desc(name) for name in _arrival_order(rows)])
 
 
 def batch_numbers(*tables: DataFrame) -> list[int]:

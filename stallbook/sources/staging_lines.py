@@ -6,19 +6,34 @@ reader would swallow good lines after a bad one. Each line is judged on its own
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import parse_time
-from stallbook.operators.selection import last_per_key
-from stallbook.schemas import DATED_SALE, SALE, STAGING_LINES
+from stallbook.operators.ordering import numbered
+from stallbook.schemas import SALE, STAGING_LINES
 from stallbook.sources.staging_csv import HEADER
 from stallbook.storage.files import store
+from stallbook.storage.scratch import checkpoint
 
 # Six unquoted, unpadded fields: id, time, three optional integers and an optional amount.
 _RECORD_LAYOUT = r"\A-?\d++,[^,]++(?:,(?:-?\d++)?){3},(?:-?\d++(?:\.\d\d?)?)?\z"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files under `path`, with a `line_id` that rises in the order written."""
+    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = files.selectExpr(
+        "_metadata.file_modification_time AS written_at",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS raw_line",
+    )
+    order = ["written_at", "file_name", "block", "place"]
+    return numbered(lines, order, "line_id").rows.select(*STAGING_LINES.names)
+
+
 def _typed_fields(fields: Column) -> Column:
     values = []
     for position, column in enumerate(SALE):
@@ -32,7 +47,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each `raw_line`'s `kind` ('record', 'blank', 'header' or 'bad') and its sale's values.
 
     One trailing carriage return is ignored. A line is a record if it has the record layout
-    and every field that is filled in fits its type.
+    and every field that is filled in fits its type. Only bad lines keep their text.
     """
     text, fields = F.col("_text"), F.col("_fields")
     is_record = fields.isNotNull()
@@ -52,7 +67,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("_text", unterminated)
         .withColumn("_fields", split_once)
         .select("*", F.inline(F.array(_typed_fields(fields))))
-        .withColumns({"sale_date": F.to_date("sale_time"), "kind": kind})
+        .withColumn("kind", kind)
+        .withColumn("raw_line", F.when(F.col("kind") == "bad", raw))
         .drop("_text", "_fields")
     )
 
@@ -69,19 +85,18 @@ def bad_lines(classified: DataFrame) -> DataFrame:
 
 def latest_records(classified: DataFrame) -> DataFrame:
     """Each transaction's last record, as a retry rewrites what a crash tore, and its `copies`."""
-    found = records(classified).select(*DATED_SALE.names, "file_name", "line_id")
-    copies = F.count("*").alias("copies")
-    return last_per_key(found, "transaction_id", ["line_id"], copies).drop("line_id")
+    key, *values = SALE.names
+    latest = (F.max_by(name, "line_id").alias(name) for name in (*values, "file_name"))
+    return records(classified).groupBy(key).agg(*latest, F.count("*").alias("copies"))
 
 
 def salvage(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the bad lines to the new Parquet folder `quarantine` and return the sales."""
-    classified = classify_lines(lines)
+    classified = checkpoint(classify_lines(lines))
     bad_lines(classified).select(*STAGING_LINES.names).hint("rebalance").write.parquet(quarantine)
     return latest_records(classified)
 
 
 def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
     """Store `transactions` and `bad_lines` under the new folder `target`; return the former."""
-    sales = salvage(lines, f"{target}/bad_lines").select(*SALE.names, "file_name", "copies")
-    return store(sales, f"{target}/transactions")
+    return store(salvage(lines, f"{target}/bad_lines"), f"{target}/transactions")

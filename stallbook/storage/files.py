@@ -9,10 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 
-def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    """Write `rows` as the new Parquet folder `path` and scan it, in the `reader` session if any."""
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as the new Parquet folder `path` and scan it."""
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Location:
@@ -26,7 +26,9 @@ class Location:
         return self.path
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child.file_system = self.file_system
+        return child
 
     @cached_property
     def hadoop_path(self):
@@ -40,8 +42,8 @@ class Location:
         return self.file_system.exists(self.hadoop_path)
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names in this folder that start with `prefix`."""
-        listing = self.file_system.listStatus(self.hadoop_path)
+        """The sorted names in this folder that start with `prefix`; none if it is absent."""
+        listing = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if name.startswith(prefix))
 

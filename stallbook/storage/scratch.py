@@ -1,70 +1,63 @@
-"""Scratch space in the cluster's shared checkpoint folder.
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Intermediate results are written there, so that losing an executor loses nothing. Every
-scratch folder gets a fresh name here, and these folders are the only thing that the library
-ever removes.
+Nothing lives only on an executor, so losing one loses nothing.
 """
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.storage.files import Location, store
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stallbook-"))
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _until_exit(Location(spark, f"file://{tempfile.mkdtemp(prefix='stallbook-')}"))
+
+
+def _until_exit(fresh: Location) -> str:
+    fresh.file_system.deleteOnExit(fresh.hadoop_path)
+    return fresh.path
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a scratch folder that lasts until the enclosing `scope`, or else Spark, ends."""
-    name = f"stallbook-{label}-{uuid.uuid4().hex}"
-    folder = (Location(spark, shared_folder(spark)) / name).make_folder()
-    made = _made_in_scope.get()
-    if made is None:
-        folder.file_system.deleteOnExit(folder.hadoop_path)
-    else:
-        made.append(folder)
-    return folder.path
-
-
-@contextmanager
-def scope() -> Iterator[None]:
-    """Remove on exit the scratch folders made inside, so that repeated jobs leak no space."""
-    made: list[Location] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.file_system.delete(folder.hadoop_path, True)
-
-
-def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into scratch Parquet and return a scan of the result.
-
-    Besides cutting lineage, this tells Spark the true size of `rows`. A pinned join side is
-    broadcast only if it is under the broadcast threshold. Above that it is shuffled afresh,
-    which lets adaptive execution split hot keys; it cannot do so against an aggregate.
-
-    `reader` is the session to scan in, for rows that come from a stream's own session.
-    """
-    return store(rows, f"{new_folder(rows.sparkSession, 'pin')}/rows", reader)
+    """Make a scratch folder with a fresh name; it lasts until the application ends."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    return _until_exit((Location(spark, shared_folder(spark)) / name).make_folder())
+
+
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` as Parquet in a new scratch folder and scan that."""
+    return store(rows, f"{new_folder(rows.sparkSession, label)}/rows")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint` the rows and, in the same pass, find their `size` and the `aggregates`."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in {"size": F.count("*"), **aggregates}.items())
+    # These are taken in the job's last stage, where a retried task still counts only once.
+    return checkpoint(rows.observe(observation, *named)), observation.get

@@ -1,14 +1,14 @@
 """Parquet tables whose changes appear all at once.
 
-A Spark append or overwrite that stops while moving its files leaves half a change behind.
-Here each change is written to a fresh folder, and then one journal entry lists the partition
-folders that make up the table:
+A Spark append or overwrite that stops while moving its files leaves half a change behind. So
+Spark writes each change to a fresh folder, and then a manifest lists the partition folders
+that make up the table:
 
     data/write=w1f.../sale_date=2024-03-01/part-....parquet
-    versions/000000000002.json
+    manifests/000000000002.json
 
-A job that stops before that entry has changed nothing. The entry also holds the job's notes,
-such as the last key handed out, so progress and rows can never disagree.
+A job that stops before its manifest has changed nothing. The manifest also holds the job's
+notes, such as the number of keys handed out, so progress and rows can never disagree.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from stallbook.schemas import no_rows
 from stallbook.storage.files import Location
 from stallbook.storage.journal import Journal
 
-ROWS_FOR_ONE_WRITER = 2_000_000
+SMALL_WRITE_ROWS = 1_000_000
 
 
 class MissingTableError(FileNotFoundError):
@@ -48,53 +49,74 @@ class Table:
 
     @property
     def data(self) -> Location:
-        return Location(self.spark, self.location) / "data"
+        return Location(self.spark, f"{self.location}/data")
 
     @property
-    def versions(self) -> Journal:
-        return Journal(self.spark, f"{self.location}/versions")
+    def manifests(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/manifests")
+
+    @property
+    def partition_column(self) -> str:
+        return self.partition_by or "part"
 
     def partition_value(self) -> Column:
         """The partition of a row. A table without `partition_by` has a single one."""
         return F.col(self.partition_by) if self.partition_by else F.lit("all")
 
+    def exists(self) -> bool:
+        return not self.manifests.is_empty()
+
     def create(self) -> Table:
         """Create the table empty, unless it exists."""
-        if self.versions.is_empty():
-            self.versions.add(1, {"folders": [], "max_rows": 0, "notes": {}})
+        if not self.exists():
+            self.manifests.add(1, {"folders": [], "notes": {}})
         return self
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as it is now, or as it was at `version`."""
-        version = version or self.versions.last_number()
+        manifests = self.manifests
+        version = version or manifests.last_number()
         if not version:
             raise MissingTableError(f"there is no table at {self.location}; run its load first")
-        entry = self.versions.entry(version)
-        return Snapshot(self, version, tuple(entry["folders"]), entry["max_rows"], entry["notes"])
+        manifest = manifests.entry(version)
+        return Snapshot(self, version, frozenset(manifest["folders"]), manifest["notes"])
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.snapshot().read()
+
+    def folders_in(self, write: str) -> list[str]:
+        """The partition folders that one write made."""
+        names = (self.data / write).names(f"{self.partition_column}=")
+        return [f"{write}/{name}" for name in names]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, optionally of some partitions only."""
-        return self.snapshot().read(partitions)
+    def unused_paths(self) -> list[str]:
+        """The folders that were replaced or never committed.
+
+        They may be expired once no running job can still be reading or writing them.
+        """
+        written = {each for write in self.data.names("write=") for each in self.folders_in(write)}
+        return [f"{self.data}/{folder}" for folder in sorted(written - self.snapshot().folders)]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Committing on top of an outdated one fails.
-
-    `max_rows` is an upper bound on its size, or None once a writer has not given one.
-    """
+    """A table as one manifest lists it. Committing on top of an outdated one fails."""
 
     table: Table
     version: int
-    folders: tuple[str, ...]
-    max_rows: int | None
-    notes: Mapping
+    folders: frozenset[str]
+    notes: Mapping[str, Any]
+
+    @property
+    def partitions(self) -> list[str]:
+        return sorted(set(map(partition_of, self.folders)))
 
-    def folders_of(self, partitions: Iterable) -> list[str]:
-        wanted = {str(partition) for partition in partitions}
-        return [folder for folder in self.folders if partition_of(folder) in wanted]
+    def folders_of(self, partitions: Iterable[str]) -> set[str]:
+        wanted = set(partitions)
+        return {folder for folder in self.folders if partition_of(folder) in wanted}
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows; folders of other partitions than the given ones are not even listed."""
         folders = self.folders if partitions is None else self.folders_of(partitions)
         return self.read_folders(folders)
@@ -104,49 +126,46 @@ class Snapshot:
         if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", data.path)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
+        paths = (f"{data}/{folder}" for folder in sorted(folders))
+        return reader.parquet(*paths).select(*schema.names)
 
     def commit(
         self,
         rows: DataFrame,
         *,
         replacing: Collection[str] = (),
-        notes: Mapping | None = None,
-        adding: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+        at_most: int | None = None,
         arranged: bool = False,
     ) -> None:
         """Add `rows`, retire the folders in `replacing` and update the notes, all at once.
 
         Rows are shuffled into few, well-sized files unless the caller has `arranged` them.
-        `adding` is the most rows that the table can gain, if the caller knows.
+        `at_most` is a bound on their number, if the caller knows one.
         """
-        max_rows = None if None in (self.max_rows, adding) else self.max_rows + adding
-        if not arranged:
-            rows = self._arrange(rows, at_most=max_rows if replacing else adding)
-        written = self._write(rows)
-        if written or replacing or notes:
-            entry = {
-                "folders": sorted(set(self.folders).difference(replacing).union(written)),
-                "max_rows": max_rows,
-                "notes": {**self.notes, **(notes or {})},
-            }
-            self.table.versions.add(self.version + 1, entry)
+        written = self._write(rows if arranged else self._arrange(rows, at_most))
+        folders = self.folders.difference(replacing).union(written)
+        notes = {**self.notes, **(notes or {})}
+        if folders != self.folders or notes != self.notes:
+            self.table.manifests.add(self.version + 1, {"folders": sorted(folders), "notes": notes})
 
     def _arrange(self, rows: DataFrame, at_most: int | None) -> DataFrame:
         column = self.table.partition_by
         if column is None:
             return rows.hint("rebalance")
-        if at_most is not None and at_most <= ROWS_FOR_ONE_WRITER:
+        if at_most is not None and at_most <= SMALL_WRITE_ROWS:
             # Opening files is the cost of a small write, and rebalancing leaves it to one task.
             return rows.repartition(self.table.spark.sparkContext.defaultParallelism, column)
         return rows.hint("rebalance", column)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        names, column = self.table.schema.names, self.table.partition_by or "part"
-        rows = rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in self.table.schema)
-        ).withColumn(column, self.table.partition_value())
-        write = f"write=w{uuid.uuid4().hex}"
-        target = self.table.data / write
-        rows.sortWithinPartitions(column, names[0]).write.partitionBy(column).parquet(target.path)
-        return [f"{write}/{name}" for name in target.names(f"{column}=")]
+        table, write = self.table, f"write=w{uuid.uuid4().hex}"
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
+        (
+            rows.selectExpr(*typed)
+            .withColumn(table.partition_column, table.partition_value())
+            .sortWithinPartitions(table.partition_column, table.schema.names[0])
+            .write.partitionBy(table.partition_column)
+            .parquet(f"{table.data}/{write}")
+        )
+        return table.folders_in(write)

@@ -1,25 +1,27 @@
-"""Live reports. Each keeps its tables and checkpoint under one location.
-
-`start` begins or resumes following a stream of transactions, and `read` gives the report as of
-the last completed increment.
-"""
+"""Reports that stay current as sales stream in."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from stallbook.functions.measures import average_ticket, total_revenue
+from stallbook.functions.clock import distinct_days
+from stallbook.functions.literals import day_in
+from stallbook.functions.measures import average_ticket, sums, total_revenue
 from stallbook.operators.selection import top_per_group
 from stallbook.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, TIME, schema_of
 from stallbook.sources.sales import valid_sales
-from stallbook.storage.scratch import pin, scope
+from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table, partition_of
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, accumulate, for_each_increment
 
+SESSION_GAP = "INTERVAL 60 MINUTES"
+
 DAILY_FIGURES = schema_of(
     sale_date=DATE,
     total_revenue=MONEY_TOTAL,
@@ -49,26 +51,52 @@ STRETCHES = schema_of(
 )
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+class LiveReport(ABC):
+    """A report that keeps its tables and its stream's checkpoint under one location."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+
+    def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.location}/{name}", schema, partition_by).create()
 
+    def start(self, transactions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        """Begin or resume following a stream of transactions."""
+        stream, checkpoint = self.prepare(valid_sales(transactions)), f"{self.location}/checkpoint"
+        return for_each_increment(stream, self.add, checkpoint, trigger, self.output_mode)
+
+    @abstractmethod
+    def prepare(self, sales: DataFrame) -> DataFrame:
+        """Turn the stream of sales into the rows that `add` takes."""
+
+    @abstractmethod
+    def add(self, rows: DataFrame, increment: int) -> None:
+        """Store one increment; repeating it changes nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The report as of the last completed increment."""
 
-class DailyFigures:
+
+class DailyFigures(LiveReport):
     """Each day's four headline figures.
 
     The stream's state holds one key per day and vendor, to count vendors exactly, and one row
     of totals per day. An increment costs only its own rows, however long the history is.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, location: str):
-        self.checkpoint = f"{location}/checkpoint"
-        self.figures = Table(spark, f"{location}/figures", DAILY_FIGURES)
+        super().__init__(spark, location)
+        self.figures = self._table("figures", DAILY_FIGURES)
 
-    def start(self, transactions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        self.figures.create()
-        sales = valid_sales(transactions)
+    def prepare(self, sales: DataFrame) -> DataFrame:
         first_sightings = sales.select("sale_date", "vendor_id").dropna().dropDuplicates()
-        changed_days = (
+        return (
             sales.select("sale_date", "amount")
             .unionByName(first_sightings, allowMissingColumns=True)
             .groupBy("sale_date")
@@ -79,20 +107,18 @@ class DailyFigures:
                 F.count("vendor_id").alias("active_vendors"),
             )
         )
-        return for_each_increment(changed_days, self._upsert, self.checkpoint, trigger, "update")
 
-    def _upsert(self, changed_days: DataFrame, _increment: int) -> None:
+    def add(self, rows: DataFrame, increment: int) -> None:
         stored = self.figures.snapshot()
-        with scope():
-            changed = pin(changed_days, self.figures.spark)
-            kept = stored.read().join(changed, "sale_date", "left_anti")
-            stored.commit(kept.unionByName(changed), replacing=stored.folders)
+        changed, measures = measured_checkpoint(rows, days=distinct_days())
+        kept = stored.read().where(~day_in("sale_date", measures["days"]))
+        stored.commit(kept.unionByName(changed), replacing=stored.folders)
 
     def read(self) -> DataFrame:
         return self.figures.read()
 
 
-class Leaderboard:
+class Leaderboard(LiveReport):
     """The best-earning catalogued vendors of each day.
 
     A refund can push a leader off the board, so every vendor's daily total is kept and the
@@ -102,38 +128,34 @@ class Leaderboard:
     def __init__(
         self, spark: SparkSession, location: str, vendors: Callable[[], DataFrame], size: int = 10
     ):
-        self.checkpoint = f"{location}/checkpoint"
-        self.totals = Table(spark, f"{location}/totals", VENDOR_DAYS, "sale_date")
-        self.board = Table(spark, f"{location}/board", BOARD)
+        super().__init__(spark, location)
+        self.totals = self._table("totals", VENDOR_DAYS, "sale_date")
+        self.board = self._table("board", BOARD)
         self.vendors = vendors
         self.size = size
 
-    def start(self, transactions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        self.totals.create()
-        self.board.create()
-        return for_each_increment(valid_sales(transactions), self.add, self.checkpoint, trigger)
+    def prepare(self, sales: DataFrame) -> DataFrame:
+        return sales.selectExpr("vendor_id", "sale_date", "amount AS revenue").dropna()
 
-    def add(self, sales: DataFrame, increment: int) -> None:
-        takings = sales.selectExpr("vendor_id", "sale_date", "amount AS revenue").dropna()
-        accumulate(self.totals, takings, increment, self._per_vendor_and_day)
+    def add(self, rows: DataFrame, increment: int) -> None:
+        accumulate(self.totals, rows, increment, self._per_vendor_and_day)
         self._rank_changed_days()
 
     @staticmethod
     def _per_vendor_and_day(takings: DataFrame) -> DataFrame:
-        return takings.groupBy("vendor_id", "sale_date").agg(*_sums("revenue"))
+        return takings.groupBy("vendor_id", "sale_date").agg(*sums("revenue"))
 
     def _rank_changed_days(self) -> None:
         board, totals = self.board.snapshot(), self.totals.snapshot()
         ranked = self.totals.snapshot(board.notes.get("totals_version", 1))
-        days = sorted({partition_of(each) for each in set(totals.folders) - set(ranked.folders)})
+        days = set(map(partition_of, totals.folders - ranked.folders))
         if not days:
             return
         standings = self._per_vendor_and_day(totals.read(days)).join(self.vendors(), "vendor_id")
         order = [F.desc("revenue"), "vendor_id"]
         leaders = top_per_group(standings, ["sale_date"], order, self.size, "rank_no")
-        kept = board.read().where(~F.col("sale_date").cast(TEXT).isin(days))
         board.commit(
-            kept.unionByName(leaders),
+            board.read().where(~day_in("sale_date", days)).unionByName(leaders),
             replacing=board.folders,
             notes={"totals_version": totals.version},
         )
@@ -142,22 +164,18 @@ class Leaderboard:
         return self.board.read()
 
 
-class ProductDemand:
+class ProductDemand(LiveReport):
     """Each product's sales in hour-long windows that start every half hour.
 
     Totals are stored per half hour, and each window is the sum of two.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.checkpoint = f"{location}/checkpoint"
-        self.half_hours = Table(spark, f"{location}/half_hours", HALF_HOURS, "sale_date")
-
-    def start(self, transactions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        self.half_hours.create()
-        return for_each_increment(valid_sales(transactions), self.add, self.checkpoint, trigger)
+        super().__init__(spark, location)
+        self.half_hours = self._table("half_hours", HALF_HOURS, "sale_date")
 
-    def add(self, sales: DataFrame, increment: int) -> None:
-        rows = sales.dropna(subset=["product_id"]).select(
+    def prepare(self, sales: DataFrame) -> DataFrame:
+        return sales.dropna(subset=["product_id"]).select(
             F.window("sale_time", "30 minutes")["start"].alias("slot_start"),
             "product_id",
             "sale_date",
@@ -165,22 +183,24 @@ class ProductDemand:
             F.col("quantity").alias("units"),
             F.col("amount").alias("revenue"),
         )
+
+    def add(self, rows: DataFrame, increment: int) -> None:
         accumulate(self.half_hours, rows, increment, self._per_half_hour)
 
     @staticmethod
     def _per_half_hour(rows: DataFrame) -> DataFrame:
         slots = rows.groupBy("slot_start", "product_id", "sale_date")
-        return slots.agg(*_sums("total_transactions", "units", "revenue"))
+        return slots.agg(*sums("total_transactions", "units", "revenue"))
 
     def read(self) -> DataFrame:
         start = F.window("slot_start", "60 minutes", "30 minutes")["start"]
         windows = self.half_hours.read().withColumn("window_start", start)
         return windows.groupBy("window_start", "product_id").agg(
-            *_sums("total_transactions", "units", "revenue")
+            *sums("total_transactions", "units", "revenue")
         )
 
 
-class TradingSessions:
+class TradingSessions(LiveReport):
     """Each vendor's stretches of trading without a pause of more than 60 minutes.
 
     Sales within one clock hour always share a session, so only each hour's first sale, last
@@ -189,15 +209,11 @@ class TradingSessions:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.checkpoint = f"{location}/checkpoint"
-        self.hours = Table(spark, f"{location}/hours", STRETCHES, "sale_date")
+        super().__init__(spark, location)
+        self.hours = self._table("hours", STRETCHES, "sale_date")
 
-    def start(self, transactions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        self.hours.create()
-        return for_each_increment(valid_sales(transactions), self.add, self.checkpoint, trigger)
-
-    def add(self, sales: DataFrame, increment: int) -> None:
-        stretches = sales.dropna(subset=["vendor_id"]).selectExpr(
+    def prepare(self, sales: DataFrame) -> DataFrame:
+        return sales.dropna(subset=["vendor_id"]).selectExpr(
             "vendor_id",
             "sale_date",
             "sale_time AS session_start",
@@ -205,14 +221,16 @@ class TradingSessions:
             "1 AS total_transactions",
             "amount AS revenue",
         )
-        accumulate(self.hours, stretches, increment, self._per_hour)
+
+    def add(self, rows: DataFrame, increment: int) -> None:
+        accumulate(self.hours, rows, increment, self._per_hour)
 
     @staticmethod
     def _joined(stretches: DataFrame, *keys: Column | str) -> DataFrame:
         return stretches.groupBy("vendor_id", *keys).agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *_sums("total_transactions", "revenue"),
+            *sums("total_transactions", "revenue"),
         )
 
     def _per_hour(self, stretches: DataFrame) -> DataFrame:
@@ -225,7 +243,7 @@ class TradingSessions:
         last_sale = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         stretches = (
             self.hours.read()
-            .withColumn("after_pause", start > last_sale + F.expr("INTERVAL 60 MINUTES"))
+            .withColumn("after_pause", start > last_sale + F.expr(SESSION_GAP))
             .withColumn("session", F.count_if("after_pause").over(timeline))
         )
         return self._joined(stretches, "session").drop("session")

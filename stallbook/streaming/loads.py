@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.ledger import record_arrivals
 from stallbook.plans.load import load
 from stallbook.plans.warehouse import Warehouse
-from stallbook.sources.sales import batch_numbers
 from stallbook.sources.staging_csv import WRITE_OPTIONS, as_file_rows
-from stallbook.storage.scratch import pin, scope
+from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, for_each_increment
 
-# Reads the vendors and products to load with an increment, given the increment's rows.
-CatalogReader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+Catalogs = tuple[DataFrame, DataFrame]
 
 
 def start_staging(
@@ -35,16 +34,19 @@ def start_staging(
 def start_star_load(
     transactions: DataFrame,
     warehouse: Warehouse,
-    catalogs: CatalogReader,
+    catalogs: Callable[[], Catalogs],
     checkpoint: str,
     trigger: Trigger = EVERY_MINUTE,
     *,
     unique_ids: bool = False,
 ) -> StreamingQuery:
-    """Run the star load on each increment. It skips stored rows, so a replay adds nothing."""
+    """Run the star load on each increment. It skips stored rows, so a replay adds nothing.
+
+    `catalogs` reads the vendors and products as they are at that moment.
+    """
 
     def load_increment(rows: DataFrame, _increment: int) -> None:
-        load(warehouse, rows, *catalogs(rows), unique_ids=unique_ids)
+        load(warehouse, rows, *catalogs(), unique_ids=unique_ids)
 
     return for_each_increment(transactions, load_increment, checkpoint, trigger)
 
@@ -61,20 +63,21 @@ def start_ledger(
 def start_cycles(
     transactions: DataFrame,
     cycle: Cycle,
-    catalogs: CatalogReader,
+    catalogs: Callable[[int | None], Catalogs],
     checkpoint: str,
     trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """The ELT service: one extract-and-load cycle per tick that has new rows.
 
     A failed step is retried once after the cycle's delay. If it fails again the query stops,
-    and a restart resumes with the same increment.
+    and a restart resumes with the same increment. `catalogs` reads the vendors and products,
+    given the newest `batch_no` among the rows if they have one.
     """
 
     def run_cycle(increment: DataFrame, _number: int) -> None:
-        with scope():
-            rows = pin(increment, cycle.warehouse.spark)
-            numbers = batch_numbers(rows) if "batch_no" in rows.columns else []
-            cycle.run(rows, *catalogs(rows), batch_no=max(numbers, default=None))
+        newest = {"batch_no": F.max("batch_no")} if "batch_no" in increment.columns else {}
+        rows, measures = measured_checkpoint(increment, **newest)
+        batch_no = measures.get("batch_no")
+        cycle.run(rows, *catalogs(batch_no), batch_no)
 
     return for_each_increment(transactions, run_cycle, checkpoint, trigger)

@@ -13,7 +13,7 @@ from stallbook.plans.cycle import Cycle
 from stallbook.plans.ledger import lateness_by_day, open_ledger
 from stallbook.plans.queries import FACT_COLUMNS, new_warehouse
 from stallbook.sources.dataset import Dataset
-from stallbook.sources.sales import batch_numbers, in_batch
+from stallbook.sources.sales import in_batch
 from stallbook.sources.staging_csv import read_staged
 from stallbook.storage.scratch import new_folder
 from stallbook.streaming.live import DailyFigures, Leaderboard, ProductDemand, TradingSessions
@@ -47,7 +47,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay_log(
         data,
         lambda stream, trigger: start_star_load(
-            stream, warehouse, lambda _rows: catalogs, checkpoint, trigger, unique_ids=True
+            stream, warehouse, lambda: catalogs, checkpoint, trigger, unique_ids=True
         ),
     )
     return warehouse.star().resolved_facts().select(*FACT_COLUMNS, "vendor_name", "product_name")
@@ -72,8 +72,7 @@ def elt_scheduled_service(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     cycle, checkpoint = Cycle(spark, new_folder(spark, "cycle")), new_folder(spark, "progress")
 
-    def current_catalogs(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        newest = max(batch_numbers(deliveries))
+    def current_catalogs(newest: int) -> tuple[DataFrame, DataFrame]:
         return in_batch(data.vendor_snapshots, newest), in_batch(data.product_snapshots, newest)
 
     _replay_feed(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stallbook.storage.scratch import pin, scope
+from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table, partition_of
 
 Trigger = Mapping[str, object]
@@ -58,11 +58,8 @@ def accumulate(
         return
     pieces = Counter(map(partition_of, stored.folders))
     crowded = stored.folders_of(day for day, count in pieces.items() if count >= pieces_per_day)
-    with scope():
-        partial = pin(combine(rows), totals.spark)
-        stored.commit(
-            combine(stored.read_folders(crowded).unionByName(partial)) if crowded else partial,
-            replacing=crowded,
-            notes={"increment": increment},
-            adding=partial.count(),
-        )
+    rows = rows.unionByName(stored.read_folders(crowded))
+    combined, measures = measured_checkpoint(combine(rows))
+    stored.commit(
+        combined, replacing=crowded, notes={"increment": increment}, at_most=measures["size"]
+    )

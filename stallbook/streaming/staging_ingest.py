@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.plans.merge import not_yet_stored
+from stallbook.plans.merge import add_transactions
 from stallbook.plans.steps import side_by_side
 from stallbook.schemas import SALE, TEXT, schema_of
 from stallbook.sources.staging_lines import bad_lines, classify_lines, records
-from stallbook.storage.scratch import pin, scope
+from stallbook.storage.scratch import checkpoint
 from stallbook.storage.table import Table
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, for_each_increment
 
@@ -31,7 +30,7 @@ class StagingIngest:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.checkpoint = f"{location}/checkpoint"
+        self.progress = f"{location}/checkpoint"
         self.records = Table(spark, f"{location}/records", SALE)
         self.bad_lines = Table(spark, f"{location}/bad_lines", BAD_LINES)
 
@@ -39,23 +38,17 @@ class StagingIngest:
         """Start or resume ingesting the stream of `lines`."""
         self.records.create()
         self.bad_lines.create()
-        text_if_bad = F.when(F.col("kind") == "bad", F.col("raw_line"))
-        classified = classify_lines(lines).withColumn("raw_line", text_if_bad)
-        return for_each_increment(classified, self.ingest, self.checkpoint, trigger)
+        return for_each_increment(classify_lines(lines), self.ingest, self.progress, trigger)
 
     def ingest(self, classified: DataFrame, increment: int) -> None:
         """Store one increment of classified lines; repeating it changes nothing."""
-        spark = self.records.spark
-        with scope():
-            lines = pin(classified, spark)
-            side_by_side(
-                spark, lambda: self._add_records(lines), lambda: self._quarantine(lines, increment)
-            )
-
-    def _add_records(self, lines: DataFrame) -> None:
-        stored = self.records.snapshot()
+        lines = checkpoint(classified)
         found = records(lines).select(*SALE.names).distinct()
-        stored.commit(not_yet_stored(found, stored, SALE.names))
+        side_by_side(
+            lines.sparkSession,
+            lambda: add_transactions(self.records, found, SALE.names),
+            lambda: self._quarantine(lines, increment),
+        )
 
     def _quarantine(self, lines: DataFrame, increment: int) -> None:
         stored = self.bad_lines.snapshot()

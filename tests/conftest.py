@@ -1,7 +1,9 @@
 import os
+from functools import partial
 
 import pytest
 
+from stallbook.plans.steps import side_by_side
 from stallbook.session import open_session
 from tests import odd_tables
 from tests.support import settings
@@ -13,6 +15,10 @@ def spark(tmp_path_factory):
         local_cores=8,
         overrides={
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, which never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/Chicago",
@@ -54,7 +60,11 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
-def any_dir(request):
-    """Realistic tables, awkward ones and empty ones, in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def on_all_inputs(spark, small_dir, odd_dir, empty_dir):
+    """Run a check on realistic tables, awkward ones and empty ones, all at the same time."""
+
+    def run(check):
+        side_by_side(spark, *(partial(check, each) for each in (small_dir, odd_dir, empty_dir)))
+
+    return run

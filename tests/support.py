@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -87,9 +88,9 @@ def assert_matches_sql(result, folder, query):
     answer = duck(folder, query)
     assert result.columns == [column[0] for column in answer.description]
     expected, actual = sorted(answer.fetchall(), key=_sort_key), rows(result)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), folder
     for got, wanted in zip(actual, expected):
-        assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
+        assert all(map(_same, got, wanted)), f"{folder}: {got} is not {wanted}"
 
 
 def _same(got, wanted):
@@ -103,6 +104,13 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable_plan(result):
+    """No cross join, no row-at-a-time Python and no window over a whole table."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*(Sort|Stage).*\n)+.*Exchange SinglePartition", plan), plan
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name, None) for name in changes}

@@ -4,13 +4,16 @@ import pytest
 
 from stallbook.definitions import sql_definition
 from stallbook.registry import named_queries
-from stallbook.storage.scratch import scope
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable_plan
 
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 
 
 @pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query):
-    with scope():
-        assert_matches_sql(query(spark, any_dir), any_dir, sql_definition(query))
+def test_query_matches_its_definition(spark, on_all_inputs, query):
+    def check(folder):
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, sql_definition(query))
+        assert_scalable_plan(result)
+
+    on_all_inputs(check)

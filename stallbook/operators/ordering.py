@@ -97,7 +97,7 @@ def running(
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns(added)
         .where(F.col("_place").isNotNull())
-        .drop("_group", "_slice", "_place")
+        .select(*rows.columns, *added)
     )
 
 

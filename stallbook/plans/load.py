@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.measures import total_revenue
 from stallbook.operators.ordering import Numbered, numbered
+from stallbook.plans.loaded_ids import caught_up
 from stallbook.plans.merge import add_catalog_entries, row_count, stored_near
 from stallbook.plans.rejects import quarantine
 from stallbook.plans.steps import side_by_side
@@ -54,6 +55,7 @@ def load(
     dimensions ('dim_time') and once the facts ('fact_sales') are safely stored.
     """
     facts = warehouse.create().fact_sales.snapshot()
+    loaded_ids = caught_up(warehouse.loaded_ids, facts)
     batch, has_rejects = _read_once(transactions)
     sales = batch.where("sale_time IS NOT NULL").drop("sold_at")
     catalogs = ((warehouse.dim_vendor, vendors), (warehouse.dim_product, products))
@@ -62,7 +64,7 @@ def load(
         warehouse.spark,
         lambda: quarantine(warehouse.rejects, batch) if has_rejects else 0,
         partial(add_times, warehouse.dim_time, sales),
-        partial(_next_facts, facts, sales, unique_ids),
+        partial(_next_facts, loaded_ids, sales, unique_ids),
         *(partial(add_catalog_entries, dim, rows) for dim, rows in catalogs if rows is not None),
     )
     on_written("dim_time")
@@ -70,6 +72,7 @@ def load(
     if new.size:
         notes = fact_notes(facts, new.size, new.measures["revenue"], new.measures["highest_id"])
         facts.commit(new.rows.join(times.rows, "sale_time"), notes=notes, at_most=new.size)
+        loaded_ids.commit(new.rows, notes=notes, arranged=True)
     on_written("fact_sales")
 
     log.info("loaded %d sales and %d instants; rejected %d rows", new.size, times.added, rejected)
@@ -85,15 +88,15 @@ def _read_once(transactions: DataFrame) -> tuple[DataFrame, bool]:
     return batch, measures["unusable"] > 0
 
 
-def _next_facts(facts: Snapshot, sales: DataFrame, unique_ids: bool) -> Numbered:
+def _next_facts(loaded_ids: Snapshot, sales: DataFrame, unique_ids: bool) -> Numbered:
     """The unloaded sales under the next `sale_id`s."""
     firsts = sales if unique_ids else first_deliveries(sales)
-    unloaded = firsts.join(stored_near(facts, sales), "transaction_id", "left_anti")
+    unloaded = firsts.join(stored_near(loaded_ids, sales), "transaction_id", "left_anti")
     return numbered(
         unloaded.select(*DATED_SALE.names),
         ["transaction_id"],
         "sale_id",
-        after=row_count(facts),
+        after=row_count(loaded_ids),
         revenue=total_revenue(),
         highest_id=F.max("transaction_id"),
     )

@@ -27,7 +27,7 @@ def random_sales(
     """`count` priced transactions that follow `after_time` and `after_id` at a steady rate.
 
     Vendor, product and a quantity of 1 to 5 are drawn uniformly and independently. Each draw
-    is a hash of the seed and the row's number, so a retried task makes the same rows.
+    is a hash of the seed and the transaction id, so a retried task makes the same rows.
     """
     spark = vendors.sparkSession
     vendor_list = numbered(vendors.select("vendor_id"), ["vendor_id"], "vendor_no")
@@ -35,12 +35,15 @@ def random_sales(
     if not (vendor_list.size and product_list.size):
         return no_rows(spark, TRANSACTIONS)
 
+    transaction_id = F.col("id") + after_id
+
     def draw(name: str, choices: int) -> Column:
-        return (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), "id"), choices) + 1).alias(name)
+        noise = F.xxhash64(F.lit(seed), F.lit(name), transaction_id)
+        return (F.pmod(noise, choices) + 1).alias(name)
 
     elapsed = F.make_dt_interval(secs=(F.col("id") / per_second).cast("decimal(18,6)"))
     lines = spark.range(1, count + 1).select(
-        (F.col("id") + after_id).alias("transaction_id"),
+        transaction_id.alias("transaction_id"),
         format_time(F.lit(after_time.isoformat()).cast(TIME) + elapsed).alias("sold_at"),
         draw("vendor_no", vendor_list.size),
         draw("product_no", product_list.size),

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.merge import highest_id_with, row_count
-from stallbook.schemas import DIM_TIME, FACT_SALES, PRODUCTS, REJECTS, VENDORS
+from stallbook.schemas import DIM_TIME, FACT_SALES, LOADED_IDS, PRODUCTS, REJECTS, VENDORS
 from stallbook.storage.table import MissingTableError, Snapshot, Table
 
 STAR_TABLES = ("dim_vendor", "dim_product", "dim_time", "fact_sales")
@@ -36,7 +36,7 @@ def fact_notes(facts: Snapshot, rows: int, revenue: Decimal, highest_id: int) ->
 
 
 class Warehouse:
-    """The four star tables and the quarantine of rejected rows, under one location."""
+    """The four star tables, the ids loaded and the rows rejected, under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -45,11 +45,12 @@ class Warehouse:
         self.dim_product = Table(spark, f"{location}/dim_product", PRODUCTS)
         self.dim_time = Table(spark, f"{location}/dim_time", DIM_TIME, "sale_month")
         self.fact_sales = Table(spark, f"{location}/fact_sales", FACT_SALES, "sale_date")
+        self.loaded_ids = Table(spark, f"{location}/loaded_ids", LOADED_IDS)
         self.rejects = Table(spark, f"{location}/rejects", REJECTS)
 
     def tables(self) -> dict[str, Table]:
-        """All five tables by name, facts last."""
-        return {name: getattr(self, name) for name in ("rejects", *STAR_TABLES)}
+        """All tables by name, facts last."""
+        return {name: getattr(self, name) for name in ("rejects", "loaded_ids", *STAR_TABLES)}
 
     def create(self) -> Warehouse:
         """Create the tables that are absent; stored rows stay."""

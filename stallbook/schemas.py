@@ -58,6 +58,7 @@ DIM_TIME = schema_of(CLOCK_TIME, sale_date=DATE, sale_month=DATE)
 # dim_time has about one row per sale. Facts repeat its time and date so that no report has to
 # join two tables of that size.
 FACT_SALES = schema_of(schema_of(sale_id=LONG, time_id=LONG), DATED_SALE)
+LOADED_IDS = schema_of(transaction_id=LONG)
 REJECTS = schema_of(FEED, reason=TEXT)
 
 

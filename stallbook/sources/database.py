@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.functions.clock import format_time
 from stallbook.schemas import PRODUCTS, TRANSACTIONS, VENDORS, conform, no_rows
-from stallbook.storage.scratch import scratch_table
+from stallbook.storage.scratch import checkpoint
 
 HISTOGRAM_BARS = 1024
 
@@ -117,7 +117,7 @@ class Database(ABC):
         rows = rows.toDF(*map(str.lower, rows.columns)).withColumnRenamed("timestamp", "sold_at")
         if dict(rows.dtypes).get("sold_at") == "timestamp_ntz":
             rows = rows.withColumn("sold_at", format_time(rows.sold_at))
-        return scratch_table(conform(rows, schema, f"table {table}"), table)
+        return checkpoint(conform(rows, schema, f"table {table}"))
 
 
 class JdbcDatabase(Database):

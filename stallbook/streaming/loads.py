@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from stallbook.plans.ledger import record_arrivals
 from stallbook.plans.load import load
 from stallbook.plans.warehouse import Warehouse
 from stallbook.sources.staging_csv import WRITE_OPTIONS, as_file_rows
-from stallbook.storage.scratch import measured_checkpoint
+from stallbook.storage.scratch import measured_checkpoint, new_folder
 from stallbook.storage.table import Table
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, for_each_increment
 
@@ -81,3 +81,14 @@ def start_cycles(
         cycle.run(rows, *catalogs(batch_no), batch_no)
 
     return for_each_increment(transactions, run_cycle, checkpoint, trigger)
+
+
+def start_polling(
+    spark: SparkSession, job: Callable[[], object], trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
+    """Run a repeatable `job` at every tick, for a source such as a database that is no stream.
+
+    Runs never overlap, and ticks missed meanwhile are not made up for.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_increment(ticks, lambda *_: job(), new_folder(spark, "ticks"), trigger)

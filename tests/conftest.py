@@ -1,12 +1,18 @@
 import os
+import shutil
+import sqlite3
+from contextlib import closing
+from decimal import Decimal
 from functools import partial
 
 import pytest
 
+from stallbook.plans.load import load
 from stallbook.plans.steps import side_by_side
+from stallbook.plans.warehouse import Warehouse
 from stallbook.session import open_session
-from tests import odd_tables
-from tests.support import settings
+from tests import market, odd_tables
+from tests.support import log, rows, settings
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/Chicago",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -64,7 +71,47 @@ def empty_dir(tmp_path_factory):
 def on_all_inputs(spark, small_dir, odd_dir, empty_dir):
     """Run a check on realistic tables, awkward ones and empty ones, all at the same time."""
 
-    def run(check):
-        side_by_side(spark, *(partial(check, each) for each in (small_dir, odd_dir, empty_dir)))
+    def run(check, *more_folders):
+        folders = (small_dir, odd_dir, empty_dir, *more_folders)
+        side_by_side(spark, *(partial(check, folder) for folder in folders))
 
     return run
+
+
+@pytest.fixture(params=["small_dir", "medium_dir"])
+def real_dir(request):
+    """Realistic tables of two sizes, in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def first_load(spark, tmp_path_factory):
+    """The location of a star that holds the market's first batch. Tests must not change it."""
+    location = str(tmp_path_factory.mktemp("first-load"))
+    load(Warehouse(spark, location), log(spark, *market.FIRST_BATCH), *market.first_catalogs(spark))
+    return location
+
+
+@pytest.fixture
+def warehouse(spark, first_load, tmp_path):
+    """A copy of `first_load` for one test to change."""
+    return Warehouse(spark, str(shutil.copytree(first_load, tmp_path / "warehouse")))
+
+
+@pytest.fixture
+def sqlite_file(spark, tmp_path):
+    """The market's first batch in an operational database, which keeps money as floats."""
+    vendors, products = map(rows, market.first_catalogs(spark))
+    tables = {
+        "vendors (vendor_id INTEGER PRIMARY KEY, vendor_name)": vendors,
+        "products (product_id INTEGER PRIMARY KEY, product_name, price)": products,
+        "transactions (transaction_id INTEGER PRIMARY KEY, timestamp, vendor_id, product_id,"
+        " quantity, amount)": market.FIRST_BATCH,
+    }
+    sqlite3.register_adapter(Decimal, float)
+    with closing(sqlite3.connect(tmp_path / "sales.db")) as database, database:
+        for definition, listed in tables.items():
+            database.execute(f"CREATE TABLE {definition}")
+            marks = ", ".join("?" * len(listed[0]))
+            database.executemany(f"INSERT INTO {definition.split()[0]} VALUES ({marks})", listed)
+    return tmp_path / "sales.db"

@@ -3,8 +3,10 @@
 import math
 import re
 from contextlib import contextmanager
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stallbook import schemas
 from stallbook.definitions import with_shared_views
 from stallbook.sources.sales import valid_sales
+from stallbook.storage.journal import Journal
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(schema, rows):
@@ -37,6 +42,13 @@ def log(spark, *rows):
     return frame(spark, schemas.TRANSACTIONS, rows)
 
 
+def feed(spark, batch_no, *rows):
+    """One batch of deliveries, received in the order given."""
+    received = datetime(2024, 3, 6)
+    numbered = [(100 * batch_no + at, batch_no, received, *row) for at, row in enumerate(rows)]
+    return frame(spark, schemas.FEED, numbered)
+
+
 def sales(spark, *rows):
     return valid_sales(log(spark, *rows))
 
@@ -72,7 +84,7 @@ def values(result, column):
 
 
 def duck(folder, query):
-    """Run SQL, which may read the shared views, on the tables in `folder`."""
+    """Run SQL on the tables in `folder`."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'America/Chicago'")
     for file in Path(folder).glob("*.parquet"):
@@ -81,6 +93,7 @@ def duck(folder, query):
 
 
 def ask(folder, query):
+    """The rows of a query that may also read the shared views, such as `sales`."""
     return duck(folder, with_shared_views(query)).fetchall()
 
 
@@ -99,6 +112,15 @@ def _same(got, wanted):
     return got == wanted
 
 
+def groups_of(edges):
+    """Each node's connected component, as a set of nodes."""
+    groups = {}
+    for edge in edges:
+        merged = frozenset().union(*(groups.get(node, {node}) for node in edge))
+        groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
 def plan_of(result):
     """The physical plan; after an action on `result`, the one that adaptive execution ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -120,4 +142,24 @@ def settings(spark, changes):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Crash(Exception):
+    """A failure made up by a test."""
+
+
+def crash_before_commit(name, times=1):
+    """Fail the next commits to the table or log called `name`, after their data is written."""
+    add, failures = Journal.add, [Crash(name)] * times
+
+    def unreliable_add(journal, number, entry):
+        is_target = journal.folder.path.removesuffix("/manifests").endswith(name)
+        if failures and is_target and entry.get("folders") != []:
+            raise failures.pop()
+        add(journal, number, entry)
+
+    return patch.object(Journal, "add", unreliable_add)

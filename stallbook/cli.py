@@ -24,6 +24,8 @@ COMMANDS = (
     commands.load,
     commands.cycle,
     commands.serve,
+    commands.follow,
+    commands.peek,
     commands.rebuild,
     commands.correct,
     commands.summarize,
@@ -44,6 +46,9 @@ OPTIONS = {
     "root": {"help": "folder that holds staging, state and warehouse"},
     "landing": {"help": "folder in which Parquet files of new transactions appear"},
     "drain": {"action": "store_true", "help": "work off the backlog and stop"},
+    "job": {"choices": ("staging", "star", *commands.LIVE_REPORTS)},
+    "live_report": {"choices": commands.LIVE_REPORTS},
+    "target": {"help": "folder of the streaming job's tables and progress"},
     "lines": {"help": "Parquet path of the till lines"},
     "feed": {"help": "Parquet path of the deliveries"},
     "count": {"type": int, "help": "number of sales"},
@@ -68,6 +73,7 @@ def build_parser() -> ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's parameters."""
     parser = ArgumentParser(prog="stallbook", description="Point-of-sale warehousing on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="or print so many")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -86,10 +92,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, on `spark` if given and otherwise on a new session."""
     arguments = vars(build_parser().parse_args(argv))
     command, cores, output, show = map(arguments.pop, ("command", "local", "output", "show"))
+    settings = dict(each.split("=", 1) for each in arguments.pop("conf") or [])
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
 
-    result = command(spark or open_session(cores), **arguments)
+    result = command(spark or open_session(cores, settings), **arguments)
     if isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

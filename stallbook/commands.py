@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,17 @@ from stallbook.sources.database import JdbcDatabase, SourceTables
 from stallbook.sources.dataset import Dataset, read_parquet
 from stallbook.sources.sqlite import SqliteDatabase
 from stallbook.sources.staging_lines import read_lines
-from stallbook.streaming.loads import start_cycles, start_polling
-from stallbook.streaming.sinks import EVERY_MINUTE, UNTIL_DRAINED, follow_parquet
+from stallbook.streaming import live
+from stallbook.streaming.loads import start_cycles, start_polling, start_staging, start_star_load
+from stallbook.streaming.sinks import EVERY_MINUTE, UNTIL_DRAINED, Trigger, follow_parquet
+
+HIGHEST_ID = 2**63 - 1
+LIVE_REPORTS = {
+    "figures": live.DailyFigures,
+    "leaderboard": live.Leaderboard,
+    "demand": live.ProductDemand,
+    "sessions": live.TradingSessions,
+}
 
 
 def open_source(
@@ -48,10 +58,24 @@ def open_source(
     return Dataset(spark, source)
 
 
+def _catalogs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    tables = open_source(spark, source, mark=HIGHEST_ID)
+    return tables.vendors, tables.products
+
+
+def _trigger(drain: bool) -> Trigger:
+    return UNTIL_DRAINED if drain else EVERY_MINUTE
+
+
+def _live_report(spark: SparkSession, name: str, target: str, source: str = "") -> live.LiveReport:
+    if name == "leaderboard":
+        return live.Leaderboard(spark, target, lambda: _catalogs(spark, source)[0])
+    return LIVE_REPORTS[name](spark, target)
+
+
 def setup(spark: SparkSession, source: str, store: str) -> None:
     """Create an operational store if absent, and seed its catalogs from a source."""
-    seed = open_source(spark, source)
-    Store(spark, store).set_up(seed.vendors, seed.products)
+    Store(spark, store).set_up(*_catalogs(spark, source))
 
 
 def record(spark: SparkSession, lines: str, store: str) -> DataFrame:
@@ -90,20 +114,39 @@ def serve(
     spark: SparkSession, source: str, root: str, landing: str | None = None, drain: bool = False
 ) -> None:
     """Run the cycle every minute, on the source's log or on files as they land in a folder."""
-    trigger = UNTIL_DRAINED if drain else EVERY_MINUTE
-
-    def catalogs(_batch_no: int | None) -> tuple[DataFrame, DataFrame]:
-        tables = open_source(spark, source)
-        return tables.vendors, tables.products
-
     if landing:
-        arrivals, progress = follow_parquet(spark, landing, TRANSACTIONS), f"{root}/state/landing"
-        service = start_cycles(arrivals, Cycle(spark, root), catalogs, progress, trigger)
+        service = start_cycles(
+            follow_parquet(spark, landing, TRANSACTIONS),
+            Cycle(spark, root),
+            lambda _batch_no: _catalogs(spark, source),
+            f"{root}/state/landing",
+            _trigger(drain),
+        )
     else:
-        service = start_polling(spark, lambda: cycle(spark, source, root), trigger)
+        service = start_polling(spark, partial(cycle, spark, source, root), _trigger(drain))
     service.awaitTermination()
 
 
+def follow(
+    spark: SparkSession, job: str, landing: str, source: str, target: str, drain: bool = False
+) -> None:
+    """Keep staging files, a star or one live report current from files as they land."""
+    arrivals, progress = follow_parquet(spark, landing, TRANSACTIONS), f"{target}/_checkpoint"
+    trigger, catalogs = _trigger(drain), partial(_catalogs, spark, source)
+    if job == "staging":
+        start_staging(arrivals, target, progress, trigger).awaitTermination()
+    elif job == "star":
+        warehouse = Warehouse(spark, target)
+        start_star_load(arrivals, warehouse, catalogs, progress, trigger).awaitTermination()
+    else:
+        _live_report(spark, job, target, source).start(arrivals, trigger).awaitTermination()
+
+
+def peek(spark: SparkSession, live_report: str, target: str) -> DataFrame:
+    """Read a live report as of its last completed increment."""
+    return _live_report(spark, live_report, target).read()
+
+
 def rebuild(spark: SparkSession, staging: str, warehouse: str) -> dict:
     """Load the facts and the time dimension from staging CSV files, however damaged."""
     return rebuild_from_staging(Warehouse(spark, warehouse), read_lines(spark, staging))._asdict()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +25,27 @@ def days_literal(days: Sequence[str]) -> Column:
     return array_literal(days, "string").cast("array<date>")
 
 
-def _is_one_of(column: str, literals: Iterable[str]) -> Column:
-    listed = ", ".join(literals)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+def _is_one_of(column: str, literals: Iterable[object]) -> str:
+    listed = ", ".join(map(str, sorted(set(literals))))
+    return f"`{column}` IN ({listed})" if listed else "false"
 
 
 def id_in(column: str, ids: Iterable[int]) -> Column:
     """Whether `column` is one of `ids`. The test reaches Parquet scans."""
-    return _is_one_of(column, (str(int(each)) for each in sorted(set(ids))))
+    return F.expr(_is_one_of(column, map(int, ids)))
+
+
+def only_ids(array_column: str, ids: Iterable[int]) -> Column:
+    """The elements of an array that are among `ids`."""
+    return F.expr(f"filter(`{array_column}`, id -> {_is_one_of('id', map(int, ids))})")
 
 
 def day_in(column: str, days: Iterable[str]) -> Column:
     """Whether `column` is one of the YYYY-MM-DD `days`. The test reaches Parquet scans."""
-    return _is_one_of(column, (f"DATE '{date.fromisoformat(day)}'" for day in sorted(set(days))))
+    return F.expr(_is_one_of(column, (f"DATE '{date.fromisoformat(day)}'" for day in days)))
+
+
+def time_in(column: str, times: Iterable[str]) -> Column:
+    """Whether `column` is one of the zone-less ISO `times`."""
+    literals = (f"TIMESTAMP_NTZ '{datetime.fromisoformat(time)}'" for time in times)
+    return F.expr(_is_one_of(column, literals))

@@ -16,7 +16,7 @@ from stallbook.functions.measures import (
     totals_of_subtotals,
 )
 from stallbook.operators.ordering import running
-from stallbook.operators.periods import in_periods
+from stallbook.operators.periods import per_period
 from stallbook.reports.revenue import pair_totals
 from stallbook.schemas import MONEY_TOTAL
 from stallbook.sources.catalogs import catalogued
@@ -26,11 +26,8 @@ from stallbook.storage.scratch import measured_checkpoint
 def calendar_rollup(sales: DataFrame) -> DataFrame:
     """The headline figures per hour, day, month and year with sales, and always overall."""
     hours = sales.groupBy("sale_date", F.hour("sale_time").alias("hour"), "vendor_id")
-    return (
-        in_periods(hours.agg(*subtotals()), ["hour", "day", "month", "year"])
-        .groupBy("grain", "period")
-        .agg(*totals_of_subtotals(), active_vendors())
-    )
+    grains = ["hour", "day", "month", "year"]
+    return per_period(hours.agg(*subtotals()), grains, *totals_of_subtotals(), active_vendors())
 
 
 def product_trend(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     facts = warehouse.create().fact_sales.snapshot()
     changes, measures = measured_checkpoint(
         _changes(facts, deliveries),
+        days=distinct_days(),
         outdated_days=distinct_days("previous_date"),
         gained=or_zero(F.sum("amount")) - or_zero(F.sum("previous_amount")),
         highest_id=F.max("transaction_id"),
@@ -37,7 +38,7 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         updated, new = changes.where("outcome = 'updated'"), changes.where("outcome = 'inserted'")
         times, inserted, outdated_ids = side_by_side(
             warehouse.spark,
-            lambda: add_times(warehouse.dim_time, changes),
+            lambda: add_times(warehouse.dim_time, changes, measures["size"], measures["days"]),
             lambda: numbered(new, ["transaction_id"], "sale_id", after=row_count(facts)),
             lambda: lookup(updated.select("transaction_id")),
         )

@@ -6,15 +6,23 @@ makes all 2^60 of their subsets frequent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.literals import only_ids
 from stallbook.functions.measures import ratio
 from stallbook.operators.cooccurrence import pair_counts
 from stallbook.operators.joins import lookup
 from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 
+def _without_rare_products(menus: DataFrame, frequent: Column) -> DataFrame:
+    """A set can only be frequent if each of its products is. The catalog bounds their number."""
+    singles = menus.select(F.explode("items").alias("item")).groupBy("item")
+    common = singles.agg(F.count("*").alias("baskets")).where(frequent).collect()
+    return menus.select(only_ids("items", (row.item for row in common)).alias("items"))
+
+
 def _triple_counts(menus: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     """Count triples as pairs among the frequent partners of their lowest product."""
     partners = frequent_pairs.groupBy(F.col("low").alias("anchor")).agg(
@@ -43,6 +51,7 @@ def frequent_sets(sales: DataFrame, products: DataFrame, one_in: int = 1000) ->
     )
     all_menus = measures["size"]
     frequent = (F.col("baskets") >= 2) & (F.col("baskets") * one_in >= all_menus)
+    menus = _without_rare_products(menus, frequent)
     pairs = checkpoint(pair_counts(menus).where(frequent))
     triples = _triple_counts(menus, pairs).where(frequent)
 

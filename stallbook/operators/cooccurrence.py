@@ -36,7 +36,8 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
         together = np.triu(matrix.T @ matrix, 1)
         low, high = together.nonzero()
         totals = together[low, high].astype(np.int64)
-        yield pa.record_batch([np.full_like(totals, anchor), items[low], items[high], totals], names)
+        anchors = np.full_like(totals, anchor)
+        yield pa.record_batch([anchors, items[low], items[high], totals], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

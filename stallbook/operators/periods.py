@@ -4,30 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.schemas import TEXT
+from stallbook.functions.literals import one_row
+from stallbook.schemas import DATE
 
+# The grains from coarse to fine, and how a period of each is written.
+PERIOD_FORMATS = {
+    "year": "%04d",
+    "month": "%04d-%02d",
+    "day": "%04d-%02d-%02d",
+    "hour": "%04d-%02d-%02dT%02d",
+}
 
-def in_periods(rows: DataFrame, grains: Sequence[str], day: str = "sale_date") -> DataFrame:
-    """Each row once per grain and once for 'all', labelled with its `grain` and `period`.
 
-    The grains are 'year', 'month', 'day' and, given an `hour` column, 'hour'. One row of nulls
-    is added under 'all', so that this group exists even if there are no rows.
+def per_period(rows: DataFrame, grains: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The `aggregates` for each `grain` and `period` that has rows, and always for 'all'.
+
+    Rows need a `sale_date`, and an `hour` for that grain. One row of nulls is mixed in so that
+    'all' exists even without rows; the aggregates must ignore it.
     """
-    text = F.col(day).cast(TEXT)
-    periods = {
-        "hour": F.concat(text, F.lit("T"), F.lpad("hour", 2, "0")),
-        "day": text,
-        "month": F.substring_index(text, "-", 2),
-        "year": F.substring_index(text, "-", 1),
-        "all": F.lit("all"),
-    }
-    labels = (
-        F.struct(F.lit(grain).alias("grain"), periods[grain].alias("period"))
-        for grain in (*grains, "all")
+    names = list(PERIOD_FORMATS)
+    fields = {grain: names[: names.index(grain) + 1] for grain in grains}
+    finest = max(fields.values(), key=len)
+    label = F.struct(F.lit("all").alias("grain"), F.lit("all").alias("period"))
+    for grain in sorted(grains, key=names.index):
+        period = F.format_string(PERIOD_FORMATS[grain], *fields[grain]).alias("period")
+        own_label = F.struct(F.lit(grain).alias("grain"), period)
+        label = F.when(F.col(grain).isNotNull(), own_label).otherwise(label)
+
+    day = F.col("sale_date")
+    placeholder = one_row(rows.sparkSession, F.lit(None).cast(DATE).alias("sale_date"))
+    return (
+        rows.unionByName(placeholder, allowMissingColumns=True)
+        .withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
+        .groupingSets([*fields.values(), []], *finest)
+        .agg(F.grouping("year").alias("_overall"), *aggregates)
+        .where("_overall = 1 OR year IS NOT NULL")
+        .select(F.inline(F.array(label)), "*")
+        .drop("_overall", *finest)
     )
-    placeholder = rows.sparkSession.sql("SELECT 'all' AS grain, 'all' AS period")
-    labelled = rows.select(F.inline(F.array(*labels)), "*")
-    return labelled.unionByName(placeholder, allowMissingColumns=True)

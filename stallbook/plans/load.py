@@ -10,11 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import total_revenue
 from stallbook.operators.ordering import Numbered, numbered
 from stallbook.plans.loaded_ids import caught_up
@@ -56,14 +57,14 @@ def load(
     """
     facts = warehouse.create().fact_sales.snapshot()
     loaded_ids = caught_up(warehouse.loaded_ids, facts)
-    batch, has_rejects = _read_once(transactions)
+    batch, measures = _read_once(transactions)
     sales = batch.where("sale_time IS NOT NULL").drop("sold_at")
     catalogs = ((warehouse.dim_vendor, vendors), (warehouse.dim_product, products))
 
     rejected, times, new, *_ = side_by_side(
         warehouse.spark,
-        lambda: quarantine(warehouse.rejects, batch) if has_rejects else 0,
-        partial(add_times, warehouse.dim_time, sales),
+        lambda: quarantine(warehouse.rejects, batch) if measures["unusable"] else 0,
+        partial(add_times, warehouse.dim_time, sales, measures["size"], measures["days"]),
         partial(_next_facts, loaded_ids, sales, unique_ids),
         *(partial(add_catalog_entries, dim, rows) for dim, rows in catalogs if rows is not None),
     )
@@ -71,21 +72,28 @@ def load(
 
     if new.size:
         notes = fact_notes(facts, new.size, new.measures["revenue"], new.measures["highest_id"])
-        facts.commit(new.rows.join(times.rows, "sale_time"), notes=notes, at_most=new.size)
-        loaded_ids.commit(new.rows, notes=notes, arranged=True)
+        fact_folders, id_folders = side_by_side(
+            warehouse.spark,
+            lambda: facts.write(times.joined_to(new.rows), at_most=new.size),
+            lambda: loaded_ids.write(new.rows, arranged=True),
+        )
+        facts.publish(fact_folders, notes=notes)
+        loaded_ids.publish(id_folders, notes=notes)
     on_written("fact_sales")
 
     log.info("loaded %d sales and %d instants; rejected %d rows", new.size, times.added, rejected)
     return LoadResult(rejected, times.added, new.size)
 
 
-def _read_once(transactions: DataFrame) -> tuple[DataFrame, bool]:
-    """The parsed source, fixed so that every table is loaded from the same rows."""
+def _read_once(transactions: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """The parsed source, fixed so that every table is loaded from the same rows.
+
+    It comes with its `size`, its `days` and the number of rows whose time is `unusable`.
+    """
     require_columns(transactions.columns, TRANSACTIONS, "the source")
     unusable = F.col("sale_time").isNull()
     timed = with_sale_time(transactions).withColumn("sold_at", F.when(unusable, F.col("sold_at")))
-    batch, measures = measured_checkpoint(timed, unusable=F.count_if(unusable))
-    return batch, measures["unusable"] > 0
+    return measured_checkpoint(timed, days=distinct_days(), unusable=F.count_if(unusable))
 
 
 def _next_facts(loaded_ids: Snapshot, sales: DataFrame, unique_ids: bool) -> Numbered:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import revenue
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.extract import Extract
@@ -27,7 +28,7 @@ from stallbook.schemas import CLOCK_TIME, LINE_VALUES, TRANSACTIONS
 from stallbook.sources.catalogs import catalog_entries
 from stallbook.sources.dataset import Dataset
 from stallbook.sources.sales import batch_numbers, batches, in_batch, valid_sales, with_sale_time
-from stallbook.storage.scratch import new_folder
+from stallbook.storage.scratch import measured_checkpoint, new_folder
 from stallbook.storage.table import Table
 
 FACT_COLUMNS = ("sale_id", "transaction_id", "time_id", "sale_time", *LINE_VALUES.names)
@@ -198,7 +199,9 @@ def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension after loading every feed batch, keyed by load and then by time."""
     dim_time = new_warehouse(spark).dim_time.create()
     for _, deliveries in batches(Dataset(spark, data_dir).feed):
-        add_times(dim_time, valid_sales(deliveries))
+        times = valid_sales(deliveries.select("sold_at"))
+        times, measures = measured_checkpoint(times, days=distinct_days())
+        add_times(dim_time, times, measures["size"], measures["days"])
     return dim_time.read().select(*CLOCK_TIME.names)
 
 

@@ -2,51 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.clock import calendar_fields, distinct_days
-from stallbook.functions.literals import day_in
+from stallbook.functions.clock import calendar_fields
+from stallbook.functions.literals import day_in, time_in
 from stallbook.operators.joins import narrowed
 from stallbook.operators.ordering import numbered
 from stallbook.plans.merge import row_count
+from stallbook.schemas import TEXT
 from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table
 
+# An instant is hot if it has more than both of these: sales, and a share of its batch.
+HOT_SALES = 10_000
+HOT_SHARE = 1 / 10_000
+
 
 class TimeKeys(NamedTuple):
-    """The `time_id` of each `sale_time` in a batch, and how many of them were `added`."""
+    """The `time_id` of each `sale_time` in a batch, how many were `added`, and the `hot` ones."""
 
     rows: DataFrame
     added: int
+    hot: list[str]
+
+    def joined_to(self, sales: DataFrame) -> DataFrame:
+        """Give each of the batch's `sales` its `time_id`.
 
+        A stuck till clock can put a large part of all sales on one instant. Those get their key
+        from a broadcast, which `HOT_SHARE` bounds, instead of meeting in one task.
+        """
+        is_hot = time_in("sale_time", self.hot)
+        crowds = sales.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), "sale_time")
+        return sales.where(~is_hot).join(self.rows, "sale_time").union(crowds)
 
-def add_times(dim_time: Table, sales: DataFrame) -> TimeKeys:
+
+def add_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str]) -> TimeKeys:
     """Give the unseen instants of `sales` the next keys in time order, and store them.
 
-    Only the days on which `sales` fall are read from the stored table.
+    There are at most `size` sales, all on `days`. Only those days of the table are read.
     """
     stored = dim_time.create().snapshot()
-    instants, batch = measured_checkpoint(
-        sales.select("sale_time").distinct(), days=distinct_days(F.to_date("sale_time"))
+    same_days = stored.read(f"{day[:7]}-01" for day in days).where(day_in("sale_date", days))
+    known = narrowed(same_days.select("sale_time", "time_id"), sales.select("sale_time"), size)
+    is_hot = F.col("count") > max(HOT_SALES, int(size * HOT_SHARE))
+    instants, measures = measured_checkpoint(
+        sales.groupBy("sale_time").count().join(known, "sale_time", "left"),
+        unseen=F.count_if(F.col("time_id").isNull()),
+        hot=F.collect_list(F.when(is_hot, F.col("sale_time").cast(TEXT))),
     )
-    months = {f"{day[:7]}-01" for day in batch["days"]}
-    same_days = stored.read(months).where(day_in("sale_date", batch["days"]))
-    known = narrowed(same_days.select("sale_time", "time_id"), instants, batch["size"])
-    keys = instants.join(known, "sale_time", "left")
-    if stored.folders:
-        keys, looked_up = measured_checkpoint(keys, known=F.count("time_id"))
-        if looked_up["known"] == batch["size"]:
-            return TimeKeys(keys, 0)
-
-    unseen = keys.where("time_id IS NULL").select("sale_time")
+    keys = instants.where("time_id IS NOT NULL").drop("count")
+    if not measures["unseen"]:
+        return TimeKeys(keys, 0, measures["hot"])
+
+    unseen = instants.where("time_id IS NULL").select("sale_time")
     new = numbered(unseen, ["sale_time"], "time_id", after=row_count(stored))
-    if new.size:
-        notes = {"rows": row_count(stored) + new.size}
-        stored.commit(_with_calendar(new.rows), notes=notes, arranged=True)
-    return TimeKeys(keys.where("time_id IS NOT NULL").unionByName(new.rows), new.size)
+    notes = {"rows": row_count(stored) + new.size}
+    stored.commit(_with_calendar(new.rows), notes=notes, arranged=True)
+    keys = new.rows if new.size == measures["size"] else keys.unionByName(new.rows)
+    return TimeKeys(keys, new.size, measures["hot"])
 
 
 def _with_calendar(times: DataFrame) -> DataFrame:

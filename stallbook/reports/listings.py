@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import calendar_fields
 from stallbook.operators.ordering import numbered
 from stallbook.reports.filters import EVERYTHING, SalesFilter
+from stallbook.reports.revenue import matrix_legend
 from stallbook.sources.catalogs import catalog_entries, with_names
 
 # What the dashboard calls each column and each star table.
@@ -36,7 +37,11 @@ HIDDEN_COLUMNS = ("row_no", "rank_no", "vendor_id", "product_id", "table_name")
 
 def for_display(report: DataFrame) -> DataFrame:
     """The columns of `report` that readers see, under their labels."""
-    return report.drop(*HIDDEN_COLUMNS).withColumnsRenamed(COLUMN_LABELS)
+    products = {
+        column: f"{entry['product_name'] or ''} #{entry['product_id']}"
+        for column, entry in matrix_legend(report).items()
+    }
+    return report.drop(*HIDDEN_COLUMNS).withColumnsRenamed({**COLUMN_LABELS, **products})
 
 
 def wide_sales(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.clock import micros_between
 from stallbook.functions.measures import or_zero, total_transactions
-from stallbook.operators.periods import in_periods
+from stallbook.operators.periods import per_period
 from stallbook.schemas import TIME
 
 # 2^15 HyperLogLog registers: 32 KiB a sketch and a standard error of about 0.6%.
@@ -26,14 +26,9 @@ def daily_sketches(sales: DataFrame) -> DataFrame:
 
 def estimates(daily: DataFrame) -> DataFrame:
     """Estimates per day, per month and overall, from `daily_sketches` alone."""
-    return (
-        in_periods(daily, ["day", "month"])
-        .groupBy("grain", "period")
-        .agg(
-            or_zero(F.sum("total_transactions")).alias("total_transactions"),
-            *(
-                or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name)
-                for name in ("active_vendors", "clock_times")
-            ),
-        )
+    transactions = or_zero(F.sum("total_transactions")).alias("total_transactions")
+    distinct_counts = (
+        or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name)
+        for name in ("active_vendors", "clock_times")
     )
+    return per_period(daily, ["day", "month"], transactions, *distinct_counts)

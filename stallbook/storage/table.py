@@ -138,12 +138,37 @@ class Snapshot:
         at_most: int | None = None,
         arranged: bool = False,
     ) -> None:
-        """Add `rows`, retire the folders in `replacing` and update the notes, all at once.
+        """`write` the rows and `publish` them."""
+        self.publish(self.write(rows, at_most=at_most, arranged=arranged), replacing, notes)
+
+    def write(
+        self, rows: DataFrame, *, at_most: int | None = None, arranged: bool = False
+    ) -> list[str]:
+        """Write `rows` to fresh folders, which no reader sees yet, and return those.
 
         Rows are shuffled into few, well-sized files unless the caller has `arranged` them.
         `at_most` is a bound on their number, if the caller knows one.
         """
-        written = self._write(rows if arranged else self._arrange(rows, at_most))
+        table, write = self.table, f"write=w{uuid.uuid4().hex}"
+        rows = rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
+        )
+        (
+            (rows if arranged else self._arrange(rows, at_most))
+            .withColumn(table.partition_column, table.partition_value())
+            .sortWithinPartitions(table.partition_column, table.schema.names[0])
+            .write.partitionBy(table.partition_column)
+            .parquet(f"{table.data}/{write}")
+        )
+        return table.folders_in(write)
+
+    def publish(
+        self,
+        written: Collection[str],
+        replacing: Collection[str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Add the `written` folders, retire those in `replacing` and update the notes at once."""
         folders = self.folders.difference(replacing).union(written)
         notes = {**self.notes, **(notes or {})}
         if folders != self.folders or notes != self.notes:
@@ -157,15 +182,3 @@ class Snapshot:
             # Opening files is the cost of a small write, and rebalancing leaves it to one task.
             return rows.repartition(self.table.spark.sparkContext.defaultParallelism, column)
         return rows.hint("rebalance", column)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        table, write = self.table, f"write=w{uuid.uuid4().hex}"
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
-        (
-            rows.selectExpr(*typed)
-            .withColumn(table.partition_column, table.partition_value())
-            .sortWithinPartitions(table.partition_column, table.schema.names[0])
-            .write.partitionBy(table.partition_column)
-            .parquet(f"{table.data}/{write}")
-        )
-        return table.folders_in(write)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     session = open_session(
         local_cores=8,
         overrides={
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[8, 2]",
             "spark.driver.memory": "4g",
             # Tests run thousands of tiny jobs, which never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": (

@@ -9,6 +9,8 @@ from stallbook import cli
 from tests import market
 from tests.support import ask, feed, log, money, rows, sale
 
+TOTAL = "SELECT sum(amount) FROM fact_sales"
+
 
 @pytest.fixture
 def stallbook(spark, capsys):
@@ -62,8 +64,23 @@ def test_from_an_empty_store_to_a_served_warehouse(spark, stallbook, small_dir,
 def test_the_service_follows_a_landing_folder(spark, stallbook, small_dir, tmp_path):
     log(spark, *market.FIRST_BATCH).write.parquet(f"{tmp_path}/landing/first")
     stallbook(f"serve --source {small_dir} --root {tmp_path} --landing {tmp_path}/landing --drain")
-    total = stallbook(f"sql --warehouse {tmp_path}/warehouse --text 'SELECT sum(amount) FROM fact_sales'")
-    assert "29.50" in total
+    assert "29.50" in stallbook(f"sql --warehouse {tmp_path}/warehouse --text '{TOTAL}'")
+
+
+@pytest.mark.parametrize(
+    ("job", "reader", "expected"),
+    [
+        ("staging", "rebuild --staging {target} --warehouse {target}-star", '"new_facts": 6'),
+        ("star", f"sql --warehouse {{target}} --text '{TOTAL}'", "29.50"),
+        ("leaderboard", "peek --live-report leaderboard --target {target}", "North"),
+        ("sessions", "peek --live-report sessions --target {target}", "23:59:59.999"),
+    ],
+)
+def test_streaming_jobs(spark, stallbook, sqlite_file, tmp_path, job, reader, expected):
+    log(spark, *market.FIRST_BATCH).write.parquet(f"{tmp_path}/landing/first")
+    inputs = f"--landing {tmp_path}/landing --source sqlite:{sqlite_file}"
+    stallbook(f"follow --job {job} {inputs} --target {tmp_path}/out --drain")
+    assert expected in stallbook(reader.format(target=f"{tmp_path}/out"))
 
 
 def test_looking_after_a_warehouse(spark, stallbook, warehouse, tmp_path):

@@ -68,6 +68,7 @@ def test_the_heatmap_and_its_legend(two_days):
         (2, money(4), None, None, None),
         (3, money(8), None, None, None),
     ]
+    assert listings.for_display(table).columns[:3] == ["Vendor", "Item 2 #2", "Item 1 #1"]
     assert revenue.matrix_legend(table) == {
         "top_1": {"product_id": 2, "product_name": "Item 2"},
         "top_2": {"product_id": 1, "product_name": "Item 1"},
@@ -106,7 +107,8 @@ def test_pickers_and_row_counts_ignore_the_selection(two_days):
 
 
 def test_a_table_without_a_label_keeps_its_name(spark):
-    assert rows(listings.table_sizes(spark.sql("SELECT 3 AS rejects"))) == [("rejects", "rejects", 3)]
+    sizes = listings.table_sizes(spark.sql("SELECT 3 AS rejects"))
+    assert rows(sizes) == [("rejects", "rejects", 3)]
 
 
 @pytest.mark.parametrize(
@@ -131,7 +133,7 @@ def test_one_selection_governs_the_whole_page_and_nothing_is_written(spark, star
     page = rows(Dashboard(spark, star.location, selection, catalogued_only=False).page())
     panels = {name: {i: v for p, i, v in page if p == name} for name, *_ in page}
     assert panels == {
-        "kpi": {"total_revenue": 18, "total_transactions": 3, "average_ticket": 9, "active_vendors": 3},
+        "kpi": dict(zip(kpis.FIGURES, (18, 3, 9, 3))),
         "day": {"2024-03-02": 18},
         "vendor": {"1": None, "3": 8},
         "product": {"1": 10, "2": 8},

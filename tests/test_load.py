@@ -9,7 +9,7 @@ import pytest
 from stallbook.plans.load import LoadResult, load
 from stallbook.plans.merge import stored_near
 from stallbook.plans.warehouse import Warehouse
-from stallbook.schemas import MissingColumnsError
+from stallbook.schemas import CLOCK_TIME, MissingColumnsError
 from tests import market
 from tests.support import Crash, crash_before_commit, log, money, rows, sale, values
 
@@ -44,7 +44,7 @@ def test_keys_continue_by_load_and_stored_facts_never_change(loaded_twice):
 
 
 def test_a_late_instant_gets_the_next_key_and_its_calendar_fields(loaded_twice):
-    times = rows(loaded_twice.dim_time.read(), "time_id", "sale_time", "hour", "day", "month", "year")
+    times = rows(loaded_twice.dim_time.read(), *CLOCK_TIME.names)
     assert times[-1] == (6, datetime(2024, 2, 29, 8), 8, 29, 2, 2024)
 
 
@@ -74,7 +74,9 @@ def test_a_repeated_load_commits_nothing(spark, warehouse):
     assert [table.snapshot() for table in warehouse.tables().values()] == before
 
 
-@pytest.mark.parametrize("table", ["rejects", "dim_product", "dim_time", "fact_sales", "loaded_ids"])
+@pytest.mark.parametrize(
+    "table", ["rejects", "dim_product", "dim_time", "fact_sales", "loaded_ids"]
+)
 def test_a_stop_at_any_table_leaves_no_trace_after_a_rerun(warehouse, loaded_twice, table):
     with crash_before_commit(table), pytest.raises(Crash):
         load_second_batch(warehouse)

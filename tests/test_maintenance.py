@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.maintenance.compaction import compact, folder_sizes
 from stallbook.maintenance.corrections import correct
@@ -41,9 +42,8 @@ def test_a_correction_moves_its_fact_and_keeps_its_key(spark, warehouse):
 
 
 def summed_afresh(facts):
-    facts.read().createOrReplaceTempView("facts")
-    query = "SELECT sale_date, vendor_id, count(*), sum(quantity), sum(amount) FROM facts GROUP BY ALL"
-    return rows(facts.spark.sql(query))
+    cells = facts.read().groupBy("sale_date", "vendor_id")
+    return rows(cells.agg(F.count("*"), F.sum("quantity"), F.sum("amount")))
 
 
 def test_the_summary_follows_late_sales_and_corrections(spark, warehouse, tmp_path):
@@ -98,9 +98,10 @@ def test_a_large_partition_is_compacted_into_several_files(spark, tmp_path):
 
 
 def test_the_compacted_feed_holds_each_first_delivery(spark, on_all_inputs):
+    expected = "SELECT sale_date, count(*), count(*), sum(amount) FROM first_deliveries GROUP BY 1"
+
     def check(folder):
         days = rows(compact_fact_table(spark, folder))
-        expected = "SELECT sale_date, count(*), count(*), sum(amount) FROM first_deliveries GROUP BY 1"
         assert [day[:4] for day in days] == sorted(ask(folder, expected))
         assert all(files_before >= files_after == 1 for *_, files_before, files_after in days)
 

@@ -33,9 +33,10 @@ def brute_force_clusters(named):
 def test_name_clusters_and_their_revenue(spark, on_all_inputs, medium_dir):
     def check(folder):
         taken = Counter(dict(ask(folder, "SELECT vendor_id, sum(amount) FROM sales GROUP BY 1")))
+        clusters = brute_force_clusters(ask(folder, "FROM pos_vendors"))
         assert rows(queries.vendor_name_clusters(spark, folder)) == [
             (number, min(cluster), len(cluster), sum(taken[each] or 0 for each in cluster))
-            for number, cluster in sorted(brute_force_clusters(ask(folder, "FROM pos_vendors")).items())
+            for number, cluster in sorted(clusters.items())
         ]
 
     on_all_inputs(check, medium_dir)
@@ -189,13 +190,11 @@ def test_estimates_halve_the_error_of_product_means(spark, real_dir):
     [(naive_error,)] = ask(
         real_dir,
         """
-        SELECT median(abs(amount - guess)) FILTER (held_out) FROM (
-            SELECT amount, sale_date >= '2024-03-04' AS held_out, coalesce(
-                avg(amount) FILTER (NOT held_out) OVER (PARTITION BY product_id) + 0 * product_id,
-                avg(amount) FILTER (NOT held_out) OVER ()
-            ) AS guess
-            FROM sales
-        )
+        WITH training AS (FROM sales WHERE sale_date < '2024-03-04')
+        SELECT median(abs(amount - coalesce(mean, (SELECT avg(amount) FROM training))))
+        FROM sales
+        LEFT JOIN (SELECT product_id, avg(amount) mean FROM training GROUP BY 1) USING (product_id)
+        WHERE sale_date >= '2024-03-04'
         """,
     )
     found = rows(queries.estimate_missing_amounts(spark, real_dir).where("kind = 'held_out'"))

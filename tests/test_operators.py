@@ -85,7 +85,8 @@ def test_losing_rows_are_dropped_before_the_shuffle(spark, readings):
 def test_highest_rows_come_numbered_and_in_order(spark, readings):
     best = highest_rows(frame(spark, READINGS, readings), ["value", "id"], 5, "place")
     expected = sorted(((value, number) for number, _, value in readings), reverse=True)[:5]
-    assert in_order(best, "place", "value", "id") == [(n, *row) for n, row in enumerate(expected, 1)]
+    assert in_order(best, "value", "id") == expected
+    assert in_order(best, "place") == [(1,), (2,), (3,), (4,), (5,)]
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):

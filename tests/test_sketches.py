@@ -73,7 +73,7 @@ def test_exactly_the_busy_pairs_are_found(spark, on_all_inputs, medium_dir):
 
 
 def test_a_barely_busy_pair_survives_a_long_tail(spark):
-    tail = spark.range(100_000).selectExpr("if(id % 1000 = 0, -1, id) AS vendor_id", "1L product_id")
+    tail = spark.range(100_000).selectExpr("if(id % 1000 = 0, -1, id) vendor_id", "1L product_id")
     assert rows(tickets.busiest_pairs(tail)) == [(-1, 1, 100)]
 
 
@@ -84,7 +84,8 @@ def test_the_preview_is_as_close_as_a_fair_sample_should_be(spark, on_all_inputs
     """
 
     def check(folder):
-        preview, truth = rows(queries.approx_revenue_from_sample(spark, folder)), ask(folder, true_days)
+        preview = rows(queries.approx_revenue_from_sample(spark, folder))
+        truth = ask(folder, true_days)
         assert [day[0] for day in preview] == [day[0] for day in truth]
         close = [
             abs(sampled - count / 10) <= 1 + 1.2 * math.sqrt(count)

@@ -22,7 +22,7 @@ JUMPY_IDS = [-(2**62), -3, 0, *range(1, 400), *range(5 * 10**9, 5 * 10**9 + 398)
 
 def insert_sales(path, ids):
     with closing(sqlite3.connect(path)) as database, database:
-        insert = "INSERT OR IGNORE INTO transactions VALUES (?, '2024-03-01T12:00:00', 1, 1, 1, 2.5)"
+        insert = "INSERT OR IGNORE INTO transactions (transaction_id) VALUES (?)"
         database.executemany(insert, [(number,) for number in ids])
 
 

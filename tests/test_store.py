@@ -57,7 +57,7 @@ def test_random_sales_are_repeatable_priced_and_evenly_drawn(spark):
 
 def test_synthetic_sales_double_the_log(spark, on_all_inputs):
     def check(folder):
-        logged = [number for (number,) in ask(folder, "SELECT transaction_id FROM pos_transactions")]
+        logged = [row[0] for row in ask(folder, "SELECT transaction_id FROM pos_transactions")]
         first = max([0, *logged]) + 1
         ids = [row[0] for row in rows(synthetic_sales(spark, folder))]
         assert ids == list(range(first, first + len(logged)))

@@ -26,6 +26,7 @@ COMMANDS = (
     commands.serve,
     commands.follow,
     commands.peek,
+    commands.ingest,
     commands.rebuild,
     commands.correct,
     commands.summarize,

@@ -15,6 +15,7 @@ from stallbook.plans import load as star_load
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.extract import Extract
 from stallbook.plans.rebuild import rebuild_from_staging
+from stallbook.plans.steps import retry_once
 from stallbook.plans.store import Store
 from stallbook.plans.synthetic import random_sales
 from stallbook.plans.warehouse import Warehouse
@@ -31,6 +32,7 @@ from stallbook.sources.staging_lines import read_lines
 from stallbook.streaming import live
 from stallbook.streaming.loads import start_cycles, start_polling, start_staging, start_star_load
 from stallbook.streaming.sinks import EVERY_MINUTE, UNTIL_DRAINED, Trigger, follow_parquet
+from stallbook.streaming.staging_ingest import StagingIngest, follow_staging
 
 HIGHEST_ID = 2**63 - 1
 LIVE_REPORTS = {
@@ -58,7 +60,14 @@ def open_source(
     return Dataset(spark, source)
 
 
-def _catalogs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def _whole_source(spark: SparkSession, source: str) -> SourceTables:
+    tables = open_source(spark, source)
+    return SourceTables(tables.transactions, tables.vendors, tables.products)
+
+
+def _catalogs(spark: SparkSession, source: str | None) -> tuple[DataFrame, DataFrame]:
+    if source is None:
+        raise ValueError("this job needs a source for the vendor and product catalogs")
     tables = open_source(spark, source, mark=HIGHEST_ID)
     return tables.vendors, tables.products
 
@@ -67,7 +76,9 @@ def _trigger(drain: bool) -> Trigger:
     return UNTIL_DRAINED if drain else EVERY_MINUTE
 
 
-def _live_report(spark: SparkSession, name: str, target: str, source: str = "") -> live.LiveReport:
+def _live_report(
+    spark: SparkSession, name: str, target: str, source: str | None = None
+) -> live.LiveReport:
     if name == "leaderboard":
         return live.Leaderboard(spark, target, lambda: _catalogs(spark, source)[0])
     return LIVE_REPORTS[name](spark, target)
@@ -98,16 +109,15 @@ def extract(spark: SparkSession, source: str, staging: str, state: str) -> dict:
 
 def load(spark: SparkSession, source: str, warehouse: str) -> dict:
     """Add a source's unseen vendors, products, instants and sales to the star schema."""
-    tables = open_source(spark, source)
-    inputs = (tables.transactions, tables.vendors, tables.products)
-    return star_load.load(Warehouse(spark, warehouse), *inputs, unique_ids=True)._asdict()
+    tables = _whole_source(spark, source)
+    return star_load.load(Warehouse(spark, warehouse), *tables, unique_ids=True)._asdict()
 
 
 def cycle(spark: SparkSession, source: str, root: str) -> dict:
     """Run one extract and then one load, retrying a failed step once after two minutes."""
-    tables = open_source(spark, source)
-    inputs = (tables.transactions, tables.vendors, tables.products)
-    return Cycle(spark, root).run(*inputs, unique_ids=True)
+    job = Cycle(spark, root)
+    tables = retry_once(partial(_whole_source, spark, source), job.retry_delay)
+    return job.run(*tables, unique_ids=True)
 
 
 def serve(
@@ -128,7 +138,12 @@ def serve(
 
 
 def follow(
-    spark: SparkSession, job: str, landing: str, source: str, target: str, drain: bool = False
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    target: str,
+    source: str | None = None,
+    drain: bool = False,
 ) -> None:
     """Keep staging files, a star or one live report current from files as they land."""
     arrivals, progress = follow_parquet(spark, landing, TRANSACTIONS), f"{target}/_checkpoint"
@@ -147,6 +162,12 @@ def peek(spark: SparkSession, live_report: str, target: str) -> DataFrame:
     return _live_report(spark, live_report, target).read()
 
 
+def ingest(spark: SparkSession, staging: str, target: str, drain: bool = False) -> None:
+    """Follow a folder of staging CSV files, storing its records and quarantining bad lines."""
+    lines = follow_staging(spark, staging)
+    StagingIngest(spark, target).start(lines, _trigger(drain)).awaitTermination()
+
+
 def rebuild(spark: SparkSession, staging: str, warehouse: str) -> dict:
     """Load the facts and the time dimension from staging CSV files, however damaged."""
     return rebuild_from_staging(Warehouse(spark, warehouse), read_lines(spark, staging))._asdict()

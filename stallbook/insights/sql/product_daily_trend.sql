@@ -12,5 +12,6 @@ SELECT s.*,
     sum(s.revenue) OVER timeline AS revenue_to_date,
     s.revenue - earlier.revenue AS week_change
 FROM series s
-LEFT JOIN series earlier ON earlier.product_id = s.product_id AND earlier.sale_date + 7 = s.sale_date
+LEFT JOIN series earlier
+    ON earlier.product_id = s.product_id AND earlier.sale_date + 7 = s.sale_date
 WINDOW timeline AS (PARTITION BY s.product_id ORDER BY s.sale_date)

@@ -1,4 +1,5 @@
-SELECT *, total_transactions / sum(total_transactions) OVER (PARTITION BY vendor_id) AS share_of_sales,
+SELECT *,
+    total_transactions / sum(total_transactions) OVER (PARTITION BY vendor_id) AS share_of_sales,
     row_number() OVER (PARTITION BY vendor_id ORDER BY total_transactions DESC, weekday, hour) = 1
         AS is_peak
 FROM (

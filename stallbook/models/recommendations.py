@@ -1,8 +1,11 @@
 """Products that a vendor could add, by item-to-item collaborative filtering.
 
-A product's score adds up, over the vendor's menu, the share of each menu item's sellers that
-sell it too. Every product is a candidate. Inside this module a product is an `item`: its place,
-from 0, in the order of popularity, which also settles equal scores.
+Step from an item on the vendor's menu to a random seller of it, and on to a random product of
+that seller. A product's score adds up, over the menu, the chance of arriving at it. So a small
+stall with a similar menu says more than a chain that sells everything.
+
+Every product is a candidate. Inside this module a product is an `item`: its place, from 0, in
+the order of popularity, which also settles equal scores.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def suggestions(sold: DataFrame, products: DataFrame, size: int = 5) -> DataFram
     menu = F.collect_list("item").alias("items")
     menus = checkpoint(sold.join(items, "product_id").groupBy("vendor_id").agg(menu))
     shares = (
-        pair_counts(menus)
+        pair_counts(menus, weight=1 / F.size("items"))
         .selectExpr("stack(2, low, high, high, low) AS (item, other)", "baskets")
         .join(items, "item")
         .selectExpr("item", "other", "baskets / sellers AS share")

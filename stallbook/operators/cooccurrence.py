@@ -6,51 +6,55 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.schemas import LONG, schema_of
+from stallbook.schemas import DOUBLE, LONG, schema_of
 
-PAIR_COUNTS = schema_of(anchor=LONG, low=LONG, high=LONG, baskets=LONG)
+PAIR_TOTALS = schema_of(anchor=LONG, low=LONG, high=LONG, baskets=DOUBLE)
 MAX_MATRIX_ITEMS = 1024
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
+def pair_counts(baskets: DataFrame, weight: Column | None = None) -> DataFrame:
     """The number of `baskets` whose distinct integer `items` include both `low` and `high`.
 
-    If the baskets have an integer `anchor`, pairs are counted separately for each. Every task
-    multiplies the 0/1 basket-by-item matrix of its own rows with itself and emits the non-zero
-    totals, so thousands of baskets cost one row per pair and nothing is shuffled beforehand.
+    Given a positive `weight`, each basket counts for that much instead of 1. If the baskets
+    have an integer `anchor`, pairs are counted separately for each.
+
+    Every task multiplies the 0/1 basket-by-item matrix of its own rows with itself and emits
+    the non-zero totals, so thousands of baskets cost one row per pair and nothing is shuffled
+    beforehand.
     """
-    max_items, names = MAX_MATRIX_ITEMS, PAIR_COUNTS.names
 
     # These are closures so that executors can run them without having this package installed.
-    def count_run(anchor: int, lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        items, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        if len(items) > max_items and len(lists) > 1:
-            yield from count_run(anchor, lists[: len(lists) // 2])
-            yield from count_run(anchor, lists[len(lists) // 2 :])
+    def count_run(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        items, columns = np.unique(run["items"].flatten().to_numpy(), return_inverse=True)
+        if len(items) > MAX_MATRIX_ITEMS and len(run) > 1:
+            yield from count_run(run[: len(run) // 2])
+            yield from count_run(run[len(run) // 2 :])
             return
-        matrix = np.zeros((len(lists), len(items)), np.float32)
-        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), columns] = 1
-        together = np.triu(matrix.T @ matrix, 1)
+        matrix = np.zeros((len(run), len(items)))
+        matrix[np.repeat(np.arange(len(run)), run["items"].value_lengths().to_numpy()), columns] = 1
+        together = np.triu(matrix.T * run["weight"].to_numpy() @ matrix, 1)
         low, high = together.nonzero()
-        totals = together[low, high].astype(np.int64)
-        anchors = np.full_like(totals, anchor)
-        yield pa.record_batch([anchors, items[low], items[high], totals], names)
+        anchors = np.full(len(low), run["anchor"][0].as_py())
+        totals = [anchors, items[low], items[high], together[low, high]]
+        yield pa.record_batch(totals, PAIR_TOTALS.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = np.unique(batch["anchor"].to_numpy(), return_index=True, return_counts=True)
-            for anchor, start, length in zip(*runs):
-                yield from count_run(anchor, batch["items"].slice(start, length))
+            anchors = batch["anchor"].to_numpy()
+            _, starts, lengths = np.unique(anchors, return_index=True, return_counts=True)
+            for start, length in zip(starts, lengths):
+                yield from count_run(batch.slice(start, length))
 
     anchor = F.col("anchor") if "anchor" in baskets.columns else F.lit(0)
+    weight, total_type = (F.lit(1), LONG) if weight is None else (weight, DOUBLE)
     return (
         baskets.where(F.size("items") > 1)
-        .select(anchor.cast(LONG).alias("anchor"), "items")
+        .select(anchor.cast(LONG).alias("anchor"), weight.cast(DOUBLE).alias("weight"), "items")
         .sortWithinPartitions("anchor")
-        .mapInArrow(count, PAIR_COUNTS)
+        .mapInArrow(count, PAIR_TOTALS)
         .groupBy("anchor", "low", "high")
-        .agg(F.sum("baskets").alias("baskets"))
+        .agg(F.sum("baskets").cast(total_type).alias("baskets"))
     )

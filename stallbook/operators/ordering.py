@@ -9,14 +9,15 @@ move when a task is retried. Only one summary row per slice has to cross the cut
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.literals import array_literal
+from stallbook.storage.measuring import Measures
 from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
@@ -31,7 +32,7 @@ class Numbered(NamedTuple):
 
     rows: DataFrame
     size: int
-    measures: Mapping[str, Any]
+    measures: Measures
 
 
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.schemas import INT, LONG, TRANSACTIONS, require_columns, schema_of
@@ -14,6 +15,7 @@ from stallbook.sources.sales import first_deliveries
 from stallbook.sources.staging_csv import read_staged, write_staged
 from stallbook.storage.files import Location
 from stallbook.storage.journal import Journal
+from stallbook.storage.measuring import save_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +37,6 @@ class ExtractRun(NamedTuple):
         return self._replace(to_id=to_id, row_count=self.row_count + rows)
 
 
-def _tally() -> list[Column]:
-    return [F.count("*").alias("rows"), F.max("transaction_id").alias("highest_id")]
-
-
 class Extract:
     """Stages transactions under `staging` and keeps its run log and mark under `state`.
 
@@ -87,14 +85,14 @@ class Extract:
         unaccounted = folder if mark else self.staging
         if Location(self.spark, unaccounted).exists():
             left_over = read_staged(self.spark, unaccounted)
-            run = run.plus(*left_over.agg(*_tally()).first())
+            run = run.plus(*left_over.agg(F.count("*"), F.max("transaction_id")).first())
             rows = rows.join(left_over, "transaction_id", "left_anti")
         if above_mark.isEmpty():
             return run
 
-        written = Observation()
-        write_staged(rows.observe(written, *_tally()), f"{folder}/attempt=a{uuid.uuid4().hex}")
-        return run.plus(**written.get)
+        write = partial(write_staged, folder=f"{folder}/attempt=a{uuid.uuid4().hex}")
+        _, written = save_and_measure(rows, write, highest_id=F.max("transaction_id"))
+        return run.plus(written["size"], written["highest_id"])
 
     def staged(self) -> DataFrame:
         """Everything staged, with the mark at which its run began as `from_id`."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from stallbook.plans.time_dimension import add_times
 from stallbook.plans.warehouse import Warehouse, fact_notes
 from stallbook.schemas import DATED_SALE, TRANSACTIONS, require_columns
 from stallbook.sources.sales import first_deliveries, with_sale_time
+from stallbook.storage.measuring import Measures
 from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Snapshot
 
@@ -85,7 +86,7 @@ def load(
     return LoadResult(rejected, times.added, new.size)
 
 
-def _read_once(transactions: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+def _read_once(transactions: DataFrame) -> tuple[DataFrame, Measures]:
     """The parsed source, fixed so that every table is loaded from the same rows.
 
     It comes with its `size`, its `days` and the number of rows whose time is `unusable`.

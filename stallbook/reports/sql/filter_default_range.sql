@@ -1,9 +1,11 @@
 WITH ranges AS (
     SELECT filter_id,
-        CASE WHEN date_start IS NOT NULL AND date_end IS NOT NULL THEN least(date_start, date_end)
+        CASE WHEN date_start IS NOT NULL AND date_end IS NOT NULL
+             THEN least(date_start, date_end)
              ELSE coalesce(single_day, (SELECT min(sale_date) FROM sales), current_date)
         END AS range_start,
-        CASE WHEN date_start IS NOT NULL AND date_end IS NOT NULL THEN greatest(date_start, date_end)
+        CASE WHEN date_start IS NOT NULL AND date_end IS NOT NULL
+             THEN greatest(date_start, date_end)
              ELSE coalesce(single_day, (SELECT max(sale_date) FROM sales), current_date)
         END AS range_end
     FROM dashboard_filters

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose partitions all turn out small needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A service takes checkpoints every minute; Spark removes those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
@@ -30,10 +32,13 @@ CLUSTER_SETTINGS = {
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine, where opening and listing files is cheap."""
+    """Settings for one machine, where starting tasks and opening and listing files are cheap."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.sql.artifact.isolation.enabled": "false",

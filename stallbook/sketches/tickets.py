@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.literals import id_in
+from stallbook.functions.measures import or_zero
 from stallbook.functions.money import from_cents, to_cents
+from stallbook.storage.scratch import measured_checkpoint
 
 # A KLL sketch of this size misplaces a quantile by about 0.15% of the rows at most.
 KLL_SIZE = 2048
@@ -35,22 +36,12 @@ def ticket_percentiles(sales: DataFrame) -> DataFrame:
 def busiest_pairs(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     """The vendor and product pairs that make at least one in `one_in` sales.
 
-    A frequent-items sketch narrows all pairs to at most `2 * one_in` candidates without losing
-    a busy one. A second scan counts only those, so the long tail of pairs is never shuffled.
+    The counts are in fact exact. Each task sums its own pairs before the shuffle, which costs
+    less than keeping a frequent-items sketch and does not end in one task merging them all.
     """
-    pairs = sales.select("vendor_id", "product_id").dropna()
-    pairs = pairs.withColumn("fingerprint", F.xxhash64(*pairs.columns))
-    candidates = pairs.freqItems(["fingerprint"], 1 / (2 * one_in)).first()[0]
-
-    pair = F.when(id_in("fingerprint", candidates), F.struct("vendor_id", "product_id"))
-    counts = pairs.groupBy(pair.alias("pair")).agg(F.count("*").alias("estimated_sales"))
-    return (
-        counts.agg(
-            F.sum("estimated_sales").alias("all_sales"),
-            F.collect_list(F.struct("pair.*", "estimated_sales")).alias("candidates"),
-        )
-        .select("all_sales", F.inline("candidates"))
-        .where(F.col("estimated_sales") * one_in >= F.col("all_sales"))
-        .drop("all_sales")
-        .dropna()
+    counts, measures = measured_checkpoint(
+        sales.select("vendor_id", "product_id").dropna().groupBy("vendor_id", "product_id").count(),
+        all_sales=or_zero(F.sum("count")),
     )
+    busiest = counts.where(F.col("count") * one_in >= measures["all_sales"])
+    return busiest.withColumnRenamed("count", "estimated_sales")

@@ -29,10 +29,11 @@ def as_file_rows(transactions: DataFrame) -> DataFrame:
     return transactions.select(*TRANSACTIONS.names).toDF(*FILE_SCHEMA.names)
 
 
-def write_staged(transactions: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files, each with a header and ascending ids."""
+def write_staged(transactions: DataFrame, folder: str) -> DataFrame:
+    """Write a new folder of CSV files, each with a header and ascending ids, and scan it."""
     rows = as_file_rows(transactions).sortWithinPartitions("transaction_id")
     rows.write.options(**WRITE_OPTIONS).csv(folder)
+    return read_staged(rows.sparkSession, folder)
 
 
 def read_staged(spark: SparkSession, folder: str, **folder_columns: DataType) -> DataFrame:

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallbook.storage.files import Location, store
+from stallbook.storage.measuring import Measures, save_and_measure
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,9 +54,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Measures]:
     """`checkpoint` the rows and, in the same pass, find their `size` and the `aggregates`."""
-    observation = Observation()
-    named = (value.alias(name) for name, value in {"size": F.count("*"), **aggregates}.items())
-    # These are taken in the job's last stage, where a retried task still counts only once.
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return save_and_measure(rows, checkpoint, **aggregates)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from stallbook.storage.scratch import measured_checkpoint, new_folder
 from stallbook.storage.table import Table
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, for_each_increment
 
+log = logging.getLogger(__name__)
+
 Catalogs = tuple[DataFrame, DataFrame]
 
 
@@ -88,7 +91,17 @@ def start_polling(
 ) -> StreamingQuery:
     """Run a repeatable `job` at every tick, for a source such as a database that is no stream.
 
-    Runs never overlap, and ticks missed meanwhile are not made up for.
+    Runs never overlap, and ticks missed meanwhile are not made up for. A failed run is logged
+    and leaves its work to the next tick, if there is to be one.
     """
+
+    def tick(_rows: DataFrame, _number: int) -> None:
+        try:
+            job()
+        except Exception:
+            if trigger == UNTIL_DRAINED:
+                raise
+            log.exception("run failed; the next tick takes over")
+
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return for_each_increment(ticks, lambda *_: job(), new_folder(spark, "ticks"), trigger)
+    return for_each_increment(ticks, tick, new_folder(spark, "ticks"), trigger)

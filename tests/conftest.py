@@ -22,11 +22,8 @@ def spark(tmp_path_factory):
         overrides={
             # As on a cluster, a failed task is tried again.
             "spark.master": "local[8, 2]",
-            "spark.driver.memory": "4g",
             # Tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/Chicago",

@@ -6,6 +6,7 @@ import shlex
 import pytest
 
 from stallbook import cli
+from stallbook.streaming.staging_ingest import StagingIngest
 from tests import market
 from tests.support import ask, feed, log, money, rows, sale
 
@@ -30,7 +31,7 @@ def test_every_command_explains_itself(capsys):
         assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_an_sqlite_file_to_the_dashboard(stallbook, sqlite_file, tmp_path):
+def test_from_an_sqlite_file_to_the_dashboard(spark, stallbook, sqlite_file, tmp_path):
     source, warehouse = f"--source sqlite:{sqlite_file}", f"--warehouse {tmp_path}/star"
     run = stallbook(f"extract {source} --staging {tmp_path}/csv --state {tmp_path}/state")
     assert json.loads(run).items() >= {"from_id": 0, "to_id": 9, "row_count": 8}.items()
@@ -46,6 +47,8 @@ def test_from_an_sqlite_file_to_the_dashboard(stallbook, sqlite_file, tmp_path):
 
     rebuilt = stallbook(f"rebuild --staging {tmp_path}/csv --warehouse {tmp_path}/rebuilt")
     assert json.loads(rebuilt) == {**loaded, "rejected_rows": 0}
+    stallbook(f"ingest --staging {tmp_path}/csv --target {tmp_path}/salvaged --drain")
+    assert StagingIngest(spark, f"{tmp_path}/salvaged").records.read().count() == 6
 
 
 def test_from_an_empty_store_to_a_served_warehouse(spark, stallbook, small_dir, tmp_path):

@@ -237,7 +237,8 @@ def test_suggestions_match_brute_force(spark, on_all_inputs, limits):
         for vendor, menu in sorted(early.items()):
             scores = Counter()
             for other in early.values():
-                scores.update(dict.fromkeys(other, sum(1 / sellers[p] for p in menu & other)))
+                chance = sum(1 / sellers[shared] for shared in menu & other) / len(other)
+                scores.update(dict.fromkeys(other, chance))
             untried = [product for product in catalog if product not in menu]
             for rank, best in enumerate(sorted(untried, key=lambda p: -round(scores[p], 9))[:5], 1):
                 score = pytest.approx(scores[best], abs=1e-8)

@@ -2,9 +2,11 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stallbook.schemas import DATE, LONG, schema_of
@@ -84,6 +86,14 @@ def test_a_checkpoint_is_computed_once_into_the_shared_folder(spark):
     assert str(shared) in scratch.new_folder(spark, "anything")
 
 
+def test_measures_are_recounted_if_the_observation_does_not_arrive(spark, monkeypatch):
+    test_over = Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: test_over.wait()))
+    _, measures = scratch.measured_checkpoint(spark.range(5), total=F.sum("id"))
+    test_over.set()
+    assert measures == {"size": 5, "total": 10}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"

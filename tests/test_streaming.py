@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import date, datetime
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from stallbook.streaming.queries import stream_star_load
 from stallbook.streaming.sinks import PIECES_PER_DAY, UNTIL_DRAINED, follow_parquet
 from stallbook.streaming.staging_ingest import StagingIngest, follow_staging
 from tests import market
-from tests.support import arrow_table, ask, money, rows, sale, sales, values, vendors
+from tests.support import Crash, arrow_table, ask, money, rows, sale, sales, values, vendors
 
 MARCH_1 = date(2024, 3, 1)
 
@@ -86,6 +87,21 @@ def test_the_ledger_ignores_a_replay_however_old(spark, tmp_path, deliver_twice)
     assert rows(ledger.read(), "transaction_id", "delivery_id") == [(6, 3), (7, 1)]
 
 
+def test_polling_goes_on_after_a_failed_run(spark):
+    failures, succeeded = [Crash()], Event()
+
+    def job():
+        if failures:
+            raise failures.pop()
+        succeeded.set()
+
+    service = loads.start_polling(spark, job, {"processingTime": "1 second"})
+    try:
+        assert succeeded.wait(timeout=60)
+    finally:
+        service.stop()
+
+
 def test_a_vendor_seen_in_two_increments_counts_once(spark, tmp_path, deliver_twice):
     figures = live.DailyFigures(spark, str(tmp_path))
     deliver_twice(figures.start, sale(1, amount=4), sale(2, vendor=None, amount=None))

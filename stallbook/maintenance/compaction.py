@@ -34,7 +34,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
     Returns each `partition` with its `files_before`. Folders of well-sized files are left
     alone, so one late sale does not cause its whole day to be copied. Readers see the old files
-    until the new ones are committed.
+    until the new ones are committed, and loads may go on appending meanwhile.
     """
     stored = table.snapshot()
     sizes = checkpoint(folder_sizes(stored))
@@ -53,7 +53,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     if plan:
         small = [folder for partition in plan for folder in partition.folders]
         rows = _one_task_per_file(table, stored.read_folders(small), plan)
-        stored.commit(rows, replacing=small, arranged=True)
+        merged = stored.write(rows, arranged=True)
+        table.snapshot().publish(merged, replacing=small)
     return sizes.groupBy("partition").agg(F.sum("files").alias("files_before"))
 
 

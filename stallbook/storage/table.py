@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.schemas import no_rows
 from stallbook.storage.files import Location
-from stallbook.storage.journal import Journal
+from stallbook.storage.journal import ConcurrentWriteError, Journal
 
 SMALL_WRITE_ROWS = 1_000_000
 
@@ -169,6 +169,8 @@ class Snapshot:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Add the `written` folders, retire those in `replacing` and update the notes at once."""
+        if not self.folders.issuperset(replacing):
+            raise ConcurrentWriteError(f"another job has rewritten parts of {self.table.location}")
         folders = self.folders.difference(replacing).union(written)
         notes = {**self.notes, **(notes or {})}
         if folders != self.folders or notes != self.notes:

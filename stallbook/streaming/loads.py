@@ -16,7 +16,7 @@ from stallbook.plans.warehouse import Warehouse
 from stallbook.sources.staging_csv import WRITE_OPTIONS, as_file_rows
 from stallbook.storage.scratch import measured_checkpoint, new_folder
 from stallbook.storage.table import Table
-from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, for_each_increment
+from stallbook.streaming.sinks import EVERY_MINUTE, UNTIL_DRAINED, Trigger, for_each_increment
 
 log = logging.getLogger(__name__)
 

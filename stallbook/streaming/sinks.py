@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stallbook.storage.scratch import measured_checkpoint
-from stallbook.storage.table import Table, partition_of
+from stallbook.storage.table import Table
 
 Trigger = Mapping[str, object]
 
@@ -19,7 +18,9 @@ EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 ON_ARRIVAL: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
-PIECES_PER_DAY = 8
+# Every 8th increment is combined with the 7 before it, and likewise for the longer spans. That
+# keeps the files few while rewriting no row more than three times.
+MERGE_SPANS = (8, 64, 512)
 
 
 def follow_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -40,26 +41,20 @@ def for_each_increment(
 
 
 def accumulate(
-    totals: Table,
-    rows: DataFrame,
-    increment: int,
-    combine: Callable[[DataFrame], DataFrame],
-    pieces_per_day: int = PIECES_PER_DAY,
+    totals: Table, rows: DataFrame, increment: int, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Add an increment to a table of partial aggregates that is partitioned by day.
+    """Add an increment to a table of partial aggregates.
 
     `rows` have the table's columns, and `combine` reduces such rows to fewer. An increment is
-    normally just appended, so that one late sale does not cause its day to be rewritten; a day
-    is merged once it has `pieces_per_day` pieces. Readers must therefore aggregate too. The
-    increment's number is committed with its rows, which is how a replay is recognized.
+    normally just appended, so that one late sale does not cause its day to be rewritten, and
+    readers must aggregate too. The increment's number is committed with its rows, which is how
+    a replay is recognized.
     """
     stored = totals.snapshot()
     if increment <= stored.notes.get("increment", -1):
         return
-    pieces = Counter(map(partition_of, stored.folders))
-    crowded = stored.folders_of(day for day, count in pieces.items() if count >= pieces_per_day)
-    rows = rows.unionByName(stored.read_folders(crowded))
-    combined, measures = measured_checkpoint(combine(rows))
-    stored.commit(
-        combined, replacing=crowded, notes={"increment": increment}, at_most=measures["size"]
-    )
+    span = max(each for each in (1, *MERGE_SPANS) if stored.version % each == 0)
+    recent = stored.folders - totals.snapshot(stored.version - span + 1).folders
+    combined, measures = measured_checkpoint(combine(rows.unionByName(stored.read_folders(recent))))
+    notes = {"increment": increment}
+    stored.commit(combined, replacing=recent, notes=notes, at_most=measures["size"])

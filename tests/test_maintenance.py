@@ -1,6 +1,7 @@
 """Corrections, summaries, history and compaction can be repeated and broken off."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stallbook.plans.ledger import open_ledger, record_arrivals
 from stallbook.plans.load import load
 from stallbook.schemas import LONG, schema_of
 from stallbook.sources.catalogs import as_entries
+from stallbook.storage.journal import ConcurrentWriteError
 from stallbook.storage.table import Table
 from tests import market
 from tests.support import Crash, ask, crash_before_commit, feed, log, money, rows, sale, vendors
@@ -85,6 +87,28 @@ def test_compaction_changes_no_row_even_if_it_stops(spark, tmp_path, by_day):
     assert rows(summary.read(), "total_transactions", "last_batch_no") == [(1, 1), (3, 3)]
 
 
+def compact_around(table, other_job):
+    """Compact `table`, letting `other_job` finish just after compaction has planned its work."""
+
+    def sizes_then_other_job(snapshot):
+        sizes = folder_sizes(snapshot)
+        other_job()
+        return sizes
+
+    with patch("stallbook.maintenance.compaction.folder_sizes", sizes_then_other_job):
+        compact(table)
+
+
+def test_compaction_keeps_what_other_jobs_wrote_meanwhile(spark, warehouse):
+    facts = warehouse.fact_sales
+    load(warehouse, log(spark, sale(20)))
+    compact_around(facts, lambda: load(warehouse, log(spark, sale(21))))
+    with pytest.raises(ConcurrentWriteError):
+        compact_around(facts, lambda: correct(warehouse, feed(spark, 1, sale(20, amount=1))))
+    added = facts.read().where("transaction_id >= 20")
+    assert rows(added, "transaction_id", "amount") == [(20, money(1)), (21, money(2.5))]
+
+
 def test_a_large_partition_is_compacted_into_several_files(spark, tmp_path):
     table = Table(spark, str(tmp_path), schema_of(id=LONG)).create()
     incompressible = spark.range(0, 24_000, 1, 24).selectExpr("xxhash64(id) AS id")

@@ -13,7 +13,7 @@ from stallbook.schemas import FEED, TRANSACTIONS
 from stallbook.sources.staging_csv import HEADER, read_staged
 from stallbook.streaming import live, loads
 from stallbook.streaming.queries import stream_star_load
-from stallbook.streaming.sinks import PIECES_PER_DAY, UNTIL_DRAINED, follow_parquet
+from stallbook.streaming.sinks import MERGE_SPANS, UNTIL_DRAINED, follow_parquet
 from stallbook.streaming.staging_ingest import StagingIngest, follow_staging
 from tests import market
 from tests.support import Crash, arrow_table, ask, money, rows, sale, sales, values, vendors
@@ -130,9 +130,9 @@ def test_a_late_sale_joins_two_sessions(spark, tmp_path, deliver_twice):
     ]
 
 
-def test_a_days_pieces_are_merged_once_there_are_many(spark, tmp_path):
+def test_increments_are_merged_once_there_are_many(spark, tmp_path):
     demand = live.ProductDemand(spark, str(tmp_path))
-    count = PIECES_PER_DAY + 2
+    count = MERGE_SPANS[0] + 1
     for increment in [*range(count), count - 1]:
         demand.add(demand.prepare(sales(spark, sale(increment, at("12:30:00")))), increment)
     assert len(demand.half_hours.snapshot().folders) == 2

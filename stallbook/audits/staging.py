@@ -44,11 +44,11 @@ def reconcile(lines: DataFrame, sales: DataFrame) -> DataFrame:
     In order of precedence: 'not_staged', 'not_in_source', 'differs' and 'repeated'. A sale is
     only expected in staging if its id is positive and no higher than the highest staged id.
     """
-    staged, measures = measured_checkpoint(
+    staged, stats = measured_checkpoint(
         latest_records(classify_lines(lines)).select(*SALE.names, "copies"),
         highest_id=F.max("transaction_id"),
     )
-    due = sales.where(F.col("transaction_id") <= F.lit(measures["highest_id"]))
+    due = sales.where(F.col("transaction_id") <= F.lit(stats.highest_id))
 
     values = F.struct(*SALE.names[1:])
     finding = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import MICROS_PER_SECOND, micros_between
 from stallbook.functions.measures import money_sum
 from stallbook.operators.joins import lookup
-from stallbook.operators.ordering import with_previous
+from stallbook.operators.neighbours import with_previous
 from stallbook.operators.quantiles import cumulative_counts, quantile
 from stallbook.schemas import LINE_VALUES, SALE
 
@@ -37,12 +37,9 @@ def price_mismatches(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def double_rings(sales: DataFrame, within_micros: int = DOUBLE_RING_MICROS) -> DataFrame:
     """The sales that closely follow one with the same vendor, product, quantity and amount."""
-    order = [*LINE_VALUES.names, "sale_time", "transaction_id"]
     identified = sales.dropna(subset=["vendor_id", "product_id"]).select(*SALE.names)
-    previous_values = F.struct(*(F.col(f"previous.{name}") for name in LINE_VALUES.names))
     return (
-        with_previous(identified, order, columns=order)
-        .where(F.struct(*LINE_VALUES.names) == previous_values)
+        with_previous(identified, by=LINE_VALUES.names, order=["sale_time", "transaction_id"])
         .select(
             "transaction_id",
             F.col("previous.transaction_id").alias("previous_id"),

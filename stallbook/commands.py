@@ -34,6 +34,7 @@ from stallbook.streaming.loads import start_cycles, start_polling, start_staging
 from stallbook.streaming.sinks import EVERY_MINUTE, UNTIL_DRAINED, Trigger, follow_parquet
 from stallbook.streaming.staging_ingest import StagingIngest, follow_staging
 
+# As a mark, this asks a database for its catalogs alone.
 HIGHEST_ID = 2**63 - 1
 LIVE_REPORTS = {
     "figures": live.DailyFigures,

@@ -36,11 +36,11 @@ def product_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     A trading date is one with any sale at all. `week_change` is null if the date seven days
     earlier is not one.
     """
-    daily, measures = measured_checkpoint(
+    daily, stats = measured_checkpoint(
         sales.groupBy("product_id", "sale_date").agg(revenue()), days=distinct_days()
     )
     # The calendar bounds both this list and the rows in one product's window.
-    trading_dates = days_literal(measures["days"])
+    trading_dates = days_literal(stats.days)
     series = (
         products.select("product_id", F.explode(trading_dates).alias("sale_date"))
         .join(daily, ["product_id", "sale_date"], "left")

@@ -27,25 +27,25 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     the same commit that adds the new rows, so a fact that changes date is never on two days.
     """
     facts = warehouse.create().fact_sales.snapshot()
-    changes, measures = measured_checkpoint(
+    changes, stats = measured_checkpoint(
         _changes(facts, deliveries),
         days=distinct_days(),
         outdated_days=distinct_days("previous_date"),
         gained=or_zero(F.sum("amount")) - or_zero(F.sum("previous_amount")),
         highest_id=F.max("transaction_id"),
     )
-    if measures["size"]:
+    if stats.size:
         updated, new = changes.where("outcome = 'updated'"), changes.where("outcome = 'inserted'")
         times, inserted, outdated_ids = side_by_side(
             warehouse.spark,
-            lambda: add_times(warehouse.dim_time, changes, measures["size"], measures["days"]),
+            lambda: add_times(warehouse.dim_time, changes, stats.size, stats.days),
             lambda: numbered(new, ["transaction_id"], "sale_id", after=row_count(facts)),
             lambda: lookup(updated.select("transaction_id")),
         )
-        outdated = facts.folders_of(measures["outdated_days"])
+        outdated = facts.folders_of(stats.outdated_days)
         kept = facts.read_folders(outdated).join(outdated_ids, "transaction_id", "left_anti")
         fresh = updated.unionByName(inserted.rows).join(times.rows, "sale_time")
-        notes = fact_notes(facts, inserted.size, measures["gained"], measures["highest_id"])
+        notes = fact_notes(facts, inserted.size, stats.gained, stats.highest_id)
         facts.commit(
             kept.unionByName(fresh.select(*FACT_SALES.names)),
             replacing=outdated,

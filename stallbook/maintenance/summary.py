@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import sums
 from stallbook.schemas import DATE, INT, LONG, MONEY_TOTAL, schema_of
+from stallbook.sources.sales import batch_no_of
 from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table, partition_of
 
@@ -41,11 +42,11 @@ def refresh_summary(summary: Table, facts: Table) -> None:
     rewritten = set(map(partition_of, then.folders - now.folders))
     stale_days = set(stored.partitions) if rewritten and not facts.partition_by else rewritten
     unsummed = now.read_folders((now.folders - then.folders) | now.folders_of(rewritten))
-    additions, measures = measured_checkpoint(
+    additions, stats = measured_checkpoint(
         _per_day_and_vendor(_as_summary_rows(unsummed)), days=distinct_days()
     )
-    grown_days = set(measures["days"]) - stale_days
-    rows_merged = stored.notes.get("rows_merged", 0) + measures["size"]
+    grown_days = set(stats.days) - stale_days
+    rows_merged = stored.notes.get("rows_merged", 0) + stats.size
     stored.commit(
         _per_day_and_vendor(stored.read(grown_days).unionByName(additions)),
         replacing=stored.folders_of(grown_days | stale_days),
@@ -55,14 +56,13 @@ def refresh_summary(summary: Table, facts: Table) -> None:
 
 
 def _as_summary_rows(facts: DataFrame) -> DataFrame:
-    batch_no = F.col("batch_no") if "batch_no" in facts.columns else F.lit(None).cast(INT)
     return facts.select(
         "sale_date",
         "vendor_id",
         F.lit(1).alias("total_transactions"),
         F.col("quantity").alias("units"),
         F.col("amount").alias("revenue"),
-        batch_no.alias("last_batch_no"),
+        batch_no_of(facts).alias("last_batch_no"),
     )
 
 

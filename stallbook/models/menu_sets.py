@@ -42,14 +42,14 @@ def frequent_sets(sales: DataFrame, products: DataFrame, one_in: int = 1000) ->
     A menu is the set of catalogued products that one vendor sold on one day. The catalog bounds
     the length of a menu and of a product's list of partners.
     """
-    menus, measures = measured_checkpoint(
+    menus, stats = measured_checkpoint(
         sales.dropna(subset=["vendor_id"])
         .join(products, "product_id", "left_semi")
         .groupBy("vendor_id", "sale_date")
         .agg(F.collect_set("product_id").alias("items"))
         .select("items")
     )
-    all_menus = measures["size"]
+    all_menus = stats.size
     frequent = (F.col("baskets") >= 2) & (F.col("baskets") * one_in >= all_menus)
     menus = _without_rare_products(menus, frequent)
     pairs = checkpoint(pair_counts(menus).where(frequent))

@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """
     # Unlike a checkpoint, a table also resets Spark's size estimate, which each pass would cube.
     edges = scratch_table(edges, "edges")
-    labels, measures = measured_checkpoint(_representatives(edges, seed))
-    if not measures["size"]:
+    labels, stats = measured_checkpoint(_representatives(edges, seed))
+    if not stats.size:
         return labels.limit(0)
     merged = connected_components(_contract(edges, labels), seed + 1)
     return labels.join(merged.toDF("component", "merged_into"), "component", "left").select(

@@ -43,8 +43,8 @@ def lookup(rows: DataFrame) -> DataFrame:
     Spark's own estimate for a summary of the sales is as large as the sales, so it would
     shuffle those before finding out. Columns may be scalars or arrays of numbers.
     """
-    rows, measures = measured_checkpoint(rows, bytes=F.sum(_row_bytes(rows)))
-    small = fits_broadcast(rows.sparkSession, measures["bytes"] or 0)
+    rows, stats = measured_checkpoint(rows, bytes=F.sum(_row_bytes(rows)))
+    small = fits_broadcast(rows.sparkSession, stats.bytes or 0)
     return rows.hint("broadcast" if small else "merge")
 
 

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and neighbours along an order that no single task could hold.
+"""Row numbers and running totals along an order that no single task could hold.
 
 A plain window sends a whole group to one task. These operators range-sort the rows instead,
 which cuts even a hot group into even slices, and checkpoint the result so that the cuts cannot
@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.literals import array_literal
-from stallbook.storage.measuring import Measures
+from stallbook.storage.measuring import Stats
 from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
 
 # The low 33 bits of `monotonically_increasing_id` count the rows of a partition from 0.
 PLACE_MASK = 2**33 - 1
-NEIGHBOUR_BLOCK_BITS = 14
 
 
 class Numbered(NamedTuple):
@@ -32,7 +31,7 @@ class Numbered(NamedTuple):
 
     rows: DataFrame
     size: int
-    measures: Measures
+    stats: Stats
 
 
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -47,15 +46,15 @@ def numbered(
 
     Any `aggregates` over all rows come out of the same pass.
     """
-    sliced, measures = measured_checkpoint(
+    sliced, stats = measured_checkpoint(
         _in_slices(rows, order), last_slice=F.max("_slice"), **aggregates
     )
-    earlier_slices = range(measures["last_slice"] or 0)
+    earlier_slices = range(stats.last_slice or 0)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if earlier_slices else {}
     firsts = list(accumulate((sizes.get(each, 0) for each in earlier_slices), initial=after + 1))
     number = array_literal(firsts, "bigint")[F.col("_slice")] + F.col("_place")
     result = sliced.withColumn(name, number).drop("_slice", "_place")
-    return Numbered(result, measures["size"], measures)
+    return Numbered(result, stats.size, stats)
 
 
 def running(
@@ -100,21 +99,3 @@ def running(
         .where(F.col("_place").isNotNull())
         .select(*rows.columns, *added)
     )
-
-
-def with_previous(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of `columns` from the row directly before along `order`.
-
-    Windows are blocks of consecutive rows; the last row of each is lent to the next.
-    """
-    number = F.col("_number")
-    own_block = F.shiftright(number, NEIGHBOUR_BLOCK_BITS)
-    next_rows_block = F.shiftright(number + 1, NEIGHBOUR_BLOCK_BITS)
-    block = Window.partitionBy("_block").orderBy(number)
-    return (
-        numbered(rows, order, "_number")
-        .rows.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
-        .withColumn("previous", F.lag(F.struct(*columns)).over(block))
-        .where(F.col("_block") == own_block)
-        .drop("_number", "_block")
-    )

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.schemas import INT, LONG, TRANSACTIONS, require_columns, schema_of
-from stallbook.sources.sales import first_deliveries
+from stallbook.schemas import INT, LONG, schema_of
+from stallbook.sources.sales import as_transactions, first_deliveries
 from stallbook.sources.staging_csv import read_staged, write_staged
 from stallbook.storage.files import Location
 from stallbook.storage.journal import Journal
@@ -74,10 +74,9 @@ class Extract:
         If an earlier run stopped at this point, its files count as part of this run and only
         the rows that they lack are written.
         """
-        require_columns(transactions.columns, TRANSACTIONS, "the source")
         mark = self.mark()
         run = ExtractRun(self._runs.last_number() + 1, batch_no, mark, mark, 0)
-        above_mark = transactions.where(F.col("transaction_id") > mark)
+        above_mark = as_transactions(transactions).where(F.col("transaction_id") > mark)
         rows = above_mark if unique_ids else first_deliveries(above_mark)
 
         folder = f"{self.staging}/from_id={mark}"
@@ -92,7 +91,7 @@ class Extract:
 
         write = partial(write_staged, folder=f"{folder}/attempt=a{uuid.uuid4().hex}")
         _, written = save_and_measure(rows, write, highest_id=F.max("transaction_id"))
-        return run.plus(written["size"], written["highest_id"])
+        return run.plus(written.size, written.highest_id)
 
     def staged(self) -> DataFrame:
         """Everything staged, with the mark at which its run began as `from_id`."""

@@ -24,9 +24,9 @@ from stallbook.plans.rejects import quarantine
 from stallbook.plans.steps import side_by_side
 from stallbook.plans.time_dimension import add_times
 from stallbook.plans.warehouse import Warehouse, fact_notes
-from stallbook.schemas import DATED_SALE, TRANSACTIONS, require_columns
-from stallbook.sources.sales import first_deliveries, with_sale_time
-from stallbook.storage.measuring import Measures
+from stallbook.schemas import DATED_SALE
+from stallbook.sources.sales import as_transactions, first_deliveries, with_sale_time
+from stallbook.storage.measuring import Stats
 from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Snapshot
 
@@ -58,21 +58,21 @@ def load(
     """
     facts = warehouse.create().fact_sales.snapshot()
     loaded_ids = caught_up(warehouse.loaded_ids, facts)
-    batch, measures = _read_once(transactions)
+    batch, stats = _read_once(as_transactions(transactions))
     sales = batch.where("sale_time IS NOT NULL").drop("sold_at")
     catalogs = ((warehouse.dim_vendor, vendors), (warehouse.dim_product, products))
 
     rejected, times, new, *_ = side_by_side(
         warehouse.spark,
-        lambda: quarantine(warehouse.rejects, batch) if measures["unusable"] else 0,
-        partial(add_times, warehouse.dim_time, sales, measures["size"], measures["days"]),
+        lambda: quarantine(warehouse.rejects, batch) if stats.unusable else 0,
+        partial(add_times, warehouse.dim_time, sales, stats.size, stats.days),
         partial(_next_facts, loaded_ids, sales, unique_ids),
         *(partial(add_catalog_entries, dim, rows) for dim, rows in catalogs if rows is not None),
     )
     on_written("dim_time")
 
     if new.size:
-        notes = fact_notes(facts, new.size, new.measures["revenue"], new.measures["highest_id"])
+        notes = fact_notes(facts, new.size, new.stats.revenue, new.stats.highest_id)
         fact_folders, id_folders = side_by_side(
             warehouse.spark,
             lambda: facts.write(times.joined_to(new.rows), at_most=new.size),
@@ -86,12 +86,11 @@ def load(
     return LoadResult(rejected, times.added, new.size)
 
 
-def _read_once(transactions: DataFrame) -> tuple[DataFrame, Measures]:
+def _read_once(transactions: DataFrame) -> tuple[DataFrame, Stats]:
     """The parsed source, fixed so that every table is loaded from the same rows.
 
     It comes with its `size`, its `days` and the number of rows whose time is `unusable`.
     """
-    require_columns(transactions.columns, TRANSACTIONS, "the source")
     unusable = F.col("sale_time").isNull()
     timed = with_sale_time(transactions).withColumn("sold_at", F.when(unusable, F.col("sold_at")))
     return measured_checkpoint(timed, days=distinct_days(), unusable=F.count_if(unusable))

@@ -46,15 +46,15 @@ def add_transactions(
     `rows` must be distinct in `keys`, which include `transaction_id`. Null equals null in them.
     """
     stored = table.create().snapshot()
-    rows, measures = measured_checkpoint(rows, highest_id=F.max("transaction_id"))
-    if measures["size"]:
+    rows, stats = measured_checkpoint(rows, highest_id=F.max("transaction_id"))
+    if stats.size:
         key = (F.struct(*keys) if len(keys) > 1 else F.col(keys[0])).alias("_key")
         stored.commit(
             rows.select(key, "*").join(stored_near(stored, rows).select(key), "_key", "left_anti"),
-            notes={"highest_id": highest_id_with(stored, measures["highest_id"])},
-            at_most=measures["size"],
+            notes={"highest_id": highest_id_with(stored, stats.highest_id)},
+            at_most=stats.size,
         )
-    return measures["size"]
+    return stats.size
 
 
 def add_catalog_entries(catalog: Table, entries: DataFrame) -> None:
@@ -62,8 +62,8 @@ def add_catalog_entries(catalog: Table, entries: DataFrame) -> None:
     key, *attributes = catalog.schema.names
     stored = catalog.create().snapshot()
     offered = conform(entries, catalog.schema, "the catalog").dropna(subset=[key])
-    new, measures = measured_checkpoint(
+    new, stats = measured_checkpoint(
         first_per_key(offered, key, attributes).join(stored.read(), key, "left_anti")
     )
-    if measures["size"]:
-        stored.commit(new, notes={"rows": row_count(stored) + measures["size"]})
+    if stats.size:
+        stored.commit(new, notes={"rows": row_count(stored) + stats.size})

@@ -200,8 +200,8 @@ def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_time = new_warehouse(spark).dim_time.create()
     for _, deliveries in batches(Dataset(spark, data_dir).feed):
         times = valid_sales(deliveries.select("sold_at"))
-        times, measures = measured_checkpoint(times, days=distinct_days())
-        add_times(dim_time, times, measures["size"], measures["days"])
+        times, stats = measured_checkpoint(times, days=distinct_days())
+        add_times(dim_time, times, stats.size, stats.days)
     return dim_time.read().select(*CLOCK_TIME.names)
 
 

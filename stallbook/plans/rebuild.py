@@ -5,9 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stallbook.functions.clock import format_time
 from stallbook.plans.load import LoadResult, load
 from stallbook.plans.warehouse import Warehouse
 from stallbook.schemas import TRANSACTIONS
@@ -21,5 +19,5 @@ def rebuild_from_staging(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
     regular load.
     """
     sales = salvage(lines, f"{warehouse.location}/bad_lines/attempt=a{uuid.uuid4().hex}")
-    transactions = sales.withColumn("sold_at", format_time(F.col("sale_time")))
-    return load(warehouse, transactions.select(*TRANSACTIONS.names), unique_ids=True)
+    transactions = sales.withColumnRenamed("sale_time", "sold_at").select(*TRANSACTIONS.names)
+    return load(warehouse, transactions, unique_ids=True)

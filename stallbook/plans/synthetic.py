@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import format_time
+from stallbook.functions.draws import one_of
 from stallbook.operators.ordering import numbered
 from stallbook.plans.store import priced
 from stallbook.schemas import TIME, TRANSACTIONS, no_rows
@@ -26,8 +27,7 @@ def random_sales(
 ) -> DataFrame:
     """`count` priced transactions that follow `after_time` and `after_id` at a steady rate.
 
-    Vendor, product and a quantity of 1 to 5 are drawn uniformly and independently. Each draw
-    is a hash of the seed and the transaction id, so a retried task makes the same rows.
+    Vendor, product and a quantity of 1 to 5 are drawn uniformly and independently.
     """
     spark = vendors.sparkSession
     vendor_list = numbered(vendors.select("vendor_id"), ["vendor_id"], "vendor_no")
@@ -38,8 +38,7 @@ def random_sales(
     transaction_id = F.col("id") + after_id
 
     def draw(name: str, choices: int) -> Column:
-        noise = F.xxhash64(F.lit(seed), F.lit(name), transaction_id)
-        return (F.pmod(noise, choices) + 1).alias(name)
+        return one_of(choices, transaction_id, name, seed).alias(name)
 
     elapsed = F.make_dt_interval(secs=(F.col("id") / per_second).cast("decimal(18,6)"))
     lines = spark.range(1, count + 1).select(

@@ -49,21 +49,21 @@ def add_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str
     same_days = stored.read(f"{day[:7]}-01" for day in days).where(day_in("sale_date", days))
     known = narrowed(same_days.select("sale_time", "time_id"), sales.select("sale_time"), size)
     is_hot = F.col("count") > max(HOT_SALES, int(size * HOT_SHARE))
-    instants, measures = measured_checkpoint(
+    instants, stats = measured_checkpoint(
         sales.groupBy("sale_time").count().join(known, "sale_time", "left"),
         unseen=F.count_if(F.col("time_id").isNull()),
         hot=F.collect_list(F.when(is_hot, F.col("sale_time").cast(TEXT))),
     )
     keys = instants.where("time_id IS NOT NULL").drop("count")
-    if not measures["unseen"]:
-        return TimeKeys(keys, 0, measures["hot"])
+    if not stats.unseen:
+        return TimeKeys(keys, 0, stats.hot)
 
     unseen = instants.where("time_id IS NULL").select("sale_time")
     new = numbered(unseen, ["sale_time"], "time_id", after=row_count(stored))
     notes = {"rows": row_count(stored) + new.size}
     stored.commit(_with_calendar(new.rows), notes=notes, arranged=True)
-    keys = new.rows if new.size == measures["size"] else keys.unionByName(new.rows)
-    return TimeKeys(keys, new.size, measures["hot"])
+    keys = new.rows if new.size == stats.size else keys.unionByName(new.rows)
+    return TimeKeys(keys, new.size, stats.hot)
 
 
 def _with_calendar(times: DataFrame) -> DataFrame:

@@ -97,5 +97,5 @@ def picker_options(vendors: DataFrame, products: DataFrame) -> DataFrame:
     both = numbered(
         entries, ["catalog", "name", "entry_id"], "row_no", products=F.count_if(is_product)
     )
-    shift = F.when(is_product, 0).otherwise(both.measures["products"])
+    shift = F.when(is_product, 0).otherwise(both.stats.products)
     return both.rows.withColumn("row_no", F.col("row_no") - shift)

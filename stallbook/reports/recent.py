@@ -47,12 +47,12 @@ def latest_sales(
         return highest_rows(rows, load_order, count, "row_no")
 
     selected = selection.apply(sales)
-    shortlist, measures = measured_checkpoint(
+    shortlist, stats = measured_checkpoint(
         _looked_up(newest(selected, size + SPARE_PLACES).drop("row_no"), vendors, products),
         unknown=F.count_if("unknown"),
     )
     overrun = shortlist.where("unknown").groupBy(*by).count().where(F.col("count") > SPARE_PLACES)
-    if measures["unknown"] <= SPARE_PLACES or overrun.isEmpty():
+    if stats.unknown <= SPARE_PLACES or overrun.isEmpty():
         candidates = shortlist.where("NOT unknown")
     else:
         candidates = with_names(selected, vendors, products)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions import draws
 from stallbook.functions.measures import or_zero
 from stallbook.schemas import MONEY_TOTAL
 
@@ -12,13 +13,8 @@ ONE_IN = 10
 
 
 def draw_sample(sales: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
-    """Keep each sale with probability `1 / one_in`.
-
-    The draw is a hash of the id, so neither the order nor the splitting of the input matters,
-    and a sample can be extended as sales arrive.
-    """
-    threshold = -(2**63) + (2**64 - 1) // one_in
-    return sales.where(F.xxhash64(F.lit(seed), "transaction_id") <= threshold)
+    """Keep each sale with probability `1 / one_in`. A sample can be extended as sales arrive."""
+    return sales.where(draws.one_in(one_in, "transaction_id", seed))
 
 
 def revenue_preview(sample: DataFrame, dated: DataFrame, one_in: int = ONE_IN) -> DataFrame:

@@ -39,9 +39,9 @@ def busiest_pairs(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     The counts are in fact exact. Each task sums its own pairs before the shuffle, which costs
     less than keeping a frequent-items sketch and does not end in one task merging them all.
     """
-    counts, measures = measured_checkpoint(
+    counts, stats = measured_checkpoint(
         sales.select("vendor_id", "product_id").dropna().groupBy("vendor_id", "product_id").count(),
         all_sales=or_zero(F.sum("count")),
     )
-    busiest = counts.where(F.col("count") * one_in >= measures["all_sales"])
+    busiest = counts.where(F.col("count") * one_in >= stats.all_sales)
     return busiest.withColumnRenamed("count", "estimated_sales")

@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stallbook.functions.clock import format_time
 from stallbook.schemas import PRODUCTS, TRANSACTIONS, VENDORS, conform, no_rows
+from stallbook.sources.sales import as_transactions
 from stallbook.storage.scratch import checkpoint
 
 HISTOGRAM_BARS = 1024
@@ -114,9 +114,9 @@ class Database(ABC):
         if not ranges:
             return no_rows(self.spark, schema)
         rows = self._scan(table, [f"{key} BETWEEN {each.low} AND {each.high}" for each in ranges])
-        rows = rows.toDF(*map(str.lower, rows.columns)).withColumnRenamed("timestamp", "sold_at")
-        if dict(rows.dtypes).get("sold_at") == "timestamp_ntz":
-            rows = rows.withColumn("sold_at", format_time(rows.sold_at))
+        rows = rows.toDF(*map(str.lower, rows.columns))
+        if schema == TRANSACTIONS:
+            rows = as_transactions(rows)
         return checkpoint(conform(rows, schema, f"table {table}"))
 
 

@@ -10,15 +10,28 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.clock import parse_time
+from stallbook.functions.clock import format_time, parse_time
 from stallbook.operators.selection import first_per_key
+from stallbook.schemas import INT, TIME, TRANSACTIONS, require_columns
 
 FEED_ORDER = ("batch_no", "delivery_id")
 
 
+def as_transactions(rows: DataFrame) -> DataFrame:
+    """Check that `rows` are transactions, and give them their time as `sold_at` text.
+
+    That column may also come under the name `timestamp`, or hold zone-less times.
+    """
+    rows = rows.withColumnRenamed("timestamp", "sold_at")
+    require_columns(rows.columns, TRANSACTIONS, "the source")
+    if rows.schema["sold_at"].dataType == TIME:
+        return rows.withColumn("sold_at", format_time(F.col("sold_at")))
+    return rows
+
+
 def with_sale_time(transactions: DataFrame) -> DataFrame:
     """Add `sale_time` and `sale_date`, both null where `sold_at` is unusable."""
     # Filters are not pushed through a generator, so the text is parsed once per row rather
@@ -49,6 +62,11 @@ def last_deliveries(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, "transaction_id", [F.desc(name) for name in _arrival_order(rows)])
 
 
+def batch_no_of(rows: DataFrame) -> Column:
+    """The load that received each row; null for rows that do not come from the feed."""
+    return F.col("batch_no") if "batch_no" in rows.columns else F.lit(None).cast(INT)
+
+
 def batch_numbers(*tables: DataFrame) -> list[int]:
     """The ascending batch numbers in any of `tables`: one value for each load to be run."""
     numbers = reduce(DataFrame.union, (table.select("batch_no") for table in tables))

@@ -6,20 +6,22 @@ import time
 from collections.abc import Callable
 from queue import Empty, SimpleQueue
 from threading import Thread
-from typing import Any
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-Measures = dict[str, Any]
-
 GRACE_SECONDS = 1
 
 
+class Stats(SimpleNamespace):
+    """The `size` of some rows, and each requested aggregate of them under its name."""
+
+
 def save_and_measure(
     rows: DataFrame, save: Callable[[DataFrame], DataFrame], **aggregates: Column
-) -> tuple[DataFrame, Measures]:
-    """Return the saved rows, and their `size` and `aggregates` by name.
+) -> tuple[DataFrame, Stats]:
+    """Return the saved rows and their `Stats`.
 
     `save` writes rows and returns a scan of them. It must not shuffle: only in a job's last
     stage does a retried task count once.
@@ -30,9 +32,10 @@ def save_and_measure(
 
     # Observations arrive over Spark's listener bus, which drops events when it is overloaded.
     # So wait no longer than another pass would take, and then make that pass.
-    arrived: SimpleQueue[Measures] = SimpleQueue()
+    arrived: SimpleQueue[dict] = SimpleQueue()
     Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
     try:
-        return saved, arrived.get(timeout=time.monotonic() - started + GRACE_SECONDS)
+        found = arrived.get(timeout=time.monotonic() - started + GRACE_SECONDS)
     except Empty:
-        return saved, saved.agg(*named).first().asDict()
+        found = saved.agg(*named).first().asDict()
+    return saved, Stats(**found)

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallbook.storage.files import Location, store
-from stallbook.storage.measuring import Measures, save_and_measure
+from stallbook.storage.measuring import Stats, save_and_measure
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +54,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Measures]:
+def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Stats]:
     """`checkpoint` the rows and, in the same pass, find their `size` and the `aggregates`."""
     return save_and_measure(rows, checkpoint, **aggregates)

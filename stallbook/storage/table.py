@@ -27,6 +27,7 @@ from stallbook.storage.files import Location
 from stallbook.storage.journal import ConcurrentWriteError, Journal
 
 SMALL_WRITE_ROWS = 1_000_000
+SMALL_WRITE_TASKS = 8
 
 
 class MissingTableError(FileNotFoundError):
@@ -179,8 +180,9 @@ class Snapshot:
     def _arrange(self, rows: DataFrame, at_most: int | None) -> DataFrame:
         column = self.table.partition_by
         if column is None:
-            return rows.hint("rebalance")
+            # Many rows make well-sized files as they are.
+            return rows if at_most and at_most > SMALL_WRITE_ROWS else rows.hint("rebalance")
         if at_most is not None and at_most <= SMALL_WRITE_ROWS:
             # Opening files is the cost of a small write, and rebalancing leaves it to one task.
-            return rows.repartition(self.table.spark.sparkContext.defaultParallelism, column)
+            return rows.repartition(SMALL_WRITE_TASKS, column)
         return rows.hint("rebalance", column)

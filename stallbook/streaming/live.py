@@ -110,8 +110,8 @@ class DailyFigures(LiveReport):
 
     def add(self, rows: DataFrame, increment: int) -> None:
         stored = self.figures.snapshot()
-        changed, measures = measured_checkpoint(rows, days=distinct_days())
-        kept = stored.read().where(~day_in("sale_date", measures["days"]))
+        changed, stats = measured_checkpoint(rows, days=distinct_days())
+        kept = stored.read().where(~day_in("sale_date", stats.days))
         stored.commit(kept.unionByName(changed), replacing=stored.folders)
 
     def read(self) -> DataFrame:

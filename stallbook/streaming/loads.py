@@ -13,6 +13,7 @@ from stallbook.plans.cycle import Cycle
 from stallbook.plans.ledger import record_arrivals
 from stallbook.plans.load import load
 from stallbook.plans.warehouse import Warehouse
+from stallbook.sources.sales import batch_no_of
 from stallbook.sources.staging_csv import WRITE_OPTIONS, as_file_rows
 from stallbook.storage.scratch import measured_checkpoint, new_folder
 from stallbook.storage.table import Table
@@ -78,10 +79,8 @@ def start_cycles(
     """
 
     def run_cycle(increment: DataFrame, _number: int) -> None:
-        newest = {"batch_no": F.max("batch_no")} if "batch_no" in increment.columns else {}
-        rows, measures = measured_checkpoint(increment, **newest)
-        batch_no = measures.get("batch_no")
-        cycle.run(rows, *catalogs(batch_no), batch_no)
+        rows, stats = measured_checkpoint(increment, newest=F.max(batch_no_of(increment)))
+        cycle.run(rows, *catalogs(stats.newest), stats.newest)
 
     return for_each_increment(transactions, run_cycle, checkpoint, trigger)
 

@@ -55,6 +55,6 @@ def accumulate(
         return
     span = max(each for each in (1, *MERGE_SPANS) if stored.version % each == 0)
     recent = stored.folders - totals.snapshot(stored.version - span + 1).folders
-    combined, measures = measured_checkpoint(combine(rows.unionByName(stored.read_folders(recent))))
+    combined, stats = measured_checkpoint(combine(rows.unionByName(stored.read_folders(recent))))
     notes = {"increment": increment}
-    stored.commit(combined, replacing=recent, notes=notes, at_most=measures["size"])
+    stored.commit(combined, replacing=recent, notes=notes, at_most=stats.size)

@@ -12,7 +12,7 @@ from stallbook.reports.analyst_sql import NotAQueryError, run_sql
 from stallbook.reports.dashboard import Dashboard
 from stallbook.reports.filters import SalesFilter
 from tests import market
-from tests.support import in_order, log, money, rows, sale, sales
+from tests.support import in_order, log, money, products, rows, sale, sales, vendors
 
 MARCH_1, MARCH_2 = date(2024, 3, 1), date(2024, 3, 2)
 TWO_DAYS = SalesFilter(MARCH_1, MARCH_2)
@@ -35,6 +35,13 @@ def headline(dashboard):
     return in_order(dashboard.figures(), *kpis.FIGURES)[0]
 
 
+def panels_of(dashboard):
+    panels = {}
+    for panel, item, value in rows(dashboard.page()):
+        panels.setdefault(panel, {})[item] = value
+    return panels
+
+
 def test_the_average_ticket_skips_sales_without_an_amount(two_days):
     assert in_order(two_days.figures()) == [(money(39), 6, 7.8, 4, "$39.00", "6", "$7.80", "4")]
 
@@ -130,9 +137,7 @@ def test_selections(spark, star, selection, options, expected):
 def test_one_selection_governs_the_whole_page_and_nothing_is_written(spark, star):
     files = set(Path(star.location).rglob("*"))
     selection = SalesFilter(MARCH_2, MARCH_2)
-    page = rows(Dashboard(spark, star.location, selection, catalogued_only=False).page())
-    panels = {name: {i: v for p, i, v in page if p == name} for name, *_ in page}
-    assert panels == {
+    assert panels_of(Dashboard(spark, star.location, selection, catalogued_only=False)) == {
         "kpi": dict(zip(kpis.FIGURES, (18, 3, 9, 3))),
         "day": {"2024-03-02": 18},
         "vendor": {"1": None, "3": 8},
@@ -144,6 +149,32 @@ def test_one_selection_governs_the_whole_page_and_nothing_is_written(spark, star
     assert set(Path(star.location).rglob("*")) == files
 
 
+def test_the_page_for_half_a_minute_of_trade(spark, tmp_path):
+    # Five prices, and thirty sales a second apart as three digits each: vendor, product, quantity.
+    prices = [5.0, 8.0, 4.0, 6.5, 7.0]
+    trade = """
+        334 131 254 534 324 222 233 445 323 551
+        522 521 422 431 445 324 131 143 232 542
+        153 151 431 444 325 222 145 512 555 452
+    """
+    logged = []
+    for number, digits in enumerate(trade.split(), start=1):
+        _, product, quantity = map(int, digits)
+        amount = quantity * prices[product - 1]
+        logged.append(sale(number, f"2026-05-11T17:54:{20 + number}", *map(int, digits), amount))
+    catalogs = (vendors(spark, *"ABCDE"), products(spark, *prices))
+    load(Warehouse(spark, str(tmp_path)), log(spark, *logged), *catalogs)
+
+    panels = panels_of(Dashboard(spark, str(tmp_path)))
+    assert panels["kpi"] == dict(zip(kpis.FIGURES, (546, 30, 18.2, 5)))
+    assert panels["day"] == {"2026-05-11": 546}
+    assert panels["vendor"] == dict(zip("12345", (88, 80, 144, 129, 105)))
+    assert panels["product"] == dict(zip("12345", (10, 200, 68, 156, 112)))
+    assert (len(panels["pair"]), panels["pair"]["3/2"]) == (17, 128)
+    assert sorted(map(int, panels["recent"])) == list(range(11, 31))
+    assert sorted(panels["rows"].values()) == [5, 5, 30, 30]
+
+
 def test_an_unloaded_warehouse_is_an_error_and_an_empty_one_is_all_zeros(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     with pytest.raises(WarehouseNotLoadedError, match="run the load first"):

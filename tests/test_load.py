@@ -5,13 +5,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from stallbook.plans.load import LoadResult, load
 from stallbook.plans.merge import stored_near
 from stallbook.plans.warehouse import Warehouse
 from stallbook.schemas import CLOCK_TIME, MissingColumnsError
 from tests import market
-from tests.support import Crash, crash_before_commit, log, money, rows, sale, values
+from tests.support import Crash, crash_before_commit, feed, log, money, rows, sale, values
 
 
 def load_second_batch(warehouse):
@@ -86,6 +88,32 @@ def test_a_stop_at_any_table_leaves_no_trace_after_a_rerun(warehouse, loaded_twi
     assert market.contents(warehouse) == market.contents(loaded_twice)
 
 
+DELIVERIES = st.builds(
+    sale,
+    st.sampled_from([-(2**63), -1, 0, 1, 2, 3, 2**63 - 1]),
+    st.sampled_from([None, "2024-03-10T02:30:00", "2024-03-10T02:30:00.0", "0001-01-01T00:00:01"]),
+    amount=st.sampled_from([None, "1", "-2.5"]),
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
+@given(st.lists(st.lists(DELIVERIES, min_size=3, max_size=8), min_size=2, max_size=3))
+def test_any_series_of_batches_loads_as_if_row_by_row(spark, tmp_path_factory, batches):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("batches")))
+    times, facts = {}, {}
+    for batch_no, batch in enumerate(batches):
+        load(warehouse, feed(spark, batch_no, *batch))
+        valid = [(row[0], datetime.fromisoformat(row[1]), row[-1]) for row in batch if row[1]]
+        for time in sorted(time for _, time, _ in valid):
+            times.setdefault(time, len(times) + 1)
+        for number, time, amount in sorted(valid, key=lambda row: row[0]):
+            facts.setdefault(number, (len(facts) + 1, number, times[time], amount))
+
+    stored = rows(warehouse.fact_sales.read(), "sale_id", "transaction_id", "time_id", "amount")
+    assert stored == list(facts.values())
+    assert dict(rows(warehouse.dim_time.read(), "sale_time", "time_id")) == times
+
+
 def test_a_rejected_id_loads_once_it_arrives_intact(spark, warehouse):
     assert load(warehouse, log(spark, sale(8), sale(8), sale(-1))).new_facts == 2
     assert rows(warehouse.fact_sales.read(), "sale_id", "transaction_id")[6:] == [(7, -1), (8, 8)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stallbook.operators import cooccurrence, ordering
+from stallbook.operators import cooccurrence, neighbours, ordering
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import cover_ids, fits_broadcast, lookup, narrowed
 from stallbook.operators.quantiles import cumulative_counts, quantile
@@ -41,7 +41,7 @@ def test_numbers_follow_the_order_and_continue_without_gaps(spark, readings):
     )
     assert rows(result.rows) == [(*row, number) for number, row in enumerate(readings, start=41)]
     assert result.size == len(readings)
-    assert result.measures["total"] == sum(value for *_, value in readings)
+    assert result.stats.total == sum(value for *_, value in readings)
 
 
 def test_numbering_spreads_the_rows_over_tasks(spark):
@@ -61,11 +61,17 @@ def test_running_totals_cross_slices_but_not_groups(spark, readings):
     assert rows(result) == expected
 
 
-def test_each_row_finds_the_one_before_it_across_blocks(spark, readings, monkeypatch):
-    monkeypatch.setattr(ordering, "NEIGHBOUR_BLOCK_BITS", 3)
-    result = ordering.with_previous(shuffled(spark, READINGS, readings), ["id"], ["id"])
-    ids = [row[0] for row in readings]
-    assert rows(result, "id", "previous.id") == list(zip(ids, [None, *ids]))
+@pytest.mark.parametrize("hot_rows", [1000, 100, 1], ids=["none hot", "one hot", "all hot"])
+def test_each_row_finds_the_one_before_it_across_blocks(spark, readings, monkeypatch, hot_rows):
+    monkeypatch.setattr(neighbours, "HOT_GROUP_ROWS", hot_rows)
+    monkeypatch.setattr(neighbours, "ROWS_PER_PROBE", 1)
+    monkeypatch.setattr(neighbours, "BLOCK_BITS", 3)
+    result = neighbours.with_previous(shuffled(spark, READINGS, readings), ["group"], ["id"])
+    expected, last_in = [], {}
+    for number, group, _ in readings:
+        expected.append((number, last_in.get(group)))
+        last_in[group] = number
+    assert rows(result, "id", "previous.id") == expected
 
 
 @pytest.mark.parametrize("share", [Fraction(1, 4), Fraction(99, 100)])

@@ -77,21 +77,21 @@ def test_a_checkpoint_is_computed_once_into_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
     unrepeatable = F.expr("reflect('java.util.UUID', 'randomUUID')").alias("token")
-    kept, measures = scratch.measured_checkpoint(
+    kept, stats = scratch.measured_checkpoint(
         spark.range(20).select(unrepeatable), highest=F.max("token")
     )
     assert set(shared.glob("*/rdd-*")) - before
     assert rows(kept, "token") == rows(kept, "token")
-    assert measures == {"size": 20, "highest": values(kept, "token")[-1]}
+    assert (stats.size, stats.highest) == (20, values(kept, "token")[-1])
     assert str(shared) in scratch.new_folder(spark, "anything")
 
 
-def test_measures_are_recounted_if_the_observation_does_not_arrive(spark, monkeypatch):
+def test_rows_are_recounted_if_the_observation_does_not_arrive(spark, monkeypatch):
     test_over = Event()
     monkeypatch.setattr(Observation, "get", property(lambda _: test_over.wait()))
-    _, measures = scratch.measured_checkpoint(spark.range(5), total=F.sum("id"))
+    _, stats = scratch.measured_checkpoint(spark.range(5), total=F.sum("id"))
     test_over.set()
-    assert measures == {"size": 5, "total": 10}
+    assert (stats.size, stats.total) == (5, 10)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import commands
 from stallbook.registry import named_queries
+from stallbook.reports.analyst_sql import NotAQueryError
 from stallbook.reports.dashboard import Dashboard
+from stallbook.schemas import MissingColumnsError
 from stallbook.session import open_session
 
 COMMANDS = (
@@ -23,7 +25,7 @@ COMMANDS = (
     commands.extract,
     commands.load,
     commands.cycle,
-    commands.serve,
+    commands.repeat,
     commands.follow,
     commands.peek,
     commands.ingest,
@@ -97,7 +99,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
 
-    result = command(spark or open_session(cores, settings), **arguments)
+    try:
+        result = command(spark or open_session(cores, settings), **arguments)
+    except (FileNotFoundError, MissingColumnsError, NotAQueryError) as mistake:
+        raise SystemExit(f"stallbook: {mistake}") from mistake
     if isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

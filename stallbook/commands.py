@@ -121,7 +121,7 @@ def cycle(spark: SparkSession, source: str, root: str) -> dict:
     return job.run(*tables, unique_ids=True)
 
 
-def serve(
+def repeat(
     spark: SparkSession, source: str, root: str, landing: str | None = None, drain: bool = False
 ) -> None:
     """Run the cycle every minute, on the source's log or on files as they land in a folder."""

@@ -16,19 +16,20 @@ from stallbook.schemas import DATE, LONG, TEXT, TIME
 MICROS_PER_SECOND = 1_000_000
 
 # YYYY-MM-DDTHH:MM:SS in ASCII digits, with an optional fraction of one to six digits.
-_LAYOUT = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+TIME_LAYOUT = r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_WHOLE_TIME = rf"\A{TIME_LAYOUT}\z"
 
 
 def parse_time(text: Column) -> Column:
     """The time that `text` spells exactly, or null. Nothing is trimmed or guessed."""
-    return F.when(text.rlike(_LAYOUT) & ~text.startswith("0000"), text.try_cast(TIME))
+    return F.when(text.rlike(_WHOLE_TIME) & ~text.startswith("0000"), text.try_cast(TIME))
 
 
 def time_defect(text: Column) -> Column:
     """Why `parse_time` refused `text`: it is 'missing', 'impossible' or 'malformed'."""
     return (
         F.when(text.isNull() | (text == ""), "missing")
-        .when(text.rlike(_LAYOUT), "impossible")
+        .when(text.rlike(_WHOLE_TIME), "impossible")
         .otherwise("malformed")
     )
 

@@ -6,10 +6,10 @@ reader would swallow good lines after a bad one. Each line is judged on its own
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.clock import parse_time
+from stallbook.functions.clock import TIME_LAYOUT
 from stallbook.operators.ordering import numbered
 from stallbook.schemas import SALE, STAGING_LINES
 from stallbook.sources.staging_csv import HEADER
@@ -17,7 +17,9 @@ from stallbook.storage.files import store
 from stallbook.storage.scratch import checkpoint
 
 # Six unquoted, unpadded fields: id, time, three optional integers and an optional amount.
-_RECORD_LAYOUT = r"\A-?\d++,[^,]++(?:,(?:-?\d++)?){3},(?:-?\d++(?:\.\d\d?)?)?\z"
+_INTEGER = r"(?:-?\d++)"
+_AMOUNT = r"(?:-?\d++(?:\.\d\d?)?)"
+_RECORD_LAYOUT = rf"\A{_INTEGER},(?!0000){TIME_LAYOUT}(?:,{_INTEGER}?){{3}},{_AMOUNT}?\r?\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,42 +36,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered(lines, order, "line_id").rows.select(*STAGING_LINES.names)
 
 
-def _typed_fields(fields: Column) -> Column:
-    values = []
-    for position, column in enumerate(SALE):
-        text = F.nullif(fields[position], F.lit(""))
-        value = parse_time(text) if column.name == "sale_time" else text.try_cast(column.dataType)
-        values.append(value.alias(column.name))
-    return F.struct(*values)
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each `raw_line`'s `kind` ('record', 'blank', 'header' or 'bad') and its sale's values.
 
     One trailing carriage return is ignored. A line is a record if it has the record layout
     and every field that is filled in fits its type. Only bad lines keep their text.
     """
-    text, fields = F.col("_text"), F.col("_fields")
-    is_record = fields.isNotNull()
-    for position, name in enumerate(SALE.names):
-        is_record &= F.col(name).isNotNull() | (fields[position] == "")
+    raw, fields = F.col("raw_line"), F.col("_fields")
+    values, is_record = [], fields.isNotNull()
+    for position, column in enumerate(SALE):
+        text = F.nullif(fields[position], F.lit(""))
+        values.append(text.try_cast(column.dataType).alias(column.name))
+        is_record &= F.col(column.name).isNotNull() | text.isNull()
     kind = (
         F.when(is_record, "record")
-        .when(text == "", "blank")
-        .when(text == HEADER, "header")
+        .when(raw.isin("", "\r"), "blank")
+        .when(raw.isin(HEADER, f"{HEADER}\r"), "header")
         .otherwise("bad")
     )
+    split = F.when(raw.rlike(_RECORD_LAYOUT), F.split(F.rtrim(raw, F.lit("\r")), ","))
     # The one-element generators keep later filters from repeating the splitting and parsing.
-    split_once = F.explode(F.array(F.when(text.rlike(_RECORD_LAYOUT), F.split(text, ","))))
-    raw = F.col("raw_line")
-    unterminated = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
     return (
-        lines.withColumn("_text", unterminated)
-        .withColumn("_fields", split_once)
-        .select("*", F.inline(F.array(_typed_fields(fields))))
+        lines.withColumn("_fields", F.explode(F.array(split)))
+        .select("*", F.inline(F.array(F.struct(*values))))
         .withColumn("kind", kind)
         .withColumn("raw_line", F.when(F.col("kind") == "bad", raw))
-        .drop("_text", "_fields")
+        .drop("_fields")
     )
 
 

@@ -51,11 +51,11 @@ def test_from_an_sqlite_file_to_the_dashboard(spark, stallbook, sqlite_file, tmp
     assert StagingIngest(spark, f"{tmp_path}/salvaged").records.read().count() == 6
 
 
-def test_from_an_empty_store_to_a_served_warehouse(spark, stallbook, small_dir, tmp_path):
+def test_from_an_empty_store_to_a_current_warehouse(spark, stallbook, small_dir, tmp_path):
     store = f"{tmp_path}/store"
     stallbook(f"setup --source {small_dir} --store {store}")
     stallbook(f"generate --store {store} --count 30")
-    stallbook(f"serve --source {store} --root {tmp_path} --drain")
+    stallbook(f"repeat --source {store} --root {tmp_path} --drain")
     stallbook(f"record --lines {small_dir}/till_lines.parquet --store {store}")
     entry = json.loads(stallbook(f"cycle --source {store} --root {tmp_path}"))
 
@@ -66,7 +66,7 @@ def test_from_an_empty_store_to_a_served_warehouse(spark, stallbook, small_dir,
 
 def test_the_service_follows_a_landing_folder(spark, stallbook, small_dir, tmp_path):
     log(spark, *market.FIRST_BATCH).write.parquet(f"{tmp_path}/landing/first")
-    stallbook(f"serve --source {small_dir} --root {tmp_path} --landing {tmp_path}/landing --drain")
+    stallbook(f"repeat --source {small_dir} --root {tmp_path} --landing {tmp_path}/landing --drain")
     assert "29.50" in stallbook(f"sql --warehouse {tmp_path}/warehouse --text '{TOTAL}'")
 
 
@@ -97,5 +97,10 @@ def test_looking_after_a_warehouse(spark, stallbook, warehouse, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/summary"))[0][1:5] == (1, 2, 3, money(105))
 
 
+def test_a_mistake_is_reported_in_one_line(stallbook, tmp_path):
+    with pytest.raises(SystemExit, match="stallbook: no sales history at .* run the load first"):
+        stallbook(f"dashboard --warehouse {tmp_path}")
+
+
 def test_a_named_query_runs_on_a_folder_of_tables(stallbook, odd_dir):
     assert "0001-01-01|9999-12-31" in stallbook(f"query --name date_bounds --tables {odd_dir}")

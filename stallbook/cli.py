@@ -45,6 +45,7 @@ OPTIONS = {
     "store": {"help": "folder of the operational store"},
     "staging": {"help": "folder of the staging CSV files"},
     "state": {"help": "folder of the extract's run log and mark"},
+    "after_id": {"type": int, "metavar": "ID", "help": "the mark of an earlier extractor"},
     "warehouse": {"help": "folder of the star schema"},
     "root": {"help": "folder that holds staging, state and warehouse"},
     "landing": {"help": "folder in which Parquet files of new transactions appear"},

@@ -102,9 +102,10 @@ def generate(spark: SparkSession, store: str, count: int, seed: int = 0) -> None
     target.import_log(random_sales(*catalogs, count, datetime.now(), target.last_id(), seed=seed))
 
 
-def extract(spark: SparkSession, source: str, staging: str, state: str) -> dict:
+def extract(spark: SparkSession, source: str, staging: str, state: str, after_id: int = 0) -> dict:
     """Stage the transactions above the saved mark as CSV, then raise the mark."""
     job = Extract(spark, staging, state)
+    job.skip_to(after_id)
     return job.run(open_source(spark, source, job.mark()).transactions, unique_ids=True)._asdict()
 
 

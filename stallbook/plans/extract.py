@@ -53,6 +53,12 @@ class Extract:
         """The largest id staged so far. Missing or blank state reads as 0."""
         return self._runs.entry(self._runs.last_number()).get("to_id", 0)
 
+    def skip_to(self, mark: int) -> None:
+        """Raise the mark without staging anything, to take over from another extractor."""
+        run = ExtractRun(self._runs.last_number() + 1, None, self.mark(), mark, 0)
+        if run.to_id > run.from_id:
+            self._runs.add(run.run_no, run._asdict())
+
     def run(
         self, transactions: DataFrame, batch_no: int | None = None, *, unique_ids: bool = False
     ) -> ExtractRun:

@@ -15,10 +15,12 @@ from stallbook.plans.steps import side_by_side
 from stallbook.plans.warehouse import Warehouse
 from stallbook.reports import kpis, listings, revenue
 from stallbook.reports.filters import EVERYTHING, SalesFilter, named
-from stallbook.reports.recent import latest_sales
+from stallbook.reports.recent import RECENT_SALES, latest_sales
 from stallbook.schemas import LONG
 from stallbook.storage.scratch import checkpoint
 
+NEWEST_FACTS = 1_000_000
+
 
 class Dashboard:
     """Every report of the dashboard under one selection, all from the star at one moment.
@@ -126,8 +128,14 @@ class Dashboard:
         return revenue.matrix(self._pairs, self.star.dim_vendor, self.star.dim_product)
 
     def recent_sales(self) -> DataFrame:
-        """The twenty sales loaded last."""
-        return latest_sales(self._picked, self.star.dim_vendor, self.star.dim_product)
+        """The twenty sales loaded last. Older facts are read only if the newest have too few."""
+        catalogs = (self.star.dim_vendor, self.star.dim_product)
+        older_facts = self.star.sizes()["fact_sales"] - NEWEST_FACTS
+        if older_facts > 0:
+            latest = latest_sales(self._picked.where(F.col("sale_id") > older_facts), *catalogs)
+            if latest.count() == RECENT_SALES:
+                return latest
+        return latest_sales(self._picked, *catalogs)
 
     def row_counts(self) -> DataFrame:
         """The labelled size of each star table, whatever the selection."""
@@ -149,12 +157,7 @@ class Dashboard:
         The panels are 'kpi', the revenue charts 'day', 'vendor', 'product' and 'pair', 'recent',
         and 'rows', which alone ignores the selection.
         """
-        sales = self._picked
-        figures, recent = side_by_side(
-            self.spark,
-            self.figures,
-            lambda: latest_sales(sales, self.star.dim_vendor, self.star.dim_product),
-        )
+        figures, recent = side_by_side(self.spark, self.figures, self.recent_sales)
         headline = figures.unpivot([], list(kpis.FIGURES), "figure", "value")
         panels = [
             _items("kpi", headline, ["figure"], "value"),

@@ -82,7 +82,9 @@ def test_the_heatmap_and_its_legend(two_days):
     }
 
 
-def test_recent_means_loaded_last_rather_than_sold_last(spark, star):
+@pytest.mark.parametrize("newest", [100, 3])
+def test_recent_means_loaded_last_rather_than_sold_last(spark, star, monkeypatch, newest):
+    monkeypatch.setattr("stallbook.reports.dashboard.NEWEST_FACTS", newest)
     shown = listings.for_display(Dashboard(spark, star.location).recent_sales())
     assert shown.columns == ["Receipt #", "When", "Vendor", "Item", "Qty", "Line total ($)"]
     assert [row[0] for row in in_order(shown)] == [10, 5, 7, 4, 3, 2, 1]
@@ -149,7 +151,7 @@ def test_one_selection_governs_the_whole_page_and_nothing_is_written(spark, star
     assert set(Path(star.location).rglob("*")) == files
 
 
-def test_the_page_for_half_a_minute_of_trade(spark, tmp_path):
+def test_the_page_for_half_a_minute_of_trade(spark, tmp_path, monkeypatch):
     # Five prices, and thirty sales a second apart as three digits each: vendor, product, quantity.
     prices = [5.0, 8.0, 4.0, 6.5, 7.0]
     trade = """
@@ -165,6 +167,7 @@ def test_the_page_for_half_a_minute_of_trade(spark, tmp_path):
     catalogs = (vendors(spark, *"ABCDE"), products(spark, *prices))
     load(Warehouse(spark, str(tmp_path)), log(spark, *logged), *catalogs)
 
+    monkeypatch.setattr("stallbook.reports.dashboard.NEWEST_FACTS", 25)
     panels = panels_of(Dashboard(spark, str(tmp_path)))
     assert panels["kpi"] == dict(zip(kpis.FIGURES, (546, 30, 18.2, 5)))
     assert panels["day"] == {"2026-05-11": 546}

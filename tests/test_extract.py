@@ -69,6 +69,14 @@ def test_blank_state_reads_as_zero_and_doubles_nothing(spark, extract, tmp_path)
     assert values(extract.staged(), "transaction_id") == [1, 2, 3]
 
 
+def test_another_extractors_mark_is_taken_over_but_never_lowers_ours(spark, extract):
+    extract.skip_to(2)
+    extract.run(numbered_log(spark, [1, 2, 3]))
+    extract.skip_to(2)
+    assert extract.mark() == 3
+    assert values(extract.staged(), "transaction_id") == [3]
+
+
 def test_a_step_is_retried_exactly_once():
     assert retry_once(Mock(side_effect=[Crash, "done"]), timedelta(0)) == "done"
     with pytest.raises(Crash):

@@ -4,8 +4,9 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 
+from stallbook.definitions import sql_definition
 from stallbook.sketches import queries, sampling, tickets
-from tests.support import ask, rows, sale, sales
+from tests.support import ask, assert_matches_sql, rows, sale, sales
 
 
 def test_distinct_counts_are_within_five_percent(spark, on_all_inputs, medium_dir):
@@ -60,14 +61,10 @@ def test_percentiles_hold_for_far_more_tickets_than_a_sketch_keeps(spark):
 
 
 def test_exactly_the_busy_pairs_are_found(spark, on_all_inputs, medium_dir):
-    busy_pairs = """
-        SELECT vendor_id, product_id, count(*) FROM sales
-        WHERE vendor_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2
-        QUALIFY count(*) * 1000 >= sum(count(*)) OVER ()
-    """
+    query = queries.approx_frequent_pairs
 
     def check(folder):
-        assert rows(queries.approx_frequent_pairs(spark, folder)) == sorted(ask(folder, busy_pairs))
+        assert_matches_sql(query(spark, folder), folder, sql_definition(query))
 
     on_all_inputs(check, medium_dir)
 

@@ -1,5 +1,7 @@
 """Every query with an SQL definition returns what DuckDB makes of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallbook.definitions import sql_definition
@@ -9,11 +11,26 @@ from tests.support import assert_matches_sql, assert_scalable_plan
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 
 
-@pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
-def test_query_matches_its_definition(spark, on_all_inputs, query):
-    def check(folder):
-        result = query(spark, folder)
-        assert_matches_sql(result, folder, sql_definition(query))
-        assert_scalable_plan(result)
+def compare(spark, query, folder):
+    result = query(spark, folder)
+    assert_matches_sql(result, folder, sql_definition(query))
+    assert_scalable_plan(result)
+
 
-    on_all_inputs(check)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """The selected queries on all inputs. Several run at once, as each mostly waits on Spark."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    folders = (small_dir, odd_dir, empty_dir)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        query: [pool.submit(compare, spark, query, folder) for folder in folders]
+        for query in (test.callspec.params["query"] for test in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
+def test_query_matches_its_definition(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.schemas import DOUBLE, LONG, schema_of
 
 PAIR_TOTALS = schema_of(anchor=LONG, low=LONG, high=LONG, baskets=DOUBLE)
+MAX_MATRIX_BASKETS = 10_000
 MAX_MATRIX_ITEMS = 1024
 
 
@@ -25,20 +26,23 @@ def pair_counts(baskets: DataFrame, weight: Column | None = None) -> DataFrame:
     the non-zero totals, so thousands of baskets cost one row per pair and nothing is shuffled
     beforehand.
     """
+    # Single precision is faster, and exact for the counts that one matrix can reach.
+    precision, total_type = (np.float32, LONG) if weight is None else (np.float64, DOUBLE)
 
     # These are closures so that executors can run them without having this package installed.
     def count_run(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         items, columns = np.unique(run["items"].flatten().to_numpy(), return_inverse=True)
-        if len(items) > MAX_MATRIX_ITEMS and len(run) > 1:
+        if len(run) > MAX_MATRIX_BASKETS or (len(items) > MAX_MATRIX_ITEMS and len(run) > 1):
             yield from count_run(run[: len(run) // 2])
             yield from count_run(run[len(run) // 2 :])
             return
-        matrix = np.zeros((len(run), len(items)))
-        matrix[np.repeat(np.arange(len(run)), run["items"].value_lengths().to_numpy()), columns] = 1
-        together = np.triu(matrix.T * run["weight"].to_numpy() @ matrix, 1)
+        rows = np.repeat(np.arange(len(run)), run["items"].value_lengths().to_numpy())
+        matrix = np.zeros((len(run), len(items)), precision)
+        matrix[rows, columns] = np.sqrt(run["weight"].to_numpy())[rows]
+        together = np.triu(matrix.T @ matrix, 1)
         low, high = together.nonzero()
         anchors = np.full(len(low), run["anchor"][0].as_py())
-        totals = [anchors, items[low], items[high], together[low, high]]
+        totals = [anchors, items[low], items[high], together[low, high].astype(np.float64)]
         yield pa.record_batch(totals, PAIR_TOTALS.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +53,7 @@ def pair_counts(baskets: DataFrame, weight: Column | None = None) -> DataFrame:
                 yield from count_run(batch.slice(start, length))
 
     anchor = F.col("anchor") if "anchor" in baskets.columns else F.lit(0)
-    weight, total_type = (F.lit(1), LONG) if weight is None else (weight, DOUBLE)
+    weight = F.lit(1) if weight is None else weight
     return (
         baskets.where(F.size("items") > 1)
         .select(anchor.cast(LONG).alias("anchor"), weight.cast(DOUBLE).alias("weight"), "items")

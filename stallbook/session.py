@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and settings for single jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,24 @@ def open_session(
     placement = local_settings(local_cores) if local_cores else CLUSTER_SETTINGS
     settings = {**SETTINGS, **placement, **(overrides or {})}
     return SparkSession.builder.appName("stallbook").config(map=settings).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        _apply(spark, changes)
+        yield
+    finally:
+        _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from stallbook.session import is_local
 from stallbook.storage.files import Location, store
 from stallbook.storage.measuring import Stats, save_and_measure
 
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _until_exit(Location(spark, f"file://{tempfile.mkdtemp(prefix='stallbook-')}"))
 

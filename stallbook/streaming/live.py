@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from stallbook.functions.literals import day_in
 from stallbook.functions.measures import average_ticket, sums, total_revenue
 from stallbook.operators.selection import top_per_group
 from stallbook.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, TIME, schema_of
+from stallbook.session import changed_settings, is_local
 from stallbook.sources.sales import valid_sales
 from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table, partition_of
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, accumulate, for_each_increment
 
 SESSION_GAP = "INTERVAL 60 MINUTES"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DAILY_FIGURES = schema_of(
     sale_date=DATE,
@@ -86,13 +89,27 @@ class DailyFigures(LiveReport):
 
     The stream's state holds one key per day and vendor, to count vendors exactly, and one row
     of totals per day. An increment costs only its own rows, however long the history is.
+
+    Each of the `state_partitions` writes files for every increment, and their number is fixed at
+    the first start. It defaults to the cores of a local session, and on a cluster to the
+    session's shuffle partitions.
     """
 
     output_mode = "update"
+    _starting = Lock()
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, state_partitions: int | None = None):
         super().__init__(spark, location)
         self.figures = self._table("figures", DAILY_FIGURES)
+        cores = spark.sparkContext.defaultParallelism if is_local(spark) else None
+        self.state_partitions = state_partitions or cores or spark.conf.get(SHUFFLE_PARTITIONS)
+
+    def start(self, transactions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        # A stream copies the settings as it starts. Starts take turns, or one could mistake
+        # another's change for the value to put back.
+        partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)}
+        with self._starting, changed_settings(self.spark, partitions):
+            return super().start(transactions, trigger)
 
     def prepare(self, sales: DataFrame) -> DataFrame:
         first_sightings = sales.select("sale_date", "vendor_id").dropna().dropDuplicates()

@@ -10,9 +10,9 @@ import pytest
 from stallbook.plans.load import load
 from stallbook.plans.steps import side_by_side
 from stallbook.plans.warehouse import Warehouse
-from stallbook.session import open_session
+from stallbook.session import changed_settings, open_session
 from tests import market, odd_tables
-from tests.support import log, rows, settings
+from tests.support import log, rows
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +42,7 @@ def many_partitions(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "7",
     }
-    with settings(spark, spread):
+    with changed_settings(spark, spread):
         yield
 
 

@@ -2,7 +2,6 @@
 
 import math
 import re
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -133,21 +132,6 @@ def assert_scalable_plan(result):
     assert not re.search(r"Window .*\n(.*(Sort|Stage).*\n)+.*Exchange SinglePartition", plan), plan
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Crash(Exception):
     """A failure made up by a test."""
 

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.models import expected_sales, forecast, name_clusters, pricing, queries, segments
+from stallbook.session import changed_settings
 from stallbook.sources.dataset import Dataset
-from tests.support import NO_BROADCASTS, ask, groups_of, rows, sale, sales, settings, vendors
+from tests.support import NO_BROADCASTS, ask, groups_of, rows, sale, sales, vendors
 
 
 def within_one_edit(first, second):
@@ -245,7 +246,7 @@ def test_suggestions_match_brute_force(spark, on_all_inputs, limits):
                 expected.append((vendor, rank, best, score, best in later[vendor]))
         assert rows(queries.menu_recommendations(spark, folder)) == expected
 
-    with settings(spark, limits):
+    with changed_settings(spark, limits):
         on_all_inputs(check)
 
 

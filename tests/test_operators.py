@@ -16,7 +16,8 @@ from stallbook.operators.joins import cover_ids, fits_broadcast, lookup, narrowe
 from stallbook.operators.quantiles import cumulative_counts, quantile
 from stallbook.operators.selection import first_per_key, highest_rows
 from stallbook.schemas import LONG, schema_of
-from tests.support import NO_BROADCASTS, frame, groups_of, in_order, plan_of, rows, settings, values
+from stallbook.session import changed_settings
+from tests.support import NO_BROADCASTS, frame, groups_of, in_order, plan_of, rows, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -126,7 +127,7 @@ def test_a_cover_holds_every_id_and_skips_the_history_between_strays(spark):
 
 @pytest.mark.parametrize(("threshold", "limit"), [("10MB", 10 * 2**20), ("2k", 2048), ("7", 7)])
 def test_the_broadcast_limit_is_the_sessions(spark, threshold, limit):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert fits_broadcast(spark, limit)
         assert not fits_broadcast(spark, limit + 1)
 
@@ -134,7 +135,7 @@ def test_the_broadcast_limit_is_the_sessions(spark, threshold, limit):
 @pytest.mark.parametrize(("name_length", "join"), [(5, "BroadcastHashJoin"), (5000, "SortMerge")])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, name_length, join):
     names = spark.range(100).withColumn("name", F.repeat(F.lit("x"), name_length))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         joined = spark.range(50).join(lookup(names), "id")
         assert len(joined.collect()) == 50
     assert join in plan_of(joined)
@@ -142,5 +143,5 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, name_length, joi
 
 def test_many_keys_leave_the_stored_side_whole(spark):
     assert values(narrowed(spark.range(5), spark.range(2), 2), "id") == [0, 1]
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         assert narrowed(spark.range(5), spark.range(2), 2).count() == 5

@@ -18,10 +18,11 @@ from stallbook.reports import kpis, listings
 from stallbook.reports.filters import SalesFilter
 from stallbook.reports.queries import filter_sales
 from stallbook.schemas import DATED_SALE
+from stallbook.session import changed_settings
 from stallbook.sources.sales import valid_sales
 from stallbook.storage.table import Table
 from tests import market
-from tests.support import NO_BROADCASTS, assert_matches_sql, log, plan_of, rows, settings, values
+from tests.support import NO_BROADCASTS, assert_matches_sql, log, plan_of, rows, values
 
 SALES = 36_000
 # Shrinks Spark's idea of a large task, so that these few rows are treated as very many would be.
@@ -46,7 +47,7 @@ def skewed_sales(spark):
         "xxhash64(id) AS quantity",
         "CAST(hash(id) AS decimal(18,2)) AS amount",
     )
-    with settings(spark, SMALL_TASKS):
+    with changed_settings(spark, SMALL_TASKS):
         yield valid_sales(transactions)
 
 
@@ -60,7 +61,7 @@ def test_a_hot_instant_does_not_meet_in_one_task(spark, skewed_sales, tmp_path):
     days = [f"2024-03-0{day}" for day in range(1, 10)]
     times = add_times(Warehouse(spark, str(tmp_path)).dim_time, skewed_sales, SALES, days)
     keyed = times.joined_to(skewed_sales)
-    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         assert largest_share(keyed, F.spark_partition_id()) < 0.1
     assert rows(keyed.groupBy("time_id").count().where("count > 1")) == [(1, SALES // 3)]
 
@@ -94,7 +95,7 @@ def test_answers_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir, many
         "transaction_id_gaps",
         "weekly_vendor_ranking",
     )
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         side_by_side(spark, *map(checker, names))
 
 

@@ -103,11 +103,13 @@ def test_polling_goes_on_after_a_failed_run(spark):
 
 
 def test_a_vendor_seen_in_two_increments_counts_once(spark, tmp_path, deliver_twice):
-    figures = live.DailyFigures(spark, str(tmp_path))
+    figures = live.DailyFigures(spark, str(tmp_path), state_partitions=2)
     deliver_twice(figures.start, sale(1, amount=4), sale(2, vendor=None, amount=None))
     assert rows(figures.read()) == [(MARCH_1, money(4), 2, 4.0, 1)]
     deliver_twice(figures.start, sale(3, amount=1), sale(4, vendor=2, amount=1))
     assert rows(figures.read()) == [(MARCH_1, money(6), 4, 2.0, 2)]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get(live.SHUFFLE_PARTITIONS) == "4"
 
 
 def test_a_refund_pushes_the_leader_off_the_board(spark, tmp_path, deliver_twice):

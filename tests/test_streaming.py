@@ -3,9 +3,11 @@
 import itertools
 from datetime import date, datetime
 from threading import Event
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stallbook.plans.ledger import open_ledger
 from stallbook.plans.warehouse import Warehouse
@@ -102,6 +104,12 @@ def test_polling_goes_on_after_a_failed_run(spark):
         service.stop()
 
 
+def test_a_failure_while_draining_is_not_swallowed(spark):
+    service = loads.start_polling(spark, Mock(side_effect=Crash), UNTIL_DRAINED)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        service.awaitTermination()
+
+
 def test_a_vendor_seen_in_two_increments_counts_once(spark, tmp_path, deliver_twice):
     figures = live.DailyFigures(spark, str(tmp_path), state_partitions=2)
     deliver_twice(figures.start, sale(1, amount=4), sale(2, vendor=None, amount=None))
@@ -144,6 +152,17 @@ def test_increments_are_merged_once_there_are_many(spark, tmp_path):
     ]
 
 
+def test_longer_spans_merge_what_shorter_ones_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallbook.streaming.sinks.MERGE_SPANS", (2, 4))
+    board = live.Leaderboard(spark, str(tmp_path), lambda: vendors(spark, "A"))
+    pieces = []
+    for increment in range(6):
+        board.add(board.prepare(sales(spark, sale(increment, amount=1))), increment)
+        pieces.append(len(board.totals.snapshot().folders))
+    assert pieces == [1, 1, 2, 1, 2, 2]
+    assert values(board.read(), "revenue") == [money(6)]
+
+
 def test_staging_files_are_ingested_as_they_appear(spark, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import bpe, packing, secret_scan
-from stallbook.llm.corpus import Corpus
+from stallbook.llm import bpe, chat, language_model, licenses, packing, quality, search, secret_scan
+from stallbook.llm.corpus import Corpus, is_held_out
 from stallbook.llm.flat import Flat
 
 
@@ -42,6 +42,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a language model that has learned from nine tenths of them."""
+    docs, held_out = Corpus(spark, data_dir).documents, is_held_out(folds=10)
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts by kind and by verdict.
 
@@ -69,6 +84,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's main measures, whether it fails a base rule, and whether all rules keep it."""
+    report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge(Corpus(spark, data_dir).documents, report=report)
+    base_failed = quality.fails_any(quality.BASE_RULES, {name: F.col(name) for name in report})
+    return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others with the highest product."""
+    vectors = search.quantized(Corpus(spark, data_dir).embeddings)
+    return search.top_k(search.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, their category, and the sentences behind them."""
+    scanned = licenses.scan(Corpus(spark, data_dir).documents)
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Tokenize, cut and pack `docs`: where each piece goes, and the CRC-32 of its ids."""
     pieces = packing.cut_pieces(bpe.encode(docs, bpe.Tokenizer.from_file()))
@@ -79,3 +114,10 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in as few sequences of 1,024 tokens as best fit needs."""
     return sequence_layout(Corpus(spark, data_dir).documents)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation once per participant, as the assistant, with the spans to train on."""
+    samples = chat.rotate_perspectives(Corpus(spark, data_dir).conversations)
+    n_turns = F.array_size("messages").alias("n_turns")
+    return samples.select("conv_id", "segment", "participant", n_turns, "text", "loss_spans")

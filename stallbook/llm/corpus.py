@@ -49,6 +49,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def text_key() -> Column:
+    """`doc_id` and a hash of the text, which tell texts apart even where ids are null or shared."""
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def is_held_out(folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, is divisible by `folds`. A null id is held out."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

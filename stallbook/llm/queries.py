@@ -12,9 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import bpe, chat, language_model, licenses, packing, quality, search, secret_scan
+from stallbook.llm import (
+    bpe,
+    chat,
+    language_model,
+    licenses,
+    packing,
+    quality,
+    search,
+    secret_scan,
+    toxicity,
+)
 from stallbook.llm.corpus import Corpus, is_held_out
 from stallbook.llm.flat import Flat
+from stallbook.llm.jaccard import JaccardJoin
 
 
 def _ids_sha256(ids: pa.Array) -> pa.Array:
@@ -84,6 +95,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of five-word shingle sets that are 75% alike or more."""
+    return JaccardJoin(Corpus(spark, data_dir).documents).components()
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's main measures, whether it fails a base rule, and whether all rules keep it."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -104,6 +120,16 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity, having learned from the labels of four fifths of the ids."""
+    corpus, held_out = Corpus(spark, data_dir), is_held_out(folds=5)
+    model = toxicity.fit(corpus.documents, corpus.labels.where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return toxicity.score(corpus.documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Tokenize, cut and pack `docs`: where each piece goes, and the CRC-32 of its ids."""
     pieces = packing.cut_pieces(bpe.encode(docs, bpe.Tokenizer.from_file()))

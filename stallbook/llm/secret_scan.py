@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import bound, whole_text
+from stallbook.llm.corpus import bound, text_key, whole_text
 from stallbook.llm.runtime import prepare, settled
 
 MAX_OWNERS = 2
@@ -94,11 +94,6 @@ DETECTORS = (
 CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certain)
 
 
-def _text_key() -> Column:
-    """Tells texts apart even where ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-
-
 def _of_detector(attribute: str) -> Column:
     values = (F.lit(getattr(detector, attribute)) for detector in DETECTORS)
     return F.array(*values)[F.col("detector")]
@@ -121,7 +116,7 @@ def candidates(docs: DataFrame, owner: str = "source", repository: str = "doc_id
     in_order = Window.partitionBy(*same_search).orderBy("number")
     return (
         docs.select(
-            _text_key().alias("key"),
+            text_key().alias("key"),
             F.col(owner).alias("owner"),
             F.col(repository).alias("repository"),
             whole_text().alias("text"),
@@ -204,7 +199,7 @@ def _with_list(docs: DataFrame, rows: DataFrame, *fields: str) -> DataFrame:
     lists = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("found"))
     nothing = F.array().cast(lists.schema["found"].dataType)
     return (
-        docs.select(F.struct("*").alias("doc"), _text_key().alias("key"))
+        docs.select(F.struct("*").alias("doc"), text_key().alias("key"))
         .join(lists, "key", "left")
         .select("doc", F.coalesce("found", nothing).alias("found"))
     )

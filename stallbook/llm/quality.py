@@ -2,13 +2,15 @@
 
 Each rule's cost and rejections are measured on a sample, and the rules are ordered so that most
 texts are dropped by cheap ones. The order changes how long the verdict takes, never what it is.
-Everything is a built-in Spark expression within one row, so nothing is shuffled.
+A measure is taken once per text, and only when a rule is reached that asks for it. Everything is a
+built-in Spark expression within one row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from inspect import signature
 from operator import or_
 from typing import NamedTuple
 
@@ -19,96 +21,92 @@ from stallbook.llm.corpus import bound, whole_text
 
 SAMPLE_ROWS = 1000
 
-WHITE = r"\x20\x09-\x0D"
-WORD = f"[^{WHITE}]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
-Measures = Mapping[str, Column]
+Known = Mapping[str, Column]
 
+# A function whose parameters are named after the measures that it takes.
+Formula = Callable[..., Column]
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
+def _chars_in(character_class: str) -> Formula:
+    return lambda text: F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
-def _chars_in(text: Column, character_class: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
+def _twins(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The `values` that sort next to one that is the `same`; null if there are fewer than two."""
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    def of_sorted(ordered: Column) -> Column:
+        last = F.array_size(ordered) - 1
+        ends = F.filter(F.sequence(F.lit(1), last), lambda at: same(ordered[at - 1], ordered[at]))
+        pairs = F.transform(ends, lambda at: F.array(ordered[at - 1], ordered[at]))
+        return F.when(last > 0, F.flatten(pairs))
 
-
-def _repeats(values: Column) -> Column:
-    return F.array_size(values) - F.array_size(F.array_distinct(values))
+    return bound(F.sort_array(values), of_sorted)
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window of three that occurs at least twice."""
-    size = F.array_size(words)
-
-    def window(at: Column) -> Column:
-        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at)
-
-    def without_place(placed: Column) -> Column:
-        return F.substring_index(placed, " ", 3)
-
-    def covered(placed: Column) -> Column:
-        first = F.substring_index(placed, " ", -1).cast("int")
-        return F.sequence(first, first + 2)
+    """How many words lie in a window of three that occurs at least twice.
 
-    # Each window ends in its place, and sorting brings equal windows together.
-    def count(windows: Column) -> Column:
-        def equals_next(at: Column) -> Column:
-            return without_place(windows[at]) == without_place(windows[at + 1])
-
-        def both(at: Column) -> Column:
-            return F.concat(covered(windows[at]), covered(windows[at + 1]))
-
-        pairs = F.filter(F.sequence(F.lit(0), size - 4), equals_next)
-        return F.array_size(F.array_distinct(F.flatten(F.transform(pairs, both))))
+    Sorting hashes is cheap and leaves few suspects, which are then compared word for word.
+    """
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), size - 3), window))
-    return F.when(size > 3, bound(ordered, count)).otherwise(0)
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
+    def hash_and_place(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
 
-def measures(text: Column) -> dict[str, Column]:
-    """What rules may ask about a text that is not null, as long integers.
+    def spelt_out(placed: Column) -> Column:
+        at = placed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
-    Words lie between ASCII white space, characters are code points, and only lines that hold a
-    word count.
-    """
-    counts = {
-        "n_chars": F.length(text),
-        "n_words": F.array_size(_words(text)),
-        "word_chars": F.length(F.array_join(_words(text), "")),
-        "n_symbols": _chars_in(text, r"#*$%&|<>"),
-        "n_capitals": _chars_in(text, r"\p{Lu}"),
-        "n_digits": _chars_in(text, r"0-9"),
-        "n_lines": F.array_size(_lines(text)),
-        "n_dup_lines": bound(_lines(text), _repeats),
-        "n_repeat_words": bound(_words(text), _words_in_repeated_windows),
-    }
-    return {name: count.cast("long") for name, count in counts.items()}
+    size = F.array_size(words)
+    hashed = F.transform(F.when(size > 3, F.sequence(F.lit(0), size - 3)), hash_and_place)
+    suspects = F.array_distinct(_twins(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    repeated = _twins(F.transform(suspects, spelt_out), lambda a, b: a.phrase == b.phrase)
+    covered = F.flatten(F.transform(repeated, lambda each: F.sequence(each.at, each.at + 2)))
+    return F.zeroifnull(F.array_size(F.array_distinct(covered)))
+
+
+# What can be asked about a `text`. Words lie between ASCII white space, characters are code
+# points, and only lines that hold a word count.
+MEASURES: dict[str, Formula] = {
+    "text": lambda: whole_text(),
+    "words": lambda text: F.regexp_extract_all(text, F.lit(WORD), 0),
+    "lines": lambda text: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+    "n_chars": lambda text: F.length(text),
+    "n_words": lambda words: F.array_size(words),
+    "word_chars": lambda words: F.length(F.array_join(words, "")),
+    "n_symbols": _chars_in(r"#*$%&|<>"),
+    "n_capitals": _chars_in(r"\p{Lu}"),
+    "n_digits": _chars_in(r"0-9"),
+    "n_lines": lambda lines: F.array_size(lines),
+    "n_dup_lines": lambda lines: F.array_size(lines) - F.array_size(F.array_distinct(lines)),
+    "n_repeat_words": _words_in_repeated_windows,
+}
+COUNTS = MEASURES.keys() - {"text", "words", "lines"}
 
 
 class Rule(NamedTuple):
-    """A named condition on the `measures` of a text, true where the text is to be dropped."""
+    """A named condition on some `MEASURES` of a text, true where the text is to be dropped."""
 
     name: str
-    rejects: Callable[[Measures], Column]
+    rejects: Formula
 
 
 BASE_RULES = (
-    Rule("too_short", lambda text: text["n_words"] < 50),
-    Rule("repeated_phrases", lambda text: 100 * text["n_repeat_words"] > 50 * text["n_words"]),
+    Rule("too_short", lambda n_words: n_words < 50),
+    Rule("repeated_phrases", lambda n_repeat_words, n_words: 100 * n_repeat_words > 50 * n_words),
 )
 RULES = (
     *BASE_RULES,
-    Rule("many_symbols", lambda text: 100 * text["n_symbols"] > 3 * text["n_chars"]),
-    Rule("mostly_capitals", lambda text: 100 * text["n_capitals"] > 40 * text["n_chars"]),
-    Rule("mostly_digits", lambda text: 100 * text["n_digits"] > 40 * text["n_chars"]),
-    Rule("repeated_lines", lambda text: 100 * text["n_dup_lines"] > 70 * text["n_lines"]),
-    Rule("run_together", lambda text: text["word_chars"] > 20 * text["n_words"]),
-    Rule("spaced_out", lambda text: text["word_chars"] < 2 * text["n_words"]),
+    Rule("many_symbols", lambda n_symbols, n_chars: 100 * n_symbols > 3 * n_chars),
+    Rule("mostly_capitals", lambda n_capitals, n_chars: 100 * n_capitals > 40 * n_chars),
+    Rule("mostly_digits", lambda n_digits, n_chars: 100 * n_digits > 40 * n_chars),
+    Rule("repeated_lines", lambda n_dup_lines, n_lines: 100 * n_dup_lines > 70 * n_lines),
+    Rule("run_together", lambda word_chars, n_words: word_chars > 20 * n_words),
+    Rule("spaced_out", lambda word_chars, n_words: word_chars < 2 * n_words),
 )
 
 
@@ -120,13 +118,30 @@ class Estimate(NamedTuple):
     rejection_rate: float
 
 
-def fails_any(rules: Sequence[Rule], known: Measures) -> Column:
-    """Whether one of the `rules` rejects a text with the `known` measures."""
-    return reduce(or_, (rule.rejects(known) for rule in rules), F.lit(False))
+def _measuring(names: Sequence[str], known: Known, then: Callable[[Known], Column]) -> Column:
+    """What `then` makes of the `known` measures, once those in `names` have been added."""
+    name = next((name for name in names if name not in known), None)
+    if name is None:
+        return then(known)
+
+    def remember(value: Column, so_far: Known) -> Column:
+        value = value.cast("long") if name in COUNTS else value
+        return bound(value, lambda once: _measuring(names, {**so_far, name: once}, then))
 
+    return _applying(MEASURES[name], known, remember)
 
-def _available(measured: Sequence[str]) -> Measures:
-    return measures(whole_text()) | {name: F.col(name) for name in measured}
+
+def _applying(
+    formula: Formula, known: Known, then: Callable[[Column, Known], Column] = lambda value, _: value
+) -> Column:
+    """What `then` makes of the value of `formula` and of all measures that are known by then."""
+    names = list(signature(formula).parameters)
+    return _measuring(names, known, lambda more: then(formula(*map(more.get, names)), more))
+
+
+def fails_any(rules: Sequence[Rule], known: Known) -> Column:
+    """Whether one of the `rules` rejects a text with the `known` measures."""
+    return reduce(or_, (_applying(rule.rejects, known) for rule in rules), F.lit(False))
 
 
 def order_by_rejection_per_cost(
@@ -160,19 +175,20 @@ def plan_cascade(
     The measures named in `report` are computed anyway, so they cost a rule nothing.
     """
     fraction = min(1.0, sample_rows / max(1, docs.count()))
-    sample = _with_measures(docs.select("text").sample(fraction, seed=0), report)
-    known = _available(report)
+    sample = docs.select("text").sample(fraction, seed=0)
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def trial(rule: Rule) -> Column:
+    def trial(rule: Rule, known: Known) -> Column:
         def timed(start: Column) -> Column:
-            return F.struct(rule.rejects(known).alias("fails"), (clock() - start).alias("cost"))
+            fails = _applying(rule.rejects, known)
+            return F.struct(fails.alias("fails"), (clock() - start).alias("cost"))
 
         return bound(clock(), timed)
 
-    tried = sample.select(F.array(*map(trial, rules)).alias("trials"))
+    trials = _measuring(report, {}, lambda known: F.array(*(trial(rule, known) for rule in rules)))
+    tried = sample.select(trials.alias("trials"))
     costs = F.array(*(F.sum(F.col("trials.cost")[n]) for n in range(len(rules))))
     # At most one row per sampled text comes back.
     found = tried.groupBy("trials.fails").agg(F.count("*"), costs).collect()
@@ -182,28 +198,36 @@ def plan_cascade(
     return order_by_rejection_per_cost(rules, means, outcomes)
 
 
-def _with_measures(docs: DataFrame, names: Sequence[str]) -> DataFrame:
-    known = measures(whole_text())
-    return docs.withColumns({name: known[name] for name in names})
+def _first_rejection(cascade: Sequence[Estimate], known: Known) -> Column:
+    """The name of the first rule to reject the text; nothing after that rule is evaluated."""
+    if not cascade:
+        return F.lit(None).cast("string")
+    rule = cascade[0].rule
 
+    def stop_or_go_on(rejected: Column, more: Known) -> Column:
+        return F.when(rejected, rule.name).otherwise(_first_rejection(cascade[1:], more))
 
-def _first_rejection(cascade: Sequence[Estimate], known: Measures) -> Column:
-    """Spark evaluates these branches in order, and no further than the first that holds."""
-    return F.coalesce(*(F.when(each.rule.rejects(known), each.rule.name) for each in cascade))
+    return _applying(rule.rejects, known, stop_or_go_on)
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[str] = ()) -> DataFrame:
-    """Add `kept`, `rejected_by`, and the `measures` named in `report`.
+    """Add `kept`, `rejected_by`, and the `MEASURES` named in `report`.
 
     `rejected_by` names the rule at which the cascade stopped; where several rules reject a text,
     it may differ from run to run. A null text is empty: all its measures are 0 and it is too
     short. Rows are judged one by one, whatever their other columns hold.
     """
-    rejection = _first_rejection(plan_cascade(docs, rules, report), _available(report))
-    judged = _with_measures(docs, report).withColumn("rejected_by", rejection)
-    return judged.withColumn("kept", F.col("rejected_by").isNull())
+    cascade = plan_cascade(docs, rules, report)
+
+    def findings(known: Known) -> Column:
+        rejection = _first_rejection(cascade, known).alias("rejected_by")
+        return F.struct(*(known[name].alias(name) for name in report), rejection)
+
+    fields = {name: F.col("kept")[name] for name in (*report, "rejected_by")}
+    judged = docs.withColumn("kept", _measuring(report, {}, findings))
+    return judged.withColumns({**fields, "kept": fields["rejected_by"].isNull()})
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that `judge` keeps, with their own columns."""
-    return docs.where(_first_rejection(plan_cascade(docs, rules), _available(())).isNull())
+    return docs.where(_first_rejection(plan_cascade(docs, rules), {}).isNull())

@@ -2,7 +2,8 @@
 
 Each word enters as its own embedding beside the sum of those of its character runs. The network
 of `gru` reads every overlapping window of a text. The text's logit is a soft maximum of its few
-highest windows, so one bad passage is enough and length alone raises nothing.
+highest windows, so one bad passage is enough. A learned term in the log of the length allows for
+the chance hits that a long text collects.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 
 from stallbook.llm import gru, word_features
-from stallbook.llm.flat import Flat, ranges
+from stallbook.llm.flat import Flat, mix, ranges
 
 WINDOW_WORDS = 48
 STRIDE_WORDS = 40
 TOP_WINDOWS = 4
 SOFTNESS = 2.0
 BLOCK_WINDOWS = 512
+COPY_DRAWS = 3
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Training:
     """The size of the network and how long it learns. Each step reads `batch_texts` per label."""
 
     telling_features: int = 2**14
-    common_words: int = 256
+    common_words: int = 32
     embedding_size: int = 8
     hidden_size: int = 16
     steps: int = 160
@@ -58,6 +60,11 @@ def overlapping_windows(texts: Flat) -> Flat:
     return Flat(np.where(places < texts.offsets[owners + 1, None], words, -1), numbers.offsets)
 
 
+def _length_terms(texts: Flat) -> np.ndarray:
+    excess = np.log1p(texts.sizes / (TOP_WINDOWS * STRIDE_WORDS))
+    return np.stack([np.ones_like(excess), excess])
+
+
 @dataclass(frozen=True)
 class Classifier:
     """One row of `embeddings` per feature: a word fills its first half, a run its second."""
@@ -65,7 +72,7 @@ class Classifier:
     vocabulary: word_features.Vocabulary
     embeddings: np.ndarray
     network: gru.Weights
-    bias: np.ndarray
+    biases: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance of label 1 for each text; 0 for a text without words."""
@@ -74,7 +81,7 @@ class Classifier:
         return gru.sigmoid(self._read(self._inputs(known), coded).logits)
 
     def _inputs(self, known: Flat) -> np.ndarray:
-        """A vector for each word, from its `known` features, and a last one of zeros to pad with."""
+        """A vector for each word, from its `known` features, and a last one of zeros."""
         owners, size = known.owners(), len(known.sizes) + 1
         sums = [np.bincount(owners, unit[known.values], size) for unit in self.embeddings.T]
         return np.tanh(np.stack(sums, axis=1, dtype=self.embeddings.dtype))
@@ -91,11 +98,11 @@ class Classifier:
         odds = np.exp(logits[top] / SOFTNESS)
         totals = np.bincount(owners[top], odds, len(texts.sizes))
         with np.errstate(divide="ignore"):
-            pooled = SOFTNESS * np.log(totals) + self.bias
+            pooled = SOFTNESS * np.log(totals) + self.biases @ _length_terms(texts)
         return _Reading(pooled, windows.values[top], owners[top], odds / totals[owners[top]])
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.embeddings, *self.network, self.bias]
+        return [self.embeddings, *self.network, self.biases]
 
     def gradients(self, known: Flat, texts: Flat, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean log loss on `texts`, for each of the `parameters`."""
@@ -109,7 +116,7 @@ class Classifier:
         np.add.at(d_inputs, reading.windows.T, d_windows)
         np.add.at(d_embeddings, known.values, (d_inputs * (1 - inputs**2))[known.owners()])
         own_half = _own_half(self.vocabulary, self.embeddings.shape[1] // 2)
-        return [d_embeddings * own_half, *d_network, errors.sum(keepdims=True)]
+        return [d_embeddings * own_half, *d_network, _length_terms(texts) @ errors]
 
 
 def _own_half(vocabulary: word_features.Vocabulary, size: int) -> np.ndarray:
@@ -127,13 +134,29 @@ def _untrained(
     embeddings = rng.normal(0, 0.02, (len(log_odds), 2 * size)) + 0.05 * log_odds[:, None]
     embeddings = (embeddings * _own_half(vocabulary, size)).astype(np.float32)
     network = gru.Weights.random(2 * size, training.hidden_size, rng)
-    return Classifier(vocabulary, embeddings, network, np.array([-SOFTNESS * np.log(TOP_WINDOWS)]))
+    biases = np.array([-SOFTNESS * np.log(TOP_WINDOWS), 0])
+    return Classifier(vocabulary, embeddings, network, biases)
+
+
+def _without_copies(texts: Flat, labels: np.ndarray) -> tuple[Flat, np.ndarray]:
+    """One text per label of those that agree in a lowest hash of their word pairs.
+
+    Near copies mostly do, and would make their words look like evidence.
+    """
+    for draw in range(COPY_DRAWS):
+        previous = np.roll(texts.values, 1).astype(np.int64) * (texts.places() > 0)
+        pairs = mix(mix(previous << 32 | texts.values) + np.uint64(draw))
+        lowest = np.minimum.reduceat(pairs, texts.offsets[:-1]).view(np.int64)
+        kept = np.sort(np.unique(2 * lowest + labels, return_index=True)[1])
+        texts, labels = texts.take(kept), labels[kept]
+    return texts, labels
 
 
 def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training) -> Classifier:
     """Fit to `texts` of both labels with Adam. `prior` is the share of label 1 among all texts."""
     rng = np.random.default_rng(training.seed)
     words, coded = word_features.normalised_words(texts)
+    coded, labels = _without_copies(coded, labels)
     features = word_features.features_of(words)
     vocabulary, log_odds = word_features.select(
         features, coded, labels, training.telling_features, training.common_words
@@ -155,4 +178,4 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, training: Training)
             parameter -= rate * mean / (np.sqrt(square) + 1e-4)
 
     # The batches held both labels equally often.
-    return replace(model, bias=model.bias + np.log(prior / (1 - prior)))
+    return replace(model, biases=model.biases + [np.log(prior / (1 - prior)), 0])

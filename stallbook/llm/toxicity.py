@@ -32,7 +32,7 @@ def _sample(docs: DataFrame, labelled: DataFrame, max_docs: int, max_bytes: int)
     sample = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .where(size <= max_bytes)
+        .where((size <= max_bytes) & F.col("text").rlike(r"\S"))
         .distinct()
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= max_bytes)
@@ -49,8 +49,8 @@ def fit(
 ) -> Classifier | None:
     """Learn `labels.toxic` from at most `sample_docs` texts and `sample_bytes` of each label.
 
-    Labels that are not 0 or 1, or whose id is null or no document's, are ignored. An id with both
-    labels is toxic. Without texts of both labels there is nothing to learn, and the result is None.
+    Labels that are not 0 or 1, or whose id is null or has no text with a word, are ignored. An id
+    with both labels is toxic. Without texts of both labels, the result is None.
     """
     labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))

@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 
 from stallbook.llm.flat import Flat, mix, split_words
 
-RUN_BYTES = 4
+RUN_BYTES = 6
+PASSAGE_WORDS = 200
 FILTER_MASK = np.uint64(2**20 - 1)
 
 # The G statistic from which a feature's link with the label is taken to be no accident.
-MIN_EVIDENCE = 15.0
+MIN_EVIDENCE = 10.0
 
 
 def normalised_words(texts: pa.Array) -> tuple[pa.Array, Flat]:
@@ -30,7 +31,7 @@ def normalised_words(texts: pa.Array) -> tuple[pa.Array, Flat]:
 
 
 def features_of(words: pa.Array) -> Flat:
-    """Hashes of each word's prefixes and short runs, which are even, and of itself, which is odd."""
+    """Even hashes of each word's prefixes and short runs, and an odd hash of the word itself."""
     data, offsets = marked = Flat.of_strings(
         pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     )
@@ -76,6 +77,18 @@ def _evidence(holding: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return 2 * (table * np.log(np.maximum(table, 1e-9) / np.maximum(expected, 1e-9))).sum((0, 1))
 
 
+def _holding(features: Flat, size: int, texts: Flat, labels: np.ndarray) -> np.ndarray:
+    """For each label and feature, how many texts show it within a passage of `PASSAGE_WORDS`.
+
+    Plain presence would not do: a few long texts of one label share many rare words by chance.
+    """
+    holding = np.zeros((2, size), np.float32)
+    for label, words in zip(labels, texts.lists()):
+        present, occurrences = np.unique(features.take(words).values, return_counts=True)
+        holding[label, present] += np.minimum(1, occurrences * PASSAGE_WORDS / max(1, len(words)))
+    return holding
+
+
 def select(
     features: Flat, texts: Flat, labels: np.ndarray, telling: int, common: int
 ) -> tuple[Vocabulary, np.ndarray]:
@@ -83,11 +96,9 @@ def select(
 
     Also returns by how much each feature raises the log odds of label 1, or 0 for context.
     """
-    distinct, codes = np.unique(features.values, return_inverse=True)
-    of_words = Flat(codes.astype(np.int32), features.offsets)
-    holding = np.zeros((2, len(distinct)), np.int32)
-    for label, words in zip(labels, texts.lists()):
-        holding[label, of_words.take(np.unique(words)).values] += 1
+    coded = pa.array(features.values).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    holding = _holding(Flat(codes, features.offsets), len(distinct), texts, labels)
     recurring = holding.sum(axis=0) > 1
     distinct, holding = distinct[recurring], holding[:, recurring]
 
@@ -97,6 +108,7 @@ def select(
     words = np.flatnonzero(is_whole_word(distinct))
     commonest = words[np.argsort(-holding.sum(axis=0)[words], kind="stable")[:common]]
     chosen = np.union1d(strongest[evidence[strongest] >= MIN_EVIDENCE], commonest)
+    chosen = chosen[np.argsort(distinct[chosen])]
     clean, flagged = (holding[:, chosen] + 0.5) / (totals + 1)
     log_odds = np.log(flagged / clean) * (evidence[chosen] >= MIN_EVIDENCE)
     return Vocabulary(distinct[chosen]), log_odds

@@ -113,9 +113,9 @@ def scan(
     that of the most restrictive one, or `none`, as for a null or empty text. Rows are scanned one
     by one, whatever their other columns hold.
     """
-    found = F.col("licenses")
-    ranks = F.transform(found.category, lambda each: F.array_position(F.lit(list(CATEGORIES)), each))
-    strictest = F.get(F.lit(list(CATEGORIES)), (F.array_max(ranks) - 1).cast("int"))
+    found, categories = F.col("licenses"), F.lit(list(CATEGORIES))
+    ranks = F.transform(found.category, lambda each: F.array_position(categories, each))
+    strictest = F.get(categories, (F.array_max(ranks) - 1).cast("int"))
     return (
         docs.withColumn("license_sentences", sentence_ids(whole_text(), known))
         .withColumn("licenses", match_rules(F.col("license_sentences"), rules))

@@ -1,8 +1,8 @@
 """Finding credentials in texts, and telling real ones from examples by who holds them.
 
 A value that many owners hold was copied from a manual or a template. One that stays with a single
-owner, in however many repositories, and looks random is probably live. Only hashes of the values
-are stored or shuffled, and only built-in Spark functions are used.
+owner, in however many repositories, and looks random is probably live. Values are counted by their
+hashes, and only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +90,7 @@ DETECTORS = (
         "opaque",
         r"(?<![\w+/-])(?=[\w+/-]{32})(?=[\w+/-]*?\d)(?=[\w+/-]*?[a-z])(?=[\w+/-]*?[A-Z])"
         r"[A-Za-z0-9+]{32,128}+(?![\w+/-])={0,2}",
+        hints=tuple(digits),
     ),
 )
 CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certain)
@@ -221,11 +223,11 @@ def scan(docs: DataFrame, **options) -> DataFrame:
 def redact(docs: DataFrame, marker: str = MARKER, **options) -> DataFrame:
     """The same rows, with `marker` in `text` in place of every secret that `scan` reports.
 
-    Secrets that overlap or touch share one marker. Other texts, null ones included, stay as they
-    are, and those without a candidate are not even shuffled.
+    Secrets that overlap or touch share one marker, and `n_chars` follows the new text. Other rows,
+    also those with a null text, stay as they are; without a candidate they are not even shuffled.
     """
     suspicious = reduce(or_, (detector.occurs_in(whole_text()) for detector in DETECTORS))
-    suspects = docs.where(suspicious)
+    suspects = settled(docs.where(suspicious), "suspects")
     listed = _with_list(suspects, findings(suspects, **options), "start", "covered_to", "end")
     text = whole_text("doc.text")
 
@@ -244,7 +246,10 @@ def redact(docs: DataFrame, marker: str = MARKER, **options) -> DataFrame:
         rest = between(F.array_max("found.end"), F.length(text))
         return F.concat_ws(marker, F.transform(F.filter("found", opens), before), rest)
 
-    has_secrets = F.array_size("found") > 0
-    cleaned = F.when(has_secrets, bound(F.encode(text, "UTF-32"), spliced)).otherwise(text)
-    changed = listed.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
-    return docs.where(~suspicious).union(changed)
+    def with_text(cleaned: Column) -> Column:
+        doc = F.col("doc").withField("text", cleaned)
+        return doc.withField("n_chars", F.length(cleaned)) if "n_chars" in docs.columns else doc
+
+    redacted = bound(bound(F.encode(text, "UTF-32"), spliced), with_text)
+    doc = F.when(F.array_size("found") > 0, redacted).otherwise(F.col("doc"))
+    return docs.where(~suspicious).union(listed.select(F.inline(F.array(doc))))

@@ -7,7 +7,6 @@ of `documents`; the last returns where each piece of each document lies in which
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.llm import quality, secret_scan, toxicity
 from stallbook.llm.corpus import Corpus, is_held_out
@@ -37,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every secret and bring `n_chars` up to date. No row is dropped."""
-    return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Put a marker in place of every secret. No row is dropped."""
+    return secret_scan.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

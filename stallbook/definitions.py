@@ -29,5 +29,6 @@ def with_shared_views(body: str) -> str:
 
 def sql_definition(query: Callable) -> str | None:
     """A self-contained SQL statement of what `query` returns, or None if it has none."""
-    body = _read(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    body = _read(package, query.__name__) if package else None
     return body and with_shared_views(body)

@@ -42,6 +42,8 @@ VENDOR_SNAPSHOTS = schema_of(VENDORS, batch_no=INT)
 PRODUCT_SNAPSHOTS = schema_of(PRODUCTS, batch_no=INT)
 STAGING_LINES = schema_of(line_id=LONG, file_name=TEXT, raw_line=TEXT)
 TILL_LINES = schema_of(rung_at=TIME, vendor_id=LONG, product_id=LONG, quantity=LONG)
+OLD_FACTS = schema_of(schema_of(sale_id=LONG, transaction_id=LONG, time_id=LONG), LINE_VALUES)
+OLD_TIMES = schema_of(time_id=LONG, sold_at=TEXT)
 SAVED_FILTERS = schema_of(
     filter_id=LONG,
     date_start=DATE,
@@ -58,8 +60,9 @@ DIM_TIME = schema_of(CLOCK_TIME, sale_date=DATE, sale_month=DATE)
 # dim_time has about one row per sale. Facts repeat its time and date so that no report has to
 # join two tables of that size.
 FACT_SALES = schema_of(schema_of(sale_id=LONG, time_id=LONG), DATED_SALE)
-LOADED_IDS = schema_of(transaction_id=LONG)
-REJECTS = schema_of(FEED, reason=TEXT)
+LOADED_IDS = schema_of(transaction_id=LONG, sale_date=DATE)
+LOADED_RANGES = schema_of(id_range=LONG, digest=LONG, rejected=LONG)
+REJECTS = schema_of(TRANSACTIONS, DELIVERY, reason=TEXT)
 
 
 def require_columns(found: Collection[str], schema: T.StructType, source: str) -> None:

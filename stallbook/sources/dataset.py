@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+class OldStar(NamedTuple):
+    """The tables of an earlier star schema, in which any key may be null, repeated or lost."""
+
+    facts: DataFrame
+    times: DataFrame
+    vendors: DataFrame
+    products: DataFrame
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The input tables in `folder`. Only those that a job asks for need to exist."""
@@ -77,3 +87,13 @@ class Dataset:
     def saved_filters(self) -> DataFrame:
         """Selections that users made in the dashboard, keyed by `filter_id`."""
         return self._table("dashboard_filters", schemas.SAVED_FILTERS)
+
+    @cached_property
+    def old_star(self) -> OldStar:
+        """The exported star of the system that is being replaced."""
+        return OldStar(
+            self._table("stored_fact_sales", schemas.OLD_FACTS),
+            self._table("stored_dim_time", schemas.OLD_TIMES),
+            self._table("stored_dim_vendor", schemas.VENDORS),
+            self._table("stored_dim_product", schemas.PRODUCTS),
+        )

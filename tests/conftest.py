@@ -88,6 +88,18 @@ def on_all_inputs(spark, small_dir, odd_dir, empty_dir):
     return run
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """The sorted rows of a query on the given tables; the catalogs default to the market's."""
+
+    def run(query, pos_transactions=(), **tables):
+        catalogs = {"pos_vendors": market.VENDORS, "pos_products": market.PRODUCTS}
+        tables = {"pos_transactions": pos_transactions, **catalogs, **tables}
+        return rows(query(spark, odd_tables.write(tmp_path, tables)))
+
+    return run
+
+
 @pytest.fixture(params=["small_dir", "medium_dir"])
 def real_dir(request):
     """Realistic tables of two sizes, in turn."""

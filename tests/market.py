@@ -1,7 +1,11 @@
 """Two small batches from a made-up market, each row there for one rule of the loads."""
 
+from stallbook import schemas
 from stallbook.audits.integrity import key_violations
-from tests.support import products, rows, sale, vendors
+from tests.support import frame, money, products, rows, sale, vendors
+
+VENDORS = [(1, "North"), (2, "South"), (3, "South"), (4, "Idle")]
+PRODUCTS = [(1, "Item 1", money("2.50")), (2, "Item 2", money("4.00"))]
 
 FIRST_BATCH = [
     sale(1, "2024-03-01T00:00:00", 1, 1, 2, "5.00"),
@@ -21,7 +25,7 @@ SECOND_BATCH = [
 
 
 def first_catalogs(spark):
-    return vendors(spark, "North", "South", "South", "Idle"), products(spark, "2.50", "4.00")
+    return frame(spark, schemas.VENDORS, VENDORS), frame(spark, schemas.PRODUCTS, PRODUCTS)
 
 
 def second_catalogs(spark):

@@ -22,6 +22,10 @@ SCHEMAS = {
     "staging_lines": schemas.STAGING_LINES,
     "till_lines": schemas.TILL_LINES,
     "dashboard_filters": schemas.SAVED_FILTERS,
+    "stored_fact_sales": schemas.OLD_FACTS,
+    "stored_dim_time": schemas.OLD_TIMES,
+    "stored_dim_vendor": schemas.VENDORS,
+    "stored_dim_product": schemas.PRODUCTS,
 }
 
 HUGE_ID = 2**62
@@ -232,6 +236,25 @@ def _till_lines(draw):
     ]
 
 
+def _old_star(draw, logged):
+    """The first sales of the log under keys that start below 0 and are often null or shared."""
+
+    def key(number):
+        return draw.choice([number] * 8 + [None, 3 * draw.randrange(150)])
+
+    times = [(key(3 * at - 9), row[1]) for at, row in enumerate(logged[:150])]
+    facts = [
+        (key(3 * at - 9), key(row[0]), key(3 * (at % 150) - 9), *row[2:])
+        for at, row in enumerate(logged[:150] + logged[:30])
+    ]
+    return {
+        "stored_fact_sales": facts + draw.sample(facts, 20),
+        "stored_dim_time": times + draw.sample(times, 20),
+        "stored_dim_vendor": [(1, "North"), (1, None), (1, None), (None, "Lost"), (77, "Gone")],
+        "stored_dim_product": [*PRODUCTS[:3], (1, "Tea", None), (None, None, None)],
+    }
+
+
 def awkward_rows():
     draw = random.Random(1)
     logged = _sales_log(draw)
@@ -250,6 +273,7 @@ def awkward_rows():
         "staging_lines": _staging_lines(draw, logged),
         "till_lines": _till_lines(draw),
         "dashboard_filters": FILTERS,
+        **_old_star(draw, logged),
     }
     return {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
 

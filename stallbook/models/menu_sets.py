@@ -30,9 +30,10 @@ def _triple_counts(menus: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     )
     return pair_counts(
         menus.where(F.size("items") > 2)
-        .select(F.explode("items").alias("anchor"), "items")
+        .select(F.explode("items").alias("anchor"), "items", "count")
         .join(lookup(partners.where(F.size("partners") > 1)), "anchor")
-        .select("anchor", F.array_intersect("partners", "items").alias("items"))
+        .select("anchor", F.array_intersect("partners", "items").alias("items"), "count"),
+        weight=F.col("count"),
     )
 
 
@@ -51,8 +52,10 @@ def frequent_sets(sales: DataFrame, products: DataFrame, one_in: int = 1000) ->
     )
     all_menus = stats.size
     frequent = (F.col("baskets") >= 2) & (F.col("baskets") * one_in >= all_menus)
-    menus = _without_rare_products(menus, frequent)
-    pairs = checkpoint(pair_counts(menus).where(frequent))
+    # Stalls sell the same few products day after day, so equal menus become one with a count.
+    menus = _without_rare_products(menus, frequent).where(F.size("items") > 1)
+    menus = checkpoint(menus.groupBy(F.sort_array("items").alias("items")).count())
+    pairs = checkpoint(pair_counts(menus, weight=F.col("count")).where(frequent))
     triples = _triple_counts(menus, pairs).where(frequent)
 
     def described(sets: DataFrame, *members: str) -> DataFrame:

@@ -10,27 +10,30 @@ the order of popularity, which also settles equal scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallbook.functions.clock import day_literal
 from stallbook.operators.cooccurrence import pair_counts
-from stallbook.operators.joins import BYTES_PER_VALUE, fits_broadcast, lookup
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordering import numbered
 from stallbook.operators.selection import top_per_group
-from stallbook.schemas import DOUBLE, INT, LONG, schema_of
+from stallbook.schemas import DOUBLE, LONG, schema_of
 from stallbook.sources.catalogs import catalogued
-from stallbook.storage.scratch import checkpoint
+from stallbook.storage.scratch import checkpoint, measured_checkpoint
 
 PAIR = ["vendor_id", "product_id"]
-RANKED = schema_of(vendor_id=LONG, item=LONG, score=DOUBLE, rank_no=INT)
+SCORED = schema_of(vendor_id=LONG, item=LONG, score=DOUBLE)
 # Rounding makes equal scores tie in whichever order their terms were added.
 SCORE_DIGITS = 9
+BLOCK_ITEMS = 128
+SHARD_MENUS = 20_000
 MENUS_AT_A_TIME = 1024
 
 
@@ -45,60 +48,58 @@ def suggestions(sold: DataFrame, products: DataFrame, size: int = 5) -> DataFram
     )
     items = lookup(catalog.rows)
     # The catalog bounds the length of a menu.
-    menu = F.collect_list("item").alias("items")
-    menus = checkpoint(sold.join(items, "product_id").groupBy("vendor_id").agg(menu))
+    by_vendor = sold.join(items, "product_id").groupBy("vendor_id")
+    menus, stats = measured_checkpoint(by_vendor.agg(F.collect_list("item").alias("items")))
     shares = (
         pair_counts(menus, weight=1 / F.size("items"))
         .selectExpr("stack(2, low, high, high, low) AS (item, other)", "baskets")
         .join(items, "item")
         .selectExpr("item", "other", "baskets / sellers AS share")
     )
-    small_catalog = fits_broadcast(sold.sparkSession, catalog.size**2 * BYTES_PER_VALUE)
-    rank = _rank_by_matrix if small_catalog else _rank_by_join
-    ranked = rank(menus, shares, catalog.size, size)
+    finalists = _best_of_each_block(menus, stats.size, shares, catalog.size, size)
+    ranked = top_per_group(finalists, ["vendor_id"], [F.desc("score"), "item"], size, "rank_no")
     return ranked.join(items, "item").select("vendor_id", "rank_no", "product_id", "score")
 
 
-def _rank_by_matrix(menus: DataFrame, shares: DataFrame, width: int, size: int) -> DataFrame:
-    """Broadcast the shares as a matrix and let each task multiply its own menus with it."""
-    cells = shares.toArrow()
-    matrix = np.zeros((width, width))
-    matrix[cells["item"].to_numpy(), cells["other"].to_numpy()] = cells["share"].to_numpy()
-    everywhere = menus.sparkSession.sparkContext.broadcast(matrix)
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast(LONG), F.lit(parts - 1)))
+
+
+def _best_of_each_block(
+    menus: DataFrame, n_menus: int, shares: DataFrame, width: int, size: int
+) -> DataFrame:
+    """Every vendor's `size` best new items in each block of the catalog.
+
+    Each shard of menus meets each block's shares in a task of its own, as one matrix product. The
+    best of all are among the best of their blocks, so no other score has to be shuffled.
+    """
+    shards, blocks = max(1, ceil(n_menus / SHARD_MENUS)), max(1, ceil(width / BLOCK_ITEMS))
 
     # These are closures so that executors can run them without having this package installed.
-    def rank(some: pa.RecordBatch) -> pa.RecordBatch:
+    def best_new(some: pa.RecordBatch, items: np.ndarray, matrix: np.ndarray) -> pa.Table:
         menu_numbers = np.repeat(np.arange(len(some)), some["items"].value_lengths().to_numpy())
         on_menu = np.zeros((len(some), width))
         on_menu[menu_numbers, some["items"].flatten().to_numpy()] = 1
-        scores = np.where(on_menu, -1, (on_menu @ everywhere.value).round(SCORE_DIGITS))
+        scores = np.where(on_menu[:, items], -1, (on_menu @ matrix).round(SCORE_DIGITS))
         best = np.argsort(-scores, kind="stable")[:, :size]
         menu, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-        item = best[menu, place]
-        columns = [some["vendor_id"].take(menu), item, scores[menu, item], np.int32(place + 1)]
-        return pa.record_batch(columns, RANKED.names)
-
-    def rank_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), MENUS_AT_A_TIME):
-                yield rank(batch.slice(start, MENUS_AT_A_TIME))
-
-    return menus.mapInArrow(rank_all, RANKED)
-
-
-def _rank_by_join(menus: DataFrame, shares: DataFrame, width: int, size: int) -> DataFrame:
-    """Join the menus to the non-zero shares, for a catalog whose matrix is too large to send."""
-    on_menu = menus.select("vendor_id", F.explode("items").alias("item"))
-    votes = on_menu.join(lookup(shares), "item").selectExpr("vendor_id", "other AS item", "share")
-    # Of the products without a vote, only the most popular can reach the list.
-    popular = F.sequence(F.lit(0), F.least(F.size("items") + size, F.lit(width)) - 1)
-    scores = (
-        votes.union(menus.select("vendor_id", F.explode(popular), F.lit(0.0)))
-        .groupBy("vendor_id", "item")
-        .agg(F.bround(F.sum("share"), SCORE_DIGITS).alias("score"))
-        .join(on_menu, ["vendor_id", "item"], "left_anti")
-    )
-    return top_per_group(scores, ["vendor_id"], [F.desc("score"), "item"], size, "rank_no")
+        at = best[menu, place]
+        return pa.table([some["vendor_id"].take(menu), items[at], scores[menu, at]], SCORED.names)
+
+    def meet(key: tuple[pa.Scalar, ...], shard: pa.Table, block: pa.Table) -> pa.Table:
+        items = np.arange(key[1].as_py(), width, blocks)
+        matrix = np.zeros((width, len(items)))
+        if block.num_rows:
+            matrix[block["item"].to_numpy(), block["other"].to_numpy() // blocks] = block["share"]
+        found = [best_new(some, items, matrix) for some in shard.to_batches(MENUS_AT_A_TIME)]
+        return pa.concat_tables([to_arrow_schema(SCORED).empty_table(), *found])
+
+    shard = F.pmod(F.xxhash64("vendor_id"), F.lit(shards)).alias("shard")
+    asked = menus.select(shard, _each_of(blocks).alias("block"), "vendor_id", "items")
+    block = (F.col("other") % blocks).alias("block")
+    offered = shares.select(_each_of(shards).alias("shard"), block, "item", "other", "share")
+    meetings = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
+    return meetings.applyInArrow(meet, SCORED)
 
 
 def tested_suggestions(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stallbook.schemas import DOUBLE, LONG, schema_of
 
@@ -23,42 +26,47 @@ def pair_counts(baskets: DataFrame, weight: Column | None = None) -> DataFrame:
     have an integer `anchor`, pairs are counted separately for each.
 
     Every task multiplies the 0/1 basket-by-item matrix of its own rows with itself and emits
-    the non-zero totals, so thousands of baskets cost one row per pair and nothing is shuffled
-    beforehand.
+    each non-zero total once, so any number of baskets cost one row per pair and nothing is
+    shuffled beforehand.
     """
-    # Single precision is faster, and exact for the counts that one matrix can reach.
-    precision, total_type = (np.float32, LONG) if weight is None else (np.float64, DOUBLE)
+    anchor = F.col("anchor") if "anchor" in baskets.columns else F.lit(0)
+    weight = F.lit(1) if weight is None else weight
+    is_whole = isinstance(baskets.select(weight).schema[0].dataType, IntegralType)
+    total = F.rint(F.sum("baskets")).cast(LONG) if is_whole else F.sum("baskets")
 
     # These are closures so that executors can run them without having this package installed.
-    def count_run(run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def count_run(run: pa.RecordBatch) -> Iterator[pa.Table]:
         items, columns = np.unique(run["items"].flatten().to_numpy(), return_inverse=True)
         if len(run) > MAX_MATRIX_BASKETS or (len(items) > MAX_MATRIX_ITEMS and len(run) > 1):
             yield from count_run(run[: len(run) // 2])
             yield from count_run(run[len(run) // 2 :])
             return
         rows = np.repeat(np.arange(len(run)), run["items"].value_lengths().to_numpy())
-        matrix = np.zeros((len(run), len(items)), precision)
+        matrix = np.zeros((len(run), len(items)))
         matrix[rows, columns] = np.sqrt(run["weight"].to_numpy())[rows]
         together = np.triu(matrix.T @ matrix, 1)
         low, high = together.nonzero()
         anchors = np.full(len(low), run["anchor"][0].as_py())
-        totals = [anchors, items[low], items[high], together[low, high].astype(np.float64)]
-        yield pa.record_batch(totals, PAIR_TOTALS.names)
+        yield pa.table([anchors, items[low], items[high], together[low, high]], PAIR_TOTALS.names)
+
+    def runs_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        _, starts, lengths = np.unique(batch["anchor"], return_index=True, return_counts=True)
+        return map(batch.slice, starts, lengths)
+
+    def added(first: pa.Table, second: pa.Table) -> pa.Table:
+        pairs = pa.concat_tables([first, second]).group_by(PAIR_TOTALS.names[:3], use_threads=False)
+        return pairs.aggregate([("baskets", "sum")]).rename_columns(PAIR_TOTALS.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors = batch["anchor"].to_numpy()
-            _, starts, lengths = np.unique(anchors, return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                yield from count_run(batch.slice(start, length))
+        runs = chain.from_iterable(map(runs_of, batches))
+        for _, same_anchor in groupby(runs, key=lambda run: run["anchor"][0]):
+            yield from reduce(added, chain.from_iterable(map(count_run, same_anchor))).to_batches()
 
-    anchor = F.col("anchor") if "anchor" in baskets.columns else F.lit(0)
-    weight = F.lit(1) if weight is None else weight
     return (
         baskets.where(F.size("items") > 1)
         .select(anchor.cast(LONG).alias("anchor"), weight.cast(DOUBLE).alias("weight"), "items")
         .sortWithinPartitions("anchor")
         .mapInArrow(count, PAIR_TOTALS)
         .groupBy("anchor", "low", "high")
-        .agg(F.sum("baskets").cast(total_type).alias("baskets"))
+        .agg(total.alias("baskets"))
     )

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.models import expected_sales, forecast, name_clusters, pricing, queries, segments
-from stallbook.session import changed_settings
+from stallbook.models.recommendations import tested_suggestions as suggestions_after
 from stallbook.sources.dataset import Dataset
-from tests.support import NO_BROADCASTS, ask, groups_of, rows, sale, sales, vendors
+from tests.support import ask, groups_of, money, rows, sale, sales, vendors
 
 
 def within_one_edit(first, second):
@@ -209,7 +209,7 @@ def test_without_training_sales_every_estimate_is_zero(spark):
     assert rows(found, "transaction_id", "estimated_amount") == [(1, 0.0), (2, 0.0)]
 
 
-def menus(folder):
+def menus(folder, cut_off=queries.HOLD_OUT_MENUS_FROM, until=date.max):
     """Each vendor's catalogued products before the cut-off and from it on."""
     early, later = defaultdict(set), defaultdict(set)
     for vendor, product, day in ask(
@@ -219,7 +219,8 @@ def menus(folder):
         FROM sales JOIN pos_vendors USING (vendor_id) JOIN pos_products USING (product_id)
         """,
     ):
-        (early if day < queries.HOLD_OUT_MENUS_FROM else later)[vendor].add(product)
+        if day <= until:
+            (early if day < cut_off else later)[vendor].add(product)
     return early, later
 
 
@@ -229,8 +230,11 @@ def by_popularity(folder, early):
     return sorted(catalog, key=lambda product: (-sellers[product], product)), sellers
 
 
-@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS], ids=["by matrix", "by join"])
-def test_suggestions_match_brute_force(spark, on_all_inputs, limits):
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_ITEMS": 40, "SHARD_MENUS": 3}])
+def test_suggestions_match_brute_force(spark, on_all_inputs, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"stallbook.models.recommendations.{name}", limit)
+
     def check(folder):
         early, later = menus(folder)
         catalog, sellers = by_popularity(folder, early)
@@ -246,15 +250,50 @@ def test_suggestions_match_brute_force(spark, on_all_inputs, limits):
                 expected.append((vendor, rank, best, score, best in later[vendor]))
         assert rows(queries.menu_recommendations(spark, folder)) == expected
 
-    with changed_settings(spark, limits):
-        on_all_inputs(check)
+    on_all_inputs(check)
 
 
-def test_suggestions_are_taken_up_more_often_than_best_sellers(spark, medium_dir):
-    early, later = menus(medium_dir)
+@pytest.mark.parametrize(
+    ("cut_off", "until"),
+    [(date(2024, 1, 8), date(2024, 1, 31)), (queries.HOLD_OUT_MENUS_FROM, date(2099, 1, 1))],
+    ids=["within the training days", "on the held-out days"],
+)
+def test_suggestions_are_taken_up_more_often_than_best_sellers(spark, medium_dir, cut_off, until):
+    early, later = menus(medium_dir, cut_off, until)
     catalog, _ = by_popularity(medium_dir, early)
     naive_hits = sum(
         len(later[vendor].intersection([p for p in catalog if p not in menu][:5]))
         for vendor, menu in early.items()
     )
-    assert queries.menu_recommendations(spark, medium_dir).where("sold_later").count() > naive_hits
+    data = Dataset(spark, medium_dir)
+    known = data.sales.where(F.col("sale_date") <= until)
+    suggested = suggestions_after(known, data.vendors, data.products, cut_off)
+    assert suggested.where("sold_later").count() > naive_hits
+
+
+def test_equal_menus_each_count_and_so_do_menus_of_one_product(answer):
+    sold = {(1, 1): [1, 2, 10], (2, 1): [10, 2, 1, 1], (1, 2): [1, 2, 3], (3, 1): [1, 99]}
+    logged = [
+        sale(0, f"2024-03-0{day}T12:00:00", vendor, product)
+        for (vendor, day), menu in {**sold, (None, 1): [1, 3]}.items()
+        for product in menu
+    ]
+    catalog = [(number, None, None) for number in (1, 2, 3, 10)]
+    assert answer(queries.frequent_menu_sets, logged, pos_products=catalog) == [
+        ("1,10", 2, 2, 0.5),
+        ("1,2", 2, 3, 0.75),
+        ("1,2,10", 3, 2, 0.5),
+        ("2,10", 2, 2, 0.5),
+    ]
+
+
+def test_elasticity_uses_prices_from_half_to_twice_the_listed_one(answer):
+    # Product 1 sells half as much at twice the price. Both prices of product 3 round to 2.01.
+    sold = [(1, 4, 4), (1, 2, 4), (1, 1, 4), (1, 1, 4.01), (1, -1, -2)]
+    sold += [(2, 1, 2), (2, 1, 3), (3, 2, 4.01), (3, 1, 2.01)]
+    logged = [sale(number, "2024-03-01T12:00:00", 1, *line) for number, line in enumerate(sold)]
+    catalog = [(number, None, money(2)) for number in (1, 2, 3)]
+    assert answer(queries.price_elasticity, logged, pos_products=catalog) == [
+        (1, 3, 3, -1.0),
+        (2, 2, 2, 0.0),
+    ]

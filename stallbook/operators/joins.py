@@ -48,6 +48,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if small else "merge")
 
 
+def of_known_size(rows: DataFrame, size: int) -> DataFrame:
+    """A join's side of `size` rows of numbers, marked for broadcast if that is small enough."""
+    small = fits_broadcast(rows.sparkSession, size * len(rows.columns) * BYTES_PER_VALUE)
+    return F.broadcast(rows) if small else rows
+
+
 def narrowed(stored: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """At least the `stored` rows that match one of the `size` rows of `keys`.
 

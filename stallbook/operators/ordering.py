@@ -46,11 +46,11 @@ def numbered(
 
     Any `aggregates` over all rows come out of the same pass.
     """
-    sliced, stats = measured_checkpoint(
-        _in_slices(rows, order), last_slice=F.max("_slice"), **aggregates
-    )
-    earlier_slices = range(stats.last_slice or 0)
-    sizes = dict(sliced.groupBy("_slice").count().collect()) if earlier_slices else {}
+    # A histogram with more bins than there can be slices never merges two, so it counts exactly.
+    slice_sizes = F.histogram_numeric("_slice", F.lit(2**31 - 1))
+    sliced, stats = measured_checkpoint(_in_slices(rows, order), slices=slice_sizes, **aggregates)
+    sizes = {each: int(size) for each, size in stats.slices or ()}
+    earlier_slices = range(max(sizes, default=0))
     firsts = list(accumulate((sizes.get(each, 0) for each in earlier_slices), initial=after + 1))
     number = array_literal(firsts, "bigint")[F.col("_slice")] + F.col("_place")
     result = sliced.withColumn(name, number).drop("_slice", "_place")

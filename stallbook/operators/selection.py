@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import lookup
+
+BUCKET_BITS = 10
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int, name: str
@@ -19,6 +23,26 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
+def near_the_top(rows: DataFrame, by: Sequence[str], key: str, size: int) -> DataFrame:
+    """At least the `size` rows of each group with the highest integer `key`, and few others.
+
+    Counts per bucket of keys give each group an exact lower bound, without sorting any row.
+    """
+    bucket = F.col("_bucket")
+    marked = rows.withColumns({"_group": F.struct(*by), "_bucket": F.shiftright(key, BUCKET_BITS)})
+    counts = marked.groupBy("_group", bucket).count()
+    so_far = F.sum("count").over(Window.partitionBy("_group").orderBy(bucket.desc()))
+    floors = (
+        top_per_group(counts, ["_group"], [bucket.desc()], size, "_place")
+        .withColumn("_higher", so_far - F.col("count"))
+        .where(F.col("_higher") < size)
+        .groupBy("_group")
+        .agg(F.min(bucket).alias("_floor"))
+    )
+    above = marked.join(lookup(floors), "_group").where(bucket >= F.col("_floor"))
+    return above.select(*rows.columns)
+
+
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row along `order`."""
     return top_per_group(rows, [key], order, 1, "_place").drop("_place")

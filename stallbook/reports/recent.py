@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.selection import highest_rows, top_per_group
+from stallbook.operators.selection import highest_rows, near_the_top, top_per_group
 from stallbook.reports.filters import EVERYTHING, SalesFilter
 from stallbook.sources.catalogs import with_names
 from stallbook.storage.scratch import measured_checkpoint
@@ -46,9 +46,10 @@ def latest_sales(
             return top_per_group(rows, by, list(map(F.desc, load_order)), count, "row_no")
         return highest_rows(rows, load_order, count, "row_no")
 
-    selected = selection.apply(sales)
+    selected, places = selection.apply(sales), size + SPARE_PLACES
+    late_enough = near_the_top(selected, by, load_order[0], places) if by else selected
     shortlist, stats = measured_checkpoint(
-        _looked_up(newest(selected, size + SPARE_PLACES).drop("row_no"), vendors, products),
+        _looked_up(newest(late_enough, places).drop("row_no"), vendors, products),
         unknown=F.count_if("unknown"),
     )
     overrun = shortlist.where("unknown").groupBy(*by).count().where(F.col("count") > SPARE_PLACES)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stallbook.functions.literals import array_literal, one_row
-from stallbook.schemas import INT, LONG, TEXT, no_rows, schema_of
+from stallbook.schemas import LONG, TEXT, no_rows, schema_of
 from stallbook.storage.scratch import checkpoint
 from stallbook.storage.table import Snapshot, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+COMMITS_BETWEEN_COMPACTIONS = 32
 
 FOLDER_SIZES = schema_of(partition=TEXT, folder=TEXT, files=LONG, bytes=LONG)
 
@@ -52,22 +55,37 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     )
     if plan:
         small = [folder for partition in plan for folder in partition.folders]
-        rows = _one_task_per_file(table, stored.read_folders(small), plan)
-        merged = stored.write(rows, arranged=True)
+        merged = stored.write(_in_files(stored, plan), arranged=True)
         table.snapshot().publish(merged, replacing=small)
     return sizes.groupBy("partition").agg(F.sum("files").alias("files_before"))
 
 
-def _one_task_per_file(table: Table, rows: DataFrame, plan: list[Row]) -> DataFrame:
-    """Spread each partition's rows evenly over as many tasks as it needs files."""
-    shares, tasks = [], 0
-    for step in plan:
-        shares.append({"_partition": step.partition, "_first": tasks, "_tasks": step.files_needed})
-        tasks += step.files_needed
-    listed = F.inline(array_literal(shares, "struct<_partition:string,_first:int,_tasks:int>"))
-    task = F.col("_first") + F.pmod(F.xxhash64(*table.schema.names), F.col("_tasks"))
-    return (
-        rows.withColumn("_partition", table.partition_value().cast(TEXT))
-        .join(F.broadcast(one_row(table.spark, listed)), "_partition")
-        .repartitionById(tasks, task.cast(INT))
-    )
+def _in_files(stored: Snapshot, plan: list[Row]) -> DataFrame:
+    """Arrange each partition's rows into as many files as it needs.
+
+    Several files get disjoint ranges of the table's first column, so that lookups can skip most.
+    """
+    table, key = stored.table, stored.table.schema.names[0]
+    parts = [
+        stored.read_folders(each.folders).repartitionByRange(each.files_needed, key)
+        for each in plan
+        if each.files_needed > 1
+    ]
+    if single := [each for each in plan if each.files_needed == 1]:
+        rows = stored.read_folders([folder for each in single for folder in each.folders])
+        parts.append(rows.repartition(len(single), table.partition_value()))
+    return reduce(DataFrame.union, parts)
+
+
+def compact_when_due(tables: Iterable[Table]) -> None:
+    """Compact the tables that have had many commits since the last time.
+
+    A service calls this between its loads, which bounds the folders that a manifest lists by the
+    size of the data rather than by the time that the service has run.
+    """
+    for table in tables:
+        stored = table.snapshot()
+        if stored.version - stored.notes.get("compacted_at", 1) >= COMMITS_BETWEEN_COMPACTIONS:
+            compact(table)
+            compacted = table.snapshot()
+            compacted.publish([], notes={"compacted_at": compacted.version + 1})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stallbook.storage.scratch import measured_checkpoint
@@ -23,9 +23,18 @@ UNTIL_DRAINED: Trigger = {"availableNow": True}
 MERGE_SPANS = (8, 64, 512)
 
 
+def file_follower(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, whatever date they bear.
+
+    A backlog that is moved in keeps its old dates, and by default Spark would silently skip a
+    file that is a week older than the newest. Each file is read once, so it must arrive complete.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
+
+
 def follow_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear anywhere under `folder`, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return file_follower(spark).schema(schema).parquet(folder)
 
 
 def for_each_increment(

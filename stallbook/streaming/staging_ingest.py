@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.maintenance.compaction import compact_when_due
 from stallbook.plans.merge import add_transactions
 from stallbook.plans.steps import side_by_side
 from stallbook.schemas import SALE, TEXT, schema_of
 from stallbook.sources.staging_lines import bad_lines, classify_lines, records
 from stallbook.storage.scratch import checkpoint
 from stallbook.storage.table import Table
-from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, for_each_increment
+from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, file_follower, for_each_increment
 
 BAD_LINES = schema_of(file_name=TEXT, raw_line=TEXT)
 
 
 def follow_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The `raw_line`s of the files that appear under `folder`, each with its `file_name`."""
-    files = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
+    files = file_follower(spark).text(folder, lineSep="\n")
     return files.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
 
 
@@ -49,6 +50,7 @@ class StagingIngest:
             lambda: add_transactions(self.records, found, SALE.names),
             lambda: self._quarantine(lines, increment),
         )
+        compact_when_due([self.records, self.bad_lines])
 
     def _quarantine(self, lines: DataFrame, increment: int) -> None:
         stored = self.bad_lines.snapshot()

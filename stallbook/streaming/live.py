@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 from stallbook.functions.clock import distinct_days
 from stallbook.functions.literals import day_in
 from stallbook.functions.measures import average_ticket, sums, total_revenue
+from stallbook.operators.joins import lookup
 from stallbook.operators.selection import top_per_group
 from stallbook.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, TIME, schema_of
 from stallbook.session import changed_settings, is_local
 from stallbook.sources.sales import valid_sales
 from stallbook.storage.scratch import measured_checkpoint
-from stallbook.storage.table import Table, partition_of
+from stallbook.storage.table import Snapshot, Table, partition_of
 from stallbook.streaming.sinks import EVERY_MINUTE, Trigger, accumulate, for_each_increment
 
 SESSION_GAP = "INTERVAL 60 MINUTES"
@@ -138,8 +139,10 @@ class DailyFigures(LiveReport):
 class Leaderboard(LiveReport):
     """The best-earning catalogued vendors of each day.
 
-    A refund can push a leader off the board, so every vendor's daily total is kept and the
-    days that an increment touches are ranked again. `vendors` reads the current catalog.
+    A refund can push a leader off the board, so every vendor's daily total is kept. An increment
+    ranks just the vendors that it touches against the stored leaders. All vendors of a day are
+    ranked again only if a leader has lost revenue or the catalog, which `vendors` reads, has
+    changed since.
     """
 
     def __init__(
@@ -164,18 +167,45 @@ class Leaderboard(LiveReport):
 
     def _rank_changed_days(self) -> None:
         board, totals = self.board.snapshot(), self.totals.snapshot()
-        ranked = self.totals.snapshot(board.notes.get("totals_version", 1))
-        days = set(map(partition_of, totals.folders - ranked.folders))
+        fresh = totals.folders - self.totals.snapshot(board.notes.get("totals_version", 1)).folders
+        days = set(map(partition_of, fresh))
         if not days:
             return
-        standings = self._per_vendor_and_day(totals.read(days)).join(self.vendors(), "vendor_id")
+        vendors = self.vendors()
+        (catalog,) = vendors.agg(F.bit_xor(F.xxhash64("vendor_id"))).first()
+        ranked = set(board.notes.get("days", ()) if board.notes.get("catalog") == catalog else ())
+
+        contenders, upset = self._contenders(board, totals, fresh & totals.folders_of(ranked))
+        everyone = self._per_vendor_and_day(totals.read((days - ranked) | upset))
+        standings = contenders.unionByName(everyone).join(vendors, "vendor_id")
         order = [F.desc("revenue"), "vendor_id"]
         leaders = top_per_group(standings, ["sale_date"], order, self.size, "rank_no")
         board.commit(
             board.read().where(~day_in("sale_date", days)).unionByName(leaders),
             replacing=board.folders,
-            notes={"totals_version": totals.version},
+            notes={"totals_version": totals.version, "catalog": catalog, "days": [*ranked | days]},
+        )
+
+    @staticmethod
+    def _contenders(
+        board: Snapshot, totals: Snapshot, fresh: Collection[str]
+    ) -> tuple[DataFrame, set[str]]:
+        """The totals of the leaders and of the vendors in the `fresh` folders.
+
+        Days on which a leader has lost revenue are left out, and returned beside them.
+        """
+        touched, days = totals.read_folders(fresh), set(map(partition_of, fresh))
+        if not days:
+            return touched, days
+        cell = ["vendor_id", "sale_date"]
+        leaders = board.read().where(day_in("sale_date", days))
+        cells = leaders.unionByName(touched.select(*cell), allowMissingColumns=True)
+        before = lookup(cells.groupBy(*cell).agg(F.max("revenue").alias("before")))
+        standings, stats = measured_checkpoint(
+            totals.read(days).join(before, cell).groupBy(*cell, "before").agg(*sums("revenue")),
+            upset=distinct_days(F.when(F.col("revenue") < F.col("before"), F.col("sale_date"))),
         )
+        return standings.where(~day_in("sale_date", stats.upset)).drop("before"), set(stats.upset)
 
     def read(self) -> DataFrame:
         return self.board.read()

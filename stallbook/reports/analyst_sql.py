@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import ParseException
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame
 
 from stallbook.plans.warehouse import Warehouse
 
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+# Quotes and comments are matched, and kept, so that a semicolon inside them is passed over.
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?>[\s;]|{_COMMENT})*\Z", re.DOTALL)
+
 
 class NotAQueryError(ValueError):
     """The text is not one read-only query."""
@@ -26,7 +32,7 @@ def run_sql(warehouse: Warehouse, text: str, values: Sequence = ()) -> DataFrame
     tables = warehouse.star().tables()
     tables["dim_time"] = tables["dim_time"].selectExpr("*", "sale_time AS timestamp")
     views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    body = _CLOSING_SEMICOLON.sub(r"\1", text).replace("{", "{{").replace("}", "}}")
     try:
         return warehouse.spark.sql(f"WITH {views} (\n{body}\n)", args=list(values), **tables)
     except ParseException as error:

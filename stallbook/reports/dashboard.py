@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,10 @@ from stallbook.functions.measures import active_vendors, subtotals, totals_of_su
 from stallbook.operators.joins import lookup
 from stallbook.plans.steps import side_by_side
 from stallbook.plans.warehouse import Warehouse
-from stallbook.reports import kpis, listings, revenue
+from stallbook.reports import kpis, listings, revenue, saved_filters
 from stallbook.reports.filters import EVERYTHING, SalesFilter, named
 from stallbook.reports.recent import RECENT_SALES, latest_sales
-from stallbook.schemas import LONG
+from stallbook.schemas import LONG, TEXT
 from stallbook.storage.scratch import checkpoint
 
 NEWEST_FACTS = 1_000_000
@@ -61,6 +62,18 @@ class Dashboard:
         self._catalogued_only = catalogued_only
         self._catalogs = {"vendor": self.star.dim_vendor, "product": self.star.dim_product}
 
+    @classmethod
+    def of_saved(cls, spark: SparkSession, warehouse: str, saved: Mapping) -> Dashboard:
+        """The dashboard under one saved selection, read by the rules of the page's sidebar.
+
+        Two dates are a range. Failing that, a `single_day` is one. Anything else, half a range
+        included, means all dates. A null or empty list of names restricts nothing.
+        """
+        ends = (saved.get("date_start"), saved.get("date_end"))
+        days = SalesFilter(*(ends if all(ends) else [saved.get("single_day")] * 2))
+        names = {key: saved.get(key) or () for key in ("vendor_names", "product_names")}
+        return cls(spark, warehouse, days, **names, catalogued_only=False)
+
     @cached_property
     def _picked(self) -> DataFrame:
         """The facts under the selection and the picked names; other days are not even listed."""
@@ -175,6 +188,19 @@ class Dashboard:
         return _chart(panel, pairs, *(f"{catalog}_id" for catalog in catalogs))
 
 
+def saved_dashboards(warehouse: Warehouse, filters: DataFrame) -> DataFrame:
+    """The totals and revenue charts of a whole table of saved selections, from one scan.
+
+    Days before the earliest selection and after the latest are not even listed.
+    """
+    star = warehouse.star()
+    ends = (F.min("range_start").cast(TEXT), F.max("range_end").cast(TEXT))
+    first, last = saved_filters.with_date_range(filters, date.min, date.max).agg(*ends).first()
+    facts = star.snapshots["fact_sales"]
+    sales = facts.read(day for day in facts.partitions if first and first <= day <= last)
+    return saved_filters.charts_per_filter(filters, sales, star.dim_vendor, star.dim_product)
+
+
 def _chart(panel: str, cells: DataFrame, *keys: str) -> DataFrame:
     bars = cells.groupBy(*keys).agg(F.sum("amount").alias("revenue"))
     return _items(panel, bars, keys, "revenue")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.plans.queries import loaded_warehouse
 from stallbook.reports import kpis, listings, revenue, saved_filters
 from stallbook.reports.analyst_sql import run_sql
-from stallbook.reports.dashboard import Dashboard
+from stallbook.reports.dashboard import Dashboard, saved_dashboards
 from stallbook.reports.filters import SalesFilter, sales_by_selection
 from stallbook.reports.recent import latest_sales
 from stallbook.sources.dataset import Dataset
@@ -177,3 +177,9 @@ def sql_parameterized(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure and chart value of the dashboard as it opens on a freshly loaded star."""
     return Dashboard(spark, loaded_warehouse(Dataset(spark, data_dir)).location).page()
+
+
+def dashboard_by_saved_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals and the four revenue charts of a freshly loaded star, per saved selection."""
+    data = Dataset(spark, data_dir)
+    return saved_dashboards(loaded_warehouse(data), data.saved_filters)

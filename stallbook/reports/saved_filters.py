@@ -8,18 +8,19 @@ the year), and a sale looks up its own three keys in an ordinary equi-join.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import day_literal
-from stallbook.functions.measures import or_zero, total_transactions
+from stallbook.functions.measures import or_zero, revenue, sums, total_transactions
 from stallbook.operators.joins import lookup
 from stallbook.reports.kpis import FIGURES
 from stallbook.reports.listings import date_span
 from stallbook.reports.recent import RECENT_SALES, latest_sales
 from stallbook.schemas import LONG
-from stallbook.sources.catalogs import CATALOGS, catalog_entries, per_catalog
+from stallbook.sources.catalogs import CATALOGS, catalog_entries, catalogued, per_catalog
 from stallbook.storage.scratch import checkpoint
 
 DAYS_IN_LEAP_YEAR = 366
@@ -158,6 +159,37 @@ def figures_per_filter(
     )
 
 
+def charts_per_filter(
+    filters: DataFrame, sales: DataFrame, vendors: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Every selection's `total_transactions` and `revenue`, by `panel` and `item`.
+
+    The panels are 'day', 'vendor', 'product' and 'pair', which show only catalogued ids, and
+    'total', which is there even if the selection keeps nothing.
+    """
+    grains = [["filter_id", "sale_date"], ["filter_id", "vendor_id", "product_id"]]
+    cells = checkpoint(
+        matches(filters, sales, vendors, products)
+        .groupingSets(grains, "filter_id", "sale_date", "vendor_id", "product_id")
+        .agg(total_transactions(), revenue())
+    )
+    days, pairs = cells.where("sale_date IS NOT NULL"), cells.where("sale_date IS NULL")
+    zeros = filters.selectExpr("filter_id", "0 AS total_transactions", "0 AS revenue")
+
+    def panel(name: str, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        labels = (F.lit(name).alias("panel"), F.concat_ws("/", *keys).alias("item"))
+        return rows.groupBy("filter_id", *labels).agg(*sums("total_transactions", "revenue"))
+
+    panels = [
+        panel("total", days.unionByName(zeros, allowMissingColumns=True), F.lit("all")),
+        panel("day", days, "sale_date"),
+        panel("vendor", pairs.join(vendors, "vendor_id", "left_semi"), "vendor_id"),
+        panel("product", pairs.join(products, "product_id", "left_semi"), "product_id"),
+        panel("pair", catalogued(pairs, vendors, products), "vendor_id", "product_id"),
+    ]
+    return reduce(DataFrame.union, panels)
+
+
 def recent_per_filter(
     filters: DataFrame,
     sales: DataFrame,

@@ -151,20 +151,23 @@ def test_one_selection_governs_the_whole_page_and_nothing_is_written(spark, star
     assert set(Path(star.location).rglob("*")) == files
 
 
+# The sample in FIXTURES.md, section 2: five prices, and thirty sales as vendor, product, quantity.
+SAMPLE_PRICES = [5.0, 8.0, 4.0, 6.5, 7.0]
+SAMPLE_SALES = [
+    (3, 3, 4), (1, 3, 1), (2, 5, 4), (5, 3, 4), (3, 2, 4), (2, 2, 2),
+    (2, 3, 3), (4, 4, 5), (3, 2, 3), (5, 5, 1), (5, 2, 2), (5, 2, 1),
+    (4, 2, 2), (4, 3, 1), (4, 4, 5), (3, 2, 4), (1, 3, 1), (1, 4, 3),
+    (2, 3, 2), (5, 4, 2), (1, 5, 3), (1, 5, 1), (4, 3, 1), (4, 4, 4),
+    (3, 2, 5), (2, 2, 2), (1, 4, 5), (5, 1, 2), (5, 5, 5), (4, 5, 2),
+]
+
+
 def test_the_page_for_half_a_minute_of_trade(spark, tmp_path, monkeypatch):
-    # Five prices, and thirty sales a second apart as three digits each: vendor, product, quantity.
-    prices = [5.0, 8.0, 4.0, 6.5, 7.0]
-    trade = """
-        334 131 254 534 324 222 233 445 323 551
-        522 521 422 431 445 324 131 143 232 542
-        153 151 431 444 325 222 145 512 555 452
-    """
     logged = []
-    for number, digits in enumerate(trade.split(), start=1):
-        _, product, quantity = map(int, digits)
-        amount = quantity * prices[product - 1]
-        logged.append(sale(number, f"2026-05-11T17:54:{20 + number}", *map(int, digits), amount))
-    catalogs = (vendors(spark, *"ABCDE"), products(spark, *prices))
+    for number, (vendor, product, quantity) in enumerate(SAMPLE_SALES, start=1):
+        time, amount = f"2026-05-11T17:54:{20 + number}", quantity * SAMPLE_PRICES[product - 1]
+        logged.append(sale(number, time, vendor, product, quantity, amount))
+    catalogs = (vendors(spark, *"ABCDE"), products(spark, *SAMPLE_PRICES))
     load(Warehouse(spark, str(tmp_path)), log(spark, *logged), *catalogs)
 
     monkeypatch.setattr("stallbook.reports.dashboard.NEWEST_FACTS", 25)
@@ -201,6 +204,12 @@ def test_sql_in_the_operational_databases_style_runs_unchanged(star):
     ]
 
 
+@pytest.mark.parametrize("ending", ["; -- that's all", ";; /* x; */\n", " /* ' */ ; -- a\n-- b"])
+def test_only_comments_may_follow_the_closing_semicolon(star, ending):
+    text = f"SELECT count(*), 'it\\'s; -- kept' FROM fact_sales{ending}"
+    assert in_order(run_sql(star, text)) == [(8, "it's; -- kept")]
+
+
 def test_quotes_and_braces_in_sql_are_only_data(star):
     text = "SELECT count(*), '{x}?' FROM dim_vendor WHERE vendor_name = ? -- trailing comment"
     assert in_order(run_sql(star, text, ["x' OR '1'='1"])) == [(0, "{x}?")]
@@ -215,6 +224,7 @@ def test_quotes_and_braces_in_sql_are_only_data(star):
         "WITH one AS (SELECT 1) INSERT INTO dim_vendor SELECT 9, 'x'",
         "FROM dim_vendor INSERT INTO dim_vendor SELECT *",
         "SELECT 1); DROP TABLE fact_sales; (SELECT 1",
+        "SELECT 1; /* a */ DROP TABLE fact_sales /* b */",
         "SET spark.sql.shuffle.partitions = 1",
     ],
 )

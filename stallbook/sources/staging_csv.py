@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField
 
 from stallbook.schemas import LINE_VALUES, LONG, TEXT, TRANSACTIONS, no_rows, schema_of
 from stallbook.storage.files import Location
@@ -21,7 +22,7 @@ _DIALECT = {
 }
 # A file with quoted line breaks cannot be split among readers, so its length is bounded.
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 4_000_000}
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 
 def as_file_rows(transactions: DataFrame) -> DataFrame:
@@ -36,15 +37,34 @@ def write_staged(transactions: DataFrame, folder: str) -> DataFrame:
     return read_staged(rows.sparkSession, folder)
 
 
-def read_staged(spark: SparkSession, folder: str, **folder_columns: DataType) -> DataFrame:
+def read_staged(
+    spark: SparkSession, folder: str, *, header: bool = True, **folder_columns: DataType
+) -> DataFrame:
     """Read staged transactions back; an empty `sold_at` reads as null.
 
-    `folder_columns` declares values to take from `name=value` folder names. For files of
-    unknown origin or condition, use `staging_lines` instead.
+    A file that does not start with the header is an error. With `header` off, files need none and
+    may end their lines in CRLF, and a header line is skipped wherever it stands.
+
+    `folder_columns` declares values to take from `name=value` folder names. For files that may be
+    damaged, use `staging_lines` instead.
     """
     result = schema_of(TRANSACTIONS, **folder_columns)
     if not Location(spark, folder).exists():
         return no_rows(spark, result)
-    declared = schema_of(FILE_SCHEMA, **folder_columns)
-    rows = spark.read.schema(declared).options(**READ_OPTIONS).csv(folder)
+    fields = FILE_SCHEMA if header else schema_of(**dict.fromkeys(FILE_SCHEMA.names, TEXT))
+    declared = schema_of(fields, **folder_columns)
+    rows = spark.read.schema(declared).options(**READ_OPTIONS).csv(folder, header=header)
+    if not header:
+        rows = (
+            rows.withColumn("amount", F.nullif(F.rtrim("amount", F.lit("\r")), F.lit("")))
+            .where(F.concat_ws(",", *FILE_SCHEMA.names) != HEADER)
+            .withColumns({field.name: _strictly_typed(field) for field in FILE_SCHEMA})
+        )
     return rows.select(*declared.names).toDF(*result.names)
+
+
+def _strictly_typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    complaint = F.concat(F.lit(f"a staging file has an unreadable {field.name}: "), text)
+    refusal = F.when(text.isNotNull(), F.raise_error(complaint))
+    return F.coalesce(text.try_cast(field.dataType), refusal)

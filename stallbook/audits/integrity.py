@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import or_zero
+from stallbook.plans.merge import last_key
 from stallbook.plans.warehouse import Star
 
 UNIQUE_COLUMNS = {
@@ -38,7 +39,8 @@ def key_violations(star: Star) -> DataFrame:
         for column in UNIQUE_COLUMNS[name]:
             checks[f"{column}_repeated"] = F.count("*") - F.count_distinct(column)
         if key := SURROGATE_KEYS.get(name):
-            checks[f"{key}_out_of_sequence"] = F.count_if(~F.col(key).between(1, size))
+            handed_out = F.col(key).between(1, last_key(star.snapshots[name]))
+            checks[f"{key}_out_of_sequence"] = F.count_if(~handed_out)
         findings.append(_counted(name, rows, checks))
 
     for dimension, keys in REFERENCES.items():

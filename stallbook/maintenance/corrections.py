@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import or_zero
 from stallbook.operators.joins import lookup
 from stallbook.operators.ordering import numbered
-from stallbook.plans.merge import row_count, stored_near
+from stallbook.plans.loaded_ids import caught_up
+from stallbook.plans.merge import last_key, stored_near
 from stallbook.plans.steps import side_by_side
 from stallbook.plans.time_dimension import add_times
 from stallbook.plans.warehouse import Warehouse, fact_notes
@@ -23,12 +26,14 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Make each transaction's last valid delivery its fact, and return what that changed.
 
     The result has `transaction_id`, `outcome` ('inserted' or 'updated') and `previous_amount`.
-    An updated fact keeps its `sale_id`. Only days that hold an outdated fact are rewritten, in
-    the same commit that adds the new rows, so a fact that changes date is never on two days.
+    An updated fact keeps its `sale_id`. Only days that hold a delivered id are read. Those with an
+    outdated fact are rewritten, in the same commit that adds the new rows, so a fact that changes
+    date is never on two days.
     """
     facts = warehouse.create().fact_sales.snapshot()
+    loaded_ids = caught_up(warehouse.loaded_ids, facts)
     changes, stats = measured_checkpoint(
-        _changes(facts, deliveries),
+        _changes(facts, loaded_ids, deliveries),
         days=distinct_days(),
         outdated_days=distinct_days("previous_date"),
         gained=or_zero(F.sum("amount")) - or_zero(F.sum("previous_amount")),
@@ -36,15 +41,17 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     )
     if stats.size:
         updated, new = changes.where("outcome = 'updated'"), changes.where("outcome = 'inserted'")
-        times, inserted, outdated_ids = side_by_side(
+        moved = updated.where(F.col("sale_date") != F.col("previous_date"))
+        times, inserted, outdated_ids, _ = side_by_side(
             warehouse.spark,
             lambda: add_times(warehouse.dim_time, changes, stats.size, stats.days),
-            lambda: numbered(new, ["transaction_id"], "sale_id", after=row_count(facts)),
+            lambda: numbered(new, ["transaction_id"], "sale_id", after=last_key(facts)),
             lambda: lookup(updated.select("transaction_id")),
+            lambda: loaded_ids.commit(moved),
         )
         outdated = facts.folders_of(stats.outdated_days)
         kept = facts.read_folders(outdated).join(outdated_ids, "transaction_id", "left_anti")
-        fresh = updated.unionByName(inserted.rows).join(times.rows, "sale_time")
+        fresh = times.joined_to(updated.unionByName(inserted.rows))
         notes = fact_notes(facts, inserted.size, stats.gained, stats.highest_id)
         facts.commit(
             kept.unionByName(fresh.select(*FACT_SALES.names)),
@@ -55,11 +62,20 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return changes.select("transaction_id", "outcome", "previous_amount")
 
 
-def _changes(facts: Snapshot, deliveries: DataFrame) -> DataFrame:
+def _days_holding(facts: Snapshot, loaded_ids: Snapshot, batch: DataFrame) -> Snapshot:
+    """Only those days of the `facts` on which a transaction of `batch` may be filed."""
+    listed = stored_near(loaded_ids, batch).join(batch, "transaction_id", "left_semi")
+    days, undated = listed.agg(distinct_days(), F.count_if(F.col("sale_date").isNull())).first()
+    # Ids that were stored without their day could be anywhere.
+    return facts if undated else replace(facts, folders=frozenset(facts.folders_of(days)))
+
+
+def _changes(facts: Snapshot, loaded_ids: Snapshot, deliveries: DataFrame) -> DataFrame:
     """The last valid deliveries that are new or differ from their stored fact."""
     latest = checkpoint(last_deliveries(valid_sales(deliveries)).select(*DATED_SALE.names))
     values = F.struct(*DATED_SALE.names)
-    stored = stored_near(facts, latest).select("transaction_id", "sale_id", values.alias("before"))
+    nearby = stored_near(_days_holding(facts, loaded_ids, latest), latest)
+    stored = nearby.select("transaction_id", "sale_id", values.alias("before"))
     return (
         latest.join(stored, "transaction_id", "left")
         .where(~values.eqNullSafe(F.col("before")))

@@ -8,7 +8,7 @@ any point and simply be run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,10 +19,10 @@ from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import total_revenue
 from stallbook.operators.ordering import Numbered, numbered
 from stallbook.plans.loaded_ids import caught_up
-from stallbook.plans.merge import add_catalog_entries, row_count, stored_near
+from stallbook.plans.merge import add_catalog_entries, last_key, stored_near
 from stallbook.plans.rejects import quarantine
 from stallbook.plans.steps import side_by_side
-from stallbook.plans.time_dimension import add_times
+from stallbook.plans.time_dimension import key_times
 from stallbook.plans.warehouse import Warehouse, fact_notes
 from stallbook.schemas import DATED_SALE
 from stallbook.sources.sales import as_transactions, first_deliveries, with_sale_time
@@ -41,6 +41,13 @@ class LoadResult(NamedTuple):
     new_facts: int
 
 
+class Batch(NamedTuple):
+    """Parsed transactions; `stats` has their `size`, their `days` and how many are `unusable`."""
+
+    rows: DataFrame
+    stats: Stats
+
+
 def load(
     warehouse: Warehouse,
     transactions: DataFrame,
@@ -56,47 +63,65 @@ def load(
     that there are none such, which saves a shuffle. `on_written` is called once the
     dimensions ('dim_time') and once the facts ('fact_sales') are safely stored.
     """
-    facts = warehouse.create().fact_sales.snapshot()
-    loaded_ids = caught_up(warehouse.loaded_ids, facts)
-    batch, stats = _read_once(as_transactions(transactions))
-    sales = batch.where("sale_time IS NOT NULL").drop("sold_at")
+    batch, catalogs = read_once(transactions), catalog_steps(warehouse, vendors, products)
+    return load_batch(warehouse, batch, catalogs, unique_ids=unique_ids, on_written=on_written)
+
+
+def read_once(transactions: DataFrame) -> Batch:
+    """The parsed source, fixed so that every table is loaded from the same rows."""
+    unusable = F.col("sale_time").isNull()
+    timed = with_sale_time(as_transactions(transactions))
+    timed = timed.withColumn("sold_at", F.when(unusable, F.col("sold_at")))
+    return Batch(*measured_checkpoint(timed, days=distinct_days(), unusable=F.count_if(unusable)))
+
+
+def catalog_steps(
+    warehouse: Warehouse, vendors: DataFrame | None, products: DataFrame | None
+) -> list[Callable[[], None]]:
+    """One step for each catalog that is given, which adds its unseen entries."""
     catalogs = ((warehouse.dim_vendor, vendors), (warehouse.dim_product, products))
+    return [partial(add_catalog_entries, dim, rows) for dim, rows in catalogs if rows is not None]
 
+
+def load_batch(
+    warehouse: Warehouse,
+    batch: Batch,
+    catalogs: Sequence[Callable[[], None]] = (),
+    *,
+    unique_ids: bool = False,
+    on_written: Callable[[str], None] = lambda table_name: None,
+) -> LoadResult:
+    """The `load` of transactions that are already fixed, with any `catalog_steps` beside it."""
+    facts = warehouse.create().fact_sales.snapshot()
+    loaded_ids = caught_up(warehouse.loaded_ids, facts)
+    sales = batch.rows.where("sale_time IS NOT NULL").drop("sold_at")
     rejected, times, new, *_ = side_by_side(
         warehouse.spark,
-        lambda: quarantine(warehouse.rejects, batch) if stats.unusable else 0,
-        partial(add_times, warehouse.dim_time, sales, stats.size, stats.days),
-        partial(_next_facts, loaded_ids, sales, unique_ids),
-        *(partial(add_catalog_entries, dim, rows) for dim, rows in catalogs if rows is not None),
+        lambda: quarantine(warehouse.rejects, batch.rows) if batch.stats.unusable else 0,
+        partial(key_times, warehouse.dim_time, sales, batch.stats.size, batch.stats.days),
+        partial(_next_facts, loaded_ids, sales, unique_ids, last_key(facts)),
+        *catalogs,
+    )
+
+    # The files of the facts are drafted meanwhile, but are no part of the table until published.
+    drafts = (
+        lambda: facts.write(times.joined_to(new.rows), at_most=new.size),
+        lambda: loaded_ids.write(new.rows, arranged=True),
     )
+    _, *drafted = side_by_side(warehouse.spark, times.store, *(drafts if new.size else ()))
     on_written("dim_time")
 
     if new.size:
         notes = fact_notes(facts, new.size, new.stats.revenue, new.stats.highest_id)
-        fact_folders, id_folders = side_by_side(
-            warehouse.spark,
-            lambda: facts.write(times.joined_to(new.rows), at_most=new.size),
-            lambda: loaded_ids.write(new.rows, arranged=True),
-        )
-        facts.publish(fact_folders, notes=notes)
-        loaded_ids.publish(id_folders, notes=notes)
+        for table, folders in zip((facts, loaded_ids), drafted):
+            table.publish(folders, notes=notes)
     on_written("fact_sales")
 
     log.info("loaded %d sales and %d instants; rejected %d rows", new.size, times.added, rejected)
     return LoadResult(rejected, times.added, new.size)
 
 
-def _read_once(transactions: DataFrame) -> tuple[DataFrame, Stats]:
-    """The parsed source, fixed so that every table is loaded from the same rows.
-
-    It comes with its `size`, its `days` and the number of rows whose time is `unusable`.
-    """
-    unusable = F.col("sale_time").isNull()
-    timed = with_sale_time(transactions).withColumn("sold_at", F.when(unusable, F.col("sold_at")))
-    return measured_checkpoint(timed, days=distinct_days(), unusable=F.count_if(unusable))
-
-
-def _next_facts(loaded_ids: Snapshot, sales: DataFrame, unique_ids: bool) -> Numbered:
+def _next_facts(loaded_ids: Snapshot, sales: DataFrame, unique_ids: bool, after: int) -> Numbered:
     """The unloaded sales under the next `sale_id`s."""
     firsts = sales if unique_ids else first_deliveries(sales)
     unloaded = firsts.join(stored_near(loaded_ids, sales), "transaction_id", "left_anti")
@@ -104,7 +129,7 @@ def _next_facts(loaded_ids: Snapshot, sales: DataFrame, unique_ids: bool) -> Num
         unloaded.select(*DATED_SALE.names),
         ["transaction_id"],
         "sale_id",
-        after=row_count(loaded_ids),
+        after=after,
         revenue=total_revenue(),
         highest_id=F.max("transaction_id"),
     )

@@ -2,13 +2,15 @@
 
 Facts are filed by day, and a replay may carry any date, so looking among the facts would open
 every one of their files. Here each load adds a few narrow files with tight id ranges.
+
+Each id is listed with the day of its fact. A correction that moves a fact lists it again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stallbook.plans.merge import row_count
+from stallbook.plans.merge import last_key, row_count
 from stallbook.storage.table import Snapshot, Table
 
 
@@ -20,6 +22,8 @@ def caught_up(loaded_ids: Table, facts: Snapshot) -> Snapshot:
     stored = loaded_ids.snapshot()
     if row_count(stored) >= row_count(facts):
         return stored
-    missing = facts.read().where(F.col("sale_id") > row_count(stored))
+    missing = facts.read()
+    if row_count(stored):
+        missing = missing.where(F.col("sale_id") > last_key(stored))
     stored.commit(missing.repartitionByRange("transaction_id"), notes=facts.notes, arranged=True)
     return loaded_ids.snapshot()

@@ -15,10 +15,15 @@ from stallbook.storage.table import Snapshot, Table
 
 
 def row_count(stored: Snapshot) -> int:
-    """The size of a catalog or star table. Surrogate keys have no gaps, so it is the last key."""
+    """The size of a catalog or star table."""
     return stored.notes.get("rows", 0)
 
 
+def last_key(stored: Snapshot) -> int:
+    """The last surrogate key handed out. Only a migration leaves gaps among them."""
+    return row_count(stored) + stored.notes.get("skipped_keys", 0)
+
+
 def highest_id_with(stored: Snapshot, offered: int) -> int:
     """The highest transaction id in a table once it also holds `offered`."""
     return max(offered, stored.notes.get("highest_id", offered))
@@ -66,4 +71,4 @@ def add_catalog_entries(catalog: Table, entries: DataFrame) -> None:
         first_per_key(offered, key, attributes).join(stored.read(), key, "left_anti")
     )
     if stats.size:
-        stored.commit(new, notes={"rows": row_count(stored) + stats.size})
+        stored.commit(new, notes={"rows": row_count(stored) + stats.size}, arranged=True)

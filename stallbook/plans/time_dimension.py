@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.clock import calendar_fields
 from stallbook.functions.literals import day_in, time_in
-from stallbook.operators.joins import narrowed
+from stallbook.operators.joins import narrowed, of_known_size
 from stallbook.operators.ordering import numbered
-from stallbook.plans.merge import row_count
+from stallbook.plans.merge import last_key, row_count
 from stallbook.schemas import TEXT
 from stallbook.storage.scratch import measured_checkpoint
 from stallbook.storage.table import Table
@@ -23,11 +24,15 @@ HOT_SHARE = 1 / 10_000
 
 
 class TimeKeys(NamedTuple):
-    """The `time_id` of each `sale_time` in a batch, how many were `added`, and the `hot` ones."""
+    """The `time_id` of each `sale_time` in a batch, how many are `added`, and the `hot` ones.
+
+    The added keys hold only once `store` has been called.
+    """
 
     rows: DataFrame
     added: int
     hot: list[str]
+    store: Callable[[], None]
 
     def joined_to(self, sales: DataFrame) -> DataFrame:
         """Give each of the batch's `sales` its `time_id`.
@@ -41,7 +46,14 @@ class TimeKeys(NamedTuple):
 
 
 def add_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str]) -> TimeKeys:
-    """Give the unseen instants of `sales` the next keys in time order, and store them.
+    """`key_times`, stored at once."""
+    times = key_times(dim_time, sales, size, days)
+    times.store()
+    return times
+
+
+def key_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str]) -> TimeKeys:
+    """Give the unseen instants of `sales` the next keys in time order.
 
     There are at most `size` sales, all on `days`. Only those days of the table are read.
     """
@@ -56,17 +68,18 @@ def add_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str
     )
     keys = instants.where("time_id IS NOT NULL").drop("count")
     if not stats.unseen:
-        return TimeKeys(keys, 0, stats.hot)
+        return TimeKeys(of_known_size(keys, stats.size), 0, stats.hot, store=lambda: None)
 
     unseen = instants.where("time_id IS NULL").select("sale_time")
-    new = numbered(unseen, ["sale_time"], "time_id", after=row_count(stored))
+    new = numbered(unseen, ["sale_time"], "time_id", after=last_key(stored))
     notes = {"rows": row_count(stored) + new.size}
-    stored.commit(_with_calendar(new.rows), notes=notes, arranged=True)
+    store = partial(stored.commit, with_calendar(new.rows), notes=notes, arranged=True)
     keys = new.rows if new.size == stats.size else keys.unionByName(new.rows)
-    return TimeKeys(keys, new.size, stats.hot)
+    return TimeKeys(of_known_size(keys, stats.size), new.size, stats.hot, store)
 
 
-def _with_calendar(times: DataFrame) -> DataFrame:
+def with_calendar(times: DataFrame) -> DataFrame:
+    """Add the calendar columns of the dimension to rows that have a `sale_time`."""
     time = F.col("sale_time")
     day = F.to_date(time)
     return times.withColumns(

@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.plans.merge import highest_id_with, row_count
-from stallbook.schemas import DIM_TIME, FACT_SALES, LOADED_IDS, PRODUCTS, REJECTS, VENDORS
+from stallbook import schemas
+from stallbook.plans.merge import highest_id_with, last_key, row_count
 from stallbook.storage.table import MissingTableError, Snapshot, Table
 
 STAR_TABLES = ("dim_vendor", "dim_product", "dim_time", "fact_sales")
+SIDE_TABLES = ("rejects", "loaded_ids", "loaded_ranges")
 
 
 class WarehouseNotLoadedError(MissingTableError):
@@ -30,6 +31,7 @@ def fact_notes(facts: Snapshot, rows: int, revenue: Decimal, highest_id: int) ->
     """
     return {
         "rows": row_count(facts) + rows,
+        "skipped_keys": last_key(facts) - row_count(facts),
         "revenue": str(stored_revenue(facts) + revenue),
         "highest_id": highest_id_with(facts, highest_id),
     }
@@ -41,16 +43,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.dim_vendor = Table(spark, f"{location}/dim_vendor", VENDORS)
-        self.dim_product = Table(spark, f"{location}/dim_product", PRODUCTS)
-        self.dim_time = Table(spark, f"{location}/dim_time", DIM_TIME, "sale_month")
-        self.fact_sales = Table(spark, f"{location}/fact_sales", FACT_SALES, "sale_date")
-        self.loaded_ids = Table(spark, f"{location}/loaded_ids", LOADED_IDS)
-        self.rejects = Table(spark, f"{location}/rejects", REJECTS)
+        self.dim_vendor = Table(spark, f"{location}/dim_vendor", schemas.VENDORS)
+        self.dim_product = Table(spark, f"{location}/dim_product", schemas.PRODUCTS)
+        self.dim_time = Table(spark, f"{location}/dim_time", schemas.DIM_TIME, "sale_month")
+        self.fact_sales = Table(spark, f"{location}/fact_sales", schemas.FACT_SALES, "sale_date")
+        self.loaded_ids = Table(spark, f"{location}/loaded_ids", schemas.LOADED_IDS)
+        self.loaded_ranges = Table(spark, f"{location}/loaded_ranges", schemas.LOADED_RANGES)
+        self.rejects = Table(spark, f"{location}/rejects", schemas.REJECTS)
 
     def tables(self) -> dict[str, Table]:
         """All tables by name, facts last."""
-        return {name: getattr(self, name) for name in ("rejects", "loaded_ids", *STAR_TABLES)}
+        return {name: getattr(self, name) for name in (*SIDE_TABLES, *STAR_TABLES)}
 
     def create(self) -> Warehouse:
         """Create the tables that are absent; stored rows stay."""

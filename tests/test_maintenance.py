@@ -16,7 +16,7 @@ from stallbook.plans.load import load
 from stallbook.schemas import LONG, schema_of
 from stallbook.sources.catalogs import as_entries
 from stallbook.storage.journal import ConcurrentWriteError
-from stallbook.storage.table import Table
+from stallbook.storage.table import Snapshot, Table, partition_of
 from tests import market
 from tests.support import Crash, ask, crash_before_commit, feed, log, money, rows, sale, vendors
 
@@ -43,6 +43,20 @@ def test_a_correction_moves_its_fact_and_keeps_its_key(spark, warehouse):
     assert market.broken_keys(warehouse) == []
 
 
+def test_a_correction_opens_only_the_days_that_its_fact_has_been_on(spark, warehouse, monkeypatch):
+    opened, read_folders = set(), Snapshot.read_folders
+
+    def watched(snapshot, folders):
+        opened.update(partition_of(folder) for folder in folders if "sale_date=" in folder)
+        return read_folders(snapshot, folders)
+
+    monkeypatch.setattr(Snapshot, "read_folders", watched)
+    correct(warehouse, feed(spark, 1, MOVED))
+    assert opened == {"2024-03-03"}
+    assert rows(correct(warehouse, feed(spark, 2, sale(4)))) == [(4, "updated", None)]
+    assert opened == {"2024-03-03", "2024-03-05"}
+
+
 def summed_afresh(facts):
     cells = facts.read().groupBy("sale_date", "vendor_id")
     return rows(cells.agg(F.count("*"), F.sum("quantity"), F.sum("amount")))
@@ -109,13 +123,16 @@ def test_compaction_keeps_what_other_jobs_wrote_meanwhile(spark, warehouse):
     assert rows(added, "transaction_id", "amount") == [(20, money(1)), (21, money(2.5))]
 
 
-def test_a_large_partition_is_compacted_into_several_files(spark, tmp_path):
+def test_a_large_partition_is_compacted_into_files_of_disjoint_ranges(spark, tmp_path):
     table = Table(spark, str(tmp_path), schema_of(id=LONG)).create()
     incompressible = spark.range(0, 24_000, 1, 24).selectExpr("xxhash64(id) AS id")
     table.snapshot().commit(incompressible, arranged=True)
     assert rows(compact(table, target_bytes=64_000)) == [("all", 24)]
     compacted = table.snapshot()
     assert rows(folder_sizes(compacted), "files") == [(4,)]
+    files = compacted.read().groupBy(F.input_file_name().alias("file"))
+    ends = [end for span in rows(files.agg(F.min("id"), F.max("id")).drop("file")) for end in span]
+    assert ends == sorted(ends)
 
     compact(table, target_bytes=64_000)
     assert table.snapshot() == compacted

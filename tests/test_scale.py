@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stallbook.definitions import sql_definition
+from stallbook.maintenance.corrections import correct
 from stallbook.plans.extract import Extract
 from stallbook.plans.load import LoadResult, load
 from stallbook.plans.steps import side_by_side
@@ -19,8 +20,8 @@ from stallbook.reports.filters import SalesFilter
 from stallbook.reports.queries import filter_sales
 from stallbook.schemas import DATED_SALE
 from stallbook.session import changed_settings
-from stallbook.sources.sales import valid_sales
-from stallbook.storage.table import Table
+from stallbook.sources.sales import as_transactions, valid_sales
+from stallbook.storage.table import Snapshot, Table
 from tests import market
 from tests.support import NO_BROADCASTS, assert_matches_sql, log, plan_of, rows, values
 
@@ -66,6 +67,21 @@ def test_a_hot_instant_does_not_meet_in_one_task(spark, skewed_sales, tmp_path):
     assert rows(keyed.groupBy("time_id").count().where("count > 1")) == [(1, SALES // 3)]
 
 
+def test_corrections_split_a_hot_instant_too(spark, skewed_sales, tmp_path, monkeypatch):
+    warehouse, commit, shares = Warehouse(spark, str(tmp_path)), Snapshot.commit, []
+
+    def measure_the_facts(snapshot, written, **options):
+        if snapshot.table is warehouse.fact_sales:
+            shares.append(largest_share(written, F.spark_partition_id()))
+        else:
+            commit(snapshot, written, **options)
+
+    monkeypatch.setattr(Snapshot, "commit", measure_the_facts)
+    with changed_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        correct(warehouse, as_transactions(skewed_sales.withColumnRenamed("sale_time", "sold_at")))
+    assert max(shares) < 0.1
+
+
 def test_a_hot_vendor_is_split_when_the_catalog_is_too_large_to_broadcast(spark, skewed_sales):
     vendors = spark.range(1000).selectExpr("id + 0 AS vendor_id", "'Stall' AS vendor_name")
     products = spark.range(500).selectExpr("id + 0 AS product_id", "'Item' AS product_name")

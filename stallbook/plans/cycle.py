@@ -6,19 +6,20 @@ nor heeds the mark, so it also picks up the late ids that the extract passes ove
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.plans.extract import Extract
-from stallbook.plans.load import load
-from stallbook.plans.steps import retry_once
+from stallbook.plans.extract import Extract, ExtractRun
+from stallbook.plans.load import LoadResult, load
+from stallbook.plans.refresh import Log, refresh
+from stallbook.plans.steps import RETRY_DELAY, retry_once
 from stallbook.plans.warehouse import Warehouse
 from stallbook.schemas import INT, LONG, MONEY_TOTAL, schema_of
 from stallbook.storage.journal import Journal
 
-RETRY_DELAY = timedelta(minutes=2)
-
 CYCLE_LOG = schema_of(
     cycle_no=INT,
     batch_no=INT,
@@ -50,22 +51,43 @@ class Cycle:
         products: DataFrame,
         batch_no: int | None = None,
         *,
-        unique_ids: bool = False,
+        delivery: str | None = None,
     ) -> dict:
-        """Extract, then load, retrying a failed step once. Log and return what was done."""
-        extracted = retry_once(
-            lambda: self.extract.run(transactions, batch_no, unique_ids=unique_ids),
-            self.retry_delay,
+        """Extract a batch, then load it, retrying a failed step once. Log and return what was done.
+
+        If the last logged cycle was for the same named `delivery`, that cycle is returned instead.
+        """
+        last = self._cycles.entry(self._cycles.last_number()) if delivery else {}
+        if delivery and last.get("delivery") == delivery:
+            return last
+        return self._logged(
+            partial(self.extract.run, transactions, batch_no),
+            partial(load, self.warehouse, transactions, vendors, products),
+            delivery,
         )
-        loaded = retry_once(
-            lambda: load(self.warehouse, transactions, vendors, products, unique_ids=unique_ids),
-            self.retry_delay,
+
+    def poll(self, log: Log, vendors: DataFrame, products: DataFrame) -> dict:
+        """`run` on a whole sales log, without copying the part that earlier cycles have loaded."""
+        transactions = log if isinstance(log, DataFrame) else log.read()
+        return self._logged(
+            partial(self.extract.run, transactions, unique_ids=True),
+            partial(refresh, self.warehouse, log, vendors, products),
         )
+
+    def _logged(
+        self,
+        extract_step: Callable[[], ExtractRun],
+        load_step: Callable[[], LoadResult],
+        delivery: str | None = None,
+    ) -> dict:
+        extracted = retry_once(extract_step, self.retry_delay)
+        loaded = retry_once(load_step, self.retry_delay)
         star = self.warehouse.star()
         sizes = star.sizes()
         entry = {
             "cycle_no": self._cycles.last_number() + 1,
-            "batch_no": batch_no,
+            "batch_no": extracted.batch_no,
+            "delivery": delivery,
             "from_id": extracted.from_id,
             "to_id": extracted.to_id,
             "extracted_rows": extracted.row_count,

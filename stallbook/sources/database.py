@@ -55,16 +55,22 @@ class Database(ABC):
         return f"FLOOR({quotient})"
 
     def snapshot(self, mark: int | None = None) -> SourceTables:
-        """Copy the transactions above `mark` (all if None) and both catalogs to scratch space.
+        """The `tables`, with the transactions copied to scratch space too."""
+        tables = self.tables(mark)
+        return tables._replace(transactions=checkpoint(tables.transactions))
+
+    def tables(self, mark: int | None = None) -> SourceTables:
+        """A scan of the transactions above `mark` (all if None), and copies of both catalogs.
 
         The connections share no transaction, so consistency comes from the order of work. The
         highest id is fixed first, which bounds every connection to the same stretch of the log.
-        The catalogs are read afterwards and so hold every entry that this stretch refers to.
+        The catalogs are read afterwards and so hold every entry that this stretch refers to. This
+        relies on ids being committed in order, and on no catalog row changing while it is read.
         """
         return SourceTables(
-            transactions=self._copy("transactions", TRANSACTIONS, mark),
-            vendors=self._copy("vendors", VENDORS),
-            products=self._copy("products", PRODUCTS),
+            transactions=self._read("transactions", TRANSACTIONS, mark),
+            vendors=checkpoint(self._read("vendors", VENDORS)),
+            products=checkpoint(self._read("products", PRODUCTS)),
         )
 
     def id_ranges(self, table: str, key: str, above: int | None = None) -> list[IdRange]:
@@ -108,7 +114,7 @@ class Database(ABC):
         )
         return sorted(IdRange(*map(int, bar)) for bar in bars)
 
-    def _copy(self, table: str, schema: StructType, above: int | None = None) -> DataFrame:
+    def _read(self, table: str, schema: StructType, above: int | None = None) -> DataFrame:
         key = schema.names[0]
         ranges = self.id_ranges(table, key, above)
         if not ranges:
@@ -117,7 +123,7 @@ class Database(ABC):
         rows = rows.toDF(*map(str.lower, rows.columns))
         if schema == TRANSACTIONS:
             rows = as_transactions(rows)
-        return checkpoint(conform(rows, schema, f"table {table}"))
+        return conform(rows, schema, f"table {table}")
 
 
 class JdbcDatabase(Database):

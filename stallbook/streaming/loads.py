@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.maintenance.compaction import compact_when_due
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.ledger import record_arrivals
 from stallbook.plans.load import load
+from stallbook.plans.steps import RETRY_DELAY, retry_once
 from stallbook.plans.warehouse import Warehouse
 from stallbook.sources.sales import batch_no_of
 from stallbook.sources.staging_csv import WRITE_OPTIONS, as_file_rows
-from stallbook.storage.scratch import measured_checkpoint, new_folder
+from stallbook.storage.files import Location
+from stallbook.storage.scratch import new_folder
 from stallbook.storage.table import Table
 from stallbook.streaming.sinks import EVERY_MINUTE, UNTIL_DRAINED, Trigger, for_each_increment
 
@@ -43,14 +48,18 @@ def start_star_load(
     trigger: Trigger = EVERY_MINUTE,
     *,
     unique_ids: bool = False,
+    retry_delay: timedelta = RETRY_DELAY,
 ) -> StreamingQuery:
     """Run the star load on each increment. It skips stored rows, so a replay adds nothing.
 
-    `catalogs` reads the vendors and products as they are at that moment.
+    `catalogs` reads the vendors and products as they are at that moment. A failed load, such as
+    one that another job's commit has overtaken, is retried once. Small files are merged between
+    increments.
     """
 
     def load_increment(rows: DataFrame, _increment: int) -> None:
-        load(warehouse, rows, *catalogs(), unique_ids=unique_ids)
+        retry_once(lambda: load(warehouse, rows, *catalogs(), unique_ids=unique_ids), retry_delay)
+        retry_once(lambda: compact_when_due(warehouse.tables().values()), retry_delay)
 
     return for_each_increment(transactions, load_increment, checkpoint, trigger)
 
@@ -59,9 +68,12 @@ def start_ledger(
     feed: DataFrame, ledger: Table, checkpoint: str, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
     """Record each sale's first arrival. The ledger itself is the memory of the ids seen."""
-    return for_each_increment(
-        feed, lambda rows, _increment: record_arrivals(ledger, rows), checkpoint, trigger
-    )
+
+    def record(rows: DataFrame, _increment: int) -> None:
+        record_arrivals(ledger, rows)
+        compact_when_due([ledger])
+
+    return for_each_increment(feed, record, checkpoint, trigger)
 
 
 def start_cycles(
@@ -74,13 +86,17 @@ def start_cycles(
     """The ELT service: one extract-and-load cycle per tick that has new rows.
 
     A failed step is retried once after the cycle's delay. If it fails again the query stops,
-    and a restart resumes with the same increment. `catalogs` reads the vendors and products,
-    given the newest `batch_no` among the rows if they have one.
+    and a restart resumes with the same increment, which is logged only once. `catalogs` reads
+    the vendors and products, given the newest `batch_no` among the rows if they have one. Small
+    files are merged between cycles.
     """
 
-    def run_cycle(increment: DataFrame, _number: int) -> None:
-        rows, stats = measured_checkpoint(increment, newest=F.max(batch_no_of(increment)))
-        cycle.run(rows, *catalogs(stats.newest), stats.newest)
+    def run_cycle(rows: DataFrame, increment: int) -> None:
+        # A new checkpoint counts its increments from 0 again, but has a new id.
+        stream = json.loads(Location(rows.sparkSession, f"{checkpoint}/metadata").read_text())["id"]
+        (newest,) = rows.agg(F.max(batch_no_of(rows))).first()
+        cycle.run(rows, *catalogs(newest), newest, delivery=f"{stream}/{increment}")
+        retry_once(lambda: compact_when_due(cycle.warehouse.tables().values()), cycle.retry_delay)
 
     return for_each_increment(transactions, run_cycle, checkpoint, trigger)
 

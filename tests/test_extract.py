@@ -9,6 +9,8 @@ import pytest
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.extract import Extract, ExtractRun
 from stallbook.plans.steps import retry_once
+from stallbook.sources.dataset import Dataset
+from stallbook.sources.sales import batches
 from stallbook.sources.staging_csv import HEADER
 from tests import market
 from tests.odd_tables import UNUSABLE_TIMES
@@ -95,6 +97,18 @@ def test_a_cycle_survives_one_failure_of_either_step(spark, tmp_path, failing):
     assert (entry["extracted_rows"], entry["rejected_rows"], entry["fact_rows"]) == (8, 2, 6)
 
 
+def test_the_cycle_log_agrees_with_a_scan_of_what_is_stored(spark, tmp_path, odd_dir):
+    data, cycle = Dataset(spark, odd_dir), Cycle(spark, str(tmp_path), retry_delay=timedelta(0))
+    for batch_no, deliveries in batches(data.feed.where("batch_no IN (2, 5)")):
+        entry = cycle.run(deliveries, data.vendors, data.products, batch_no)
+        star = cycle.warehouse.star()
+        logged = [entry[f"{name}_rows"] for name in ("vendor", "product", "time", "fact")]
+        assert logged == [table.count() for table in star.tables().values()]
+        assert entry["total_revenue"] == sum(filter(None, values(star.fact_sales, "amount")))
+    assert sum(values(cycle.log(), "extracted_rows")) == cycle.extract.staged().count()
+    assert sum(values(cycle.log(), "rejected_rows")) == cycle.warehouse.rejects.read().count()
+
+
 def test_the_load_waits_for_a_successful_extract(spark, tmp_path):
     with crash_before_commit("state/extract", times=2), pytest.raises(Crash):
         run_cycle(spark, tmp_path)

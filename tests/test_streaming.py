@@ -1,7 +1,10 @@
 """Streaming jobs count each sale once, across restarts and replayed increments."""
 
+import inspect
 import itertools
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
+from functools import partial
 from threading import Event
 from unittest.mock import Mock
 
@@ -9,16 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stallbook.maintenance import compaction
+from stallbook.plans.cycle import Cycle
 from stallbook.plans.ledger import open_ledger
+from stallbook.plans.load import load
 from stallbook.plans.warehouse import Warehouse
 from stallbook.schemas import FEED, TRANSACTIONS
 from stallbook.sources.staging_csv import HEADER, read_staged
 from stallbook.streaming import live, loads
 from stallbook.streaming.queries import stream_star_load
-from stallbook.streaming.sinks import MERGE_SPANS, UNTIL_DRAINED, follow_parquet
+from stallbook.streaming.sinks import MERGE_SPANS, UNTIL_DRAINED, follow_parquet, for_each_increment
 from stallbook.streaming.staging_ingest import StagingIngest, follow_staging
 from tests import market
-from tests.support import Crash, arrow_table, ask, money, rows, sale, sales, values, vendors
+from tests.support import Crash, arrow_table, ask, log, money, rows, sale, sales, values, vendors
 
 MARCH_1 = date(2024, 3, 1)
 
@@ -89,6 +95,84 @@ def test_the_ledger_ignores_a_replay_however_old(spark, tmp_path, deliver_twice)
     assert rows(ledger.read(), "transaction_id", "delivery_id") == [(6, 3), (7, 1)]
 
 
+@pytest.mark.parametrize("kind", ["parquet", "text"])
+def test_a_file_that_is_dated_a_year_back_is_still_read_once(spark, tmp_path, kind):
+    landing, seen = tmp_path / "landing", []
+    landing.mkdir()
+    for number, age in enumerate([timedelta(0), timedelta(days=365)]):
+        file, written = landing / f"{number}", (datetime.now() - age).timestamp()
+        if kind == "parquet":
+            pq.write_table(arrow_table(TRANSACTIONS, [sale(number)]), file)
+            stream = follow_parquet(spark, str(landing), TRANSACTIONS).select("transaction_id")
+        else:
+            file.write_text(f"{number}\n")
+            stream = follow_staging(spark, str(landing)).selectExpr("int(raw_line)")
+        os.utime(file, (written, written))
+        for_each_increment(
+            stream, lambda new, _: seen.extend(rows(new)), f"{tmp_path}/checkpoint", UNTIL_DRAINED
+        ).awaitTermination()
+    assert seen == [(0,), (1,)]
+
+
+def test_a_replayed_increment_is_logged_as_one_cycle(spark, tmp_path, deliver_twice):
+    cycle = Cycle(spark, str(tmp_path), retry_delay=timedelta(0))
+
+    def start(stream, trigger):
+        catalogs, checkpoint = market.first_catalogs(spark), f"{tmp_path}/checkpoint"
+        return loads.start_cycles(stream, cycle, lambda _: catalogs, checkpoint, trigger)
+
+    deliver_twice(start, *market.FIRST_BATCH)
+    assert rows(cycle.log(), "cycle_no", "rejected_rows", "fact_rows") == [(1, 2, 6)]
+
+
+def start_loading(warehouse, checkpoint):
+    def start(stream, trigger):
+        return loads.start_star_load(
+            stream, warehouse, tuple, str(checkpoint), trigger, retry_delay=timedelta(0)
+        )
+
+    return start
+
+
+def test_a_long_running_load_keeps_its_folders_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "COMMITS_BETWEEN_COMPACTIONS", 3)
+    log(spark, *map(sale, range(7))).write.save(f"{tmp_path}/landing", maxRecordsPerFile=1)
+    one_by_one = spark.readStream.schema(TRANSACTIONS).option("maxFilesPerTrigger", 1)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    start = start_loading(warehouse, tmp_path / "checkpoint")
+    start(one_by_one.parquet(f"{tmp_path}/landing"), UNTIL_DRAINED).awaitTermination()
+
+    for table in (warehouse.fact_sales, warehouse.loaded_ids):
+        versions = range(1, table.snapshot().version + 1)
+        assert max(len(table.snapshot(version).folders) for version in versions) == 4
+        assert values(table.read(), "transaction_id") == list(range(7))
+
+
+def test_a_compaction_during_a_load_does_not_end_the_stream(
+    spark, tmp_path, warehouse, deliver_twice, monkeypatch
+):
+    def compact_meanwhile(written):
+        if written == "dim_time":
+            compaction.compact(warehouse.fact_sales)
+
+    load(warehouse, log(spark, sale(20)))
+    overtaken = Mock(side_effect=partial(load, on_written=compact_meanwhile))
+    monkeypatch.setattr(loads, "load", overtaken)
+    deliver_twice(start_loading(warehouse, tmp_path / "checkpoint"), sale(21))
+    assert overtaken.call_count == 3
+    assert values(warehouse.fact_sales.read(), "transaction_id")[-3:] == [7, 20, 21]
+
+
+def test_the_services_tick_every_minute_and_retry_after_two():
+    def default(job, name):
+        return inspect.signature(job).parameters[name].default
+
+    for job in (loads.start_star_load, loads.start_cycles, loads.start_polling):
+        assert default(job, "trigger") == {"processingTime": "1 minute"}
+    for job in (loads.start_star_load, Cycle):
+        assert default(job, "retry_delay") == timedelta(minutes=2)
+
+
 def test_polling_goes_on_after_a_failed_run(spark):
     failures, succeeded = [Crash()], Event()
 
@@ -128,6 +212,21 @@ def test_a_refund_pushes_the_leader_off_the_board(spark, tmp_path, deliver_twice
     assert rows(board.read()) == [(MARCH_1, 1, 2, "B", money(2.5))]
 
 
+def test_a_runner_up_overtakes_and_a_newly_listed_vendor_joins_the_board(spark, tmp_path):
+    names = ["A", "B"]
+    board = live.Leaderboard(spark, str(tmp_path), lambda: vendors(spark, *names), size=1)
+
+    def leader_after(increment, *takings):
+        logged = (sale(0, vendor=vendor, amount=amount) for vendor, amount in takings)
+        board.add(board.prepare(sales(spark, *logged)), increment)
+        return rows(board.read(), "vendor_name", "revenue")
+
+    assert leader_after(0, (1, 9), (2, 5), (3, 99)) == [("A", 9)]
+    assert leader_after(1, (2, 5)) == [("B", 10)]
+    names.append("C")
+    assert leader_after(2, (1, 0)) == [("C", 99)]
+
+
 def test_a_late_sale_joins_two_sessions(spark, tmp_path, deliver_twice):
     sessions = live.TradingSessions(spark, str(tmp_path))
     clocks = ["09:00:00", "11:00:00", "12:00:00.000001"]

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import commands
+from stallbook.plans.migration import WarehouseInUseError
 from stallbook.registry import named_queries
 from stallbook.reports.analyst_sql import NotAQueryError
 from stallbook.reports.dashboard import Dashboard
@@ -21,9 +22,10 @@ from stallbook.session import open_session
 COMMANDS = (
     commands.setup,
     commands.record,
-    commands.generate,
     commands.extract,
     commands.load,
+    commands.takeover,
+    commands.migrate,
     commands.cycle,
     commands.repeat,
     commands.follow,
@@ -35,6 +37,7 @@ COMMANDS = (
     commands.compact,
     commands.verify,
     commands.dashboard,
+    commands.saved,
     commands.sql,
     commands.query,
 )
@@ -55,8 +58,11 @@ OPTIONS = {
     "target": {"help": "folder of the streaming job's tables and progress"},
     "lines": {"help": "Parquet path of the till lines"},
     "feed": {"help": "Parquet path of the deliveries"},
-    "count": {"type": int, "help": "number of sales"},
-    "seed": {"type": int, "help": "seed of the random draws"},
+    "old_staging": {"help": "file or folder of the older extractor's CSV"},
+    "old_mark": {"help": "text file that holds the older extractor's mark"},
+    "old_star": {"help": "folder of the old star's tables, each as stored_<name>.parquet"},
+    "filters": {"help": "Parquet path of the saved selections"},
+    "filter_id": {"type": int, "metavar": "ID", "help": "the one selection to report on"},
     "report": {"choices": Dashboard.REPORTS},
     "date_start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "date_end": {"type": date.fromisoformat, "help": "last day, as YYYY-MM-DD"},
@@ -102,7 +108,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     try:
         result = command(spark or open_session(cores, settings), **arguments)
-    except (FileNotFoundError, MissingColumnsError, NotAQueryError) as mistake:
+    except (FileNotFoundError, MissingColumnsError, NotAQueryError, WarehouseInUseError) as mistake:
         raise SystemExit(f"stallbook: {mistake}") from mistake
     if isinstance(result, DataFrame) and output:
         result.write.parquet(output)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.audits.integrity import key_violations
 from stallbook.maintenance import compaction, corrections
 from stallbook.maintenance.summary import open_summary, refresh_summary
-from stallbook.plans import load as star_load
+from stallbook.plans import migration
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.extract import Extract
 from stallbook.plans.rebuild import rebuild_from_staging
+from stallbook.plans.refresh import Log, refresh
 from stallbook.plans.steps import retry_once
 from stallbook.plans.store import Store
-from stallbook.plans.synthetic import random_sales
+from stallbook.plans.takeover import take_over, whole_log
 from stallbook.plans.warehouse import Warehouse
 from stallbook.registry import named_queries
 from stallbook.reports.analyst_sql import run_sql
-from stallbook.reports.dashboard import Dashboard
+from stallbook.reports.dashboard import Dashboard, saved_dashboards
 from stallbook.reports.filters import SalesFilter
 from stallbook.reports.listings import for_display
-from stallbook.schemas import FEED, TILL_LINES, TRANSACTIONS
+from stallbook.schemas import FEED, SAVED_FILTERS, TILL_LINES, TRANSACTIONS
 from stallbook.sources.database import JdbcDatabase, SourceTables
 from stallbook.sources.dataset import Dataset, read_parquet
 from stallbook.sources.sqlite import SqliteDatabase
@@ -52,18 +53,21 @@ def open_source(
     A database is asked only for the transactions above `mark`, if one is given.
     """
     if source.startswith("sqlite:"):
-        return SqliteDatabase(spark, source.removeprefix("sqlite:")).snapshot(mark)
+        return SqliteDatabase(spark, source.removeprefix("sqlite:")).tables(mark)
     if source.startswith("jdbc:"):
-        return JdbcDatabase(spark, source).snapshot(mark)
+        return JdbcDatabase(spark, source).tables(mark)
     store = Store(spark, source)
     if store.transactions.exists():
         return SourceTables(store.transactions.read(), store.vendors.read(), store.products.read())
     return Dataset(spark, source)
 
 
-def _whole_source(spark: SparkSession, source: str) -> SourceTables:
+def _whole_source(spark: SparkSession, source: str) -> tuple[Log, DataFrame, DataFrame]:
+    store = Store(spark, source)
+    if not source.startswith(("sqlite:", "jdbc:")) and store.transactions.exists():
+        return store.transactions.snapshot(), store.vendors.read(), store.products.read()
     tables = open_source(spark, source)
-    return SourceTables(tables.transactions, tables.vendors, tables.products)
+    return tables.transactions, tables.vendors, tables.products
 
 
 def _catalogs(spark: SparkSession, source: str | None) -> tuple[DataFrame, DataFrame]:
@@ -95,13 +99,6 @@ def record(spark: SparkSession, lines: str, store: str) -> DataFrame:
     return Store(spark, store).record(read_parquet(spark, lines, TILL_LINES))
 
 
-def generate(spark: SparkSession, store: str, count: int, seed: int = 0) -> None:
-    """Append random sales to a store's log, one a second from now, for a demonstration."""
-    target = Store(spark, store)
-    catalogs = (target.vendors.read(), target.products.read())
-    target.import_log(random_sales(*catalogs, count, datetime.now(), target.last_id(), seed=seed))
-
-
 def extract(spark: SparkSession, source: str, staging: str, state: str, after_id: int = 0) -> dict:
     """Stage the transactions above the saved mark as CSV, then raise the mark."""
     job = Extract(spark, staging, state)
@@ -111,15 +108,31 @@ def extract(spark: SparkSession, source: str, staging: str, state: str, after_id
 
 def load(spark: SparkSession, source: str, warehouse: str) -> dict:
     """Add a source's unseen vendors, products, instants and sales to the star schema."""
-    tables = _whole_source(spark, source)
-    return star_load.load(Warehouse(spark, warehouse), *tables, unique_ids=True)._asdict()
+    return refresh(Warehouse(spark, warehouse), *_whole_source(spark, source))._asdict()
+
+
+def takeover(
+    spark: SparkSession, old_staging: str, old_mark: str, source: str, staging: str, state: str
+) -> DataFrame:
+    """Extract on from an older extractor's mark, and read its files and the new ones as one log."""
+    job = Extract(spark, staging, state)
+    take_over(job, old_mark)
+    extract(spark, source, staging, state)
+    return whole_log(job, old_staging)
+
+
+def migrate(spark: SparkSession, old_star: str, source: str, warehouse: str) -> dict:
+    """Move an old, damaged star into a new warehouse under its own keys, then load a source."""
+    migration.migrate(Warehouse(spark, warehouse), Dataset(spark, old_star).old_star)
+    return load(spark, source, warehouse)
 
 
 def cycle(spark: SparkSession, source: str, root: str) -> dict:
     """Run one extract and then one load, retrying a failed step once after two minutes."""
     job = Cycle(spark, root)
-    tables = retry_once(partial(_whole_source, spark, source), job.retry_delay)
-    return job.run(*tables, unique_ids=True)
+    entry = job.poll(*retry_once(partial(_whole_source, spark, source), job.retry_delay))
+    compaction.compact_when_due(job.warehouse.tables().values())
+    return entry
 
 
 def repeat(
@@ -165,7 +178,10 @@ def peek(spark: SparkSession, live_report: str, target: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, staging: str, target: str, drain: bool = False) -> None:
-    """Follow a folder of staging CSV files, storing its records and quarantining bad lines."""
+    """Follow a folder of staging CSV files, storing its records and quarantining bad lines.
+
+    Files must arrive complete: lines that are appended to one later are not seen.
+    """
     lines = follow_staging(spark, staging)
     StagingIngest(spark, target).start(lines, _trigger(drain)).awaitTermination()
 
@@ -226,6 +242,23 @@ def dashboard(
     return for_display(result) if labels else result
 
 
+def saved(
+    spark: SparkSession,
+    warehouse: str,
+    filters: str,
+    filter_id: int | None = None,
+    report: str = "page",
+) -> DataFrame:
+    """Compute the charts of all saved selections, or any report under one of them."""
+    selections = read_parquet(spark, filters, SAVED_FILTERS)
+    if filter_id is None:
+        return saved_dashboards(Warehouse(spark, warehouse), selections)
+    selection = selections.where(selections.filter_id == filter_id).first()
+    if selection is None:
+        raise FileNotFoundError(f"{filters} has no selection {filter_id}")
+    return getattr(Dashboard.of_saved(spark, warehouse, selection.asDict()), report)()
+
+
 def sql(spark: SparkSession, warehouse: str, text: str, values: Sequence = ()) -> DataFrame:
     """Answer a read-only SQL query over the four star tables."""
     return run_sql(Warehouse(spark, warehouse), text, values)

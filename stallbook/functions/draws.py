@@ -13,8 +13,3 @@ from pyspark.sql import functions as F
 def one_in(odds: int, key: Column | str, seed: int = 0) -> Column:
     """True with probability `1 / odds`."""
     return F.xxhash64(F.lit(seed), key) <= -(2**63) + (2**64 - 1) // odds
-
-
-def one_of(choices: int, key: Column | str, purpose: str, seed: int = 0) -> Column:
-    """A number from 1 to `choices`, each as likely, and independent of other purposes' draws."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), key), choices) + 1

@@ -6,7 +6,6 @@ Each builds its tables in fresh scratch space and returns what was stored.
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +17,11 @@ from stallbook.plans.cycle import Cycle
 from stallbook.plans.extract import Extract
 from stallbook.plans.load import load
 from stallbook.plans.merge import add_catalog_entries
+from stallbook.plans.migration import migrate, with_origin
 from stallbook.plans.rebuild import rebuild_from_staging
+from stallbook.plans.refresh import refresh
 from stallbook.plans.rejects import quarantine, with_recovery
 from stallbook.plans.store import Store, priced
-from stallbook.plans.synthetic import random_sales
 from stallbook.plans.time_dimension import add_times
 from stallbook.plans.warehouse import Warehouse
 from stallbook.schemas import CLOCK_TIME, LINE_VALUES, TRANSACTIONS
@@ -75,17 +75,6 @@ def append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.record(data.till_lines)
 
 
-def synthetic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random sales that continue the log and double its size, for a capacity test."""
-    data = Dataset(spark, data_dir)
-    count, last_id, last_time = (
-        with_sale_time(data.transactions)
-        .agg(F.count("*"), F.greatest(F.max("transaction_id"), F.lit(0)), F.max("sale_time"))
-        .first()
-    )
-    return random_sales(data.vendors, data.products, count, last_time or datetime.now(), last_id)
-
-
 def extract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales log read back from staging after two extracts; the second stages nothing."""
     transactions = Dataset(spark, data_dir).transactions
@@ -131,8 +120,9 @@ def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its dimension values, after loading twice; the repeat adds nothing."""
     data = Dataset(spark, data_dir)
-    warehouse = loaded_warehouse(data)
-    load(warehouse, data.transactions, data.vendors, data.products, unique_ids=True)
+    warehouse = new_warehouse(spark)
+    for _ in range(2):
+        refresh(warehouse, data.transactions, data.vendors, data.products)
     facts = warehouse.star().resolved_facts()
     return facts.select(*FACT_COLUMNS, "vendor_name", "product_name", "price")
 
@@ -222,6 +212,15 @@ def rebuild_star_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star().timed_facts().select(*FACT_COLUMNS)
 
 
+def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact after moving the old, damaged star into a new one and catching up from the log."""
+    data = Dataset(spark, data_dir)
+    warehouse = new_warehouse(spark)
+    migrate(warehouse, data.old_star)
+    refresh(warehouse, data.transactions, data.vendors, data.products)
+    return with_origin(warehouse).select(*FACT_COLUMNS, "migrated")
+
+
 def elt_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of one extract-and-load cycle per feed batch, plus a repeat that adds nothing."""
     data = Dataset(spark, data_dir)

@@ -41,10 +41,6 @@ class Store:
         )
         return self
 
-    def last_id(self) -> int:
-        """The id that the next sale follows: the largest stored one, or 0 if none is positive."""
-        return highest_id_with(self.transactions.snapshot(), 0)
-
     def import_log(self, transactions: DataFrame) -> None:
         """Take over transactions that have distinct ids already, skipping those stored."""
         add_transactions(self.transactions, conform(transactions, TRANSACTIONS, "the sales log"))

@@ -54,14 +54,14 @@ def test_from_an_sqlite_file_to_the_dashboard(spark, stallbook, sqlite_file, tmp
 def test_from_an_empty_store_to_a_current_warehouse(spark, stallbook, small_dir, tmp_path):
     store = f"{tmp_path}/store"
     stallbook(f"setup --source {small_dir} --store {store}")
-    stallbook(f"generate --store {store} --count 30")
+    stallbook(f"record --lines {small_dir}/till_lines.parquet --store {store}")
     stallbook(f"repeat --source {store} --root {tmp_path} --drain")
     stallbook(f"record --lines {small_dir}/till_lines.parquet --store {store}")
     entry = json.loads(stallbook(f"cycle --source {store} --root {tmp_path}"))
 
     [(lines, timed)] = ask(small_dir, "SELECT count(*), count(rung_at) FROM till_lines")
-    assert (entry["cycle_no"], entry["from_id"], entry["to_id"]) == (2, 30, 30 + lines)
-    assert entry["fact_rows"] == 30 + timed
+    assert (entry["cycle_no"], entry["from_id"], entry["to_id"]) == (2, lines, 2 * lines)
+    assert entry["fact_rows"] == 2 * timed
 
 
 def test_the_service_follows_a_landing_folder(spark, stallbook, small_dir, tmp_path):
@@ -97,6 +97,20 @@ def test_looking_after_a_warehouse(spark, stallbook, warehouse, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/summary"))[0][1:5] == (1, 2, 3, money(105))
 
 
+def test_moving_over_from_an_older_system(stallbook, odd_dir, sqlite_file, tmp_path):
+    # A made-up staging file and mark.
+    (tmp_path / "old.csv").write_text("7,as it was,1,1,1,16.0\n")
+    (tmp_path / "mark.txt").write_text("7")
+    source, star = f"--source sqlite:{sqlite_file}", f"--warehouse {tmp_path}/star"
+    old = f"--old-staging {tmp_path}/old.csv --old-mark {tmp_path}/mark.txt"
+    staged = stallbook(f"takeover {old} {source} --staging {tmp_path}/csv --state {tmp_path}/state")
+    assert (staged.count("true"), staged.count("false")) == (1, 2)
+
+    assert json.loads(stallbook(f"migrate --old-star {odd_dir} {source} {star}"))["new_times"] == 5
+    saved = f"saved {star} --filters {odd_dir}/dashboard_filters.parquet"
+    assert "$0.00" in stallbook(f"{saved} --filter-id 6 --report figures")
+
+
 def test_a_mistake_is_reported_in_one_line(stallbook, tmp_path):
     with pytest.raises(SystemExit, match="stallbook: no sales history at .* run the load first"):
         stallbook(f"dashboard --warehouse {tmp_path}")

@@ -1,16 +1,13 @@
-"""The operational store, and the random sales that can fill it."""
+"""The operational store seeds its catalogs once and numbers new sales on from its log."""
 
-from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
-from stallbook.plans.queries import synthetic_sales
 from stallbook.plans.store import Store
-from stallbook.plans.synthetic import random_sales
 from stallbook.schemas import TILL_LINES
 from tests import market
-from tests.support import ask, frame, log, money, rows, sale, values
+from tests.support import frame, log, money, rows, sale, values
 
 NOON = datetime(2024, 3, 18, 12)
 
@@ -38,28 +35,3 @@ def test_till_lines_are_priced_and_numbered_on_from_the_log(spark, store):
     ]
     assert values(store.record(lines), "transaction_id") == [4, 5, 6]
     assert values(store.transactions.read(), "transaction_id") == [-4, 1, 2, 3, 4, 5, 6]
-
-
-def test_random_sales_are_repeatable_priced_and_evenly_drawn(spark):
-    def draw(seed):
-        return rows(random_sales(*market.first_catalogs(spark), 8000, NOON, after_id=7, seed=seed))
-
-    drawn = draw(seed=1)
-    assert drawn == draw(seed=1) != draw(seed=2)
-    prices = {1: money(2.5), 2: money(4)}
-    for second, (number, sold_at, _, product, quantity, amount) in enumerate(drawn, start=1):
-        assert (number, sold_at) == (7 + second, (NOON + timedelta(seconds=second)).isoformat())
-        assert amount == quantity * prices[product]
-    combinations = Counter(row[2:5] for row in drawn)
-    assert len(combinations) == 4 * 2 * 5
-    assert all(140 < count < 260 for count in combinations.values())
-
-
-def test_synthetic_sales_double_the_log(spark, on_all_inputs):
-    def check(folder):
-        logged = [row[0] for row in ask(folder, "SELECT transaction_id FROM pos_transactions")]
-        first = max([0, *logged]) + 1
-        ids = [row[0] for row in rows(synthetic_sales(spark, folder))]
-        assert ids == list(range(first, first + len(logged)))
-
-    on_all_inputs(check)

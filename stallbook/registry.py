@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,11 @@ PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
-    """The queries in every package's `queries` module, by function name."""
+def named_queries(packages: Iterable[str] = PACKAGES) -> dict[str, Query]:
+    """The queries in the `queries` modules of the `packages`, by function name."""
     return {
         name: member
-        for package in PACKAGES
+        for package in packages
         for name, member in vars(import_module(f"stallbook.{package}.queries")).items()
         if inspect.isfunction(member)
         and not name.startswith("_")

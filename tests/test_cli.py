@@ -106,7 +106,8 @@ def test_moving_over_from_an_older_system(stallbook, odd_dir, sqlite_file, tmp_p
     staged = stallbook(f"takeover {old} {source} --staging {tmp_path}/csv --state {tmp_path}/state")
     assert (staged.count("true"), staged.count("false")) == (1, 2)
 
-    assert json.loads(stallbook(f"migrate --old-star {odd_dir} {source} {star}"))["new_times"] == 5
+    # Of the source's five instants, the old star already has midnight of 3 March.
+    assert json.loads(stallbook(f"migrate --old-star {odd_dir} {source} {star}"))["new_times"] == 4
     saved = f"saved {star} --filters {odd_dir}/dashboard_filters.parquet"
     assert "$0.00" in stallbook(f"{saved} --filter-id 6 --report figures")
 

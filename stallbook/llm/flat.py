@@ -52,7 +52,7 @@ class Flat(NamedTuple):
         return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.sizes)
 
     def sums(self) -> np.ndarray:
-        """The sum of each list of integers; unsigned sums wrap around."""
+        """The sum of each list of integers; sums of hashes wrap around."""
         running = np.cumsum(self.values)
         return np.diff(np.concatenate([np.zeros(1, running.dtype), running])[self.offsets])
 
@@ -61,6 +61,13 @@ class Flat(NamedTuple):
         kept = np.flatnonzero(keep)
         return Flat(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def distinct(self) -> Flat:
+        """The same lists, each sorted and without repeats."""
+        ordered = Flat(self.values.copy(), self.offsets)
+        for own in ordered.lists():
+            own.sort()
+        return ordered.where(opens_run(ordered.values, self.owners()))
+
     def take(self, lists: np.ndarray) -> Flat:
         """The given lists, in the given order."""
         sizes = self.offsets[lists + 1] - self.offsets[lists]

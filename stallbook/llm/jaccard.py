@@ -1,36 +1,39 @@
 """An exact self-join of texts on the Jaccard similarity of their word shingles.
 
 1. Texts with equal shingle sets become one set.
-2. Sets that share enough PartEnum signatures are candidates, in the buckets of their rarest ones.
-3. Each candidate is compared with the most central set of its buckets. That settles a group of
-   near copies in one comparison per member, however large it is.
-4. Sets that share a bucket and are not yet connected are compared block against block, so that
-   no bucket is ever gathered in one task or expanded into a row per pair.
+2. Sets that share enough PartEnum signatures with others are candidates.
+3. Candidates gather around the most central sets of their buckets and are compared in blocks of
+   bounded size. That connects a group of near copies in linear time, however large it is.
+4. The blocks are signed in turn. Those that still share enough signatures, and are not yet
+   connected, are compared. No bucket is ever held by one task or expanded into a row per pair.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm import partenum
+from stallbook.llm import partenum, set_blocks
+from stallbook.llm.components import connected
 from stallbook.llm.corpus import text_key, whole_text
 from stallbook.llm.flat import Flat, text_chunks
-from stallbook.llm.runtime import prepare, settled
-from stallbook.llm.signature_buckets import CHUNK_BYTES, shared_buckets
-from stallbook.operators.components import connected_components
-from stallbook.operators.ordering import numbered
+from stallbook.llm.runtime import narrow_lookup, prepare, settled
+from stallbook.llm.signature_buckets import sharing_enough
+from stallbook.operators.joins import lookup
+from stallbook.storage.scratch import checkpoint
 
-BROADCAST_ROWS = 500_000
-BLOCK_SHINGLES = 2**17
+CHUNK_BYTES = 2**21
+
+# How many of a set's buckets choose its anchors. This decides speed only, never a result.
+VOTING_BUCKETS = 8
 
 
 def _per_set(schema: str, width: int, compute: Callable[[Flat], pa.Array]) -> Column:
@@ -44,35 +47,55 @@ def _per_set(schema: str, width: int, compute: Callable[[Flat], pa.Array]) -> Co
     return of_shingles("text")
 
 
-def _narrow_lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Store rows of a few numbers each, to be broadcast if they are few and else shuffled."""
-    stored = settled(rows, label)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def _sign_texts(rows: pa.RecordBatch, width: int, percent: int) -> Iterator[tuple]:
+    for texts in text_chunks(rows["text"], CHUNK_BYTES):
+        sets = partenum.shingle_sets(texts, width)
+        tags, distinct = np.unique(partenum.fingerprints(sets)[0], return_index=True)
+        yield tags, partenum.signatures(sets.take(distinct), percent).hashes
+
+
+def _sign_blocks(blocks: pa.RecordBatch, percent: int) -> Iterator[tuple]:
+    hashes = partenum.signatures(Flat.of_lists(blocks["sets"].flatten()), percent).hashes
+    first_sets = Flat.of_lists(blocks["set_ids"]).offsets
+    yield blocks["tag"].to_numpy(), Flat(hashes.values, hashes.offsets[first_sets]).distinct()
+
 
+def _total_signatures(sets: DataFrame) -> int:
+    return sets.agg(F.zeroifnull(F.sum("n_signatures"))).first()[0]
 
-def _tile_links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both labels and the similarity of every link between two blocks, or within one."""
-    sets = Flat.of_lists(tile["shingles"].combine_chunks())
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_low", "in_high"))
-    common = partenum.intersection_sizes(sets.take(left), sets.take(right))
-    union = sets.sizes[left, None] + sets.sizes[right] - common
-    linked = 100 * common >= percent * union
-    at = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
-    labels = tile["label"].to_numpy()
-    return labels[left[at[0]]], labels[right[at[1]]], common[at] / union[at]
 
+def _rarest_buckets(blocks: DataFrame) -> DataFrame:
+    """The `bucket`s in which each block has to look for partners.
 
-def _spanning_forest(first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """Edges `a`, `b` that connect what the given ones do, at most one per node."""
-    nodes, ends = np.unique(np.stack([first, second]), return_inverse=True)
-    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-    joined = roots != np.arange(len(nodes))
-    return pa.table({"a": nodes[roots[joined]], "b": nodes[joined]})
+    A block that must share n signatures with any partner can skip its n - 1 commonest, which
+    keeps boilerplate from bringing unrelated blocks together.
+    """
+    held = checkpoint(blocks).withColumn("bucket", F.explode("buckets"))
+    popularity = held.groupBy("bucket").count().where(F.col("count") > 1)
+    needed = F.greatest(F.array_size("ranked") - F.col("must_share") + 1, F.lit(0)).cast("int")
+    return checkpoint(
+        held.join(lookup(popularity), "bucket")
+        .groupBy("tag", "family", "must_share")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("ranked"))
+        .select("tag", "family", F.slice("ranked.bucket", 1, needed).alias("bucket"))
+    ).withColumn("bucket", F.explode("bucket"))
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Each `tag` and `partner` that could hold a link; blocks of one family are never paired."""
+    present = entries.select("bucket", F.col("family").alias("other")).distinct()
+    wishes = (
+        entries.join(present, "bucket")
+        .where(F.col("family") != F.col("other"))
+        .select("tag", "family", "other")
+        .distinct()
+    )
+    wishes = lookup(wishes)
+    return (
+        wishes.where(F.col("family") < F.col("other"))
+        .join(wishes.toDF("partner", "other", "family"), ["family", "other"])
+        .select("tag", "partner")
+    )
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,7 +105,8 @@ class JaccardJoin:
     Words lie between ASCII white space, with A-Z in lower case. A text of fewer words is one
     shingle. A null or wordless text has none and is linked with nothing. A repeated row is a copy
     like any other, and a row with a null `doc_id` takes part but never names a group that has an
-    id. `block_sets` bounds how many sets meet in one task; it changes no result.
+    id. Other columns are ignored, and no rows give no rows. `block_sets` bounds how many sets
+    make a block; it changes no result.
     """
 
     docs: DataFrame
@@ -113,34 +137,31 @@ class JaccardJoin:
 
         A group of n near copies can have n² of these; `components` does without listing them.
         """
-        percent = self.percent
-
-        def listed(tile: pa.Table) -> pa.Table:
-            return pa.table(dict(zip(("a", "b", "jaccard"), _tile_links(tile, percent))))
-
-        tiles = self._tiles(self._anchors.withColumn("label", F.col("set_id")))
-        classes = self._sets.select("set_id", "first.key.doc_id")
+        blocks = self._blocks.withColumn("family", F.col("tag"))
+        pairs = self._block_pairs(blocks).union(blocks.select("tag", "family"))
+        listed = partial(set_blocks.list_links, percent=self.percent)
+        classes = self._candidates.select("set_id", "first")
         return (
-            tiles.groupBy("low", "high")
-            .applyInArrow(listed, "a long, b long, jaccard double")
-            .join(classes.toDF("a", "id_a"), "a")
-            .join(classes.toDF("b", "id_b"), "b")
+            self._tiles(pairs)
+            .mapInArrow(listed, f"{set_blocks.EDGES}, jaccard double")
+            .join(classes.toDF("a", "first_a"), "a")
+            .join(classes.toDF("b", "first_b"), "b")
             .select(
-                F.least("id_a", "id_b").alias("class_a"),
-                F.greatest("id_a", "id_b").alias("class_b"),
+                F.least("first_a", "first_b").key.doc_id.alias("class_a"),
+                F.greatest("first_a", "first_b").key.doc_id.alias("class_b"),
                 "jaccard",
             )
         )
 
     def keep_one_per_group(self) -> DataFrame:
         """The row with the smallest id of each component, once, with its own columns."""
-        keepers = self._grouped.where(F.col("key") == F.col("keeper")).select("key")
-        return (
-            self.docs.select(F.struct("*").alias("doc"), text_key().alias("key"))
-            .dropDuplicates(["key"])
-            .join(keepers.distinct(), "key", "left_semi")
-            .select("doc.*")
-        )
+        kept = (F.col("key") == F.col("keeper")).alias("kept")
+        keys = self._grouped.groupBy("key", kept).count()
+        affected = settled(keys.where(~F.col("kept") | (F.col("count") > 1)), "affected")
+        rows = self.docs.select(F.struct("*").alias("doc"), text_key().alias("key"))
+        repeated = rows.join(narrow_lookup(affected.where("kept")), "key", "left_semi")
+        single = rows.join(narrow_lookup(affected), "key", "left_anti")
+        return single.select("doc.*").union(repeated.dropDuplicates(["key"]).select("doc.*"))
 
     @property
     def _texts(self) -> DataFrame:
@@ -161,150 +182,106 @@ class JaccardJoin:
         profiled = self._texts.select("key", profiles.alias("profile"))
         return settled(profiled.select("key", "profile.*"), "members")
 
-    @cached_property
+    @property
     def _sets(self) -> DataFrame:
-        """Each distinct set that is not empty, with a `set_id` and its `first` member."""
+        """Each distinct set that is not empty, with its `first` member."""
         nulls_last = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-        sets = (
+        return (
             self._members.where(F.col("n_shingles") > 0)
             .groupBy(*self._members.drop("key").columns)
             .agg(F.min(nulls_last).alias("first"))
         )
-        return settled(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     @cached_property
-    def _entries(self) -> DataFrame:
-        """The `bucket`s in which each candidate `set_id` looks for partners, with their `pivot`.
+    def _candidates(self) -> DataFrame:
+        """The sets that may have a partner, with a `set_id` and the buckets that are `voting`.
 
-        A set that must share n signatures with any partner needs at least n shared ones, and can
-        skip the n - 1 commonest. That keeps boilerplate out. A bucket's pivot is its most central
-        set: the one with the largest share of signatures that others have too.
+        A set is the more central, the larger the share of its signatures that others have too.
         """
-        (n_signatures,) = self._members.agg(F.sum("n_signatures")).first()
-        size = F.array_size("buckets")
-        centrality = size / F.col("n_signatures") + F.col("check") / 2.0**90
-        holdings = (
-            shared_buckets(self._texts, self.width, self.percent, n_signatures or 0)
-            .groupBy("tag")
-            .agg(F.collect_set("bucket").alias("buckets"))
-            .join(self._sets, "tag")
-            .where(size >= F.col("must_share"))
-            .select("set_id", "must_share", "buckets", centrality.alias("centrality"))
-        )
-        held = settled(holdings, "holdings").withColumn("bucket", F.explode("buckets"))
-        buckets = held.groupBy("bucket").agg(
-            F.count("*").alias("holders"), F.max_by("set_id", "centrality").alias("pivot")
-        )
-        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bucket", "pivot")))
-        needed = F.greatest(size - F.col("must_share") + 1, F.lit(0)).cast("int")
-        entries = (
-            held.join(settled(buckets.where(F.col("holders") > 1), "buckets"), "bucket")
-            .groupBy("set_id", "must_share")
-            .agg(rarest_first.alias("buckets"))
-            .select("set_id", F.inline(F.slice("buckets", 1, needed)))
+        sign = partial(_sign_texts, width=self.width, percent=self.percent)
+        texts, total = self._texts.select("text"), _total_signatures(self._members)
+        tie_break = F.col("check") / 2.0**90
+        found = sharing_enough(self._sets, texts, sign, total).withColumns(
+            {
+                "set_id": F.monotonically_increasing_id(),
+                "centrality": F.array_size("buckets") / F.col("n_signatures") + tie_break,
+                "voting": F.slice(F.sort_array("buckets"), 1, VOTING_BUCKETS),
+            }
         )
-        return settled(entries.drop("holders"), "entries")
+        return settled(found.drop("buckets"), "candidates")
 
-    @cached_property
     def _anchors(self) -> DataFrame:
-        """Each candidate `set_id`, with the pivot that most of its buckets have as its `anchor`."""
-        votes = self._entries.groupBy("set_id", "pivot").count()
-        chosen = votes.groupBy("set_id").agg(F.max_by("pivot", "count").alias("anchor"))
-        described = chosen.join(self._sets, "set_id")
-        return _narrow_lookup(described.select(*chosen, "n_shingles", "first.key"), "anchors")
-
-    @cached_property
-    def _shingles(self) -> DataFrame:
-        """The `shingles` of each candidate `set_id`; those of other sets are never stored."""
-
-        def listed(sets: Flat) -> pa.Array:
-            return Flat(sets.values.view(np.int64), sets.offsets).to_lists()
-
-        wanted = self._texts.join(self._anchors, "key").select("set_id", "text")
-        shingles = _per_set("array<long>", self.width, listed).alias("shingles")
-        return settled(wanted.dropDuplicates(["set_id"]).select("set_id", shingles), "shingles")
-
-    def _stars(self) -> DataFrame:
-        """The `_anchors` with a `label`: the anchor if the set is linked to it, else itself."""
-        common = F.array_size(F.array_intersect("shingles", "theirs")).cast("long")
-        total = F.array_size("shingles").cast("long") + F.array_size("theirs")
-        linked = (100 + self.percent) * common >= self.percent * total
-        labelled = (
-            self._shingles.join(self._anchors, "set_id")
-            .join(self._shingles.toDF("anchor", "theirs"), "anchor")
-            .withColumn("label", F.when(linked, F.col("anchor")).otherwise(F.col("set_id")))
-        )
-        return _narrow_lookup(labelled.select("set_id", "anchor", "n_shingles", "label"), "stars")
+        """Each candidate's `home` anchor, for which most of its buckets vote, and its `hub`.
 
-    def _tiles(self, labels: DataFrame) -> DataFrame:
-        """For each pair of blocks, `low` and `high`, those of their sets that need comparing.
-
-        Two sets do if they share a bucket but not a label. One of them is then an outsider to the
-        label of the bucket's pivot, so a bucket costs work in proportion to its outsiders.
+        A bucket votes for its most central set, and the hub is the most central of those. Being
+        compared with both connects the parts of a group that has several homes.
         """
-        size_class = F.ceil(F.log2("n_shingles"))
-        per_block = F.least(F.ceil(BLOCK_SHINGLES / 2**size_class), F.lit(self.block_sets))
-        block = F.floor(F.col("place") / per_block) * 64 + size_class
-        placed = numbered(labels, [size_class, "anchor", "label", "set_id"], "place").rows
-
-        pivots = labels.select("set_id", "label").toDF("pivot", "pivot_label")
-        entries = (
-            self._entries.join(labels.select("set_id", "label"), "set_id")
-            .join(pivots, "pivot", "left")
-            .withColumn("outsider", ~F.col("label").eqNullSafe(F.col("pivot_label")))
-        )
-        unsettled = entries.where("outsider").select("bucket").distinct()
-        entries = settled(
-            entries.join(_narrow_lookup(unsettled, "unsettled"), "bucket")
-            .join(placed.select("set_id", block.alias("block")), "set_id")
-            .select("bucket", "block", "set_id", "label", "outsider"),
-            "open-entries",
+        votes = self._candidates.select("set_id", "centrality", F.explode("voting").alias("bucket"))
+        pivots = votes.groupBy("bucket").agg(
+            F.max_by("set_id", "centrality").alias("pivot"), F.max("centrality").alias("rating")
         )
+        home = F.mode("pivot", deterministic=True).alias("home")
+        hub = F.max_by("pivot", "rating").alias("hub")
+        return votes.join(lookup(pivots), "bucket").groupBy("set_id").agg(home, hub)
 
-        sole_label = F.when(F.min("label") == F.max("label"), F.min("label"))
-        cells = entries.groupBy("bucket", F.col("block").alias("other")).agg(
-            sole_label.alias("sole_label"), F.bool_or("outsider").alias("has_outsider")
-        )
-        cells = settled(cells, "cells")
-        own, other = F.col("block"), F.col("other")
-        return (
-            entries.where("outsider")
-            .join(cells, "bucket")
-            .union(entries.where("NOT outsider").join(cells.where("has_outsider"), "bucket"))
-            .where(~F.col("label").eqNullSafe(F.col("sole_label")))
-            .select("set_id", "label", "block", "other")
-            .distinct()
-            .join(self._shingles, "set_id")
-            .select(
-                F.least(own, other).alias("low"),
-                F.greatest(own, other).alias("high"),
-                (own <= other).alias("in_low"),
-                (own >= other).alias("in_high"),
-                "label",
-                "shingles",
-            )
+    @cached_property
+    def _gathered(self) -> DataFrame:
+        """The candidates as `set_blocks.BLOCKS_AND_EDGES`; no other set's shingles are stored."""
+        keys = narrow_lookup(self._candidates.select("first.key", "set_id", "must_share"))
+        shingles = _per_set("array<long>", self.width, Flat.to_lists).alias("shingles")
+        sets = self._texts.join(keys, "key").select("set_id", "must_share", shingles)
+        sets = settled(sets.dropDuplicates(["set_id"]).join(self._anchors(), "set_id"), "shingles")
+        anchors = sets.select("set_id", "shingles").toDF("anchor", "anchor_shingles")
+        gather = partial(set_blocks.gather, percent=self.percent, block_sets=self.block_sets)
+        gathered = (
+            sets.withColumn("anchor", F.explode(F.array_distinct(F.array("home", "hub"))))
+            .withColumn("at_home", F.col("anchor") == F.col("home"))
+            .join(anchors.hint("merge"), "anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(gather, set_blocks.BLOCKS_AND_EDGES)
         )
+        return settled(gathered, "blocks")
+
+    @property
+    def _blocks(self) -> DataFrame:
+        return self._gathered.where(F.col("tag").isNotNull())
+
+    def _block_pairs(self, blocks: DataFrame) -> DataFrame:
+        """The `tag` and `partner` of all `blocks` of different `family` that may be linked."""
+        holders = blocks.select("tag", "family", "must_share")
+        rows = self._blocks.select("tag", "set_ids", "sets")
+        sign = partial(_sign_blocks, percent=self.percent)
+        sharing = sharing_enough(holders, rows, sign, _total_signatures(self._candidates))
+        return _meetings(_rarest_buckets(sharing))
+
+    def _tiles(self, pairs: DataFrame) -> DataFrame:
+        """The `pairs` of blocks with the sets of both."""
+        blocks = self._blocks.select("tag", "set_ids", "sets")
+        partners = blocks.toDF("partner", "their_ids", "their_sets")
+        return pairs.join(blocks, "tag").join(partners, "partner")
+
+    def _groups(self) -> DataFrame:
+        """The `group` of each `set_id` that has a link."""
+        early = connected(self._gathered.where(F.col("tag").isNull()))
+        # The sets of one family are known to be connected. Any other block is a family by itself.
+        tag = F.col("tag")
+        family = F.when(F.col("connected"), F.coalesce("component", tag)).otherwise(-1 - tag)
+        blocks = self._blocks.join(early.toDF("tag", "component"), "tag", "left")
+        tiles = self._tiles(self._block_pairs(blocks.withColumn("family", family)))
+        connect = partial(set_blocks.connect_tiles, percent=self.percent)
+        late = tiles.mapInArrow(connect, set_blocks.EDGES)
+        return connected(late.union(early)).toDF("set_id", "group")
 
     @cached_property
     def _grouped(self) -> DataFrame:
         """The `_members`, each with the `first` key of its set and the `keeper` of its group."""
-        percent, stars = self.percent, self._stars()
-
-        def connect(tile: pa.Table) -> pa.Table:
-            return _spanning_forest(*_tile_links(tile, percent)[:2])
-
-        labels = stars.select("set_id", "label")
-        chained = labels.toDF("follower", "a").join(labels.toDF("a", "b"), "a").select("a", "b")
-        found = self._tiles(stars).groupBy("low", "high").applyInArrow(connect, "a long, b long")
-        edges = found.union(chained).where(F.col("a") != F.col("b")).distinct()
-        merged = labels.join(connected_components(edges).toDF("label", "group"), "label", "left")
-        sets = self._sets.join(merged, "set_id", "left").select(
-            "tag", "check", "first", F.coalesce("group", "label", "set_id").alias("group")
-        )
-        sets = settled(sets, "groups")
-        keepers = settled(sets.groupBy("group").agg(F.min("first").alias("keeper")), "keepers")
-        return self._members.join(sets.join(keepers, "group"), ["tag", "check"], "left").select(
+        linked = self._candidates.join(self._groups(), "set_id")
+        keepers = checkpoint(linked.groupBy("group").agg(F.min("first").alias("keeper")))
+        kept_by = linked.join(keepers, "group").select("tag", "check", "keeper")
+        sets = checkpoint(self._sets.join(kept_by, ["tag", "check"], "left").drop("n_shingles"))
+        return self._members.join(sets, ["tag", "check"], "left").select(
             "key",
             "n_shingles",
-            *(F.coalesce(f"{name}.key", "key").alias(name) for name in ("first", "keeper")),
+            F.coalesce("first.key", "key").alias("first"),
+            F.coalesce("keeper.key", "first.key", "key").alias("keeper"),
         )

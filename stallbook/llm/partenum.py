@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stallbook.llm.flat import Flat, hash_strings, mix, opens_run, ranges, split_words
+from stallbook.llm.flat import Flat, hash_strings, mix, ranges, split_words
 
 PARTS = 3
 SMALLEST_BAND = 32
@@ -47,15 +47,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Flat:
         runs += hashes[place : place + len(runs)]
 
     sizes = np.maximum(padded.sizes - width + 1, 0)
-    shingles = Flat.of_sizes(mix(runs[ranges(padded.offsets[:-1], sizes)]), sizes)
-    for own in shingles.lists():
-        own.sort()
-    return shingles.where(opens_run(shingles.values, shingles.owners()))
+    shingles = mix(runs[ranges(padded.offsets[:-1], sizes)]).view(np.int64)
+    return Flat.of_sizes(shingles, sizes).distinct()
 
 
 def fingerprints(sets: Flat) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit hashes of each set."""
-    return sets.sums().view(np.int64), Flat(mix(sets.values), sets.offsets).sums().view(np.int64)
+    return sets.sums(), Flat(mix(sets.values), sets.offsets).sums().view(np.int64)
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
@@ -75,10 +73,11 @@ def signatures(sets: Flat, percent: int) -> Signatures:
     signed = sets.take(bands.owners())
     largest = SMALLEST_BAND << bands.values
     differences = np.minimum(signed.sizes, largest) * (100 - percent) // percent
-    groups = (GROUPS_PER_DIFFERENCE * largest * (100 - percent) / percent).astype(int) + SPARE_GROUPS
+    most_differences = largest * (100 - percent) / percent
+    groups = (GROUPS_PER_DIFFERENCE * most_differences).astype(int) + SPARE_GROUPS
 
-    parts = Flat.of_sizes(np.zeros(PARTS * groups.sum(), np.uint64), PARTS * groups)
-    leading_bits = (signed.values >> np.uint64(32)).view(np.int64)
+    parts = Flat.of_sizes(np.zeros(PARTS * groups.sum(), np.int64), PARTS * groups)
+    leading_bits = (signed.values >> 32) + 2**31
     part = leading_bits * np.repeat(parts.sizes, signed.sizes) >> 32
     np.add.at(parts.values, part + np.repeat(parts.offsets[:-1], signed.sizes), signed.values)
     columns = parts.values.reshape(-1, PARTS).T
@@ -88,43 +87,9 @@ def signatures(sets: Flat, percent: int) -> Signatures:
     to_spoil = np.minimum(sum(column != 0 for column in columns), 2)
     surviving = Flat.of_sizes(to_spoil, groups).sums() - differences
     used = (projections != 0) | np.repeat(surviving < 1, parts.sizes)
-    projections += ranges(bands.values << 40, parts.sizes).view(np.uint64)
+    projections += ranges(bands.values << 40, parts.sizes)
     kept = Flat(projections, parts.offsets[bands.offsets]).where(used)
 
     must_share = np.maximum(kept.sizes, 1)
     np.minimum.at(must_share, bands.owners(), np.maximum(surviving, 1))
     return Signatures(Flat(mix(kept.values), kept.offsets), must_share)
-
-
-def intersection_sizes(left: Flat, right: Flat) -> np.ndarray:
-    """How many values each `left` set has in common with each `right` set.
-
-    A value that few pairs have is counted pair by pair, and the others by a matrix product.
-    """
-    shape = (len(left.sizes), len(right.sizes))
-    values, codes = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
-
-    def holders(sets: Flat, own_codes: np.ndarray) -> Flat:
-        by_value = sets.owners()[np.argsort(own_codes)]
-        return Flat.of_sizes(by_value, np.bincount(own_codes, minlength=len(values)))
-
-    def incidence(held: Flat, sets: int) -> np.ndarray:
-        matrix = np.zeros((len(held.sizes), sets), np.float32)
-        matrix[held.owners(), held.values] = 1
-        return matrix
-
-    rows = holders(left, codes[: len(left.values)])
-    columns = holders(right, codes[len(left.values) :])
-    pairs = rows.sizes * columns.sizes
-    is_common = pairs > max(1, shape[0] * shape[1] // 256)
-
-    scarce = np.flatnonzero((pairs > 0) & ~is_common)
-    first = rows.take(scarce)
-    second = columns.take(scarce[first.owners()])
-    cells = np.repeat(first.values, second.sizes) * shape[1] + second.values
-    sizes = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
-    common = np.flatnonzero(is_common)
-    for some in np.array_split(common, len(common) // 4096 + 1):
-        product = incidence(rows.take(some), shape[0]).T @ incidence(columns.take(some), shape[1])
-        sizes += product.astype(np.int64)
-    return sizes

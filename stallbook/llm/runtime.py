@@ -9,12 +9,15 @@ from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import stallbook
 from stallbook.session import changed_settings
 from stallbook.storage.files import Location
 from stallbook.storage.scratch import new_folder, scratch_table
 
+BROADCAST_ROWS = 500_000
+
 DEFAULTS = {
     # Texts vary so much in length that a number of rows does not bound a batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -56,3 +59,8 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with changed_settings(rows.sparkSession, cleanup):
         return scratch_table(rows, label)
+
+
+def narrow_lookup(stored: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers each: broadcast up to `BROADCAST_ROWS`, and shuffled beyond."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

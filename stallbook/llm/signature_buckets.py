@@ -1,4 +1,4 @@
-"""Finding the PartEnum signatures that more than one set has.
+"""Finding the PartEnum signatures that more than one holder has.
 
 A corpus has about as many signatures as words, and nearly all are unique. So they are shuffled
 packed, a binary value per batch and shard, and only the shared ones become rows. A signature is
@@ -7,18 +7,19 @@ cut to its shard and 32 more bits, its bucket; a chance meeting there only adds
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.llm import partenum
-from stallbook.llm.flat import Flat, opens_run, row_chunks
+from stallbook.llm.flat import Flat, opens_run
 
 SHARD_SIGNATURES = 2_000_000
-CHUNK_BYTES = 2**21
+
+Sign = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Flat]]]
 
 
 def _packed(buckets: np.ndarray, tags: np.ndarray, route: int | None = None) -> pa.RecordBatch:
@@ -37,14 +38,12 @@ def _packed(buckets: np.ndarray, tags: np.ndarray, route: int | None = None) ->
     )
 
 
-def _send(sets: Flat, percent: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _send(tags: np.ndarray, hashes: Flat, shards: int) -> Iterator[pa.RecordBatch]:
     """Send each bucket of a batch to its shard once, so that no hot bucket piles up there.
 
     Buckets that repeat within the batch are known to be shared already. All their holders travel
     together on a route of the batch's own.
     """
-    tags, distinct = np.unique(partenum.fingerprints(sets)[0], return_index=True)
-    hashes = partenum.signatures(sets.take(distinct), percent).hashes
     shard = (hashes.values >> np.uint64(32)).view(np.int64) * shards >> 32
     buckets = shard << 32 | hashes.values.astype(np.uint32)
     holders = np.repeat(tags, hashes.sizes)
@@ -76,21 +75,26 @@ def _shared(rows: pa.Table) -> pa.Table:
     return pa.table({"tag": tags[order], "bucket": buckets[order]})
 
 
-def shared_buckets(texts: DataFrame, width: int, percent: int, n_signatures: int) -> DataFrame:
-    """`tag` and `bucket` for each set in a bucket that holds several; rows may come twice.
+def sharing_enough(holders: DataFrame, rows: DataFrame, sign: Sign, n_signatures: int) -> DataFrame:
+    """The `holders` that share at least `must_share` buckets with others, with those `buckets`.
 
-    A set's tag is the first of its fingerprints. `n_signatures` is the total over all `texts`.
+    `sign` turns each batch of `rows` into the tags of some holders and the distinct signatures of
+    each. About `n_signatures` come out in all.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, ceil(n_signatures / SHARD_SIGNATURES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches, CHUNK_BYTES):
-            yield from _send(partenum.shingle_sets(chunk["text"], width), percent, shards)
+        for batch in batches:
+            for tags, signatures in sign(batch):
+                yield from _send(tags, signatures, shards)
 
     return (
-        texts.select("text")
-        .mapInArrow(send, "route long, shard long, keys binary, tags binary")
+        rows.mapInArrow(send, "route long, shard long, keys binary, tags binary")
         .groupBy("route")
         .applyInArrow(_shared, "tag long, bucket long")
+        .groupBy("tag")
+        .agg(F.collect_set("bucket").alias("buckets"))
+        .join(holders, "tag")
+        .where(F.array_size("buckets") >= F.col("must_share"))
     )

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from stallbook.llm.corpus import whole_text
 from stallbook.llm.flat import Flat, opens_run, ranges, text_chunks
@@ -27,6 +28,9 @@ from stallbook.llm.runtime import prepare
 DEFAULT_FILE = "byte_bpe_50k.json"
 NO_MERGE = np.iinfo(np.int32).max
 
+# Little-endian unsigned 32-bit integers, which a trainer can map into memory as they are.
+ID_FORMAT = np.dtype("<u4")
+
 # The bytes that a vocabulary file spells as themselves; the others count up from U+0100.
 PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
@@ -142,10 +146,12 @@ class Tokenizer:
     def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of merging each symbol `at` with the next one of its word."""
         after = np.minimum(at + 1, len(symbols) - 1)
-        keys = _pair_keys(symbols[at], symbols[after])
+        pairs = pa.array(_pair_keys(symbols[at], symbols[after])).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         slots = np.searchsorted(self.pair_keys, keys)
-        mergeable = (self.pair_keys[slots] == keys) & (word[at] == word[after]) & (at != after)
-        return np.where(mergeable, self.pair_ranks[slots], NO_MERGE)
+        ranks = np.where(self.pair_keys[slots] == keys, self.pair_ranks[slots], NO_MERGE)
+        in_one_word = (word[at] == word[after]) & (at != after)
+        return np.where(in_one_word, ranks[pairs.indices.to_numpy()], NO_MERGE)
 
     def _merge(self, words: Flat) -> Flat:
         """Turn the bytes of each word into tokens. Finished words leave the working arrays."""
@@ -196,9 +202,14 @@ def _next_merges(
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "ids"
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text: str = "text",
+    output: str = "ids",
+    *,
+    as_bytes: bool = False,
 ) -> DataFrame:
-    """Add the token ids of each whole text, as `output`.
+    """Add the token ids of each whole text, as `output`: an array, or `as_bytes` in `ID_FORMAT`.
 
     Nothing is added, cut or padded, and a special token that a text spells out gets its id. A
     null or empty text has no ids. Rows are independent, so repeated rows stay repeated.
@@ -206,9 +217,14 @@ def encode(
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.arrow_udf("array<int>")
+    def formatted(ids: Flat) -> pa.Array:
+        if as_bytes:
+            return Flat(ids.values.astype(ID_FORMAT), ids.offsets).to_binary()
+        return ids.to_lists()
+
+    @F.arrow_udf("binary" if as_bytes else "array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.encode_batch(chunk).to_lists() for chunk in text_chunks(texts)]
+        parts = [formatted(shared.value.encode_batch(chunk)) for chunk in text_chunks(texts)]
         return pa.concat_arrays(parts)
 
     return docs.withColumn(output, token_ids(whole_text(text)))
@@ -217,16 +233,20 @@ def encode(
 def decode(
     rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids", output: str = "text"
 ) -> DataFrame:
-    """Add the text that each list of token `ids` spells, special tokens included, as `output`.
+    """Add the text that the `ids` spell, in either form and with special tokens, as `output`.
 
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that are not
     UTF-8, as at the end of a list that was cut, become U+FFFD.
     """
     prepare(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    as_bytes = rows.schema[ids].dataType == BinaryType()
 
     @F.arrow_udf("string")
     def decoded_text(lists: pa.Array) -> pa.Array:
-        return shared.value.decode_batch(Flat.of_lists(lists))
+        if not as_bytes:
+            return shared.value.decode_batch(Flat.of_lists(lists))
+        data, offsets = Flat.of_strings(lists.fill_null(b""))
+        return shared.value.decode_batch(Flat(data.view(ID_FORMAT), offsets // ID_FORMAT.itemsize))
 
     return rows.withColumn(output, decoded_text(ids))

@@ -1,7 +1,7 @@
 """Packing documents into training sequences by best-fit decreasing.
 
 Only a document that is longer than a sequence is cut (Ding et al., "Fewer Truncations Improve
-Language Modeling", ICML 2024).
+Language Modeling", ICML 2024). Token ids are bytes here, as `bpe.encode` gives them on request.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.llm.bpe import ID_FORMAT
 from stallbook.llm.runtime import prepare, settled
 from stallbook.operators.ordering import numbered
 
@@ -77,11 +78,13 @@ def cut_pieces(
     may be short. A document without ids is one piece of `end_id` alone. Rows are independent, so
     a repeated row gives its pieces again and a null `doc_id` is carried along.
     """
-    ids = F.concat(F.coalesce("ids", F.array().cast("array<int>")), F.array(F.lit(end_id)))
-    size = F.array_size("ids").cast("long")
+    width = ID_FORMAT.itemsize
+    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID_FORMAT).tobytes()))
+    size = F.floor(F.octet_length("ids") / width)
     last_piece = F.floor((size - 1) / capacity).cast("int")
     end = size - (last_piece - F.col("piece")) * capacity
     start = F.greatest(end - capacity, F.lit(0))
+    first_byte, n_bytes = (start * width + 1).cast("int"), ((end - start) * width).cast("int")
     return (
         encoded.select("doc_id", ids.alias("ids"))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
@@ -90,7 +93,7 @@ def cut_pieces(
             "piece",
             start.alias("start"),
             (end - start).alias("length"),
-            F.slice("ids", (start + 1).cast("int"), (end - start).cast("int")).alias("ids"),
+            F.col("ids").substr(first_byte, n_bytes).alias("ids"),
         )
     )
 
@@ -141,12 +144,13 @@ def pack(
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces: per `sequence_id`, its `ids` and its pieces' `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.flatten("pieces.ids").alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -5,10 +5,6 @@ Where an operator's output is as large as the corpus, its query returns counts a
 
 from __future__ import annotations
 
-import hashlib
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,31 +20,20 @@ from stallbook.llm import (
     toxicity,
 )
 from stallbook.llm.corpus import Corpus, is_held_out
-from stallbook.llm.flat import Flat
 from stallbook.llm.jaccard import JaccardJoin
 
 
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    lists = Flat.of_lists(ids).lists()
-    return pa.array([hashlib.sha256(each.astype("<u4")).hexdigest() for each in lists], pa.string())
-
-
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    lists = Flat.of_lists(ids).lists()
-    return pa.array([zlib.crc32(each.astype("<u4")) for each in lists], pa.int64())
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: its number of tokens and digests of both results.
 
     Ids are digested as little-endian unsigned 32-bit integers, and the text as UTF-8.
     """
     tokenizer = bpe.Tokenizer.from_file()
-    encoded = bpe.encode(Corpus(spark, data_dir).documents, tokenizer)
+    encoded = bpe.encode(Corpus(spark, data_dir).documents, tokenizer, as_bytes=True)
     return bpe.decode(encoded, tokenizer, output="decoded").select(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.floor(F.octet_length("ids") / bpe.ID_FORMAT.itemsize).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -132,9 +117,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Tokenize, cut and pack `docs`: where each piece goes, and the CRC-32 of its ids."""
-    pieces = packing.cut_pieces(bpe.encode(docs, bpe.Tokenizer.from_file()))
-    checksum = F.arrow_udf(_ids_crc32, "long")("ids")
-    return packing.pack(pieces.withColumn("ids_crc32", checksum).drop("ids"))
+    pieces = packing.cut_pieces(bpe.encode(docs, bpe.Tokenizer.from_file(), as_bytes=True))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

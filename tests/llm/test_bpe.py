@@ -80,6 +80,8 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, library, tokenize
 def test_null_and_unknown_ids_are_skipped(spark, tokenizer):
     lists = spark.sql("VALUES (1, array(64, NULL, -1, 99999, 65)), (2, NULL) AS lists(n, ids)")
     assert rows(bpe.decode(lists, tokenizer), "n", "text") == [(1, "ab"), (2, "")]
+    as_bytes = spark.sql("VALUES (1, X'40000000FFFFFFFF41000000'), (2, NULL) AS lists(n, ids)")
+    assert rows(bpe.decode(as_bytes, tokenizer), "n", "text") == [(1, "ab"), (2, "")]
 
 
 def test_the_digests_of_a_corpus(spark, library, small_dir):

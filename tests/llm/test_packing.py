@@ -11,14 +11,18 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import BinaryType
 
 from stallbook.llm import bpe, packing, queries
-from stallbook.schemas import INT, LONG, schema_of
+from stallbook.schemas import LONG, schema_of
 from tests.llm.support import with_clashes
 from tests.support import ask, frame, rows
 
-ENCODED = schema_of(doc_id=LONG, ids=ArrayType(INT))
+ENCODED = schema_of(doc_id=LONG, ids=BinaryType())
+
+
+def ids(*numbers):
+    return struct.pack(f"<{len(numbers)}I", *numbers)
 
 
 def rooms_by_scanning(lengths, capacity):
@@ -58,32 +62,33 @@ def test_the_segment_tree_finds_the_tightest_bin(capacity, draws):
 
 
 def test_only_long_documents_are_cut_and_every_row_is_placed(spark):
-    listed = [(None, [5]), (1, None), (2, []), (2, []), (3, [7, 8, 9]), (4, [*range(10, 18)])]
+    listed = [(None, ids(5)), (1, None), *[(2, b"")] * 2, (3, ids(7, 8, 9))]
+    listed.append((4, ids(*range(10, 18))))
     pieces = packing.cut_pieces(with_clashes(frame(spark, ENCODED, listed)), capacity=4)
     assert rows(pieces) == [
-        (None, 0, 0, 2, [5, 2]),
-        (1, 0, 0, 1, [2]),
-        (2, 0, 0, 1, [2]),
-        (2, 0, 0, 1, [2]),
-        (3, 0, 0, 4, [7, 8, 9, 2]),
-        (4, 0, 0, 1, [10]),
-        (4, 1, 1, 4, [11, 12, 13, 14]),
-        (4, 2, 5, 4, [15, 16, 17, 2]),
+        (None, 0, 0, 2, ids(5, 2)),
+        (1, 0, 0, 1, ids(2)),
+        (2, 0, 0, 1, ids(2)),
+        (2, 0, 0, 1, ids(2)),
+        (3, 0, 0, 4, ids(7, 8, 9, 2)),
+        (4, 0, 0, 1, ids(10)),
+        (4, 1, 1, 4, ids(11, 12, 13, 14)),
+        (4, 2, 5, 4, ids(15, 16, 17, 2)),
     ]
     packed = packing.pack(with_clashes(pieces), capacity=4)
     assert rows(packing.sequences(packed)) == [
-        (0, [7, 8, 9, 2], [3], [0]),
-        (1, [11, 12, 13, 14], [4], [0]),
-        (2, [15, 16, 17, 2], [4], [0]),
-        (3, [5, 2, 2, 2], [None, 1, 2], [0, 2, 3]),
-        (4, [2, 10], [2, 4], [0, 1]),
+        (0, ids(7, 8, 9, 2), [3], [0]),
+        (1, ids(11, 12, 13, 14), [4], [0]),
+        (2, ids(15, 16, 17, 2), [4], [0]),
+        (3, ids(5, 2, 2, 2), [None, 1, 2], [0, 2, 3]),
+        (4, ids(2, 10), [2, 4], [0, 1]),
     ]
 
 
 def test_shards_waste_at_most_a_sequence_each_even_if_one_length_is_hot(spark, many_partitions):
     draw = random.Random(1)
     lengths = [draw.choice([40, draw.randint(1, 64), draw.randint(1, 64)]) for _ in range(3000)]
-    encoded = frame(spark, ENCODED, [(n, [9] * (length - 1)) for n, length in enumerate(lengths)])
+    encoded = frame(spark, ENCODED, [(n, ids(9) * (size - 1)) for n, size in enumerate(lengths)])
     packed = packing.pack(packing.cut_pieces(encoded, 64), 64, shard_pieces=500)
     _, unsharded = rooms_by_scanning(sorted(lengths, reverse=True), 64)
     assert count_sequences(packed, 64) <= unsharded + 6
@@ -92,17 +97,17 @@ def test_shards_waste_at_most_a_sequence_each_even_if_one_length_is_hot(spark, m
 def test_no_pieces_give_no_sequences_and_an_oversized_one_is_refused(spark):
     assert rows(packing.pack(packing.cut_pieces(frame(spark, ENCODED, [])))) == []
     with pytest.raises(ValueError, match="from 1 to 2"):
-        packing.pack(packing.cut_pieces(frame(spark, ENCODED, [(1, [7, 8])])), capacity=2)
+        packing.pack(packing.cut_pieces(frame(spark, ENCODED, [(1, ids(7, 8))])), capacity=2)
 
 
 def test_the_layout_of_a_corpus(spark, small_dir):
     library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{bpe.DEFAULT_FILE}")
     expected = []
     for doc_id, text in ask(small_dir, "SELECT doc_id, text FROM documents ORDER BY 1"):
-        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
-        ends = sorted(range(len(ids), 0, -1024))
+        tokens = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        ends = sorted(range(len(tokens), 0, -1024))
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            checksum = zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))
+            checksum = zlib.crc32(ids(*tokens[start:end]))
             expected.append((doc_id, piece, start, end - start, checksum))
 
     packed = queries.packed_pieces(spark, small_dir)

@@ -227,7 +227,8 @@ def encode(
         parts = [formatted(shared.value.encode_batch(chunk)) for chunk in text_chunks(texts)]
         return pa.concat_arrays(parts)
 
-    return docs.withColumn(output, token_ids(whole_text(text)))
+    # Unless told otherwise, Spark encodes again for each Python function that reads the ids.
+    return docs.withColumn(output, token_ids.asNondeterministic()(whole_text(text)))
 
 
 def decode(

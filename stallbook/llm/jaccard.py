@@ -4,8 +4,8 @@
 2. Sets that share enough PartEnum signatures with others are candidates.
 3. Candidates gather around the most central sets of their buckets and are compared in blocks of
    bounded size. That connects a group of near copies in linear time, however large it is.
-4. The blocks are signed in turn. Those that still share enough signatures, and are not yet
-   connected, are compared. No bucket is ever held by one task or expanded into a row per pair.
+4. An exact check compares those of the resulting clusters that could still be linked, block
+   against block. No bucket is ever held by one task or expanded into a row per pair.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128 bits.
 """
@@ -21,19 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm import partenum, set_blocks
+from stallbook.llm import cluster_pairs, partenum, set_blocks
 from stallbook.llm.components import connected
 from stallbook.llm.corpus import text_key, whole_text
 from stallbook.llm.flat import Flat, text_chunks
-from stallbook.llm.runtime import narrow_lookup, prepare, settled
+from stallbook.llm.runtime import narrow_lookup, pinned_lookup, prepare, settled
 from stallbook.llm.signature_buckets import sharing_enough
-from stallbook.operators.joins import lookup
-from stallbook.storage.scratch import checkpoint
 
 CHUNK_BYTES = 2**21
 
 # How many of a set's buckets choose its anchors. This decides speed only, never a result.
-VOTING_BUCKETS = 8
+VOTING_BUCKETS = 16
 
 
 def _per_set(schema: str, width: int, compute: Callable[[Flat], pa.Array]) -> Column:
@@ -54,50 +52,6 @@ def _sign_texts(rows: pa.RecordBatch, width: int, percent: int) -> Iterator[tupl
         yield tags, partenum.signatures(sets.take(distinct), percent).hashes
 
 
-def _sign_blocks(blocks: pa.RecordBatch, percent: int) -> Iterator[tuple]:
-    hashes = partenum.signatures(Flat.of_lists(blocks["sets"].flatten()), percent).hashes
-    first_sets = Flat.of_lists(blocks["set_ids"]).offsets
-    yield blocks["tag"].to_numpy(), Flat(hashes.values, hashes.offsets[first_sets]).distinct()
-
-
-def _total_signatures(sets: DataFrame) -> int:
-    return sets.agg(F.zeroifnull(F.sum("n_signatures"))).first()[0]
-
-
-def _rarest_buckets(blocks: DataFrame) -> DataFrame:
-    """The `bucket`s in which each block has to look for partners.
-
-    A block that must share n signatures with any partner can skip its n - 1 commonest, which
-    keeps boilerplate from bringing unrelated blocks together.
-    """
-    held = checkpoint(blocks).withColumn("bucket", F.explode("buckets"))
-    popularity = held.groupBy("bucket").count().where(F.col("count") > 1)
-    needed = F.greatest(F.array_size("ranked") - F.col("must_share") + 1, F.lit(0)).cast("int")
-    return checkpoint(
-        held.join(lookup(popularity), "bucket")
-        .groupBy("tag", "family", "must_share")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("ranked"))
-        .select("tag", "family", F.slice("ranked.bucket", 1, needed).alias("bucket"))
-    ).withColumn("bucket", F.explode("bucket"))
-
-
-def _meetings(entries: DataFrame) -> DataFrame:
-    """Each `tag` and `partner` that could hold a link; blocks of one family are never paired."""
-    present = entries.select("bucket", F.col("family").alias("other")).distinct()
-    wishes = (
-        entries.join(present, "bucket")
-        .where(F.col("family") != F.col("other"))
-        .select("tag", "family", "other")
-        .distinct()
-    )
-    wishes = lookup(wishes)
-    return (
-        wishes.where(F.col("family") < F.col("other"))
-        .join(wishes.toDF("partner", "other", "family"), ["family", "other"])
-        .select("tag", "partner")
-    )
-
-
 @dataclass(frozen=True, eq=False)
 class JaccardJoin:
     """Links between the `docs` whose sets of `width`-word shingles are `percent` alike or more.
@@ -137,12 +91,12 @@ class JaccardJoin:
 
         A group of n near copies can have n² of these; `components` does without listing them.
         """
-        blocks = self._blocks.withColumn("family", F.col("tag"))
-        pairs = self._block_pairs(blocks).union(blocks.select("tag", "family"))
+        blocks = cluster_pairs.open_blocks(self._clusters, known=self._early_edges.limit(0))
         listed = partial(set_blocks.list_links, percent=self.percent)
         classes = self._candidates.select("set_id", "first")
         return (
-            self._tiles(pairs)
+            cluster_pairs.tiles(blocks)
+            .union(cluster_pairs.against_itself(self._clusters))
             .mapInArrow(listed, f"{set_blocks.EDGES}, jaccard double")
             .join(classes.toDF("a", "first_a"), "a")
             .join(classes.toDF("b", "first_b"), "b")
@@ -151,6 +105,7 @@ class JaccardJoin:
                 F.greatest("first_a", "first_b").key.doc_id.alias("class_b"),
                 "jaccard",
             )
+            .distinct()
         )
 
     def keep_one_per_group(self) -> DataFrame:
@@ -184,12 +139,12 @@ class JaccardJoin:
 
     @property
     def _sets(self) -> DataFrame:
-        """Each distinct set that is not empty, with its `first` member."""
+        """Each distinct set that is not empty, with its `first` member and its `copies`."""
         nulls_last = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
         return (
             self._members.where(F.col("n_shingles") > 0)
             .groupBy(*self._members.drop("key").columns)
-            .agg(F.min(nulls_last).alias("first"))
+            .agg(F.min(nulls_last).alias("first"), F.count("*").alias("copies"))
         )
 
     @cached_property
@@ -199,9 +154,9 @@ class JaccardJoin:
         A set is the more central, the larger the share of its signatures that others have too.
         """
         sign = partial(_sign_texts, width=self.width, percent=self.percent)
-        texts, total = self._texts.select("text"), _total_signatures(self._members)
+        (total,) = self._members.agg(F.zeroifnull(F.sum("n_signatures"))).first()
         tie_break = F.col("check") / 2.0**90
-        found = sharing_enough(self._sets, texts, sign, total).withColumns(
+        found = sharing_enough(self._sets, self._texts.select("text"), sign, total).withColumns(
             {
                 "set_id": F.monotonically_increasing_id(),
                 "centrality": F.array_size("buckets") / F.col("n_signatures") + tie_break,
@@ -211,22 +166,28 @@ class JaccardJoin:
         return settled(found.drop("buckets"), "candidates")
 
     def _anchors(self) -> DataFrame:
-        """Each candidate's `home` anchor, for which most of its buckets vote, and its `hub`.
+        """Each candidate's `home` anchor and its `hub`.
 
-        A bucket votes for its most central set, and the hub is the most central of those. Being
-        compared with both connects the parts of a group that has several homes.
+        A bucket votes for its most central set. The hub is the choice of the candidate's fullest
+        bucket, and is also its home unless another set has half of the votes. Being compared with
+        both connects the parts of a group that has several homes.
         """
         votes = self._candidates.select("set_id", "centrality", F.explode("voting").alias("bucket"))
         pivots = votes.groupBy("bucket").agg(
-            F.max_by("set_id", "centrality").alias("pivot"), F.max("centrality").alias("rating")
+            F.max_by("set_id", "centrality").alias("pivot"), F.count("*").alias("voters")
+        )
+        ballots, favourite = F.collect_list("pivot"), F.mode("pivot", deterministic=True)
+        is_clear = 2 * F.array_size(F.array_remove(ballots, favourite)) <= F.count("*")
+        hub = F.max_by("pivot", "voters")
+        return (
+            votes.join(pinned_lookup(pivots), "bucket")
+            .groupBy("set_id")
+            .agg(F.when(is_clear, favourite).otherwise(hub).alias("home"), hub.alias("hub"))
         )
-        home = F.mode("pivot", deterministic=True).alias("home")
-        hub = F.max_by("pivot", "rating").alias("hub")
-        return votes.join(lookup(pivots), "bucket").groupBy("set_id").agg(home, hub)
 
     @cached_property
     def _gathered(self) -> DataFrame:
-        """The candidates as `set_blocks.BLOCKS_AND_EDGES`; no other set's shingles are stored."""
+        """The candidates as `set_blocks.CLUSTERS_AND_EDGES`; no other shingles are stored."""
         keys = narrow_lookup(self._candidates.select("first.key", "set_id", "must_share"))
         shingles = _per_set("array<long>", self.width, Flat.to_lists).alias("shingles")
         sets = self._texts.join(keys, "key").select("set_id", "must_share", shingles)
@@ -238,36 +199,22 @@ class JaccardJoin:
             .withColumn("at_home", F.col("anchor") == F.col("home"))
             .join(anchors.hint("merge"), "anchor")
             .sortWithinPartitions("anchor")
-            .mapInArrow(gather, set_blocks.BLOCKS_AND_EDGES)
+            .mapInArrow(gather, set_blocks.CLUSTERS_AND_EDGES)
         )
-        return settled(gathered, "blocks")
+        return settled(gathered, "clusters")
 
     @property
-    def _blocks(self) -> DataFrame:
+    def _clusters(self) -> DataFrame:
         return self._gathered.where(F.col("tag").isNotNull())
 
-    def _block_pairs(self, blocks: DataFrame) -> DataFrame:
-        """The `tag` and `partner` of all `blocks` of different `family` that may be linked."""
-        holders = blocks.select("tag", "family", "must_share")
-        rows = self._blocks.select("tag", "set_ids", "sets")
-        sign = partial(_sign_blocks, percent=self.percent)
-        sharing = sharing_enough(holders, rows, sign, _total_signatures(self._candidates))
-        return _meetings(_rarest_buckets(sharing))
-
-    def _tiles(self, pairs: DataFrame) -> DataFrame:
-        """The `pairs` of blocks with the sets of both."""
-        blocks = self._blocks.select("tag", "set_ids", "sets")
-        partners = blocks.toDF("partner", "their_ids", "their_sets")
-        return pairs.join(blocks, "tag").join(partners, "partner")
+    @property
+    def _early_edges(self) -> DataFrame:
+        return self._gathered.where(F.col("tag").isNull()).select("a", "b")
 
     def _groups(self) -> DataFrame:
         """The `group` of each `set_id` that has a link."""
-        early = connected(self._gathered.where(F.col("tag").isNull()))
-        # The sets of one family are known to be connected. Any other block is a family by itself.
-        tag = F.col("tag")
-        family = F.when(F.col("connected"), F.coalesce("component", tag)).otherwise(-1 - tag)
-        blocks = self._blocks.join(early.toDF("tag", "component"), "tag", "left")
-        tiles = self._tiles(self._block_pairs(blocks.withColumn("family", family)))
+        early = connected(self._early_edges)
+        tiles = cluster_pairs.tiles(cluster_pairs.open_blocks(self._clusters, known=early))
         connect = partial(set_blocks.connect_tiles, percent=self.percent)
         late = tiles.mapInArrow(connect, set_blocks.EDGES)
         return connected(late.union(early)).toDF("set_id", "group")
@@ -275,11 +222,16 @@ class JaccardJoin:
     @cached_property
     def _grouped(self) -> DataFrame:
         """The `_members`, each with the `first` key of its set and the `keeper` of its group."""
-        linked = self._candidates.join(self._groups(), "set_id")
-        keepers = checkpoint(linked.groupBy("group").agg(F.min("first").alias("keeper")))
-        kept_by = linked.join(keepers, "group").select("tag", "check", "keeper")
-        sets = checkpoint(self._sets.join(kept_by, ["tag", "check"], "left").drop("n_shingles"))
-        return self._members.join(sets, ["tag", "check"], "left").select(
+        fingerprint = ["tag", "check"]
+        linked = self._candidates.join(narrow_lookup(self._groups()), "set_id")
+        keepers = pinned_lookup(linked.groupBy("group").agg(F.min("first").alias("keeper")))
+        kept_by = linked.join(keepers, "group").select(*fingerprint, "keeper")
+        not_alone = (
+            self._sets.join(kept_by, fingerprint, "left")
+            .where(F.col("keeper").isNotNull() | (F.col("copies") > 1))
+            .select(*fingerprint, "first", "keeper")
+        )
+        return self._members.join(pinned_lookup(not_alone), fingerprint, "left").select(
             "key",
             "n_shingles",
             F.coalesce("first.key", "key").alias("first"),

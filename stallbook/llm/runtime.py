@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 import stallbook
 from stallbook.session import changed_settings
 from stallbook.storage.files import Location
-from stallbook.storage.scratch import new_folder, scratch_table
+from stallbook.storage.scratch import measured_checkpoint, new_folder, scratch_table
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 250_000
 
 DEFAULTS = {
     # Texts vary so much in length that a number of rows does not bound a batch.
@@ -61,6 +61,13 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
         return scratch_table(rows, label)
 
 
-def narrow_lookup(stored: DataFrame) -> DataFrame:
+def narrow_lookup(stored: DataFrame, size: int | None = None) -> DataFrame:
     """Stored rows of a few numbers each: broadcast up to `BROADCAST_ROWS`, and shuffled beyond."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    size = stored.count() if size is None else size
+    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored
+
+
+def pinned_lookup(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, as a `narrow_lookup`."""
+    stored, stats = measured_checkpoint(rows)
+    return narrow_lookup(stored, stats.size)

@@ -14,9 +14,9 @@ from stallbook.llm.flat import Flat, opens_run, spans_of_weight
 BLOCK_SHINGLES = 2**17
 
 EDGES = "a long, b long"
-BLOCKS_AND_EDGES = (
-    "tag long, connected boolean, must_share long, set_ids array<long>, sets array<array<long>>, "
-    + EDGES
+CLUSTERS_AND_EDGES = (
+    "tag long, anchor long, weight long, must_share long, set_ids array<long>,"
+    f" sets array<array<long>>, {EDGES}"
 )
 
 
@@ -55,16 +55,23 @@ def _edges(ids: np.ndarray, roots: np.ndarray) -> pa.Table:
     return pa.table({"a": ids[roots], "b": ids}).filter(ids[roots] != ids)
 
 
-def _blocks(residents: pa.RecordBatch) -> pa.Table:
-    residents = residents.sort_by([("anchor", "ascending"), ("connected", "ascending")])
-    keys = (residents[name].to_numpy(zero_copy_only=False) for name in ("anchor", "connected"))
-    starts = np.flatnonzero(opens_run(*keys))
+def _least_overlaps(sets: Flat, percent: int) -> np.ndarray:
+    """How many shingles each set has in common with any partner, told apart by 32 bits alone."""
+    merged = sets.sizes - Flat(sets.values.astype(np.uint32), sets.offsets).distinct().sizes
+    return -(-sets.sizes * percent // 100) - merged
+
+
+def _clusters(residents: pa.RecordBatch, percent: int) -> pa.Table:
+    residents = residents.sort_by("root")
+    starts = np.flatnonzero(opens_run(residents["root"].to_numpy()))
     offsets = pa.array(np.append(starts, len(residents)), pa.int32())
+    overlaps = _least_overlaps(Flat.of_lists(residents["shingles"]), percent)
     return pa.table(
         {
             "tag": residents["set_id"].take(starts),
-            "connected": residents["connected"].take(starts),
-            "must_share": np.minimum.reduceat(residents["must_share"].to_numpy(), starts),
+            "anchor": residents["anchor"].take(starts),
+            "weight": np.add.reduceat(residents["weight"].to_numpy(), starts),
+            "must_share": np.minimum.reduceat(overlaps, starts),
             "set_ids": pa.ListArray.from_arrays(offsets, residents["set_id"]),
             "sets": pa.ListArray.from_arrays(offsets, residents["shingles"]),
         }
@@ -76,29 +83,29 @@ def _gather_run(run: pa.RecordBatch, percent: int) -> pa.Table:
     ids, first, places = np.unique(both, return_index=True, return_inverse=True)
     sets = pa.concat_arrays([run["shingles"], run["anchor_shingles"]]).take(first)
     roots = lowest_connected(len(ids), *_links(sets, percent)[:2])
-    own_roots, anchor_roots = roots[places].reshape(2, -1)
-    judged = run.append_column("connected", pa.array(own_roots == anchor_roots))
-    found = [_blocks(judged.filter(run["at_home"])), _edges(ids, roots)]
+    rooted = run.append_column("root", pa.array(roots[places[: len(run)]]))
+    found = [_clusters(rooted.filter(run["at_home"]), percent), _edges(ids, roots)]
     return pa.concat_tables(found, promote_options="default")
 
 
 def gather(
     followers: Iterable[pa.RecordBatch], percent: int, block_sets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare short runs of sets, which come sorted by `anchor`, among themselves and with it.
+    """Compare blocks of sets, which come sorted by `anchor`, among themselves and with it.
 
-    Yields `BLOCKS_AND_EDGES`. The sets that are `at_home` with an anchor make one block if they
-    are `connected` to it and another if not. The edges connect what the links do, with at most
-    one per set.
+    Yields `CLUSTERS_AND_EDGES`. A cluster holds connected sets of a block that are `at_home`
+    there. Its `weight` is the room that it takes, of `BLOCK_SHINGLES`. The edges connect what the
+    links do, with at most one per set.
     """
     for batch in followers:
         own, anchors = (
             pc.list_value_length(batch[name]).to_numpy() for name in ("shingles", "anchor_shingles")
         )
-        shingles = own + anchors * opens_run(batch["anchor"].to_numpy())
-        weights = np.maximum(shingles, -(-BLOCK_SHINGLES // block_sets))
-        for span in spans_of_weight(weights, BLOCK_SHINGLES):
-            yield from _gather_run(batch[span], percent).to_batches()
+        weights = np.maximum(own, -(-BLOCK_SHINGLES // block_sets), dtype=np.int64)
+        weighed = batch.append_column("weight", pa.array(weights))
+        with_anchors = weights + anchors * opens_run(batch["anchor"].to_numpy())
+        for span in spans_of_weight(with_anchors, BLOCK_SHINGLES):
+            yield from _gather_run(weighed[span], percent).to_batches()
 
 
 def _joined(tiles: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, int]]:

@@ -1,4 +1,4 @@
-"""Finding the PartEnum signatures that more than one holder has.
+"""Finding the signatures, or other 64-bit hashes, that more than one holder has.
 
 A corpus has about as many signatures as words, and nearly all are unique. So they are shuffled
 packed, a binary value per batch and shard, and only the shared ones become rows. A signature is

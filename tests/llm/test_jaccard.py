@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stallbook.llm import partenum, set_blocks
+from stallbook.llm import cluster_pairs, partenum, set_blocks
 from stallbook.llm.components import connected
 from stallbook.llm.flat import Flat
 from stallbook.llm.jaccard import JaccardJoin
@@ -86,19 +86,20 @@ def test_corpora_without_any_link(spark, listed):
     assert Counter(rows(JaccardJoin(documents(spark, listed)).components())) == all_pairs(listed)[0]
 
 
-def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch, many_partitions):
-    compared, tiles_of = [], JaccardJoin._tiles
+def test_near_copies_and_boilerplate_need_few_pairs_of_blocks(spark, monkeypatch, many_partitions):
+    compared, tiles_of = [], cluster_pairs.tiles
 
-    def counted_tiles(join, pairs):
-        compared.append(pairs.count())
-        return tiles_of(join, pairs)
+    def watched_tiles(blocks):
+        compared.append(tiles_of(blocks))
+        return compared[-1]
 
-    monkeypatch.setattr(JaccardJoin, "_tiles", counted_tiles)
+    monkeypatch.setattr(cluster_pairs, "tiles", watched_tiles)
     original = prose(6, 100)
     listed = [(number, edited(original, number, 2)) for number in range(1500)]
-    found = JaccardJoin(documents(spark, listed), block_sets=32).components()
-    assert rows(found.groupBy("component_id").count()) == [(0, 1500)]
-    assert sum(compared) < (1500 / 32) ** 2 / 4
+    listed += [(number, f"{prose(7, 70)} {prose(number, 30)}") for number in range(1500, 2500)]
+    found = JaccardJoin(documents(spark, listed), block_sets=128).components()
+    assert rows(found.groupBy("component_id").count().where("count > 1")) == [(0, 1500)]
+    assert compared[0].count() < 2 * len(listed) / 128
 
 
 @pytest.mark.parametrize("percent", [50, 75, 90, 100])

@@ -64,7 +64,7 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
 def narrow_lookup(stored: DataFrame, size: int | None = None) -> DataFrame:
     """Stored rows of a few numbers each: broadcast up to `BROADCAST_ROWS`, and shuffled beyond."""
     size = stored.count() if size is None else size
-    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored.hint("merge")
 
 
 def pinned_lookup(rows: DataFrame) -> DataFrame:

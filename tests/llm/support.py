@@ -6,10 +6,11 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from stallbook.schemas import LONG, TEXT, schema_of
+from stallbook.schemas import INT, LONG, TEXT, schema_of
 from tests.support import frame
 
 DOCUMENTS = schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
+LABELS = schema_of(doc_id=LONG, toxic=INT)
 
 # Names that the operators give to their own working columns and results.
 CLASHING = """
@@ -40,6 +41,14 @@ def prose(seed, length):
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(length))
 
 
+def rude(seed, length, endings=("ish", "ed", "ery", "ful", "s", "oid")):
+    """Prose with three forms of a made-up insult in it."""
+    draw, words = random.Random(seed), prose(seed, length).split()
+    for _ in range(3):
+        words.insert(draw.randrange(len(words)), f"zwygg{draw.choice(endings)}")
+    return " ".join(words)
+
+
 def is_held_out(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds == 0
 

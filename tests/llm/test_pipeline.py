@@ -4,8 +4,7 @@ The rude words and the credential here are made up for the tests.
 """
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, documents, odd_rows, prose, with_clashes
-from tests.llm.test_toxicity import LABELS, rude
+from tests.llm.support import DOCUMENTS, LABELS, documents, odd_rows, prose, rude, with_clashes
 from tests.support import frame, rows, values
 
 

@@ -3,7 +3,6 @@
 The rude words here are made up for the tests.
 """
 
-import random
 from collections import Counter
 
 import numpy as np
@@ -12,21 +11,12 @@ import pytest
 
 from stallbook.llm import gru, queries, text_classifier, toxicity, word_features
 from stallbook.llm.flat import Flat
-from stallbook.schemas import INT, LONG, schema_of
-from tests.llm.support import documents, is_held_out, odd_rows, prose, with_clashes
+from tests.llm.support import LABELS, documents, is_held_out, odd_rows, prose, rude, with_clashes
 from tests.support import ask, frame, in_order, plan_of, rows, values
 
-LABELS = schema_of(doc_id=LONG, toxic=INT)
 QUICK = text_classifier.Training(steps=60)
 
 
-def rude(seed, length, endings=("ish", "ed", "ery", "ful", "s", "oid")):
-    draw, words = random.Random(seed), prose(seed, length).split()
-    for _ in range(3):
-        words.insert(draw.randrange(len(words)), f"zwygg{draw.choice(endings)}")
-    return " ".join(words)
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(prose if number % 4 else rude)(number, 20 + number) for number in range(160)]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
-from functools import cached_property
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,6 +16,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _path_class(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
+
+
 class Location:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
@@ -32,7 +38,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self.spark.sparkContext)(self.path)
 
     @cached_property
     def file_system(self):

@@ -21,6 +21,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, location: str):
         self.folder = Location(spark, location)
+        self._seen = 0
 
     @staticmethod
     def _name(number: int) -> str:
@@ -30,15 +31,16 @@ class Journal:
         return not (self.folder / self._name(number)).exists()
 
     def is_empty(self) -> bool:
-        return self._lacks(1)
+        return not self._seen and self._lacks(1)
 
     def last_number(self) -> int:
-        """The newest entry's number, or 0. Found by bisection, as listing grows slow."""
-        absent = 1
-        while not self._lacks(absent):
-            absent *= 2
-        present = absent // 2
-        return present + bisect_right(range(present + 1, absent), False, key=self._lacks)
+        """The newest entry's number, or 0. Sought from the last seen, as listing grows slow."""
+        present, step = self._seen, 1
+        while not self._lacks(present + step):
+            present, step = present + step, 2 * step
+        present += bisect_right(range(present + 1, present + step), False, key=self._lacks)
+        self._seen = present
+        return present
 
     def entry(self, number: int) -> dict:
         """One entry; number 0 and a blank file read as empty."""

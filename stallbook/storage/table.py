@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +49,11 @@ class Table:
     schema: StructType
     partition_by: str | None = None
 
-    @property
+    @cached_property
     def data(self) -> Location:
         return Location(self.spark, f"{self.location}/data")
 
-    @property
+    @cached_property
     def manifests(self) -> Journal:
         return Journal(self.spark, f"{self.location}/manifests")
 

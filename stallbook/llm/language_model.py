@@ -2,13 +2,15 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
 The vocabulary has no bound and stays a table. Only its most frequent words and the fixed-size
-weights are broadcast, so no hot word is ever a join key.
+weights are broadcast, so no hot word is ever a join key. A very long word is known by its digest,
+which bounds that broadcast in bytes too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from math import ceil, log10
 
 import numpy as np
@@ -23,6 +25,7 @@ from stallbook.llm.flat import Flat, row_chunks, split_words, text_chunks
 from stallbook.llm.runtime import prepare, settled
 
 END = ""
+WORD_BYTES = 80
 SMOOTHING = 0.1
 UNSEEN_KINDS = maxent.LEAVES - maxent.OWN_CLASSES * maxent.WIDTH
 
@@ -65,11 +68,18 @@ class LanguageModel:
     n_distinct: int
 
 
+def _shortened(words: pa.Array) -> pa.Array:
+    """A digest in place of each word of over `WORD_BYTES`; a blank sets it apart from any word."""
+    too_long = pc.greater(pc.binary_length(words), WORD_BYTES)
+    digests = [f" {sha256(word.as_buffer()).hexdigest()}" for word in words.filter(too_long)]
+    return pc.replace_with_mask(words, too_long, pa.array(digests)) if digests else words
+
+
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, Flat]:
     """The distinct tokens, and each text as indices into them."""
     words, texts = split_words(pc.ascii_lower(texts))
     ended = np.insert(texts.values, texts.offsets[1:], len(words))
-    distinct = pa.concat_arrays([words.cast(pa.string()), pa.array([END])])
+    distinct = pa.concat_arrays([_shortened(words.cast(pa.string())), pa.array([END])])
     return distinct, Flat.of_sizes(ended, texts.sizes + 1)
 
 

@@ -24,6 +24,7 @@ MAX_REPOSITORIES = 50
 LIVE_MIN_CHARS = 8
 LIVE_MIN_DISTINCT_CHARS = 6
 MARKER = "[SECRET]"
+SALTS = 4096
 
 # What people write where a real value belongs.
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|123456"
@@ -170,6 +171,16 @@ def ownership(
     )
 
 
+def with_holders(found: DataFrame, holders: DataFrame) -> DataFrame:
+    """Give each candidate its value's `ownership`, spreading a widely copied value over tasks.
+
+    A value's row is repeated only for the salts that it occurs under, so a rare one stays one row.
+    """
+    salted = found.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)))
+    spread = salted.select("value_hash", "salt").distinct().join(holders, "value_hash")
+    return salted.join(spread, ["value_hash", "salt"]).drop("salt")
+
+
 def findings(
     docs: DataFrame, owner: str = "source", repository: str = "doc_id", **limits: int
 ) -> DataFrame:
@@ -187,7 +198,7 @@ def findings(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        found.join(holders, "value_hash")
+        with_holders(found, holders)
         .where(certain | (F.col("verdict") == "live"))
         .drop("owner", "repository", "looks_live")
         .distinct()

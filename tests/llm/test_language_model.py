@@ -74,6 +74,16 @@ def test_odd_rows_are_counted_exactly_when_most_words_are_not_broadcast(spark, m
     assert scores[0][1] > scores[98][1] + 1
 
 
+def test_very_long_words_are_counted_exactly_but_not_broadcast(spark):
+    blob = "é" * 50_000
+    training = [(1, f"{blob}a {blob}A {blob}b"), (2, f"see {blob}a")]
+    listed = [*training, (3, f"{blob}c {blob}b")]
+    model = language_model.fit(documents(spark, training), language_model.Training(steps=1))
+    found = rows(language_model.score(documents(spark, listed), model))
+    assert [row[:4] for row in found] == unigram_scores(training, listed)
+    assert model.frequent.words.nbytes <= model.n_distinct * language_model.WORD_BYTES
+
+
 def test_without_training_texts_every_token_is_unseen(spark):
     model = language_model.fit(documents(spark, []))
     [(*counts, score)] = rows(language_model.score(documents(spark, [(1, "a b")]), model))

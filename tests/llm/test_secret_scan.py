@@ -8,9 +8,12 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from stallbook.llm import queries, secret_scan
+from stallbook.session import changed_settings
 from tests.llm.support import documents, odd_rows, with_clashes
-from tests.support import in_order, plan_of, rows
+from tests.support import in_order, plan_of, rows, values
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = (
@@ -72,6 +75,18 @@ def test_holders_tell_examples_from_live_credentials(spark):
     assert found[63] == [("assign", "placeholder", 1, 1)]
 
 
+def test_a_value_that_every_text_holds_is_spread_without_adaptive_execution(spark):
+    docs = documents(spark, [(number, ACCESS_KEY, f"owner {number % 5}") for number in range(800)])
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, unaided):
+        found = secret_scan.candidates(docs)
+        joined = secret_scan.with_holders(found, secret_scan.ownership(found))
+        by_task = joined.groupBy(F.spark_partition_id(), "n_owners", "n_repositories").count()
+        sizes = values(by_task.where("n_owners = 5 AND n_repositories = 800"), "count")
+    assert sum(sizes) == 800
+    assert max(sizes) < 300
+
+
 def test_each_further_kind_is_found_once(spark):
     examples = {
         "vendor": ("use ", f"ghp_{RANDOM}", "."),

@@ -13,10 +13,11 @@ from stallbook.functions.measures import (
     ratio,
     revenue,
     subtotals,
+    sums,
     totals_of_subtotals,
 )
 from stallbook.operators.ordering import running
-from stallbook.operators.periods import per_period
+from stallbook.operators.periods import per_hour, per_period
 from stallbook.reports.revenue import pair_totals
 from stallbook.schemas import MONEY_TOTAL
 from stallbook.sources.catalogs import catalogued
@@ -24,10 +25,16 @@ from stallbook.storage.scratch import measured_checkpoint
 
 
 def calendar_rollup(sales: DataFrame) -> DataFrame:
-    """The headline figures per hour, day, month and year with sales, and always overall."""
-    hours = sales.groupBy("sale_date", F.hour("sale_time").alias("hour"), "vendor_id")
-    grains = ["hour", "day", "month", "year"]
-    return per_period(hours.agg(*subtotals()), grains, *totals_of_subtotals(), active_vendors())
+    """The headline figures per hour, day, month and year with sales, and always overall.
+
+    Vendors have nearly as many hours as sales, so the coarser grains start from their days.
+    """
+    hour = F.hour("sale_time").alias("hour")
+    hourly = sales.groupBy("sale_date", hour, "vendor_id").agg(*subtotals())
+    daily = hourly.groupBy("sale_date", "vendor_id").agg(*sums("sales", "priced_sales", "amount"))
+    hours = per_hour(hourly, *totals_of_subtotals(), F.count("vendor_id").alias("active_vendors"))
+    coarser = per_period(daily, ["day", "month", "year"], *totals_of_subtotals(), active_vendors())
+    return coarser.unionByName(hours)
 
 
 def product_trend(sales: DataFrame, products: DataFrame) -> DataFrame:

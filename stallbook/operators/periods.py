@@ -19,6 +19,19 @@ PERIOD_FORMATS = {
 }
 
 
+def per_hour(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `aggregates` for each `sale_date` and `hour` that has rows, as a `grain` and `period`."""
+    day = F.col("sale_date")
+    fields = (F.year(day), F.month(day), F.dayofmonth(day), "hour")
+    period = F.format_string(PERIOD_FORMATS["hour"], *fields)
+    return (
+        rows.groupBy("sale_date", "hour")
+        .agg(*aggregates)
+        .select(F.lit("hour").alias("grain"), period.alias("period"), "*")
+        .drop("sale_date", "hour")
+    )
+
+
 def per_period(rows: DataFrame, grains: Sequence[str], *aggregates: Column) -> DataFrame:
     """The `aggregates` for each `grain` and `period` that has rows, and always for 'all'.
 

@@ -33,6 +33,9 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 CONTEXT_TOKENS = 1024
 BLOCK_TOKENS = 2**16
 
+# The odds of this many tokens stay in the processor's cache while all factors are applied.
+CACHED_TOKENS = 2**11
+
 
 class Tokens(NamedTuple):
     """For each token of some texts, its `leaves` and what it stands for in later `contexts`."""
@@ -69,13 +72,14 @@ def _feature_hashes(contexts: Flat) -> np.ndarray:
 
 
 class _Choices(NamedTuple):
-    """One of the two softmaxes, for a block of tokens."""
+    """One of the two softmaxes for a block of tokens: each token's `odds` over their `totals`."""
 
     block: slice
     level: int
     rows: np.ndarray
     outcomes: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -96,6 +100,17 @@ class Model:
         """Multiplying these saves an exponential for every token and outcome."""
         return np.exp(self.weights)
 
+    def _apply_factors(self, level: int, rows: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Multiply the `odds`, in place, by the factors in `rows`. Return each token's total."""
+        totals, ones = np.empty(len(odds), np.float32), np.ones(WIDTH, np.float32)
+        for start in range(0, len(odds), CACHED_TOKENS):
+            span = slice(start, start + CACHED_TOKENS)
+            part = odds[span]
+            for factors, active in zip(self._factors[level], rows[:, span]):
+                part *= factors.take(active, axis=0)
+            totals[span] = part @ ones
+        return totals
+
     def _choices(self, tokens: Tokens) -> Iterator[_Choices]:
         size = self.weights.shape[2]
         hashes = _feature_hashes(tokens.contexts)
@@ -110,37 +125,40 @@ class Model:
                 ((class_rows + classes) & (size - 1), slots, slot_prior.take(classes, axis=0)),
             )
             for level, (rows, outcomes, odds) in enumerate(levels):
-                for factors, active in zip(self._factors[level], rows):
-                    odds *= factors.take(active, axis=0)
-                odds /= np.einsum("ij->i", odds)[:, None]
-                yield _Choices(block, level, rows, outcomes, odds)
+                totals = self._apply_factors(level, rows, odds)
+                yield _Choices(block, level, rows, outcomes, odds, totals)
 
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of how much likelier its history makes it."""
         ratios = 1 / self.prior.ravel()[tokens.leaves]
         for each in self._choices(tokens):
-            ratios[each.block] *= each.probabilities[np.arange(len(each.outcomes)), each.outcomes]
+            chosen = each.odds.take(np.arange(0, each.odds.size, WIDTH) + each.outcomes)
+            ratios[each.block] *= chosen / each.totals
         return np.log10(ratios)
 
     def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each feature met each outcome, and how often the model expects it to.
 
-        Their difference is the gradient of the log likelihood.
+        Their difference is the gradient of the log likelihood. Neighbouring outcomes are added as
+        the two parts of one complex number, which halves the scattered additions.
         """
         size = self.weights.shape[2]
         for each in self._choices(tokens):
-            by_outcome = each.probabilities.T.astype(np.float64, order="C")
-            for feature, rows in enumerate(each.rows):
-                cells = observed[each.level, feature].ravel()
-                np.add.at(cells, each.outcomes * size + rows, cells.dtype.type(1))
-                for sums, probabilities in zip(expected[each.level, feature], by_outcome):
-                    sums += np.bincount(rows, probabilities, size)
+            in_first_row = (each.outcomes & ~1) * size + (each.outcomes & 1)
+            for cells, rows in zip(observed[each.level], each.rows):
+                np.add.at(cells.ravel(), in_first_row + 2 * rows, 1.0)
+            scale = (1 / each.totals).astype(np.complex128)
+            for pair, odds in enumerate(each.odds.view(np.complex64).T):
+                probabilities = odds * scale
+                for sums, rows in zip(expected[each.level, :, pair], each.rows):
+                    np.add.at(sums.ravel().view(np.complex128), rows, probabilities)
 
     def empty_counts(self) -> np.ndarray:
-        """Room for the observed and the expected counts, by level, feature, outcome and row."""
-        return np.zeros((2, *self.weights.swapaxes(2, 3).shape))
+        """Room for the observed and expected counts, by level, feature, outcome pair and row."""
+        levels, features, size, _ = self.weights.shape
+        return np.zeros((2, levels, features, WIDTH // 2, size, 2))
 
     def moved(self, change: np.ndarray) -> Model:
         """The model with `change`, which is laid out like the counts, added to its weights."""
-        moved = self.weights + change.swapaxes(2, 3)
+        moved = self.weights + change.swapaxes(2, 3).reshape(self.weights.shape)
         return Model(self.prior, np.ascontiguousarray(moved, np.float32))

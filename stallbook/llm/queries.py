@@ -57,12 +57,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts by kind and by verdict.
 
     A document counts as a repository and its source as the owner. `base_sha256` digests the
-    spans of the kinds that are reported whoever holds them.
+    spans of the kinds that are reported whoever holds them. Those spans are whole matches, so an
+    assignment's starts at its name. Spans are listed by start, and then by kind.
     """
+    kinds = F.array(*(F.lit(detector.kind) for detector in secret_scan.DETECTORS))
+
+    def placed(secret: Column) -> Column:
+        is_certain = secret.kind.isin(*secret_scan.CERTAIN_KINDS)
+        start = F.when(is_certain, secret.match_start).otherwise(secret.start)
+        return F.struct(
+            start.alias("start"),
+            F.array_position(kinds, secret.kind).alias("detector"),
+            F.concat_ws(":", secret.kind, start, secret.end).alias("span"),
+        )
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["span"], ",")
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))

@@ -28,7 +28,7 @@ RANDOM = "q7Zk29WxbR4mT8vLp3Nc6Yd1Hs5Jf0Ga"
 
 def plain_spans(text):
     found = (
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,6 +65,15 @@ def test_the_certain_kinds_match_plain_patterns(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    listed = [(1, f"🎡 Token = '{HEX}' {RANDOM}"), (2, f"{HEX}api_key:{ACCESS_KEY} token=short")]
+    documents(spark, listed).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans") == [
+        (1, "assign:2:35,hex:11:35,opaque:37:69"),
+        (2, "hex:0:25,assign:24:52,access:32:52"),
+    ]
+
+
 def test_holders_tell_examples_from_live_credentials(spark):
     copied = [(n, f"key {ACCESS_KEY} or {RANDOM}", f"owner {n}") for n in range(3)]
     private = [(n, f"{HEX} or {RANDOM[::-1]}", "one owner") for n in range(3, 63)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import or_zero
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import sparse_join
 from stallbook.operators.ordering import numbered
 from stallbook.plans.loaded_ids import caught_up
 from stallbook.plans.merge import last_key, stored_near
@@ -28,7 +28,7 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     The result has `transaction_id`, `outcome` ('inserted' or 'updated') and `previous_amount`.
     An updated fact keeps its `sale_id`. Only days that hold a delivered id are read. Those with an
     outdated fact are rewritten, in the same commit that adds the new rows, so a fact that changes
-    date is never on two days.
+    date is never on two days. Their other facts go from file to file, few of them by a shuffle.
     """
     facts = warehouse.create().fact_sales.snapshot()
     loaded_ids = caught_up(warehouse.loaded_ids, facts)
@@ -42,22 +42,21 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     if stats.size:
         updated, new = changes.where("outcome = 'updated'"), changes.where("outcome = 'inserted'")
         moved = updated.where(F.col("sale_date") != F.col("previous_date"))
-        times, inserted, outdated_ids, _ = side_by_side(
+        outdated = facts.folders_of(stats.outdated_days)
+        stored, outdated_ids = facts.read_folders(outdated), updated.select("transaction_id")
+        times, inserted, kept, _ = side_by_side(
             warehouse.spark,
             lambda: add_times(warehouse.dim_time, changes, stats.size, stats.days),
             lambda: numbered(new, ["transaction_id"], "sale_id", after=last_key(facts)),
-            lambda: lookup(updated.select("transaction_id")),
+            lambda: sparse_join(stored, outdated_ids, "transaction_id", "left_anti", facts.arrange),
             lambda: loaded_ids.commit(moved),
         )
-        outdated = facts.folders_of(stats.outdated_days)
-        kept = facts.read_folders(outdated).join(outdated_ids, "transaction_id", "left_anti")
-        fresh = times.joined_to(updated.unionByName(inserted.rows))
-        notes = fact_notes(facts, inserted.size, stats.gained, stats.highest_id)
+        fresh = times.joined_to(updated.unionByName(inserted.rows)).select(*FACT_SALES.names)
         facts.commit(
-            kept.unionByName(fresh.select(*FACT_SALES.names)),
+            kept.unionByName(facts.arrange(fresh, stats.size)),
             replacing=outdated,
-            notes=notes,
-            at_most=notes["rows"],
+            notes=fact_notes(facts, inserted.size, stats.gained, stats.highest_id),
+            arranged=True,
         )
     return changes.select("transaction_id", "outcome", "previous_amount")
 
@@ -89,9 +88,15 @@ def _changes(facts: Snapshot, loaded_ids: Snapshot, deliveries: DataFrame) -> Da
     )
 
 
-def with_outcome(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Label every fact with what `correct` did to it and with its amount before."""
-    before = F.when(F.col("outcome").isNull(), F.col("amount")).otherwise(F.col("previous_amount"))
-    return facts.join(lookup(changes), "transaction_id", "left").withColumns(
-        {"outcome": F.coalesce("outcome", F.lit("unchanged")), "previous_amount": before}
+def with_outcome(facts: DataFrame, changes: DataFrame, before: Snapshot) -> DataFrame:
+    """Label every fact with what `correct` did to it and with its amount until then.
+
+    Inserted facts have keys beyond those of the table `before`, so only updates are looked up.
+    """
+    updates = changes.where("outcome = 'updated'")
+    is_new = F.col("sale_id") > last_key(before)
+    outcome = F.coalesce("outcome", F.when(is_new, "inserted").otherwise("unchanged"))
+    same_amount = F.when(outcome == "unchanged", F.col("amount"))
+    return sparse_join(facts, updates, "transaction_id", "left").withColumns(
+        {"outcome": outcome, "previous_amount": same_amount.otherwise(F.col("previous_amount"))}
     )

@@ -41,8 +41,10 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(spark)
     load(warehouse, data.transactions, unique_ids=True)
+    before = warehouse.fact_sales.snapshot()
     changes = correct(warehouse, data.feed)
-    return with_outcome(warehouse.fact_sales.read().select(*SALE.names), changes)
+    labelled = with_outcome(warehouse.fact_sales.read(), changes, before)
+    return labelled.select(*SALE.names, "outcome", "previous_amount")
 
 
 def _history_of(snapshots: DataFrame, catalog: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Joining a small side to one that may be millions of times larger.
 
-Every broadcast here follows a measurement against `spark.sql.autoBroadcastJoinThreshold`. A
-side above it is shuffled instead, and adaptive execution then splits the hot keys.
+Every broadcast of rows here follows a measurement against `spark.sql.autoBroadcastJoinThreshold`.
+A side above it is shuffled instead, and adaptive execution then splits the hot keys. Unless
+broadcasts are turned off, a Bloom filter of bounded size may go ahead of such a side, so that rows
+without a partner stay out of the shuffle.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +23,12 @@ BYTES_PER_VALUE = 8
 MAX_PUSHED_RANGES = 32
 BANDS_PER_DOUBLING = 256
 
+# A Bloom filter is a table of 64-bit words. It stops growing at its limit, and is given up where
+# it would be so crowded that a third of all rows passed.
+MAX_FILTER_WORDS = 2**20
+KEYS_PER_WORD = 8
+MAX_FILTER_KEYS = 24 * MAX_FILTER_WORDS
+
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether the session allows this much data to be sent to every executor."""
@@ -54,14 +64,63 @@ def of_known_size(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if small else rows
 
 
-def narrowed(stored: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+def _fits_filter(spark: SparkSession, size: int) -> bool:
+    return size <= MAX_FILTER_KEYS and fits_broadcast(spark, 0)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may match one of the `size` rows of `keys`, and those that cannot."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    word = F.shiftrightunsigned(hashed, 18) % min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+
+
+def narrowed(
+    stored: DataFrame, keys: DataFrame, size: int, stored_size: int | None = None
+) -> DataFrame:
     """At least the `stored` rows that match one of the `size` rows of `keys`.
 
-    Few keys act as a broadcast filter, so that the rest of `stored` is never shuffled.
+    Few keys act as a broadcast filter, so that the rest of `stored` is never shuffled. More act as
+    a Bloom filter, if `stored_size` shows that there are enough other rows to repay it.
     """
-    if fits_broadcast(keys.sparkSession, size * len(keys.columns) * BYTES_PER_VALUE):
+    spark = keys.sparkSession
+    if fits_broadcast(spark, size * len(keys.columns) * BYTES_PER_VALUE):
         return stored.join(F.broadcast(keys), keys.columns, "left_semi")
-    return stored
+    if stored_size is None:
+        return stored
+    if fits_broadcast(spark, stored_size * len(stored.columns) * BYTES_PER_VALUE):
+        return stored
+    if stored_size > 2 * size and _fits_filter(spark, size):
+        return _sifted(stored, keys, size)[0]
+    # Spark would judge by the size of the files, and well-packed ones hold very many rows.
+    return stored.hint("merge")
+
+
+def sparse_join(
+    rows: DataFrame,
+    few: DataFrame,
+    key: str,
+    how: str,
+    regroup: Callable[[DataFrame], DataFrame] = lambda shuffled: shuffled,
+) -> DataFrame:
+    """A 'left' or 'left_anti' join in which most `rows` have no partner, and stay in their tasks.
+
+    Those that have to be shuffled pass through `regroup` afterwards.
+    """
+    few, stats = measured_checkpoint(few, bytes=F.sum(_row_bytes(few)))
+    if fits_broadcast(few.sparkSession, stats.bytes or 0):
+        return rows.join(F.broadcast(few), key, how)
+    if not _fits_filter(few.sparkSession, stats.size):
+        return regroup(rows.join(few.hint("merge"), key, how))
+    likely, unmatched = _sifted(rows, few.select(key), stats.size)
+    joined = regroup(likely.join(few.hint("merge"), key, how))
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 class Cover(NamedTuple):

@@ -39,7 +39,8 @@ def stored_near(stored: Snapshot, batch: DataFrame) -> DataFrame:
         old_ids = batch.select("transaction_id").where(is_old)
         cover = cover_ids(old_ids, "transaction_id")
         if cover.size:
-            return narrowed(stored.read().where(cover.condition), old_ids, cover.size)
+            in_range = stored.read().where(cover.condition)
+            return narrowed(in_range, old_ids, cover.size, stored.notes.get("rows"))
     return stored.read_folders([])
 
 

@@ -156,7 +156,7 @@ class Snapshot:
             *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
         )
         (
-            (rows if arranged else self._arrange(rows, at_most))
+            (rows if arranged else self.arrange(rows, at_most))
             .withColumn(table.partition_column, table.partition_value())
             .sortWithinPartitions(table.partition_column, table.schema.names[0])
             .write.partitionBy(table.partition_column)
@@ -178,7 +178,8 @@ class Snapshot:
         if folders != self.folders or notes != self.notes:
             self.table.manifests.add(self.version + 1, {"folders": sorted(folders), "notes": notes})
 
-    def _arrange(self, rows: DataFrame, at_most: int | None) -> DataFrame:
+    def arrange(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Shuffle `rows`, of which there are `at_most` so many, to make few, well-sized files."""
         column = self.table.partition_by
         if column is None:
             # Many rows make well-sized files as they are.

@@ -17,6 +17,7 @@ from stallbook.sources.sales import valid_sales
 from stallbook.storage.journal import Journal
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def arrow_table(schema, rows):
@@ -125,6 +126,24 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(result):
+    """Compute `result`, and return the number of rows in each of its shuffles."""
+
+    def sizes(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return sizes(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return sizes(node.plan())
+        children = node.children()
+        found = [size for at in range(children.size()) for size in sizes(children.apply(at))]
+        if node.nodeName() == "Exchange":
+            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return found
+
+    result.collect()
+    return sizes(result._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable_plan(result):
     """No cross join, no row-at-a-time Python and no window over a whole table."""
     plan = plan_of(result)

@@ -53,7 +53,7 @@ def correct(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         )
         fresh = times.joined_to(updated.unionByName(inserted.rows)).select(*FACT_SALES.names)
         facts.commit(
-            kept.unionByName(facts.arrange(fresh, stats.size)),
+            kept.unionByName(fresh if times.arranges else facts.arrange(fresh, stats.size)),
             replacing=outdated,
             notes=fact_notes(facts, inserted.size, stats.gained, stats.highest_id),
             arranged=True,

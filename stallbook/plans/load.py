@@ -105,7 +105,7 @@ def load_batch(
 
     # The files of the facts are drafted meanwhile, but are no part of the table until published.
     drafts = (
-        lambda: facts.write(times.joined_to(new.rows), at_most=new.size),
+        lambda: facts.write(times.joined_to(new.rows), at_most=new.size, arranged=times.arranges),
         lambda: loaded_ids.write(new.rows, arranged=True),
     )
     _, *drafted = side_by_side(warehouse.spark, times.store, *(drafts if new.size else ()))

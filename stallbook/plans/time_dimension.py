@@ -6,12 +6,12 @@ from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import calendar_fields
 from stallbook.functions.literals import day_in, time_in
-from stallbook.operators.joins import narrowed, of_known_size
+from stallbook.operators.joins import BYTES_PER_VALUE, fits_broadcast, narrowed
 from stallbook.operators.ordering import numbered
 from stallbook.plans.merge import last_key, row_count
 from stallbook.schemas import TEXT
@@ -24,25 +24,45 @@ HOT_SHARE = 1 / 10_000
 
 
 class TimeKeys(NamedTuple):
-    """The `time_id` of each `sale_time` in a batch, how many are `added`, and the `hot` ones.
+    """The `time_id`s of a batch's `size` instants, how many are `added`, and the `hot` instants.
 
     The added keys hold only once `store` has been called.
     """
 
     rows: DataFrame
+    size: int
     added: int
     hot: list[str]
     store: Callable[[], None]
 
+    @property
+    def arranges(self) -> bool:
+        """Whether `joined_to` has to shuffle the sales, and so leaves them arranged by day."""
+        size_in_bytes = self.size * len(self.rows.columns) * BYTES_PER_VALUE
+        return not fits_broadcast(self.rows.sparkSession, size_in_bytes)
+
     def joined_to(self, sales: DataFrame) -> DataFrame:
         """Give each of the batch's `sales` its `time_id`.
 
+        Keys that are too many to broadcast meet their sales in ranges of time. A join would scatter
+        each day over all tasks, and the sales would need a second shuffle to be written.
+
         A stuck till clock can put a large part of all sales on one instant. Those get their key
         from a broadcast, which `HOT_SHARE` bounds, instead of meeting in one task.
         """
+        if not self.arranges:
+            return sales.join(F.broadcast(self.rows), "sale_time")
         is_hot = time_in("sale_time", self.hot)
         crowds = sales.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), "sale_time")
-        return sales.where(~is_hot).join(self.rows, "sale_time").union(crowds)
+        is_sale = F.col("sale_date").isNotNull()
+        others = (
+            sales.unionByName(self.rows, allowMissingColumns=True)
+            .where(~is_hot)
+            .repartitionByRange("sale_time")
+            .withColumn("time_id", F.max("time_id").over(Window.partitionBy("sale_time")))
+            .where(is_sale)
+        )
+        return others.unionByName(crowds.hint("rebalance", "sale_date")) if self.hot else others
 
 
 def add_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str]) -> TimeKeys:
@@ -59,7 +79,9 @@ def key_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str
     """
     stored = dim_time.create().snapshot()
     same_days = stored.read(f"{day[:7]}-01" for day in days).where(day_in("sale_date", days))
-    known = narrowed(same_days.select("sale_time", "time_id"), sales.select("sale_time"), size)
+    known = narrowed(
+        same_days.select("sale_time", "time_id"), sales.select("sale_time"), size, row_count(stored)
+    )
     is_hot = F.col("count") > max(HOT_SALES, int(size * HOT_SHARE))
     instants, stats = measured_checkpoint(
         sales.groupBy("sale_time").count().join(known, "sale_time", "left"),
@@ -68,14 +90,14 @@ def key_times(dim_time: Table, sales: DataFrame, size: int, days: Collection[str
     )
     keys = instants.where("time_id IS NOT NULL").drop("count")
     if not stats.unseen:
-        return TimeKeys(of_known_size(keys, stats.size), 0, stats.hot, store=lambda: None)
+        return TimeKeys(keys, stats.size, 0, stats.hot, store=lambda: None)
 
     unseen = instants.where("time_id IS NULL").select("sale_time")
     new = numbered(unseen, ["sale_time"], "time_id", after=last_key(stored))
     notes = {"rows": row_count(stored) + new.size}
     store = partial(stored.commit, with_calendar(new.rows), notes=notes, arranged=True)
     keys = new.rows if new.size == stats.size else keys.unionByName(new.rows)
-    return TimeKeys(of_known_size(keys, stats.size), new.size, stats.hot, store)
+    return TimeKeys(keys, stats.size, new.size, stats.hot, store)
 
 
 def with_calendar(times: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook import schemas
+from stallbook.operators.joins import lookup
 from stallbook.plans.merge import highest_id_with, last_key, row_count
+from stallbook.storage.scratch import checkpoint
 from stallbook.storage.table import MissingTableError, Snapshot, Table
 
 STAR_TABLES = ("dim_vendor", "dim_product", "dim_time", "fact_sales")
@@ -108,10 +111,21 @@ class Star:
     def timed_facts(self) -> DataFrame:
         """Every fact with the `sale_time` that its `time_id` leads to.
 
-        Reports read the fact's own copy of the time; this join proves the keys.
+        Reports read the fact's own copy of the time; this join proves the keys. Every key is looked
+        up in `dim_time`, but only it and the copy are shuffled. Where the stored row has another
+        time, that replaces the copy, and where there is no such row, null does.
         """
-        times = self.dim_time.select("time_id", "sale_time")
-        return self.fact_sales.drop("sale_time").join(times, "time_id", "left")
+        copy, stored = F.col("sale_time"), F.col("stored_time")
+        times = self.dim_time.select("time_id", copy.alias("stored_time"))
+        looked_up = self.fact_sales.select("time_id", copy).join(times, "time_id", "left")
+        differing = checkpoint(looked_up.where(~copy.eqNullSafe(stored)).select("time_id", stored))
+        replacements = lookup(differing.distinct().withColumn("differs", F.lit(True)))
+        agrees = F.col("time_id").isNotNull() & F.col("differs").isNull()
+        return (
+            self.fact_sales.join(replacements, "time_id", "left")
+            .withColumn("sale_time", F.when(agrees, copy).otherwise(stored))
+            .drop("stored_time", "differs")
+        )
 
     def resolved_facts(self) -> DataFrame:
         """`timed_facts` with the vendor and product attributes, null for an unknown id."""

@@ -51,9 +51,6 @@ class Database(ABC):
     def _scan(self, table: str, conditions: Sequence[str]) -> DataFrame:
         """A table's rows, with one task for each of the `conditions`."""
 
-    def _whole_part(self, quotient: str) -> str:
-        return f"FLOOR({quotient})"
-
     def snapshot(self, mark: int | None = None) -> SourceTables:
         """The `tables`, with the transactions copied to scratch space too."""
         tables = self.tables(mark)
@@ -80,10 +77,13 @@ class Database(ABC):
         nearly all rows over one connection.
         """
         condition = "" if above is None else f" WHERE {key} > {int(above)}"
-        found = self._summaries(f"SELECT {key} AS id, 0 AS bar FROM {table}{condition}")
-        if not found:
+        [(low, high, rows)] = self._ask(
+            f"SELECT MIN({key}) AS low_id, MAX({key}) AS high_id, COUNT(*) AS id_count"
+            f" FROM {table}{condition}"
+        )
+        if not rows:
             return []
-        whole = found[0]
+        whole = IdRange(int(low), int(high), int(rows))
         fine_enough = max(1, whole.rows // (4 * self.connections))
         shares: dict[int, IdRange] = {}
         before = 0
@@ -100,7 +100,7 @@ class Database(ABC):
             yield span
             return
         width = (span.high - span.low) // HISTOGRAM_BARS + 1
-        bar_number = self._whole_part(f"{key} / {width} - ({span.low // width})")
+        bar_number = f"FLOOR({key} / {width} - ({span.low // width}))"
         for bar in self._summaries(
             f"SELECT {key} AS id, {bar_number} AS bar"
             f" FROM {table} WHERE {key} BETWEEN {span.low} AND {span.high}"

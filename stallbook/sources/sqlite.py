@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import TEXT, schema_of
-from stallbook.sources.database import Database
+from stallbook.sources.database import Database, IdRange
 
 ROWS_PER_FETCH = 10_000
 LOCK_WAIT_SECONDS = 60
@@ -24,8 +24,20 @@ class SqliteDatabase(Database):
         super().__init__(spark, connections)
         self._uri = f"{Path(path).resolve(strict=True).as_uri()}?mode=ro"
 
-    def _whole_part(self, quotient: str) -> str:
-        return quotient
+    def _pieces(self, table: str, key: str, span: IdRange, limit: int) -> Iterator[IdRange]:
+        """Step along the primary key once. For a histogram, SQLite would sort it at every level."""
+        low, remaining = span.low, span.rows
+        while remaining > limit:
+            found = self._ask(
+                f"SELECT {key} FROM {table} WHERE {key} > {low} AND {key} <= {span.high}"
+                f" ORDER BY {key} LIMIT 1 OFFSET {limit - 1}"
+            )
+            if not found:
+                break
+            next_low = int(found[0][0])
+            yield IdRange(low, next_low - 1, limit)
+            low, remaining = next_low, remaining - limit
+        yield IdRange(low, span.high, remaining)
 
     def _ask(self, query: str) -> Sequence[Sequence]:
         with closing(sqlite3.connect(self._uri, uri=True, timeout=LOCK_WAIT_SECONDS)) as database:

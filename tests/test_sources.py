@@ -65,6 +65,23 @@ def test_connections_get_even_shares_despite_a_jump_in_the_ids(spark, sqlite_fil
     assert all(150 <= len(share) <= 250 for share in shares)
 
 
+def test_sqlite_cuts_its_ranges_without_sorting_the_keys(spark, sqlite_file):
+    steps = []
+
+    class WatchedDatabase(SqliteDatabase):
+        def _ask(self, query):
+            steps.extend(step for *_, step in super()._ask(f"EXPLAIN QUERY PLAN {query}"))
+            return super()._ask(query)
+
+    insert_sales(sqlite_file, JUMPY_IDS)
+    database = WatchedDatabase(spark, str(sqlite_file), 4)
+    ranges = database.id_ranges("transactions", "transaction_id", above=0)
+    sizes = [sum(each.low <= number <= each.high for number in JUMPY_IDS) for each in ranges]
+    assert [each.rows for each in ranges] == sizes
+    assert sum(sizes) == sum(number > 0 for number in JUMPY_IDS)
+    assert steps and not [step for step in steps if "TEMP B-TREE" in step]
+
+
 def test_a_missing_sqlite_file_is_not_created(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SqliteDatabase(spark, f"{tmp_path}/absent.db")

@@ -49,8 +49,10 @@ class Warehouse:
         self.dim_vendor = Table(spark, f"{location}/dim_vendor", schemas.VENDORS)
         self.dim_product = Table(spark, f"{location}/dim_product", schemas.PRODUCTS)
         self.dim_time = Table(spark, f"{location}/dim_time", schemas.DIM_TIME, "sale_month")
-        self.fact_sales = Table(spark, f"{location}/fact_sales", schemas.FACT_SALES, "sale_date")
-        self.loaded_ids = Table(spark, f"{location}/loaded_ids", schemas.LOADED_IDS)
+        self.fact_sales = Table(
+            spark, f"{location}/fact_sales", schemas.FACT_SALES, "sale_date", packed=True
+        )
+        self.loaded_ids = Table(spark, f"{location}/loaded_ids", schemas.LOADED_IDS, packed=True)
         self.loaded_ranges = Table(spark, f"{location}/loaded_ranges", schemas.LOADED_RANGES)
         self.rejects = Table(spark, f"{location}/rejects", schemas.REJECTS)
 

@@ -30,6 +30,9 @@ from stallbook.storage.journal import ConcurrentWriteError, Journal
 SMALL_WRITE_ROWS = 1_000_000
 SMALL_WRITE_TASKS = 8
 
+# Parquet's second version stores integers as differences, so ascending keys take a few bits each.
+PACKED = {"parquet.writer.version": "v2", "compression": "zstd"}
+
 
 class MissingTableError(FileNotFoundError):
     """A table was read before any job had created it."""
@@ -42,12 +45,16 @@ def partition_of(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table lives and how it is laid out. Files are sorted by the first column."""
+    """Where a table lives and how it is laid out. Files are sorted by the first column.
+
+    `packed` suits a large table that consists mostly of ascending keys.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     partition_by: str | None = None
+    packed: bool = False
 
     @cached_property
     def data(self) -> Location:
@@ -160,6 +167,7 @@ class Snapshot:
             .withColumn(table.partition_column, table.partition_value())
             .sortWithinPartitions(table.partition_column, table.schema.names[0])
             .write.partitionBy(table.partition_column)
+            .options(**(PACKED if table.packed else {}))
             .parquet(f"{table.data}/{write}")
         )
         return table.folders_in(write)

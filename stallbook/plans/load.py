@@ -19,7 +19,7 @@ from stallbook.functions.clock import distinct_days
 from stallbook.functions.measures import total_revenue
 from stallbook.operators.ordering import Numbered, numbered
 from stallbook.plans.loaded_ids import caught_up
-from stallbook.plans.merge import add_catalog_entries, last_key, stored_near
+from stallbook.plans.merge import add_catalog_entries, last_key, not_stored, stored_near
 from stallbook.plans.rejects import quarantine
 from stallbook.plans.steps import side_by_side
 from stallbook.plans.time_dimension import key_times
@@ -123,8 +123,12 @@ def load_batch(
 
 def _next_facts(loaded_ids: Snapshot, sales: DataFrame, unique_ids: bool, after: int) -> Numbered:
     """The unloaded sales under the next `sale_id`s."""
-    firsts = sales if unique_ids else first_deliveries(sales)
-    unloaded = firsts.join(stored_near(loaded_ids, sales), "transaction_id", "left_anti")
+    if unique_ids:
+        unloaded = not_stored(loaded_ids, sales)
+    else:
+        # This join shares the shuffle that finds the first deliveries.
+        firsts = first_deliveries(sales)
+        unloaded = firsts.join(stored_near(loaded_ids, sales), "transaction_id", "left_anti")
     return numbered(
         unloaded.select(*DATED_SALE.names),
         ["transaction_id"],

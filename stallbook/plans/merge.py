@@ -44,6 +44,15 @@ def stored_near(stored: Snapshot, batch: DataFrame) -> DataFrame:
     return stored.read_folders([])
 
 
+def not_stored(stored: Snapshot, batch: DataFrame) -> DataFrame:
+    """The rows of `batch` whose transaction id is new. Those above all stored ids skip the join."""
+    if not stored.folders:
+        return batch
+    is_old = F.coalesce(F.col("transaction_id") <= stored.notes["highest_id"], F.lit(False))
+    late = batch.where(is_old).join(stored_near(stored, batch), "transaction_id", "left_anti")
+    return batch.where(~is_old).unionByName(late)
+
+
 def add_transactions(
     table: Table, rows: DataFrame, keys: Sequence[str] = ("transaction_id",)
 ) -> int:

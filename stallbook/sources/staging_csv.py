@@ -20,8 +20,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file with quoted line breaks cannot be split among readers, so its length is bounded.
-WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 4_000_000}
+# A file with quoted line breaks cannot be split among readers. Files of about 14 MB stay well below
+# the share that Spark gives a task, which then bounds what one task reads.
+WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 250_000}
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 

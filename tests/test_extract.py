@@ -5,6 +5,7 @@ from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.plans.cycle import Cycle
 from stallbook.plans.extract import Extract, ExtractRun
@@ -113,3 +114,12 @@ def test_the_load_waits_for_a_successful_extract(spark, tmp_path):
     with crash_before_commit("state/extract", times=2), pytest.raises(Crash):
         run_cycle(spark, tmp_path)
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_what_one_task_staged_is_read_back_by_several(spark, extract):
+    ids = spark.range(1, 750_001, numPartitions=1).toDF("transaction_id")
+    transactions = ids.crossJoin(F.broadcast(log(spark, sale(1)).drop("transaction_id")))
+    extract.run(transactions, unique_ids=True)
+    sizes = values(extract.staged().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 750_000
+    assert max(sizes) <= 250_000
